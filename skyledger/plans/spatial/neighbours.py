@@ -1,0 +1,177 @@
+"""Comparing each station's days with those of the stations around it.
+
+Days meet on a cell and a date, so a dense region is spread over all its days, and the matches are
+aggregated in the task that finds them: no pair of readings is ever shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.numbers import difference
+from skyledger.operators import spatial
+from skyledger.operators.joins import measured
+from skyledger.operators.reshape import distinct_keys, unpivot
+from skyledger.operators.spatial import AXES, CELL, OTHER_POSITION, POSITION
+from skyledger.plans import series
+from skyledger.plans.series import EXTREMES
+from skyledger.scratch import materialize
+from skyledger.sources.inputs import read_tables
+
+PEER_RADIUS_M = 50_000
+LARGEST_DEVIATION = 100
+FEWEST_PEERS = 2
+FEWEST_COMMON_DAYS = 30
+# From this many sites in one tight cell on, clearing readings in bulk beats checking each.
+CROWD = 32
+
+SAME_DAY = ["date", "element"]
+READING = [*POSITION, *SAME_DAY, "value"]
+
+
+def neighbour_outliers(
+    spark: SparkSession,
+    folder: str,
+    radius_m: int = PEER_RADIUS_M,
+    limit: int = LARGEST_DEVIATION,
+    crowd: int = CROWD,
+) -> DataFrame:
+    """Flag the minima and maxima more than `limit` from the median of that day's peers in range.
+
+    Three exact shortcuts keep the work near linear. Equal readings at one position are judged
+    together. In crowded cells, readings are cleared from value histograms. And a median is taken
+    only for a reading from which at least half of the peers lie far off to one side.
+    """
+    observations, stations = read_tables(spark, folder, "observations", "stations")
+    places = materialize(series.positions(stations))
+    sites = spatial.in_space(distinct_keys(places, POSITION))
+    days = materialize(series.daily_readings(observations, EXTREMES).join(places, "id"))
+    readings = unpivot(days, "element", "value", EXTREMES)
+    tallies = materialize(readings.groupBy(*READING).count())
+
+    edge = 2 * radius_m
+    probes = materialize(spatial.occupied_cells_in_reach(sites, edge, radius_m).drop(*AXES))
+    homes = spatial.home_cell(spatial.in_space(tallies), edge).drop(*AXES)
+    others = spatial.as_other(homes, *POSITION, "value")
+
+    def with_peers(suspects: DataFrame) -> DataFrame:
+        itself = F.array(*POSITION, "value") == F.array(*OTHER_POSITION, "other_value")
+        return (
+            suspects.select(*READING)
+            .join(probes, POSITION)
+            .join(others, [*CELL, *SAME_DAY])
+            .where(spatial.distance_to_other() <= radius_m)
+            .withColumn("peers", F.col("count") - itself.cast("long"))
+        )
+
+    def peers_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("peers")))
+
+    gap = difference(F.col("other_value"), F.col("value"))
+    far_side = F.greatest(peers_where(gap > limit), peers_where(gap < -limit))
+    lopsided = (F.sum("peers") >= FEWEST_PEERS) & (2 * far_side >= F.sum("peers"))
+    uncleared = _without_cleared(tallies, sites, radius_m, limit, crowd)
+    counted = with_peers(uncleared).groupBy(*READING).agg(lopsided.alias("lopsided"))
+    outliers = (
+        with_peers(materialize(counted.where("lopsided")))
+        .groupBy(*READING)
+        .agg(
+            F.sum("peers").alias("peers"),
+            F.percentile("other_value", 0.5, F.col("peers")).alias("peer_median"),
+        )
+        .withColumn("deviation", F.col("value") - F.col("peer_median"))
+        .where(F.abs("deviation") > limit)
+    )
+    found = readings.join(materialize(outliers), READING)
+    return found.select("id", *SAME_DAY, "value", "peers", "peer_median", "deviation")
+
+
+def _without_cleared(
+    tallies: DataFrame, sites: DataFrame, radius_m: int, limit: int, crowd: int
+) -> DataFrame:
+    """Remove the readings of crowded cells that cannot be outliers.
+
+    All others in a reading's tight cell are its peers, and all its peers are in the cells around.
+    If those in its cell that agree with it outnumber those around that lie far off to either
+    side, the median agrees with it too.
+    """
+    edge = spatial.tight_edge(radius_m)
+    placed = spatial.home_cell(sites, edge).withColumn("home", F.array(*CELL))
+    crowded = materialize(placed.groupBy("home").count().where(F.col("count") >= crowd))
+    if crowded.isEmpty():
+        return tallies
+    residents = placed.join(crowded, "home", "left_semi")
+    surroundings = distinct_keys(spatial.cells_in_reach(residents, edge, radius_m), ["home", *CELL])
+    homed = spatial.home_cell(spatial.in_space(tallies), edge)
+    inside = F.when(F.array(*CELL) == F.col("home"), F.col("count"))
+    histograms = (
+        homed.groupBy(*CELL, *SAME_DAY, "value")
+        .agg(F.sum("count").alias("count"))
+        .join(measured(surroundings), CELL)
+        .groupBy("home", *SAME_DAY, "value")
+        .agg(F.sum(inside).alias("inside"), F.sum("count").alias("around"))
+        .withColumn("level", F.col("value").cast("long"))
+    )
+    by_value = Window.partitionBy("home", *SAME_DAY).orderBy("level")
+
+    def up_to(name: str, offset: int) -> Column:
+        frame = by_value.rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum(name).over(frame), F.lit(0))
+
+    agreeing = up_to("inside", limit) - up_to("inside", -limit - 1) - 1
+    far_below = up_to("around", -limit - 1)
+    far_above = up_to("around", Window.unboundedFollowing) - up_to("around", limit)
+    judged = histograms.withColumn("safe", agreeing > F.greatest(far_below, far_above))
+    cleared = judged.where(F.col("safe") & F.isnotnull("inside"))
+    return homed.withColumn("home", F.array(*CELL)).join(cleared, ["home", *SAME_DAY, "value"], "left_anti")
+
+
+def neighbour_correlation(
+    spark: SparkSession, folder: str, radius_m: int = PEER_RADIUS_M
+) -> DataFrame:
+    """Correlate the day-to-day changes in mean temperature of every two stations in range."""
+    observations, stations = read_tables(spark, folder, "observations", "stations")
+    record = Window.partitionBy("id").orderBy("date")
+    whole_record = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    next_day = F.datediff("date", F.lag("date").over(record)) == 1
+    steps = (
+        series.daily_means(observations)
+        .withColumn("step", F.when(next_day, difference(F.col("tavg"), F.lag("tavg").over(record))))
+        .withColumn("steps", F.count("step").over(whole_record))
+        .where(F.isnotnull("step") & (F.col("steps") >= FEWEST_COMMON_DAYS))
+        .select("id", "date", "step")
+    )
+
+    edge = 2 * radius_m
+    places = materialize(spatial.home_cell(spatial.in_space(series.positions(stations)), edge))
+    # Of two cells only the lower one looks into the other, so that a pair is found once.
+    probes = (
+        spatial.occupied_cells_in_reach(places.withColumn("home", F.array(*CELL)), edge, radius_m)
+        .where(F.array(*CELL) >= F.col("home"))
+        .select("id", *AXES, *CELL, (F.array(*CELL) > F.col("home")).alias("abroad"))
+    )
+    others = spatial.as_other(steps.join(places.drop(*POSITION), "id"), "id", "step", *AXES)
+    spread = F.sqrt(F.var_pop("step") * F.var_pop("other_step"))
+    pairs = (
+        steps.join(probes, "id")
+        .join(others, ["date", *CELL])
+        .where((F.col("abroad") | (F.col("id") < F.col("other_id"))) & spatial.might_be_within(radius_m))
+        .groupBy("id", "other_id")
+        .agg(
+            series.day_count().alias("common_days"),
+            F.try_divide(F.covar_pop("step", "other_step"), spread).alias("correlation"),
+        )
+        .where(F.col("common_days") >= FEWEST_COMMON_DAYS)
+    )
+    ends = places.select("id", *POSITION)
+    return (
+        pairs.join(ends, "id")
+        .join(spatial.as_other(ends, "id", *POSITION), "other_id")
+        .select(
+            F.least("id", "other_id").alias("id_a"),
+            F.greatest("id", "other_id").alias("id_b"),
+            spatial.distance_to_other().alias("distance_m"),
+            "common_days",
+            "correlation",
+        )
+        .where(F.col("distance_m") <= radius_m)
+    )
