@@ -5,7 +5,7 @@ Functions that describe a day return their columns by name, ready for `withColum
 """
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import quotient
 
 SECONDS_PER_DAY = 86_400
+MONTH_LENGTHS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 
 # English names, in calendar order.
 DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
@@ -24,28 +25,39 @@ QUARTER_NAMES = "First Second Third Fourth".split()
 
 @dataclass(frozen=True)
 class Calendar:
-    """The stretch of days that the warehouse knows: 1750-01-01 to 2023-10-17 by default."""
+    """The stretch of days that the warehouse knows, both ends included."""
 
     first: date = date(1750, 1, 1)
-    days: int = 100_001
+    last: date = date(2023, 10, 17)
 
     @property
-    def last(self) -> date:
-        return self.first + timedelta(self.days - 1)
+    def days(self) -> int:
+        """Return the number of days."""
+        return (self.last - self.first).days + 1
 
-    def holds(self, key: Column) -> Column:
-        """Say whether a day key names a real day of this calendar; never null."""
-        low, high = (day.year * 10_000 + day.month * 100 + day.day for day in (self.first, self.last))
-        return key.isNotNull() & key.between(low, high) & _is_real(*_split_key(key))
+    def holds(self, column: str) -> Column:
+        """Say whether a column of day keys names a real day of this calendar; never null.
+
+        This runs on every raw row, so it is a few integer operations and no parsing. It is also
+        kept short on purpose: the JVM does not compile a scan whose generated method is too long.
+        """
+        key = f"`{column}`"
+        month_length = f"coalesce(get(array{(0, *MONTH_LENGTHS)}, int({key} % 10000 div 100)), 0)"
+        leap_day = f"{key} % IF({key} % 1000000 = 229, 4000000, 40000) = 229"
+        return F.expr(
+            f"{key} IS NOT NULL AND {key} BETWEEN {self.first:%Y%m%d} AND {self.last:%Y%m%d}"
+            f" AND {key} % 100 > 0 AND ({key} % 100 <= {month_length} OR {leap_day})"
+        )
 
 
 CALENDAR = Calendar()
 
 
-def key_to_date(key: Column) -> Column:
-    """Return the date that a day key names, or null if there is no such day."""
-    parts = _split_key(key)
-    return F.when(_is_real(*parts), F.make_date(*parts))
+def key_to_date(column: str) -> Column:
+    """Return the date of a day key. It never raises: a key that no calendar holds rolls over."""
+    key = f"`{column}`"
+    months = f"int(({key} div 10000 - 1970) * 12 + {key} % 10000 div 100 - 1)"
+    return F.expr(f"date_add(add_months(DATE '1970-01-01', {months}), {key} % 100 - 1)")
 
 
 def date_key(day: Column | str) -> Column:
@@ -159,14 +171,3 @@ def _bounds(day: Column | str, period: str, months: int) -> dict[str, Column]:
 
 def _pick(names: list[str], position: Column) -> Column:
     return F.element_at(F.lit(names), position)
-
-
-def _split_key(key: Column) -> tuple[Column, Column, Column]:
-    return quotient(key, 10_000), quotient(key, 100) % 100, key % 100
-
-
-def _is_real(year: Column, month: Column, day: Column) -> Column:
-    """Validate by arithmetic, which unlike parsing allocates nothing and never raises."""
-    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    length = F.when(month == 2, leap.cast("int") + 28).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
-    return month.between(1, 12) & day.between(1, length)

@@ -78,3 +78,11 @@ def measured(rows: DataFrame) -> DataFrame:
     execution can neither broadcast it nor split a hot key on the other side.
     """
     return rows.hint("rebalance")
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join a sort-merge join, because both of its sides grow with the readings.
+
+    Readings compress so well that a table of millions can pass for small by its size on disk.
+    """
+    return rows.hint("merge")

@@ -17,6 +17,7 @@ from skyledger.schemas import INT, LONG, record
 from skyledger.scratch import materialize
 from skyledger.sources.inputs import literal_rows
 
+SMALL_DIMENSION = 10_000
 ROWS_PER_SLICE = 8_000_000
 # Slices grow once there would be more than this many, which bounds the table of offsets.
 MAX_SLICES = 200_000
@@ -41,14 +42,19 @@ def ordered_ids(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     return placed.join(F.broadcast(shifts), "_part").select(number.alias(name), *rows.columns)
 
 
-def surrogate_keys(members: DataFrame, start: int = 1) -> DataFrame:
+def surrogate_keys(members: DataFrame, start: int = 1, small: int = SMALL_DIMENSION) -> DataFrame:
     """Give dimension members an integer `id`, ordered by all their columns from left to right.
 
-    The same members therefore get the same keys in every run. Exact copies are told apart by a
-    stored number, so that a mass of them spreads over several range partitions.
+    The same members therefore get the same keys in every run. Up to `small` of them, which is
+    counted first, are sorted in one partition. More are sorted in ranges, with a stored number
+    that tells exact copies apart so that a mass of them spreads over several ranges.
     """
-    distinct = materialize(members.withColumn("_copy", F.monotonically_increasing_id()))
-    numbered = ordered_ids(distinct, distinct.columns, "id", start)
+    if members.count() <= small:
+        in_order = members.repartition(1).sortWithinPartitions(*members.columns)
+        numbered = in_order.withColumn("id", F.monotonically_increasing_id() + start)
+    else:
+        distinct = materialize(members.withColumn("_copy", F.monotonically_increasing_id()))
+        numbered = ordered_ids(distinct, distinct.columns, "id", start)
     return numbered.select(F.col("id").try_cast("int").alias("id"), *members.columns)
 
 

@@ -84,13 +84,10 @@ def narrow_types(rows: DataFrame, schema: StructType, null_as_default: bool = Fa
 
     With `null_as_default`, a null becomes zero or empty text.
     """
+    casts_raise = rows.sparkSession.conf.get("spark.sql.ansi.enabled") == "true"
     columns = []
     for name, field in _by_position(rows, schema):
-        value = F.col(name)
-        if rows.schema[name].dataType != field.dataType:
-            complaint = f" does not fit {field.name} {field.dataType.simpleString()}"
-            refusal = F.raise_error(F.concat(value.cast("string"), F.lit(complaint)))
-            value = F.coalesce(value.try_cast(field.dataType), F.when(value.isNotNull(), refusal))
+        value = F.col(name).cast(field.dataType) if casts_raise else _cast_or_raise(name, field)
         if null_as_default:
             default = "" if isinstance(field.dataType, StringType) else 0
             value = F.coalesce(value, F.lit(default).cast(field.dataType))
@@ -108,6 +105,11 @@ def first_misfit(rows: DataFrame, schema: StructType) -> Column:
     return F.coalesce(*misfits, F.lit(None).cast("string"))
 
 
+def _cast_or_raise(name: str, field: StructField) -> Column:
+    refusal = F.raise_error(f"a value does not fit {field.simpleString()}")
+    return F.coalesce(F.col(name).try_cast(field.dataType), F.when(F.isnotnull(name), refusal))
+
+
 def _by_position(rows: DataFrame, schema: StructType) -> list[tuple[str, StructField]]:
     if len(rows.columns) != len(schema):
         raise ValueError(f"{len(rows.columns)} columns given for {', '.join(schema.names)}")

@@ -55,7 +55,7 @@ def load_attrition(spark: SparkSession, folder: str) -> DataFrame:
     element_bit = F.coalesce(*bits, F.lit(0))
     # Some fates rank before those that depend on the station, and some after.
     before = F.when(element_bit == 0, "other_element").when(F.isnotnull("q_flag"), "flagged")
-    after = F.when(~CALENDAR.holds(F.col("date")), "bad_date").when(F.isnull("value"), "null_value")
+    after = F.when(~CALENDAR.holds("date"), "bad_date").when(F.isnull("value"), "null_value")
     judged = observations.withColumns({"before": before, "after": after})
 
     # A row whose fate is settled gives up the keys it no longer needs, and collapses early.
@@ -116,7 +116,7 @@ def inventory_reconcile(spark: SparkSession, folder: str) -> DataFrame:
         F.max("lastyear").alias("declared_last"),
         F.count("*").alias("claims"),
     )
-    dated = observations.dropna(subset=keys).where(CALENDAR.holds(F.col("date")))
+    dated = observations.dropna(subset=keys).where(CALENDAR.holds("date"))
     observed = (
         series.days_present(dated, keys)
         .groupBy(*keys)

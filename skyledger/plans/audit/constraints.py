@@ -62,7 +62,7 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """List the countries, states, stations and days that are referred to but do not exist."""
     observations, stations, inventory, states, countries = read_tables(spark, folder, *LAYOUTS)
     prefixes = stations.select(country_code("id").alias("code"))
-    bad_dates = observations.where(F.isnotnull("date") & ~CALENDAR.holds(F.col("date")))
+    bad_dates = observations.where(F.isnotnull("date") & ~CALENDAR.holds("date"))
     orphans = {
         "station_country": checks.check_foreign_key(prefixes, "code", countries, "code"),
         "station_state": checks.check_foreign_key(stations, "state", states, "code"),

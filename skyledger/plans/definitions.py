@@ -14,11 +14,13 @@ SHARED_RELATIONS = Path(__file__).with_name("shared_relations.sql")
 
 
 def sql_definition(report: Callable) -> str | None:
-    """Return a report's SQL with the shared relations that it needs, or None if it has none."""
+    """Return a report's SQL, ready to run, or None if it has none."""
     file = Path(inspect.getfile(report)).with_name(f"{report.__name__}.sql")
-    if not file.exists():
-        return None
-    query = file.read_text(encoding="utf-8")
+    return with_shared_relations(file.read_text(encoding="utf-8")) if file.exists() else None
+
+
+def with_shared_relations(query: str) -> str:
+    """Put before a query the shared relations that it needs."""
     needed: list[str] = []
     for relation in reversed(SHARED_RELATIONS.read_text(encoding="utf-8").strip().split("\n\n")):
         named = re.search(r"^(\w+) AS \(", relation, re.MULTILINE)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import CALENDAR, key_to_date
+from skyledger.operators.joins import never_broadcast
 from skyledger.operators.regression import fit_logistic
 from skyledger.operators.reshape import filter_elements
 from skyledger.plans.models.evaluation import Trained, split_by_day
@@ -24,13 +25,13 @@ def train_flag_model(observations: DataFrame) -> Trained:
     """Fit the chance of a flag on the training days, and score every distinct value."""
     rows = filter_elements(observations, TEMPERATURES).dropna(subset=["id", "value"])
     cases = materialize(
-        rows.where(CALENDAR.holds(F.col("date")))
+        rows.where(CALENDAR.holds("date"))
         .groupBy(*CASE)
         .agg((F.count_if(F.col("q_flag") != "") > 0).alias("flagged"))
-        .withColumn("date", key_to_date(F.col("date")))
+        .withColumn("date", key_to_date("date"))
     )
     features = _features()
-    described = cases.join(_context(cases), ["id", "date"]).withColumns(features)
+    described = never_broadcast(cases).join(_context(cases), ["id", "date"]).withColumns(features)
     described = materialize(described.select(*CASE, "flagged", split_by_day().alias("split"), *features))
 
     model = fit_logistic(described.where(F.col("split") == "train"), list(features), "flagged")

@@ -102,10 +102,10 @@ def _fit_centres(profiles: DataFrame, zones: int) -> list[list[float]]:
         return [row.profile for row in _zone_means(profiles.withColumn("zone", F.lit(0))).collect()]
     kmeans = KMeans(k=zones, weightCol="count", seed=KMEANS_SEED, maxIter=KMEANS_ITERATIONS, tol=0.0)
     fitted = kmeans.fit(distinct.withColumn("features", array_to_vector("profile")))
-    return _settled(profiles, [centre.tolist() for centre in fitted.clusterCenters()], zones)
+    return settle_centres(profiles, [centre.tolist() for centre in fitted.clusterCenters()], zones)
 
 
-def _settled(profiles: DataFrame, centres: list[list[float]], zones: int) -> list[list[float]]:
+def settle_centres(profiles: DataFrame, centres: list[list[float]], zones: int) -> list[list[float]]:
     """Go on until every centre is the mean of at least one member; usually it is so already.
 
     MLlib can leave a cluster empty. The worst-served profile then founds a new one.

@@ -43,7 +43,7 @@ def read_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def usable(observations: DataFrame) -> DataFrame:
     """Keep the unflagged rows that have a station id, a value and a day of the calendar."""
-    complete = F.isnotnull("id") & F.isnotnull("value") & CALENDAR.holds(F.col("date"))
+    complete = F.isnotnull("id") & F.isnotnull("value") & CALENDAR.holds("date")
     return filter_quality(observations).where(complete)
 
 
@@ -59,7 +59,7 @@ def daily_readings(
     """Return a row per key and `date` with a column per element, null where it has no reading."""
     rows = filter_elements(usable(observations), elements)
     days = pivot_max(rows, [*keys, "date"], "element", "value", elements)
-    return days.withColumn("date", key_to_date(F.col("date")))
+    return days.withColumn("date", key_to_date("date"))
 
 
 def plausible_readings(observations: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def days_present(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key % 100)
     months = rows.groupBy(*keys, (quotient(key, 100) * 100 + 1).alias("month_start"))
     masks = months.agg(F.bit_or(bit).alias("day_bits"))
-    return masks.withColumn("month_start", key_to_date(F.col("month_start")))
+    return masks.withColumn("month_start", key_to_date("month_start"))
 
 
 def on_the_globe() -> Column:

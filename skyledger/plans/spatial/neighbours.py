@@ -7,11 +7,12 @@ aggregated in the task that finds them: no pair of readings is ever shuffled.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import all_of
 from skyledger.functions.numbers import difference
 from skyledger.operators import spatial
-from skyledger.operators.joins import measured
+from skyledger.operators.joins import measured, never_broadcast
 from skyledger.operators.reshape import distinct_keys, unpivot
-from skyledger.operators.spatial import AXES, CELL, OTHER_POSITION, POSITION
+from skyledger.operators.spatial import AXES, CELL, POSITION
 from skyledger.plans import series
 from skyledger.plans.series import EXTREMES
 from skyledger.scratch import materialize
@@ -49,19 +50,18 @@ def neighbour_outliers(
     tallies = materialize(readings.groupBy(*READING).count())
 
     edge = 2 * radius_m
-    probes = materialize(spatial.occupied_cells_in_reach(sites, edge, radius_m).drop(*AXES))
+    reach = materialize(spatial.occupied_cells_in_reach(sites, edge, radius_m).drop(*AXES))
     homes = spatial.home_cell(spatial.in_space(tallies), edge).drop(*AXES)
     others = spatial.as_other(homes, *POSITION, "value")
 
-    def with_peers(suspects: DataFrame) -> DataFrame:
-        itself = F.array(*POSITION, "value") == F.array(*OTHER_POSITION, "other_value")
-        return (
-            suspects.select(*READING)
-            .join(probes, POSITION)
-            .join(others, [*CELL, *SAME_DAY])
-            .where(spatial.distance_to_other() <= radius_m)
-            .withColumn("peers", F.col("count") - itself.cast("long"))
-        )
+    def probes(suspects: DataFrame) -> DataFrame:
+        return suspects.select(*READING).join(reach, POSITION)
+
+    def with_peers(probing: DataFrame) -> DataFrame:
+        itself = all_of(F.col(name) == F.col(f"other_{name}") for name in (*POSITION, "value"))
+        matches = probing.join(others, [*SAME_DAY, *CELL])
+        in_range = matches.where(spatial.distance_to_other() <= radius_m)
+        return in_range.withColumn("peers", F.col("count") - itself.cast("long"))
 
     def peers_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("peers")))
@@ -69,10 +69,10 @@ def neighbour_outliers(
     gap = difference(F.col("other_value"), F.col("value"))
     far_side = F.greatest(peers_where(gap > limit), peers_where(gap < -limit))
     lopsided = (F.sum("peers") >= FEWEST_PEERS) & (2 * far_side >= F.sum("peers"))
-    uncleared = _without_cleared(tallies, sites, radius_m, limit, crowd)
-    counted = with_peers(uncleared).groupBy(*READING).agg(lopsided.alias("lopsided"))
+    uncleared = probes(_without_cleared(tallies, sites, radius_m, limit, crowd))
+    counted = with_peers(never_broadcast(uncleared)).groupBy(*READING).agg(lopsided.alias("suspect"))
     outliers = (
-        with_peers(materialize(counted.where("lopsided")))
+        with_peers(materialize(probes(counted.where("suspect"))))
         .groupBy(*READING)
         .agg(
             F.sum("peers").alias("peers"),

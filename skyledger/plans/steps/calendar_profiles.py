@@ -16,9 +16,9 @@ DAY = "day"
 
 
 def _rows_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    dated = read_observations(spark, folder).where(CALENDAR.holds(F.col("date")))
+    dated = read_observations(spark, folder).where(CALENDAR.holds("date"))
     counts = dated.groupBy("date").agg(F.count("*").alias("row_count"))
-    return counts.select(dates.key_to_date(F.col("date")).alias(DAY), "row_count")
+    return counts.select(dates.key_to_date("date").alias(DAY), "row_count")
 
 
 def _rows_by(spark: SparkSession, folder: str, **attributes: Column) -> DataFrame:

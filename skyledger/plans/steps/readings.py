@@ -48,7 +48,7 @@ def measured_elements(spark: SparkSession, folder: str) -> DataFrame:
 
 def observed_days_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """List the calendar's keys of the days with observations, in ascending order."""
-    dated = read_observations(spark, folder).where(CALENDAR.holds(F.col("date")))
+    dated = read_observations(spark, folder).where(CALENDAR.holds("date"))
     return reshape.sort_by_key(reshape.distinct_keys(dated, ["date"]), ["date"])
 
 

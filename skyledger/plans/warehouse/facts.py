@@ -39,7 +39,7 @@ def fact_candidates(observations: DataFrame, dim_stations: DataFrame, calendar:
     Days are reduced before the lookup, which thus sees a flooding station once per day.
     """
     days = fill_temperatures(file_days(observations))
-    reason = F.when(~calendar.holds(F.col("date")), "bad_date").when(F.isnull("tavg"), "null_value")
+    reason = F.when(~calendar.holds("date"), "bad_date").when(F.isnull("tavg"), "null_value")
     keyed = join_key_lookup(days, "id", dim_stations, "station_id", name="station_id")
     return keyed.withColumn("reason", reason).select(
         "station_id",

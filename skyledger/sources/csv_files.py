@@ -25,6 +25,7 @@ from skyledger.sources import folders
 INTEGER = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
+QUOTED_EMPTY_FIELD = r'(?<![^\n])""(?![^\n])'
 # A quoted stretch; if another follows at once, the two quotes between them stand for one.
 QUOTED_STRETCH = r'"([^"]*)"(?=("?))'
 
@@ -66,12 +67,10 @@ class Delivery:
 
     def scan(self, reader: DataFrameReader, columns: Sequence[str], names: Iterable[str]) -> DataFrame:
         """Read the named files as text columns, followed by each row's `file_name`."""
-        entries = [self._entries[name] for name in dict.fromkeys(names)]
-        paths = [f"{self.folder}/{entry}" for entry in entries]
-        text = dict.fromkeys(columns, STRING)
-        if any(entry.startswith(PARTS_PREFIX) for entry in entries):
-            return reader.load(paths, schema=record(**text, file_name=STRING), basePath=self.folder)
-        return reader.load(paths, schema=record(**text)).select("*", "_metadata.file_name")
+        paths = [f"{self.folder}/{self._entries[name]}" for name in dict.fromkeys(names)]
+        schema = record(**dict.fromkeys(columns, STRING))
+        rows = reader.load(paths, schema=schema, basePath=self.folder)
+        return rows if "file_name" in rows.columns else rows.select("*", "_metadata.file_name")
 
 
 def year_file(year: int) -> str:
@@ -115,13 +114,12 @@ def parse_lines(lines: DataFrame, layout: StructType) -> DataFrame:
     and `width`, and null for a good line. `line` is kept only where it is refused.
     """
     line = F.col("line")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(~_has_open_quote(line), quoted_fields)
-    # A generator keeps later filters from being rewritten in terms of `line`, a split per field.
-    split = lines.select("file_name", "line", F.explode(F.array(fields)).alias("_fields"))
-    fault = F.when(F.isnull("_fields"), "quote").when(F.size("_fields") != len(layout), "field_count")
-    texts = (_unquote(F.get("_fields", place)).alias(name) for place, name in enumerate(layout.names))
-    return _convert(split.select("file_name", "line", fault.alias("reason"), *texts), layout)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).otherwise(_split_quoted(line))
+    split = _computed_once(lines, "file_name", "line", fields=fields)
+    miscounted = F.size("fields") != len(layout)
+    fault = F.when(F.isnull("fields"), "quote").when(miscounted, "field_count")
+    texts = {name: _field(place) for place, name in enumerate(layout.names)}
+    return _convert(_computed_once(split, "file_name", "line", reason=fault, **texts), layout)
 
 
 def csv_export(rows: DataFrame, folder: str) -> None:
@@ -135,9 +133,14 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
-    """Spark's reader keeps `""` apart from null only if some other text stands for null."""
     return spark.read.format("csv").options(
-        escape='"', multiLine=True, lineSep="\n", nullValue=uuid4().hex
+        escape='"',
+        # By default this is the NUL character, which the reader would then swallow.
+        charToEscapeQuoteEscaping='"',
+        # The reader keeps `""` apart from null only if some other text stands for null.
+        nullValue=uuid4().hex,
+        multiLine=True,
+        lineSep="\n",
     )
 
 
@@ -159,12 +162,19 @@ def _convert(texts: DataFrame, layout: StructType) -> DataFrame:
     bad_number = any_of(F.isnotnull(name) & typed[name].isNull() for name in numbers)
     bad_width = any_of(too_wide(name, width) for name, width in limits.items())
     reason = F.coalesce("reason", F.when(bad_number, "number").when(bad_width, "width"))
-    return texts.withColumns({**typed, "reason": reason}).select(
-        "file_name",
-        *layout.names,
-        F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
-        "reason",
-    )
+    refused_line = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
+    judged = _computed_once(texts, "file_name", "line", reason=reason, **typed)
+    return judged.select("file_name", *layout.names, refused_line, "reason")
+
+
+def _computed_once(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
+    """Project through a generator, which the optimizer does not merge with its neighbours.
+
+    Merged, a later filter would split the line again for every field that it depends on, and the
+    generated method would outgrow what the JVM is willing to compile.
+    """
+    columns = (column.alias(name) for name, column in computed.items())
+    return rows.select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def _typed(text: Column, kind: DataType) -> Column:
@@ -184,6 +194,16 @@ def _has_open_quote(line: Column) -> Column:
     return line.contains('"') & (quotes % 2 == 1)
 
 
-def _unquote(field: Column) -> Column:
-    unquoted = F.regexp_replace(field, QUOTED_STRETCH, "$1$2")
-    return F.when(field.contains('"'), unquoted).when(field != "", field)
+def _split_quoted(line: Column) -> Column:
+    """Return the unquoted fields of a line with quotes, or null if one is left open.
+
+    No line holds a line break, so one kind can separate the fields and the other stand for `""`.
+    """
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    marked = F.regexp_replace(F.array_join(fields, "\n"), QUOTED_EMPTY_FIELD, "\r")
+    return F.when(~_has_open_quote(line), F.split(F.regexp_replace(marked, QUOTED_STRETCH, "$1$2"), "\n"))
+
+
+def _field(place: int) -> Column:
+    text = F.get("fields", place)
+    return F.when(text == "\r", "").when(text != "", text)

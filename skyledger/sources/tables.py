@@ -23,10 +23,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
     """Register a namespace for a folder, refusing a name that stands for another folder."""
+    folder = folders.qualified(spark, folder)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_literal(folder)}")
-    described = dict(spark.sql(f"DESCRIBE SCHEMA {name}").collect())
-    if folders.qualified(spark, described["Location"]) != folders.qualified(spark, folder):
-        raise ValueError(f"namespace {name} is in use for {described['Location']}")
+    registered = dict(spark.sql(f"DESCRIBE SCHEMA {name}").collect())["Location"]
+    if folders.qualified(spark, unquote(registered)) != folder:
+        raise ValueError(f"namespace {name} is in use for {registered}")
 
 
 @dataclass(frozen=True)

@@ -75,7 +75,7 @@ def keep_alerting(warehouse: Warehouse, changes: DataFrame, every: str | None =
     value, standing = F.col("value"), F.col("record_value")
     alerts = (
         filter_elements(usable(changes.where(F.col("change_type") != "delete")), EXTREMES)
-        .withColumn("date", key_to_date(F.col("date")))
+        .withColumn("date", key_to_date("date"))
         .withColumn("month", F.month("date"))
         .join(warehouse.read(MONTHLY_RECORDS), ["id", "element", "month"])
         .where(F.when(F.col("element") == "TMAX", value > standing).otherwise(value < standing))

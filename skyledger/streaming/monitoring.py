@@ -44,15 +44,15 @@ def keep_feed_windows(
 ) -> StreamingQuery:
     """Count changes by kind, and inserts that come days after the fact, per window and source."""
     table = warehouse.table(FEED_WINDOWS)
-    kind, key = F.col("change_type"), F.col("date")
-    age = _utc_days("issued_at") - F.unix_date(key_to_date(key))
+    kind = F.col("change_type")
+    age = _utc_days("issued_at") - F.unix_date(key_to_date("date"))
     windows = (
         _delivered_once(changes, lateness)
         .groupBy(F.window("issued_at", WINDOW), "s_flag")
         .agg(
             F.count("*").alias("changes"),
             *(F.count_if(kind == one).alias(f"{one}s") for one in ("insert", "update", "delete")),
-            F.count_if((kind == "insert") & CALENDAR.holds(key) & (age > PROMPT_DAYS)).alias("delayed"),
+            F.count_if((kind == "insert") & CALENDAR.holds("date") & (age > PROMPT_DAYS)).alias("delayed"),
         )
         .select(F.col("window.start").alias("window_start"), "s_flag", *COUNTS)
         .withColumn("week", _utc_days("window_start", 7))

@@ -116,7 +116,7 @@ def keep_country_extremes(
                 F.min("tmin").alias("lowest"),
             )
         )
-        write_partitioned(summary.withColumn("date", key_to_date(F.col("date"))), per_country, touched)
+        write_partitioned(summary.withColumn("date", key_to_date("date")), per_country, touched)
 
     readings = filter_elements(usable(observations), EXTREMES).select("id", "date", "element", "value")
     return follow(warehouse, COUNTRY_EXTREMES.name, readings, revise, every, condense=station_days)

@@ -1,5 +1,8 @@
 """Running a SQL definition in DuckDB, and comparing results as multisets of rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -9,6 +12,20 @@ from skyledger.schemas import SOURCE_TABLES
 TOLERANCE = {"rtol": 1e-9, "atol": 1e-8}
 
 
+@contextmanager
+def start_reports(spark, folder, reports):
+    """Run reports a few at a time, as small jobs mostly wait, and give their futures by name."""
+
+    def run(report):
+        return report(spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, report) for name, report in reports.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run SQL with the folder's input tables as views."""
     with duckdb.connect() as database:
