@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.dates import CALENDAR, Calendar
 from skyledger.operators.checks import IntegrityError
-from skyledger.plans.warehouse import corrections, loads, mart, model
+from skyledger.plans.warehouse import corrections, integrity, loads, mart, model
 from skyledger.plans.warehouse.model import Warehouse
 from skyledger.plans.warehouse.staging import METADATA_FILES
 from skyledger.reports import all_reports
@@ -70,8 +70,13 @@ def admit(spark: SparkSession, options: Options) -> None:
     logger.info("facts added: %s", added.count())
 
 
+def verify(spark: SparkSession, options: Options) -> None:
+    """Check the keys, required columns and foreign keys of all stored dimensions and facts."""
+    integrity.verify_warehouse(_warehouse(spark, options))
+
+
 def export(spark: SparkSession, options: Options) -> None:
-    """Write the flat view as headerless CSV files, in place of what the target holds."""
+    """Write the flat view as headerless CSV files, in place of an earlier export."""
     csv_export(mart.create_view(_warehouse(spark, options)), options.target)
 
 
@@ -107,7 +112,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logger.setLevel(logging.INFO)
     try:
         options.run(spark or build_session(), options)
-    except (IntegrityError, FileNotFoundError) as refusal:
+    except (IntegrityError, FileNotFoundError, FileExistsError) as refusal:
         logger.error("%s", refusal)
         return 1
     return 0
@@ -170,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     command(publish, "warehouse", "--years", "--strict")
     command(correct, "tables", "warehouse")
     command(admit, "tables", "warehouse")
+    command(verify, "warehouse")
     command(export, "warehouse", "target")
     command(transfer, "url", "table", "warehouse", "--properties", "--connections", "--strict")
     command(stream, "job", "landing", "warehouse", "--every", "--files-per-batch")

@@ -13,8 +13,9 @@ def distance_m(latitude: str, longitude: str, other_latitude: str, other_longitu
     north = F.sin(F.radians(F.col(other_latitude) - F.col(latitude)) / 2)
     east = F.sin(F.radians(F.col(other_longitude) - F.col(longitude)) / 2)
     shrink = F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude))
-    haversine = F.least(north * north + shrink * east * east, F.lit(1.0))
-    return F.floor(2 * EARTH_RADIUS_M * F.asin(F.sqrt(haversine)) + 0.5)
+    # Between antipodes, rounding can push the sine of the half angle past 1.
+    half_angle = F.nanvl(F.asin(F.sqrt(north * north + shrink * east * east)), F.lit(math.pi / 2))
+    return F.floor(2 * EARTH_RADIUS_M * half_angle + 0.5)
 
 
 def cartesian(latitude: str, longitude: str) -> dict[str, Column]:

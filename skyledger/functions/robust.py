@@ -43,7 +43,13 @@ def sigma_clipped(pool: Column, sigmas: float) -> Column:
             active = active[removed > 0]
             passes[active] += 1
         return pd.DataFrame(
-            {"kept": kept, "removed": sizes - kept, "rounds": passes, "mean": mean, "stddev": stddev}
+            {
+                "kept": kept,
+                "removed": sizes - kept,
+                "rounds": passes,
+                "mean": mean,
+                "stddev": stddev,
+            }
         )
 
     return clip(pool)
@@ -64,16 +70,18 @@ def level_segments(series: Column, shortest: int, least_gain: float, variances:
         left = np.arange(shortest, size - shortest + 1)
         gain = np.cumsum(values - values.mean())[left - 1] ** 2 * size / (left * (size - left))
         earliest = np.argmax(gain >= gain.max() - GAIN_TOLERANCE)
-        return left[earliest] if gain[earliest] > max(least_gain, variances * values.var()) else None
+        worthwhile = gain[earliest] > max(least_gain, variances * values.var())
+        return left[earliest] if worthwhile else None
 
     def segments(values: np.ndarray) -> list[dict]:
         final, pending = [], [(0, len(values))]
         while pending:
             start, end = pending.pop()
-            if cut := best_cut(values[start:end]):
+            part = values[start:end]
+            if cut := best_cut(part):
                 pending += [(start + cut, end), (start, start + cut)]
             else:
-                final.append({"start": start, "length": end - start, "mean": values[start:end].mean()})
+                final.append({"start": start, "length": len(part), "mean": part.mean()})
         return final
 
     @F.pandas_udf(ArrayType(record(start=INT, length=INT, mean=DOUBLE)))

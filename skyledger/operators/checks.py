@@ -26,14 +26,11 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the keys that occur more than once, with `row_count` and `distinct_rows`.
+    """Return the keys that occur more than once, with their `row_count`.
 
     A key with a null part equals no other, as in a SQL unique constraint.
     """
-    variants = rows.dropna(subset=list(keys)).groupBy(*rows.columns).agg(F.count("*").alias("_n"))
-    counts = variants.groupBy(*keys).agg(
-        F.sum("_n").alias("row_count"), F.count("*").alias("distinct_rows")
-    )
+    counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
     return counts.where(F.col("row_count") > 1)
 
 

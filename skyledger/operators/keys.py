@@ -1,12 +1,11 @@
 """Gapless row numbers without a global window or a central counter.
 
-Both numberings cut the rows into parts, count each part, and add the running total of the counts
-to a row's position in its part. Only the counts, one per part, leave the executors.
+The rows are cut into ordered parts, each part is counted, and the running total of the counts is
+added to a row's position in its part. Only the counts, one per part, leave the executors.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
-from math import ceil
+from itertools import accumulate, count
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -17,10 +16,9 @@ from skyledger.schemas import INT, LONG, record
 from skyledger.scratch import materialize
 from skyledger.sources.inputs import literal_rows
 
+# Up to these counted sizes, a dimension or a year's facts is one part and needs no cutting.
 SMALL_DIMENSION = 10_000
-ROWS_PER_SLICE = 8_000_000
-# Slices grow once there would be more than this many, which bounds the table of offsets.
-MAX_SLICES = 200_000
+SMALL_GROUP = 250_000
 
 
 def ordered_ids(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -33,13 +31,13 @@ def ordered_ids(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     placed = materialize(sort_by_key(rows, order_by).withColumns(place))
     parts = sorted(placed.groupBy("_part").agg(F.min("_position"), F.count("*")).collect())
     first_ids = accumulate((size for _, _, size in parts), initial=start)
-    shifts = literal_rows(
+    shift_per_part = literal_rows(
         rows.sparkSession,
         ((part, first_id - position) for (part, position, _), first_id in zip(parts, first_ids)),
         record(_part=INT, _shift=LONG),
     )
-    number = F.col("_position") + F.col("_shift")
-    return placed.join(F.broadcast(shifts), "_part").select(number.alias(name), *rows.columns)
+    number = (F.col("_position") + F.col("_shift")).alias(name)
+    return placed.join(F.broadcast(shift_per_part), "_part").select(number, *rows.columns)
 
 
 def surrogate_keys(members: DataFrame, start: int = 1, small: int = SMALL_DIMENSION) -> DataFrame:
@@ -69,41 +67,28 @@ def fact_row_ids(
     key: Sequence[str],
     start: int = 1,
     sizes: Mapping[Any, int] | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    small: int = SMALL_GROUP,
 ) -> DataFrame:
-    """Give rows a gapless `id` from `start` that continues from one `group` value to the next.
+    """Give rows a gapless `id` from `start`, in the order of `group` and then of `key`.
 
-    A large group is cut into slices by a hash of the row's `key`, which a retried task
-    reproduces, and each slice is numbered in key order. That one shuffle also leaves the rows
-    ready to be written partitioned by `group`, a file per slice. `rows` is read more than once
-    and should be stored; `sizes` saves one pass if the caller has `group_sizes` already.
+    The rows come out ready to be written partitioned by `group`, without a further shuffle. If
+    all groups are small, each is a part and they are dealt out evenly; otherwise the parts are
+    ranges, so that a large group has many. The ids are the same either way. `rows` is read more
+    than once and should be stored; `sizes` saves a pass if the caller has `group_sizes` already.
     """
-    spark = rows.sparkSession
-    group_type = {group: rows.schema[group].dataType}
     sizes = group_sizes(rows, group) if sizes is None else sizes
-    total = sum(sizes.values())
-    rows_per_slice = max(rows_per_slice, ceil(total / MAX_SLICES))
+    if max(sizes.values(), default=0) > small:
+        return ordered_ids(rows, [group, *key], "id", start)
 
-    if max(sizes.values(), default=0) <= rows_per_slice:
-        sliced = rows.withColumn("_slice", F.lit(0).cast("long"))
-        slices = sorted((value, 0, size) for value, size in sizes.items())
-    else:
-        cuts = literal_rows(
-            spark,
-            ((value, ceil(size / rows_per_slice)) for value, size in sizes.items()),
-            record(**group_type, _cuts=INT),
-        )
-        slice_of_row = F.pmod(F.xxhash64(*key), F.col("_cuts"))
-        sliced = rows.join(F.broadcast(cuts), group).withColumn("_slice", slice_of_row)
-        slices = sorted(sliced.groupBy(group, "_slice").count().collect())
-
-    ids_before = accumulate((size for _, _, size in slices), initial=start - 1)
-    offsets = literal_rows(
+    spark = rows.sparkSession
+    groups = sorted(sizes)
+    ids_before = accumulate((sizes[value] for value in groups), initial=start - 1)
+    offset_per_group = literal_rows(
         spark,
-        ((*cut[:2], task, before) for task, (cut, before) in enumerate(zip(slices, ids_before))),
-        record(**group_type, _slice=LONG, _task=INT, _before=LONG),
+        zip(groups, count(), ids_before),
+        record(**{group: rows.schema[group].dataType}, _turn=INT, _before=LONG),
     )
-    tasks = max(spark.sparkContext.defaultParallelism, ceil(total / rows_per_slice))
-    dealt = sliced.join(F.broadcast(offsets), [group, "_slice"]).repartitionById(tasks, "_task")
-    position = F.row_number().over(Window.partitionBy(group, "_task").orderBy(*key))
+    tasks = spark.sparkContext.defaultParallelism
+    dealt = rows.join(F.broadcast(offset_per_group), group).repartitionById(tasks, "_turn")
+    position = F.row_number().over(Window.partitionBy(group, "_turn").orderBy(*key))
     return dealt.select((F.col("_before") + position).alias("id"), *rows.columns)

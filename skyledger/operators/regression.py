@@ -120,7 +120,9 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> Linear
     return LinearModel(float(weights[0]), dict(zip(features, weights[1:].tolist())))
 
 
-def two_way_effects(rows: DataFrame, by: Sequence[str], unit: str, period: str, value: str) -> DataFrame:
+def two_way_effects(
+    rows: DataFrame, by: Sequence[str], unit: str, period: str, value: str
+) -> DataFrame:
     """Per group, fit `value` as an offset of the `unit` plus a `signal` of the integer `period`.
 
     The offsets are eliminated unit by unit, which leaves a linear system on the periods alone.
@@ -181,11 +183,12 @@ def _solve_period_system(system: pd.DataFrame) -> dict[str, np.ndarray]:
     overlap = np.zeros((len(names), len(names)))
     overlap[row, column] = overlap[column, row] = system["overlap"]
     units = np.bincount(row, system["units"])
+    residual = np.bincount(row, system["residual"])
     linked = np.sign(overlap)
     for _ in range(len(names).bit_length()):
         linked = np.sign(linked @ linked)
     # Adding `linked` makes the system regular, and fixes each linked set's sum at zero.
-    signal = np.linalg.solve(np.diag(units) - overlap + linked, np.bincount(row, system["residual"]))
+    signal = np.linalg.solve(np.diag(units) - overlap + linked, residual)
     return {
         "period": names,
         "units": units.astype(np.int64),

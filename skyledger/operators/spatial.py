@@ -84,7 +84,8 @@ def nearest_neighbours(points: DataFrame, count: int, by: Sequence[str] = ()) ->
     at_pole = F.abs("latitude") == 90
     points = points.withColumn("longitude", F.when(at_pole, 0.0).otherwise(F.col("longitude")))
     seat = F.row_number().over(Window.partitionBy(*site).orderBy("id"))
-    entrants = materialize(in_space(points.withColumn("seat", seat).where(F.col("seat") <= count + 1)))
+    first_at_site = points.withColumn("seat", seat).where(F.col("seat") <= count + 1)
+    entrants = materialize(in_space(first_at_site))
 
     edge = F.pow(2.0, "level")
     levels = F.explode(F.sequence(F.lit(FINEST_LEVEL), F.lit(COARSEST_LEVEL)))
@@ -186,7 +187,9 @@ def _bounding_box() -> list[Column]:
 
 
 def _box_offsets() -> list[tuple[Column, Column]]:
-    return [(F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(axis)) for axis in AXES]
+    return [
+        (F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(axis)) for axis in AXES
+    ]
 
 
 def _farthest_in_box() -> Column:

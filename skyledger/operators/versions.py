@@ -20,7 +20,12 @@ UNKNOWN_ID = 0
 def stamp_validity(members: DataFrame, start: date = BEGINNING, end: date = FOREVER) -> DataFrame:
     """Mark every row as the first and current version of its member."""
     return members.withColumns(
-        {"start_ts": F.lit(start), "end_ts": F.lit(end), "is_current": F.lit(True), "version": F.lit(1)}
+        {
+            "start_ts": F.lit(start),
+            "end_ts": F.lit(end),
+            "is_current": F.lit(True),
+            "version": F.lit(1),
+        }
     )
 
 

@@ -71,12 +71,16 @@ def load_attrition(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     codes = distinct_keys(countries, ["code"])
-    listed = distinct_keys(stations, ["id"]).join(codes, country_code("id") == F.col("code"), "left")
+    listed = (
+        distinct_keys(stations, ["id"])
+        .join(codes, country_code("id") == F.col("code"), "left")
+        .select("id", F.isnotnull("code").alias("has_country"))
+    )
     placed = F.col("has_country")
     by_station = F.when(placed.isNull(), "unknown_station").when(~placed, "unknown_country")
     dropped = F.coalesce("before", by_station, "after")
     fates = (
-        per_station.join(listed.select("id", F.isnotnull("code").alias("has_country")), "id", "left")
+        per_station.join(listed, "id", "left")
         .select(
             "file_year",
             F.stack(

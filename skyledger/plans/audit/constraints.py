@@ -1,5 +1,7 @@
 """The warehouse's constraints, tested on the raw inputs before anything is loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from skyledger.operators.reshape import distinct_keys, union_all
 from skyledger.plans.series import MEASURES, fill_temperatures
 from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.facts import file_days
-from skyledger.schemas import LAYOUTS, widths
+from skyledger.schemas import LAYOUTS, LONG, STRING, record, widths
+from skyledger.scratch import materialize
+from skyledger.session import side_by_side
 from skyledger.sources.inputs import read_table, read_tables
 
 NATURAL_KEYS = {
@@ -20,6 +24,7 @@ NATURAL_KEYS = {
     "states": ["code"],
     "countries": ["code"],
 }
+MISSING_KEYS = record(missing_key=STRING, row_count=LONG)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,14 +53,24 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([without_country, incomplete_days])
 
 
+def repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Count the rows and the distinct rows of each repeated key.
+
+    Keys alone go through the large shuffle; whole rows are compared only where a key repeats.
+    """
+    repeated = materialize(checks.check_unique(rows, keys))
+    variants = rows.join(repeated, keys).distinct()
+    return variants.groupBy(*keys, "row_count").agg(F.count("*").alias("distinct_rows"))
+
+
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """List the repeated natural keys of all inputs, which multiply facts or hide readings."""
-    return union_all(
-        checks.check_unique(read_table(spark, folder, table), keys)
-        .withColumnRenamed("id", "code")
-        .select(F.lit(table).alias("table_name"), "*")
-        for table, keys in NATURAL_KEYS.items()
-    )
+
+    def examine(table: str) -> DataFrame:
+        repeated = repeated_keys(read_table(spark, folder, table), NATURAL_KEYS[table])
+        return _labelled(repeated.withColumnRenamed("id", "code"), "table_name", table)
+
+    return union_all(side_by_side(spark, *(partial(examine, table) for table in NATURAL_KEYS)))
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,20 +86,17 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
         "observation_date": bad_dates.groupBy("date").agg(F.count("*").alias("row_count")),
     }
     return union_all(
-        keys.select(F.lit(rule).alias("rule"), keys[0].cast("string").alias("missing_key"), "row_count")
+        _labelled(keys.toDF(*MISSING_KEYS.names).to(MISSING_KEYS), "rule", rule)
         for rule, keys in orphans.items()
     )
 
 
 def overlong_values(rows: DataFrame, limits: dict[str, int]) -> DataFrame:
     """Count, in one scan, each value that exceeds the width of its column."""
-    cells = (
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), F.lit(width).alias("width"))
-        for name, width in limits.items()
-    )
+    cells = (part for name, width in limits.items() for part in (F.lit(name), name, F.lit(width)))
     return (
         checks.check_length(rows, limits)
-        .select(F.inline(F.array(*cells)))
+        .select(F.stack(F.lit(len(limits)), *cells).alias("column_name", "value", "width"))
         .withColumn("text_length", text_length("value"))
         .where(F.col("text_length") > F.col("width"))
         .groupBy("column_name", "value", "width", "text_length")
@@ -94,9 +106,12 @@ def overlong_values(rows: DataFrame, limits: dict[str, int]) -> DataFrame:
 
 def check_length(spark: SparkSession, folder: str) -> DataFrame:
     """List the text in all inputs that is longer than its column allows."""
-    return union_all(
-        overlong_values(read_table(spark, folder, table), widths(layout)).select(
-            F.lit(table).alias("table_name"), "*"
-        )
+    overlong = {
+        table: overlong_values(read_table(spark, folder, table), widths(layout))
         for table, layout in LAYOUTS.items()
-    )
+    }
+    return union_all(_labelled(values, "table_name", table) for table, values in overlong.items())
+
+
+def _labelled(rows: DataFrame, column: str, label: str) -> DataFrame:
+    return rows.select(F.lit(label).alias(column), "*")

@@ -37,7 +37,10 @@ def sketch_years(
     """
     rows = observations.dropna(subset=["id", "date", "element"])
     sketches = rows.groupBy("element", "file_year").agg(
-        *(F.hll_sketch_agg(F.xxhash64(*key), SKETCH_BITS).alias(name) for name, key in COUNTED.items())
+        *(
+            F.hll_sketch_agg(F.xxhash64(*key), SKETCH_BITS).alias(name)
+            for name, key in COUNTED.items()
+        )
     )
     table = warehouse.table(YEARLY_SKETCHES)
     if years is None:
@@ -83,7 +86,9 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_heavy_stations(spark: SparkSession, folder: str, share: float = HEAVY_SHARE) -> DataFrame:
+def approx_heavy_stations(
+    spark: SparkSession, folder: str, share: float = HEAVY_SHARE
+) -> DataFrame:
     """List the stations that hold at least `share` of the raw rows.
 
     The counts are exact: they combine to a row per station and input task before the shuffle,

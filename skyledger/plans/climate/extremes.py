@@ -14,10 +14,11 @@ SHORTEST_WAVE = 3
 
 def record_breaking_days(spark: SparkSession, folder: str) -> DataFrame:
     """List the days on which a station beat its own high or low for that day of the year."""
+    direction = F.when(F.col("element") == "TMAX", 1).otherwise(-1)
     readings = series.element_series(read_observations(spark, folder), EXTREMES).withColumns(
         {
             "month_and_day": F.month("date") * 100 + F.day("date"),
-            "severity": F.col("value").cast("long") * F.when(F.col("element") == "TMAX", 1).otherwise(-1),
+            "severity": F.col("value").cast("long") * direction,
         }
     )
     years = Window.partitionBy("month_and_day", "id", "element").orderBy("date")

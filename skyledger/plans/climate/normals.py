@@ -22,7 +22,8 @@ def monthly_normals(
     spark: SparkSession, folder: str, base_period: tuple[int, int] = BASE_PERIOD
 ) -> DataFrame:
     """Average each station's monthly means over the base period, per calendar month."""
-    months = series.monthly_means(series.dated_within(read_observations(spark, folder), base_period))
+    observations = series.dated_within(read_observations(spark, folder), base_period)
+    months = series.monthly_means(observations)
     return months.groupBy("id", F.month("month_start").alias("month_actual")).agg(
         day_count().alias("years"),
         F.avg("mean_tavg").alias("normal"),
@@ -35,8 +36,9 @@ def monthly_normals(
 def monthly_anomalies(
     spark: SparkSession, folder: str, base_period: tuple[int, int] = BASE_PERIOD
 ) -> DataFrame:
-    """Compare each station-month with the station's normal and with the same month a year before."""
-    months = series.with_anomaly(series.monthly_means(read_observations(spark, folder)), base_period)
+    """Compare each station-month with its normal and with the same month a year before."""
+    observations = read_observations(spark, folder)
+    months = series.with_anomaly(series.monthly_means(observations), base_period)
     same_month = Window.partitionBy("id", F.month("month_start")).orderBy(F.year("month_start"))
     year_before = F.first("mean_tavg").over(same_month.rangeBetween(-1, -1))
     return months.withColumn("yearly_change", F.col("mean_tavg") - year_before)

@@ -15,6 +15,7 @@ from skyledger.operators.reshape import distinct_keys, union_all
 from skyledger.plans import series
 from skyledger.plans.warehouse.mart import flat_temperatures, read_flat_view
 from skyledger.schemas import INT, LONG, record
+from skyledger.scratch import materialize
 from skyledger.sources.inputs import literal_rows, read_tables
 
 PLACES_PER_RANKING = 10
@@ -46,7 +47,9 @@ def country_period_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return merged.agg(*(F.max(name).alias(name) for name in measures))
 
 
-def country_extremes(spark: SparkSession, folder: str, places: int = PLACES_PER_RANKING) -> DataFrame:
+def country_extremes(
+    spark: SparkSession, folder: str, places: int = PLACES_PER_RANKING
+) -> DataFrame:
     """Rank each country's hottest and coldest station-days, the earlier day winning a tie."""
     entries = (
         read_flat_view(spark, folder)
@@ -56,9 +59,11 @@ def country_extremes(spark: SparkSession, folder: str, places: int = PLACES_PER_
     )
     mildness = F.col("value").cast("long") * F.when(F.col("kind") == "hottest", -1).otherwise(1)
     ranking = Window.partitionBy("country", "kind").orderBy(mildness, "date", "station_id")
-    return entries.select(
-        "country", "kind", F.row_number().over(ranking).alias("place"), "station_id", "date", "value"
-    ).where(F.col("place") <= places)
+    return (
+        entries.withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select("country", "kind", "place", "station_id", "date", "value")
+    )
 
 
 def country_days(mart: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -113,11 +118,11 @@ def latitude_band_climate(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Average the daily means per listed state and ISO week."""
-    observations, stations, states = read_tables(spark, folder, "observations", "stations", "states")
+    stations, states = read_tables(spark, folder, "stations", "states")
     names = states.groupBy(F.col("code").alias("state")).agg(F.min("name").alias("state_name"))
-    members = distinct_keys(stations, ["id", "state"]).join(names, "state")
+    members = materialize(distinct_keys(stations, ["id", "state"]).join(names, "state"))
     station_weeks = (
-        series.daily_means(observations)
+        series.daily_means(series.read_observations(spark, folder))
         .groupBy("id", week_start(F.col("date")).alias("week_start"))
         .agg(F.count("*").alias("days"), F.sum("tavg").alias("total"))
     )

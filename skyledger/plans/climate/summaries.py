@@ -8,10 +8,9 @@ from skyledger.plans import series
 from skyledger.plans.series import EXTREMES, MEASURES, day_count, month_start, read_observations
 from skyledger.sources.inputs import read_table
 
-# Thresholds, in tenths of a degree and of a millimetre.
+# Thresholds, in tenths of a degree.
 FREEZING, TROPICAL_NIGHT, SUMMER_DAY = 0, 200, 250
 COMFORT_BASE, GROWTH_BASE = 180, 100
-WET_DAY = 10
 ROLLING_DAYS = 30
 
 
@@ -21,7 +20,8 @@ def station_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
     def first_day_with_least(value: Column) -> Column:
         """The day rides in the low bits, since a minimum of structs would force a sort."""
-        return F.date_add("month_start", F.pmod(F.min(value * 32 + F.day("date") - 1), 32).cast("int"))
+        least = F.min(value * 32 + F.day("date") - 1)
+        return F.date_add("month_start", F.pmod(least, 32).cast("int"))
 
     return (
         days.withColumn("month_start", month_start())
@@ -111,35 +111,3 @@ def frost_free_season(spark: SparkSession, folder: str) -> DataFrame:
         )
         .withColumn("frost_free_days", F.datediff("first_frost", "last_frost") - 1)
     )
-
-
-def precipitation_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each station and year its total, wet days, heaviest falls and longest dry spell."""
-    observations = read_observations(spark, folder).where(F.col("value") >= 0)
-    days = series.daily_readings(observations, ["PRCP"]).withColumn("year_actual", F.year("date"))
-    in_time = Window.partitionBy("id", "year_actual").orderBy("date")
-
-    def unbroken(days_back: int) -> Column:
-        return F.datediff("date", F.lag("date", days_back).over(in_time)) == days_back
-
-    dry = F.col("prcp") < WET_DAY
-    follows_dry_day = unbroken(1) & (F.lag("prcp").over(in_time) < WET_DAY)
-    marked = days.withColumns(
-        {
-            "five_days": F.when(unbroken(4), F.sum("prcp").over(in_time.rowsBetween(-4, 0))),
-            "spell_start": F.when(follows_dry_day, None).otherwise(F.col("date")),
-        }
-    )
-    spell_so_far = F.datediff("date", F.max("spell_start").over(in_time)) + 1
-    return (
-        marked.withColumn("dry_spell", F.when(dry, spell_so_far).otherwise(0))
-        .groupBy("id", "year_actual")
-        .agg(
-            day_count().alias("days"),
-            F.sum("prcp").alias("total"),
-            day_count(~dry).alias("wet_days"),
-            F.max("prcp").alias("max_day"),
-            F.max("five_days").alias("max_five_days"),
-            F.max("dry_spell").alias("longest_dry_spell"),
-        )
-    )

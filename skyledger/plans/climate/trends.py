@@ -44,7 +44,8 @@ def station_trends(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(count * F.col("variance")).alias("variation"),
         F.flatten(F.collect_list("means")).alias("means"),
     )
-    median = seasonal_median_slope(*(F.col("means")[name] for name in ("month", "year", "mean_tavg")))
+    means = F.col("means")
+    median = seasonal_median_slope(means["month"], means["year"], means["mean_tavg"])
     return stations.where(F.col("pairs") >= PAIRS_PER_TREND).select(
         "id",
         "months",

@@ -1,240 +1,77 @@
-"""Global fields of monthly anomalies: their leading patterns, and their completion by kriging.
+"""Monthly anomalies as fields on a five-degree grid, from which global models are fitted.
 
-Stations are first averaged into five-degree cells. However many there are, a month is then a
-vector of at most 2,592 numbers. Months are spread over the executors, which sum the products of
-cells that were observed together; both models are fitted to these sums and applied month by month.
+However many stations there are, a month is then a vector of at most 2,592 numbers. Months are
+spread over the executors, which sum the products of cells that were observed together. A model is
+fitted to these sums and applied month by month.
 """
 
-import logging
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import EARTH_RADIUS_M, cell_centre, distance_m
-from skyledger.operators.reshape import union_all
 from skyledger.plans import series
-from skyledger.plans.spatial.grids import CELL_DEGREES, cell_anomalies
-from skyledger.schemas import DATE, DOUBLE, INT, LONG, STRING, record
+from skyledger.plans.spatial.grids import cell_anomalies
+from skyledger.schemas import DOUBLE, INT, LONG, record
 from skyledger.scratch import materialize
-from skyledger.sources.inputs import literal_rows, read_tables
-
-logger = logging.getLogger(__name__)
+from skyledger.sources.inputs import read_tables
 
 # With a single year behind its normal, an anomaly is zero by construction.
 YEARS_PER_NORMAL = 2
-
-MODES = 4
-# Two cells need this many common months before their covariance is trusted halfway.
-HALF_TRUST_MONTHS = 12
-COMPLETION_STEPS = 60
-
-FIELD_DEGREES = 10
-DISTANCE_BIN_M = 250_000
-RANGES_M = np.geomspace(100_000, 5_000_000, 60)
-LEAST_NUGGET_SHARE = 0.05
-
-
-class Covariance(NamedTuple):
-    """Variance shared by the globe, shared over about `range_m`, and private to a cell."""
-
-    shared: float
-    sill: float
-    range_m: float
-    nugget: float
-
-    def at(self, distance: np.ndarray) -> np.ndarray:
-        """Return the covariance of the underlying field between places so many metres apart."""
-        return self.shared + self.sill * np.exp(-distance / self.range_m)
+PRODUCTS = record(first=INT, second=INT, product=DOUBLE, months=LONG)
 
 
 def monthly_fields(anomalies: DataFrame, stations: DataFrame) -> DataFrame:
     """Return and store, per `month_start`, the observed `cells` and their `anomalies`."""
     observed = F.sort_array(F.collect_list(F.struct("cell", "anomaly")))
-    months = cell_anomalies(anomalies, stations).groupBy("month_start")
-    fields = months.agg(observed["cell"].alias("cells"), observed["anomaly"].alias("anomalies"))
     # The rows are small but each costs dense algebra, so they are spread by count, not by size.
-    return materialize(fields.repartition(fields.sparkSession.sparkContext.defaultParallelism, "month_start"))
-
-
-def cell_products(fields: DataFrame) -> DataFrame:
-    """Return the summed `product` and the `months` of each two cells observed together."""
-
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            cells, column = np.unique(np.concatenate(batch["cells"].to_list()), return_inverse=True)
-            row = np.repeat(np.arange(len(batch)), batch["cells"].map(len))
-            values, seen = np.zeros((2, len(batch), len(cells)))
-            values[row, column], seen[row, column] = np.concatenate(batch["anomalies"].to_list()), 1
-            months = np.triu(seen.T @ seen).astype(np.int64)
-            first, second = pairs = np.nonzero(months)
-            sums = {"product": (values.T @ values)[pairs], "months": months[pairs]}
-            yield pd.DataFrame({"first": cells[first], "second": cells[second], **sums})
-
-    shares = fields.mapInPandas(multiply, record(first=INT, second=INT, product=DOUBLE, months=LONG))
-    return shares.groupBy("first", "second").agg(
-        F.sum("product").alias("product"), F.sum("months").alias("months")
-    )
-
-
-def leading_modes(fields: DataFrame, count: int = MODES) -> DataFrame:
-    """Return the patterns (`part` is pattern) and time series (`part` is series) of the modes.
-
-    A month's anomaly in a cell is approximated by the sum over modes of series times pattern.
-    Patterns are in tenths of a degree and orthogonal by area; series have about unit variance.
-    """
-    spark = fields.sparkSession
-    centres = _cell_centres(CELL_DEGREES)
-    root_area = np.sqrt(np.cos(np.radians(centres[:, 0])))
-    cells, loadings, shares, noise = _factorize(cell_products(fields).toArrow().to_pandas(), root_area, count)
-
-    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Estimate a month's amplitudes from its observed cells, shrunk where these are few."""
-        for batch in batches:
-            rows = []
-            for month, observed, anomalies in batch.itertuples(index=False):
-                basis = loadings[np.searchsorted(cells, observed)]
-                normal = basis.T @ basis + noise * np.eye(len(shares))
-                amplitudes = np.linalg.solve(normal, basis.T @ (anomalies * root_area[observed]))
-                rows += [(mode + 1, shares[mode], "series", month, size) for mode, size in enumerate(amplitudes)]
-            if rows:
-                yield pd.DataFrame(rows, columns=in_time.names)
-
-    mode = {"mode": INT, "variance_share": DOUBLE, "part": STRING}
-    in_time = record(**mode, month_start=DATE, value=DOUBLE)
-    in_space = record(**mode, latitude=DOUBLE, longitude=DOUBLE, value=DOUBLE)
-    patterns = (
-        (number + 1, share, "pattern", *centres[cell], loading / root_area[cell])
-        for number, share in enumerate(shares)
-        for cell, loading in zip(cells, loadings[:, number])
-    )
-    both = union_all([literal_rows(spark, patterns, in_space), fields.mapInPandas(project, in_time)])
-    return both.select(*mode, "latitude", "longitude", "month_start", "value")
-
-
-def fit_covariance(fields: DataFrame) -> Covariance:
-    """Fit an exponential decay to the covariance of cells, averaged in bins of distance."""
-    ends = ["latitude", "longitude", "other_latitude", "other_longitude"]
-    centres = [*cell_centre("first", CELL_DEGREES), *cell_centre("second", CELL_DEGREES)]
-    pairs = cell_products(fields).withColumns(dict(zip(ends, centres))).withColumn("distance", distance_m(*ends))
-    bins = pairs.groupBy(F.ceil(F.col("distance") / DISTANCE_BIN_M)).agg(
-        F.sum(F.col("distance") * F.col("months")) / F.sum("months"),
-        F.sum("product") / F.sum("months"),
-        F.sum("months"),
+    tasks = anomalies.sparkSession.sparkContext.defaultParallelism
+    return materialize(
+        cell_anomalies(anomalies, stations)
+        .repartition(tasks, "month_start")
+        .groupBy("month_start")
+        .agg(observed["cell"].alias("cells"), observed["anomaly"].alias("anomalies"))
     )
-    _, distance, covariance, months = np.array(sorted(bins.collect()), dtype=float).reshape(-1, 4).T
-    variance = max(covariance[0], 1e-6) if len(covariance) else 1.0
-    # Near bins hold few pairs but decide the interpolation, hence the division by distance.
-    distance, covariance, weight = distance[1:], covariance[1:], np.sqrt(months[1:]) / distance[1:]
-
-    def fitted(range_m: float) -> tuple[float, Covariance]:
-        design = np.column_stack([np.ones(len(distance)), np.exp(-distance / range_m)])
-        parts = np.linalg.lstsq(design * weight[:, None], covariance * weight)[0].clip(min=0)
-        parts *= min(1, (1 - LEAST_NUGGET_SHARE) * variance / max(parts.sum(), 1e-12))
-        model = Covariance(*parts.tolist(), float(range_m), float(variance - parts.sum()))
-        return np.linalg.norm((model.at(distance) - covariance) * weight), model
-
-    return min(map(fitted, RANGES_M))[1]
-
-
-def krige(fields: DataFrame, covariance: Covariance, degrees: int = FIELD_DEGREES) -> DataFrame:
-    """Estimate every cell of a global grid in every month, with its `standard_error`.
-
-    Far from all data the estimate relaxes to the month's global level and the error grows to the
-    full variability of a cell.
-    """
-    sources, targets = _cell_centres(CELL_DEGREES), _cell_centres(degrees)
-    variance = covariance.shared + covariance.sill + covariance.nugget
-
-    def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            cells = np.unique(np.concatenate(batch["cells"].to_list()))
-            among = covariance.at(_distances(sources[cells], sources[cells]))
-            among += covariance.nugget * np.eye(len(cells))
-            toward = covariance.at(_distances(sources[cells], targets))
-            estimates, explained = [], []
-            for observed, anomalies in zip(batch["cells"], batch["anomalies"]):
-                rows = np.searchsorted(cells, observed)
-                weights = np.linalg.solve(among[np.ix_(rows, rows)], toward[rows])
-                estimates.append(anomalies @ weights)
-                explained.append((weights * toward[rows]).sum(axis=0))
-            yield pd.DataFrame(
-                {
-                    "month_start": batch["month_start"].repeat(len(targets)),
-                    "latitude": np.tile(targets[:, 0], len(batch)),
-                    "longitude": np.tile(targets[:, 1], len(batch)),
-                    "anomaly": np.concatenate(estimates),
-                    "standard_error": np.sqrt(variance - np.concatenate(explained)),
-                }
-            )
-
-    columns = dict.fromkeys(["latitude", "longitude", "anomaly", "standard_error"], DOUBLE)
-    return fields.mapInPandas(estimate, record(month_start=DATE, **columns))
-
 
-def anomaly_modes(spark: SparkSession, folder: str, count: int = MODES) -> DataFrame:
-    """Extract the leading spatial patterns of monthly anomalies, with their time series."""
-    return leading_modes(_read_fields(spark, folder, base_period=None), count)
 
-
-def kriged_anomaly_field(spark: SparkSession, folder: str, degrees: int = FIELD_DEGREES) -> DataFrame:
-    """Learn how anomalies covary with distance, and complete each month's global field."""
-    fields = _read_fields(spark, folder, series.BASE_PERIOD)
-    covariance = fit_covariance(fields)
-    logger.info("kriging with %s", covariance)
-    return krige(fields, covariance, degrees)
-
-
-def _read_fields(spark: SparkSession, folder: str, base_period: tuple[int, int] | None) -> DataFrame:
+def read_fields(spark: SparkSession, folder: str, base_period: tuple[int, int] | None) -> DataFrame:
+    """Return the `monthly_fields` of a folder of input tables."""
     observations, stations = read_tables(spark, folder, "observations", "stations")
     months = series.monthly_means(observations, plausible_only=True)
     return monthly_fields(series.with_anomaly(months, base_period, YEARS_PER_NORMAL), stations)
 
 
-def _factorize(products: pd.DataFrame, root_area: np.ndarray, count: int) -> tuple:
-    """Return the cells, their loadings, each mode's share of variance and the variance left over.
-
-    Cells that were seldom or never observed together have no covariance worth the name. Each step
-    fills theirs in from the modes found so far, and then improves the modes by subspace iteration.
-    """
-    cells, first = np.unique(products["first"], return_inverse=True)
-    second = np.searchsorted(cells, products["second"])
-    observed, trust, modelled = np.zeros((3, len(cells), len(cells)))
-    months = products["months"].to_numpy()
-    observed[first, second] = observed[second, first] = products["product"] / months
-    trust[first, second] = trust[second, first] = months / (months + HALF_TRUST_MONTHS)
-    observed *= np.outer(root_area[cells], root_area[cells])
-    np.fill_diagonal(trust, 1)
-
-    basis = np.random.default_rng(0).normal(size=(len(cells), min(count, len(cells))))
-    for _ in range(COMPLETION_STEPS):
-        completed = modelled + trust * (observed - modelled)
-        basis = np.linalg.qr(completed @ basis).Q
-        variances, rotation = np.linalg.eigh(basis.T @ completed @ basis)
-        variances, basis = variances[::-1].clip(min=0), basis @ rotation[:, ::-1]
-        modelled = (basis * variances) @ basis.T
-
-    total = max(np.trace(observed), variances.sum())
-    real = variances > 1e-9 * total
-    mostly_warm = np.where(basis.sum(axis=0) < 0, -1, 1)
-    loadings = (basis * mostly_warm * np.sqrt(variances))[:, real]
-    noise = max(total - variances.sum(), 0.01 * total) / max(len(cells), 1)
-    return cells, loadings, variances[real] / (total or 1), noise
+def cell_products(fields: DataFrame) -> DataFrame:
+    """Return the summed `product` and the `months` of each two cells observed together."""
+    return (
+        fields.mapInPandas(_multiply, PRODUCTS)
+        .groupBy("first", "second")
+        .agg(F.sum("product").alias("product"), F.sum("months").alias("months"))
+    )
 
 
-def _cell_centres(degrees: int) -> np.ndarray:
+def cell_centres(degrees: int) -> np.ndarray:
     """Return the latitude and longitude of every cell of a grid, in the order of their numbers."""
     row, column = np.divmod(np.arange((180 // degrees) * (360 // degrees)), 360 // degrees)
     return np.column_stack([(row + 0.5) * degrees - 90, (column + 0.5) * degrees - 180])
 
 
-def _distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    def directions(places: np.ndarray) -> np.ndarray:
-        latitude, longitude = np.radians(places).T
-        ring = np.cos(latitude)
-        return np.column_stack([ring * np.cos(longitude), ring * np.sin(longitude), np.sin(latitude)])
-
-    return EARTH_RADIUS_M * np.arccos(np.clip(directions(some) @ directions(others).T, -1, 1))
+def _multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        cells, column = np.unique(np.concatenate(batch["cells"].to_list()), return_inverse=True)
+        row = np.repeat(np.arange(len(batch)), batch["cells"].map(len))
+        values, seen = np.zeros((2, len(batch), len(cells)))
+        values[row, column] = np.concatenate(batch["anomalies"].to_list())
+        seen[row, column] = 1
+        months = np.triu(seen.T @ seen).astype(np.int64)
+        first, second = np.nonzero(months)
+        yield pd.DataFrame(
+            {
+                "first": cells[first],
+                "second": cells[second],
+                "product": (values.T @ values)[first, second],
+                "months": months[first, second],
+            }
+        )

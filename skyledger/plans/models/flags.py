@@ -31,8 +31,12 @@ def train_flag_model(observations: DataFrame) -> Trained:
         .withColumn("date", key_to_date("date"))
     )
     features = _features()
-    described = never_broadcast(cases).join(_context(cases), ["id", "date"]).withColumns(features)
-    described = materialize(described.select(*CASE, "flagged", split_by_day().alias("split"), *features))
+    described = materialize(
+        never_broadcast(cases)
+        .join(_context(cases), ["id", "date"])
+        .withColumns({"split": split_by_day(), **features})
+        .select(*CASE, "flagged", "split", *features)
+    )
 
     model = fit_logistic(described.where(F.col("split") == "train"), list(features), "flagged")
     score = 1 / (1 + F.exp(-model.predict()))
@@ -71,11 +75,14 @@ def _features() -> dict[str, Column]:
     value, element = F.col("value"), F.col("element")
 
     def distance_to(side: str) -> Column:
-        same_element = (F.when(element == one, F.col(f"{one.lower()}_{side}")) for one in TEMPERATURES)
+        same_element = (
+            F.when(element == one, F.col(f"{one.lower()}_{side}")) for one in TEMPERATURES
+        )
         return F.abs(value.cast("long") - F.coalesce(*same_element))
 
     def doublings(distance: Column) -> Column:
-        return F.least(F.ceil(F.log2(F.greatest(distance / ORDINARY_DISTANCE, F.lit(1)))), F.lit(DOUBLINGS))
+        multiple = F.greatest(distance / ORDINARY_DISTANCE, F.lit(1))
+        return F.least(F.ceil(F.log2(multiple)), F.lit(DOUBLINGS))
 
     before, after = distance_to("before"), distance_to("after")
     too_high = (element != "TMAX") & (value > F.col("tmax"))
@@ -91,7 +98,7 @@ def _features() -> dict[str, Column]:
 
 
 def _separation(test: DataFrame) -> dict[str, float | None]:
-    """Return the exact area under the ROC curve; the features allow a few hundred scores at most."""
+    """Return the exact area under the ROC curve; the features allow a few hundred scores."""
     tally = test.groupBy("score").agg(F.count_if("flagged"), F.count_if(~F.col("flagged")))
     wins = flagged = sound = 0
     for _, flagged_here, sound_here in sorted(tally.collect()):

@@ -40,7 +40,8 @@ def lapse_rate_model(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("id", F.month("date").alias("month_actual"))
         .agg(F.avg("tavg").alias("mean"))
         .join(sites, "id")
-        .select("month_actual", "mean", "site.latitude", (F.col("site.elevation") / 1000).alias("km"))
+        .withColumn("km", F.col("site.elevation") / 1000)
+        .select("month_actual", "mean", "site.latitude", "km")
     )
     # Both broadcasts hold one row per calendar month.
     origins = points.groupBy("month_actual").agg(
@@ -52,7 +53,8 @@ def lapse_rate_model(spark: SparkSession, folder: str) -> DataFrame:
     fits = least_squares(centred, ["month_actual"], list(features), "mean")
     fits = fits.where(F.col("points") >= FEWEST_SITES)
 
-    level, per_km, slope, bend = (F.when(F.col("unique"), F.col("coefficients")[i]) for i in range(4))
+    solution = F.when(F.col("unique"), F.col("coefficients"))
+    level, per_km, slope, bend = (solution[place] for place in range(4))
     fitted = level + per_km * F.col("up") + slope * F.col("north") + bend * F.col("bend")
     coefficients = {
         "intercept": level - per_km * F.col("origin_km") - slope * origin + bend * origin * origin,
@@ -86,7 +88,8 @@ def cluster_profiles(warehouse: Warehouse, profiles: DataFrame, zones: int = ZON
     rows = literal_rows(warehouse.spark, enumerate(centres), ZONE_CENTRES.schema)
     warehouse.table(ZONE_CENTRES).replace(rows)
     annual_mean = F.aggregate("profile", F.lit(0.0), lambda total, mean: total + mean) / len(MONTHS)
-    return _assigned(profiles, centres).select("id", annual_mean.alias("annual_mean"), "zone", "distance")
+    members = _assigned(profiles, centres)
+    return members.select("id", annual_mean.alias("annual_mean"), "zone", "distance")
 
 
 def climate_zones(spark: SparkSession, folder: str, zones: int = ZONES) -> DataFrame:
@@ -100,12 +103,16 @@ def _fit_centres(profiles: DataFrame, zones: int) -> list[list[float]]:
     zones = min(zones, distinct.count())
     if zones < 2:
         return [row.profile for row in _zone_means(profiles.withColumn("zone", F.lit(0))).collect()]
-    kmeans = KMeans(k=zones, weightCol="count", seed=KMEANS_SEED, maxIter=KMEANS_ITERATIONS, tol=0.0)
+    kmeans = KMeans(
+        k=zones, weightCol="count", seed=KMEANS_SEED, maxIter=KMEANS_ITERATIONS, tol=0.0
+    )
     fitted = kmeans.fit(distinct.withColumn("features", array_to_vector("profile")))
     return settle_centres(profiles, [centre.tolist() for centre in fitted.clusterCenters()], zones)
 
 
-def settle_centres(profiles: DataFrame, centres: list[list[float]], zones: int) -> list[list[float]]:
+def settle_centres(
+    profiles: DataFrame, centres: list[list[float]], zones: int
+) -> list[list[float]]:
     """Go on until every centre is the mean of at least one member; usually it is so already.
 
     MLlib can leave a cluster empty. The worst-served profile then founds a new one.

@@ -2,10 +2,10 @@
 
 Follows the idea of Menne and Williams, "Homogenization of Temperature Series via Pairwise
 Comparisons" (2009). Neighbours share their weather, so a step in the difference of two series is
-artificial, and it belongs to the station that shows it against most of its references.
+artificial, and it belongs to the station that shows it against most of its partners.
 
 A station's neighbourhood in a decade is its nearest stations that report in that decade; its
-references are the best correlated of these. A task thus holds a fixed number of series, none
+partners are the best correlated of these. A task thus holds a fixed number of series, none
 longer than the calendar.
 """
 
@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,7 +25,7 @@ from skyledger.schemas import BOOLEAN, DOUBLE, INT, record
 from skyledger.scratch import materialize
 from skyledger.sources.inputs import read_tables
 
-NEIGHBOURHOOD, REFERENCES = 20, 7
+NEIGHBOURHOOD, PARTNERS = 20, 7
 FEWEST_COMMON_MONTHS = 18
 LEAST_CORRELATION = 0.5
 MONTHS_ON_EACH_SIDE = 6
@@ -36,39 +36,29 @@ DOCUMENTED_BONUS = 1.15
 LEAST_NOISE = 1.0
 PASSES = 2
 
-FINDINGS = {"references": INT, "shift": DOUBLE, "documented": BOOLEAN, "adjustment": DOUBLE}
+FINDINGS = {"partners": INT, "shift": DOUBLE, "documented": BOOLEAN, "adjustment": DOUBLE}
 
 
-def homogenize(months: DataFrame, places: DataFrame, moves: DataFrame, passes: int = PASSES) -> DataFrame:
+def homogenize(
+    months: DataFrame, places: DataFrame, moves: DataFrame, passes: int = PASSES
+) -> DataFrame:
     """Adjust each station's earlier months to the level of its latest.
 
-    `moves` holds `id` and `moved_on`. Each pass judges every raw series afresh, against references
-    as adjusted by the pass before. Per month, `references` counts the series compared with, `shift`
+    `moves` holds `id` and `moved_on`. Each pass judges every raw series afresh, against partners
+    as adjusted by the pass before. Per month, `partners` counts the series compared with, `shift`
     is a jump that starts there, and `documented` says that the station had just moved.
     """
-    numbered = months.withColumn("month", _month_number("month_start"))
-    history = F.sort_array(F.collect_list(F.struct("month", "mean_tavg")))
-    move_months = moves.groupBy("id").agg(F.collect_set(_month_number(F.date_add("moved_on", 15))).alias("moves"))
-    records = materialize(
-        numbered.groupBy("id")
-        .agg(history["month"].alias("months"), history["mean_tavg"].alias("means"))
-        .join(move_months, "id", "left")
-    )
-    partners = materialize(_choose_references(records, places))
-
-    judge = F.pandas_udf(_judge_series, record(**{name: ArrayType(kind) for name, kind in FINDINGS.items()}))
+    records = materialize(_as_arrays(months, moves))
+    partners = materialize(_choose_partners(records, places))
     judged = records.withColumn("adjusted", F.col("means"))
     for _ in range(passes):
-        offered = judged.select(F.col("id").alias("neighbour_id"), F.struct("months", "adjusted").alias("series"))
-        panels = partners.join(offered, "neighbour_id").groupBy("id").agg(F.collect_list("series").alias("panel"))
-        found = records.join(panels, "id", "left").withColumn("found", judge("months", "means", "moves", "panel"))
-        adjusted = F.zip_with("means", "found.adjustment", lambda mean, by: mean + by)
-        judged = materialize(found.select("id", "months", "means", "found.*", adjusted.alias("adjusted")))
+        judged = materialize(_judge(records, partners, judged))
 
+    number = F.col("months")
     rows = judged.select("id", F.inline(F.arrays_zip("months", "means", "adjusted", *FINDINGS)))
     return rows.select(
         "id",
-        F.make_date(quotient(F.col("months"), 12), F.col("months") % 12 + 1, F.lit(1)).alias("month_start"),
+        F.make_date(quotient(number, 12), number % 12 + 1, F.lit(1)).alias("month_start"),
         F.col("means").alias("mean_tavg"),
         *FINDINGS,
         F.col("adjusted").alias("adjusted_tavg"),
@@ -85,60 +75,91 @@ def homogenized_series(spark: SparkSession, folder: str) -> DataFrame:
     return homogenize(months, series.positions(stations), moves)
 
 
-def _month_number(day: Column | str) -> Column:
-    return F.year(day) * 12 + F.month(day) - 1
+def _as_arrays(months: DataFrame, moves: DataFrame) -> DataFrame:
+    """Return a row per station: its numbered `months`, their `means`, and the months of `moves`."""
+    history = F.sort_array(F.collect_list(F.struct("month", "mean_tavg")))
+    # A move late in a month shows only in the next month's mean.
+    first_affected = series.month_number(F.date_add("moved_on", 15))
+    return (
+        months.withColumn("month", series.month_number("month_start"))
+        .groupBy("id")
+        .agg(history["month"].alias("months"), history["mean_tavg"].alias("means"))
+        .join(moves.groupBy("id").agg(F.collect_set(first_affected).alias("moves")), "id", "left")
+    )
 
 
-def _choose_references(records: DataFrame, places: DataFrame) -> DataFrame:
+def _choose_partners(records: DataFrame, places: DataFrame) -> DataFrame:
     long_enough = records.where(F.size("months") >= FEWEST_COMMON_MONTHS).drop("moves")
     decades = F.array_distinct(F.transform("months", lambda month: quotient(month, 120)))
     reporting = long_enough.select("id", F.explode(decades).alias("decade")).join(places, "id")
     theirs = long_enough.toDF("neighbour_id", "their_months", "their_means")
-    correlate = F.pandas_udf(_correlate_series, DOUBLE)
     best_first = Window.partitionBy("id", "decade").orderBy(F.desc("correlation"), "neighbour_id")
+
+    @F.pandas_udf(DOUBLE)
+    def correlate(*columns: pd.Series) -> pd.Series:
+        return pd.Series(map(_correlation, *columns), dtype=float)
+
     return (
         nearest_neighbours(reporting, NEIGHBOURHOOD, by=["decade"])
         .join(long_enough, "id")
         .join(theirs, "neighbour_id")
         .withColumn("correlation", correlate("months", "means", "their_months", "their_means"))
         .withColumn("place", F.row_number().over(best_first))
-        .where((F.col("place") <= REFERENCES) & (F.col("correlation") >= LEAST_CORRELATION))
+        .where((F.col("place") <= PARTNERS) & (F.col("correlation") >= LEAST_CORRELATION))
         .select("id", "neighbour_id")
         .distinct()
     )
 
 
-def _without_seasons(months: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Subtract an annual wave. It is fitted to month-to-month changes, which a step barely moves."""
-    waves = np.column_stack([np.cos(months * np.pi / 6), np.sin(months * np.pi / 6)])
-    return values - waves @ np.linalg.lstsq(np.diff(waves, axis=0), np.diff(values), rcond=1e-6)[0]
-
-
-def _correlate_series(
-    months: pd.Series, means: pd.Series, their_months: pd.Series, their_means: pd.Series
-) -> pd.Series:
-    def correlation(months, means, their_months, their_means) -> float:
-        common, own, theirs = np.intersect1d(months, their_months, return_indices=True)
-        if len(common) < FEWEST_COMMON_MONTHS:
-            return np.nan
-        changes = np.diff([_without_seasons(common, side) for side in (means[own], their_means[theirs])])
-        return np.corrcoef(changes)[0, 1] if changes.std(axis=1).all() else np.nan
-
-    return pd.Series(map(correlation, months, means, their_months, their_means), dtype=float)
+def _judge(records: DataFrame, partners: DataFrame, current: DataFrame) -> DataFrame:
+    """Make one pass: bring each raw series together with the `current` series of its partners."""
 
+    @F.pandas_udf(record(**{name: ArrayType(kind) for name, kind in FINDINGS.items()}))
+    def find_shifts(*columns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_find_shifts, *columns), columns=list(FINDINGS))
 
-def _judge_series(months: pd.Series, means: pd.Series, moves: pd.Series, panels: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_find_shifts, months, means, moves, panels), columns=list(FINDINGS))
+    panels = (
+        partners.join(current.withColumnRenamed("id", "neighbour_id"), "neighbour_id")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("months", "adjusted")).alias("panel"))
+    )
+    return (
+        records.join(panels, "id", "left")
+        .withColumn("found", find_shifts("months", "means", "moves", "panel"))
+        .select("id", "months", "means", "found.*")
+        .withColumn("adjusted", F.zip_with("means", "adjustment", lambda mean, by: mean + by))
+    )
 
 
-def _find_shifts(months: np.ndarray, means: np.ndarray, moves, panel) -> tuple[np.ndarray, ...]:
-    """Cut one series wherever its references agree on a step, and size the steps."""
+def _without_seasons(months: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Subtract an annual wave, fitted to month-to-month changes so that a step barely moves it."""
+    waves = np.column_stack([np.cos(months * np.pi / 6), np.sin(months * np.pi / 6)])
+    sizes = np.linalg.lstsq(np.diff(waves, axis=0), np.diff(values, axis=0), rcond=1e-6)[0]
+    return values - waves @ sizes
+
+
+def _correlation(
+    months: np.ndarray, means: np.ndarray, their_months: np.ndarray, their_means: np.ndarray
+) -> float:
+    """Correlate the month-to-month changes of two series, seasons aside."""
+    common, own, theirs = np.intersect1d(months, their_months, True, return_indices=True)
+    if len(common) < FEWEST_COMMON_MONTHS:
+        return np.nan
+    both = _without_seasons(common, np.column_stack([means[own], their_means[theirs]]))
+    changes = np.diff(both.T)
+    return np.corrcoef(changes)[0, 1] if changes.std(axis=1).all() else np.nan
+
+
+def _find_shifts(
+    months: np.ndarray, means: np.ndarray, moves: np.ndarray | None, panel: np.ndarray | None
+) -> tuple[np.ndarray, ...]:
+    """Cut one series wherever its partners agree on a step, and return its `FINDINGS`."""
     panel = () if panel is None else panel
     gaps = np.full((len(panel), len(months)), np.nan)
     noise = np.empty((len(panel), 1))
-    for row, reference in enumerate(panel):
-        common, own, theirs = np.intersect1d(months, reference["months"], return_indices=True)
-        gaps[row, own] = _without_seasons(common, means[own] - reference["adjusted"][theirs])
+    for row, partner in enumerate(panel):
+        common, own, theirs = np.intersect1d(months, partner["months"], return_indices=True)
+        gaps[row, own] = _without_seasons(common, means[own] - partner["adjusted"][theirs])
         noise[row] = max(np.abs(np.diff(gaps[row, own])).mean() * np.sqrt(np.pi) / 2, LEAST_NOISE)
     first_after_move = np.searchsorted(months, () if moves is None else moves)
     documented = np.isin(np.arange(len(months)), first_after_move[first_after_move > 0])
@@ -159,7 +180,7 @@ def _find_shifts(months: np.ndarray, means: np.ndarray, moves, panel) -> tuple[n
 
 
 def _steps(gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return, per reference and month, the step that starts there and its weight, 0 if unknown."""
+    """Return, per partner and month, the step that starts there and its weight, 0 if unknown."""
     seen, values = np.isfinite(gaps), np.nan_to_num(gaps)
     count_before, sum_before = seen.cumsum(axis=1) - seen, values.cumsum(axis=1) - values
     count_after = seen.sum(axis=1, keepdims=True) - count_before
@@ -170,9 +191,9 @@ def _steps(gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _agreed_cut(gaps: np.ndarray, noise: np.ndarray, documented: np.ndarray) -> int:
-    """Return the strongest step that a majority of the references sees, or 0.
+    """Return the strongest step that a majority of the partners sees, or 0.
 
-    A single reference cannot tell which of the two jumped, unless a move is on record.
+    A single partner cannot tell which of the two jumped, unless a move is on record.
     """
     step, weight = _steps(gaps)
     evidence = step * weight / noise

@@ -27,7 +27,9 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return gaps_between(reported, ["id"], "date")
 
 
-def fill_short_gaps(spark: SparkSession, folder: str, longest: int = LONGEST_FILLED_GAP) -> DataFrame:
+def fill_short_gaps(
+    spark: SparkSession, folder: str, longest: int = LONGEST_FILLED_GAP
+) -> DataFrame:
     """Return the daily minima and maxima with gaps of up to `longest` days interpolated."""
     readings = series.element_series(read_observations(spark, folder), EXTREMES)
     return interpolate_gaps(readings, ["id", "element"], "date", "value", longest)

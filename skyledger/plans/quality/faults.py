@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.logic import any_of
 from skyledger.functions.numbers import difference, floor_to
-from skyledger.operators.joins import measured
 from skyledger.operators.reshape import filter_quality, unpivot
 from skyledger.operators.runs import consecutive_runs
 from skyledger.plans import series
@@ -27,18 +26,21 @@ def conflicting_readings(spark: SparkSession, folder: str) -> DataFrame:
     rows = filter_quality(read_observations(spark, folder)).dropna(subset=[*key, "value"])
     spreads = rows.groupBy(*key).agg((F.min("value") < F.max("value")).alias("contested"))
     contested = materialize(spreads.where("contested").select(*key))
-    highest_first = F.struct(-F.col("value").cast("long"), F.isnull("s_flag"), "s_flag")
-    return (
+    # One pass gives a row for each of a key's values and one for each of its sources.
+    tallies = (
         rows.join(contested, key, "left_semi")
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("value").alias("distinct_values"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-            F.count_distinct("s_flag").alias("sources"),
-            F.min(highest_first)["s_flag"].alias("highest_source"),
-        )
+        .withColumn("level", F.col("value"))
+        .groupingSets([[*key, "level"], [*key, "s_flag"]], *key, "level", "s_flag")
+        .agg(F.count("*").alias("rows"), F.max("value").alias("top"))
+    )
+    highest_first = F.struct(-F.col("top").cast("long"), F.isnull("s_flag"), "s_flag")
+    return tallies.groupBy(*key).agg(
+        F.sum(F.when(F.isnotnull("level"), F.col("rows"))).alias("row_count"),
+        F.count("level").alias("distinct_values"),
+        F.min("level").alias("lowest"),
+        F.max("level").alias("highest"),
+        F.count("s_flag").alias("sources"),
+        F.min(highest_first)["s_flag"].alias("highest_source"),
     )
 
 
@@ -121,5 +123,5 @@ def copied_months(spark: SparkSession, folder: str) -> DataFrame:
         original["id"].alias("first_id"),
         original["month_start"].alias("first_month"),
     )
-    twins = eligible.join(measured(families.where(F.col("copies") > 1)), ["element", "content"])
+    twins = eligible.join(materialize(families.where(F.col("copies") > 1)), ["element", "content"])
     return twins.select("id", "element", "month_start", "days", "copies", "first_id", "first_month")

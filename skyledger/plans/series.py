@@ -93,6 +93,11 @@ def month_start(day: str = "date") -> Column:
     return F.trunc(day, "month").alias("month_start")
 
 
+def month_number(day: Column | str) -> Column:
+    """Count the months from January of the year 0."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
 def day_count(condition: Column | None = None) -> Column:
     """Count days, or those that meet a condition. The calendar keeps the count within 32 bits."""
     return (F.count("*") if condition is None else F.count_if(condition)).cast("int")
@@ -144,7 +149,7 @@ def on_the_globe() -> Column:
 
 
 def positions(stations: DataFrame) -> DataFrame:
-    """Return each id's smallest possible (`latitude`, `longitude`); ids without one are left out."""
+    """Return each id's smallest possible (`latitude`, `longitude`), if it has one."""
     return (
         stations.where(F.isnotnull("id") & on_the_globe())
         .groupBy("id")

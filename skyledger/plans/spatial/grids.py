@@ -18,7 +18,7 @@ NEAREST_M = 1_000
 
 def cell_anomalies(anomalies: DataFrame, stations: DataFrame) -> DataFrame:
     """Average station anomalies per `month_start` and five-degree `cell`."""
-    cells = series.positions(stations).select("id", grid_cell(*POSITION, CELL_DEGREES).alias("cell"))
+    cells = series.positions(stations).withColumn("cell", grid_cell(*POSITION, CELL_DEGREES))
     return (
         anomalies.where(F.isnotnull("anomaly"))
         .join(cells, "id")

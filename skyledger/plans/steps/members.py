@@ -54,7 +54,8 @@ def stations_with_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def days_with_station_key(spark: SparkSession, folder: str) -> DataFrame:
     """Give the station-days their station's surrogate key; those of unlisted stations drop out."""
     days = file_days(read_observations(spark, folder))
-    return joins.join_key_lookup(days, "id", keyed_stations(spark, folder), "station_id", "station_key")
+    stations = keyed_stations(spark, folder)
+    return joins.join_key_lookup(days, "id", stations, "station_id", "station_key")
 
 
 def days_with_dimensions(spark: SparkSession, folder: str) -> DataFrame:

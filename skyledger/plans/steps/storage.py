@@ -11,6 +11,7 @@ from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.dimensions import load_dimensions
 from skyledger.plans.warehouse.facts import file_days
 from skyledger.plans.warehouse.model import Spec, Warehouse
+from skyledger.plans.warehouse.staging import stage_columnar
 from skyledger.schemas import INT, LONG, STRING, record
 from skyledger.session import side_by_side
 from skyledger.sources.inputs import read_table
@@ -38,9 +39,9 @@ DIMENSIONS = (
 
 def staged_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw observations as compressed columns, a partition per file year."""
-    table = Warehouse.temporary(spark).table(model.STAGED_OBSERVATIONS)
-    write_partitioned(read_observations(spark, folder), table)
-    return table.read()
+    warehouse = Warehouse.temporary(spark)
+    stage_columnar(warehouse, read_observations(spark, folder))
+    return warehouse.read(model.STAGED_OBSERVATIONS)
 
 
 def days_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +72,10 @@ def registered_tables(spark: SparkSession, folder: str) -> DataFrame:
     staged = model.STAGED_METADATA.values()
     side_by_side(
         spark,
-        *(partial(warehouse.table(spec).replace, read_table(spark, folder, spec.name)) for spec in staged),
+        *(
+            partial(warehouse.table(spec).replace, read_table(spark, folder, spec.name))
+            for spec in staged
+        ),
     )
     load_dimensions(warehouse)
     return union_all(

@@ -23,11 +23,12 @@ from skyledger.plans.warehouse.facts import (
 )
 from skyledger.plans.warehouse.mart import create_view, publish_mart
 from skyledger.plans.warehouse.model import Spec, Warehouse
+from skyledger.plans.warehouse.staging import stage_columnar
 from skyledger.schemas import INT, LONG, OBSERVATION_COLUMNS, SOURCE_TABLES, STRING, record
 from skyledger.scratch import materialize, materialized
 from skyledger.session import side_by_side
 from skyledger.sources.inputs import read_tables
-from skyledger.sources.tables import Table, insert_select, write_partitioned
+from skyledger.sources.tables import Table, clustered, insert_select
 
 READING_KEY = ["file_year", "id", "date", "element"]
 CHANGE_ORDER = ["issued_at", "change_id"]
@@ -58,7 +59,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(observations: DataFrame, winners: DataFrame) -> DataFrame:
     """Put each winning change in place of all rows of its key; a delete leaves none."""
     untouched = observations.join(winners.select(*READING_KEY), READING_KEY, "left_anti")
-    current = winners.where(F.col("change_type") != "delete")
+    current = clustered(winners.where(F.col("change_type") != "delete"), "file_year")
     return untouched.select(*OBSERVATION_COLUMNS).union(current.select(*OBSERVATION_COLUMNS))
 
 
@@ -107,8 +108,8 @@ def admit_stations(
 
     table = warehouse.table(model.FACTS)
     theirs = observations.join(members.select(F.col("station_id").alias("id")), "id", "left_semi")
-    keys = members.select(F.col("id").alias("station_id"))
-    loaded = table.read().join(keys, "station_id", "left_semi")
+    # Late members have the highest keys, so the scan can skip all older files by their footers.
+    loaded = table.read().where(F.col("station_id") >= members.select(F.min("id")).first()[0])
     days = fact_candidates(theirs, members, warehouse.calendar)
     with materialized(days.join(loaded, ["station_id", "year", "date"], "left_anti")) as missing:
         facts = accepted(missing).drop("station_code")
@@ -143,7 +144,7 @@ def merge_observation_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the observations, merge the publisher's changes into them, and return the result."""
     observations, changes = read_tables(spark, folder, "observations", "observation_changes")
     warehouse = Warehouse.temporary(spark)
-    write_partitioned(observations, warehouse.table(model.STAGED_OBSERVATIONS))
+    stage_columnar(warehouse, observations)
     merge_changes(warehouse, changes)
     return warehouse.read(model.STAGED_OBSERVATIONS)
 

@@ -10,7 +10,8 @@ SELECT key AS id, d AS date, (d - DATE '1970-01-01') * 86400 AS epoch,
        year(d)::INT AS year_actual, w AS first_day_of_week, w + 6 AS last_day_of_week,
        make_date(year(d), month(d), 1) AS first_day_of_month, last_day(d) AS last_day_of_month,
        q AS first_day_of_quarter, last_day(q + 70) AS last_day_of_quarter,
-       make_date(year(d), 1, 1) AS first_day_of_year, make_date(year(d), 12, 31) AS last_day_of_year,
+       make_date(year(d), 1, 1) AS first_day_of_year,
+       make_date(year(d), 12, 31) AS last_day_of_year,
        strftime(d, '%m%Y') AS mmyyyy, strftime(d, '%m%d%Y') AS mmddyyyy, isodow(d) > 5 AS weekend
 FROM (SELECT DISTINCT date AS key, day AS d, date_trunc('week', day)::DATE AS w,
              date_trunc('quarter', day)::DATE AS q

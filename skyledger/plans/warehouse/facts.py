@@ -33,7 +33,9 @@ def file_days(observations: DataFrame, elements: Sequence[str] = TEMPERATURES) -
     return pivot_max(rows, ["file_year", "id", "date"], "element", "value", elements)
 
 
-def fact_candidates(observations: DataFrame, dim_stations: DataFrame, calendar: Calendar) -> DataFrame:
+def fact_candidates(
+    observations: DataFrame, dim_stations: DataFrame, calendar: Calendar
+) -> DataFrame:
     """Return the filled days of listed stations, with a `reason` on those that cannot be facts.
 
     Days are reduced before the lookup, which thus sees a flooding station once per day.

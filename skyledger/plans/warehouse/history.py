@@ -35,7 +35,8 @@ STATION_HISTORY = Spec(
 def first_states(stations: DataFrame) -> DataFrame:
     """Return each listed id's original state: its smallest row, a null ranking after any value."""
     ranking = (part for name in ATTRIBUTES for part in (F.isnull(name).alias(f"no_{name}"), name))
-    smallest = stations.dropna(subset=["id"]).groupBy("id").agg(F.min(F.struct(*ranking)).alias("row"))
+    listed = stations.dropna(subset=["id"])
+    smallest = listed.groupBy("id").agg(F.min(F.struct(*ranking)).alias("row"))
     return smallest.select(
         F.col("id").alias("station_id"),
         F.lit(BEGINNING).alias("start_ts"),
@@ -66,9 +67,9 @@ def station_versions(stations: DataFrame, station_changes: DataFrame) -> DataFra
 
 def start_history(warehouse: Warehouse, stations: DataFrame) -> None:
     """Replace the stored history with one open version of each listed station."""
-    states = warehouse.table(STATION_STATES)
+    states, history = warehouse.table(STATION_STATES), warehouse.table(STATION_HISTORY)
     states.replace(first_states(stations))
-    warehouse.table(STATION_HISTORY).replace(version_history(states.read(), "station_id", ATTRIBUTES))
+    history.replace(version_history(states.read(), "station_id", ATTRIBUTES))
 
 
 def merge_station_changes(warehouse: Warehouse, station_changes: DataFrame) -> None:
@@ -106,24 +107,26 @@ def relocations(versions: DataFrame) -> DataFrame:
     A version is compared with the last one that had a possible position, or elevation, so a
     placeholder in between is no move. A measure is null if either end of it is unknown.
     """
-    known = versions.select(
-        F.col("station_id").alias("id"),
-        F.col("start_ts").alias("moved_on"),
-        F.when(series.on_the_globe(), F.struct("latitude", "longitude")).alias("place"),
-        F.when(F.col("elevation").between(*series.POSSIBLE_ELEVATION), F.col("elevation")).alias("height"),
-    )
-    earlier = Window.partitionBy("id").orderBy("moved_on").rowsBetween(Window.unboundedPreceding, -1)
-    compared = known.withColumns(
-        {f"old_{name}": F.last(name, ignorenulls=True).over(earlier) for name in ("place", "height")}
-    )
-    distance = distance_m("old_place.latitude", "old_place.longitude", "place.latitude", "place.longitude")
-    moves = compared.select(
-        "id",
-        "moved_on",
-        F.when(F.isnotnull("old_place") & F.isnotnull("place"), distance).alias("distance_m"),
-        (F.col("height") - F.col("old_height")).alias("rise_m"),
+    possible = {
+        "latitude": series.on_the_globe(),
+        "longitude": series.on_the_globe(),
+        "elevation": F.col("elevation").between(*series.POSSIBLE_ELEVATION),
+    }
+    in_time = Window.partitionBy("station_id").orderBy("start_ts")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    last_known = {f"old_{name}": F.last(name, ignorenulls=True).over(earlier) for name in possible}
+    distance = distance_m("old_latitude", "old_longitude", "latitude", "longitude")
+    return (
+        versions.withColumns({name: F.when(valid, F.col(name)) for name, valid in possible.items()})
+        .withColumns(last_known)
+        .select(
+            F.col("station_id").alias("id"),
+            F.col("start_ts").alias("moved_on"),
+            distance.alias("distance_m"),
+            (F.col("elevation") - F.col("old_elevation")).alias("rise_m"),
+        )
+        .where((F.col("distance_m") > 0) | (F.col("rise_m") != 0))
     )
-    return moves.where((F.col("distance_m") > 0) | (F.col("rise_m") != 0))
 
 
 def dim_stations_history(spark: SparkSession, folder: str) -> DataFrame:

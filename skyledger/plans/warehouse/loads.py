@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.checks import accepted, enforce, refused
+from skyledger.operators.checks import enforce, refused
 from skyledger.operators.reshape import first_misfit, union_all
 from skyledger.operators.versions import UNKNOWN_ID
 from skyledger.plans.series import MEASURES
@@ -31,7 +31,6 @@ from skyledger.plans.warehouse.staging import (
     stage_years,
 )
 from skyledger.schemas import ARCHIVE_YEARS, INT, LAYOUTS, LONG, STRING, TIMESTAMP, record
-from skyledger.scratch import materialized
 from skyledger.session import side_by_side
 from skyledger.sources.csv_files import Delivery, csv_load_yearly, year_file
 from skyledger.sources.inputs import literal_rows
@@ -145,9 +144,9 @@ def examine_delivery(
     parsed = parse_metadata(delivery, files)
     # Whether a row is refused does not depend on the value of any key, so none is numbered.
     any_key = F.lit(UNKNOWN_ID)
-    countries = accepted(parsed["countries"]).withColumn("id", any_key)
-    stations = link_countries(accepted(parsed["stations"]), countries)
-    lines = union_all(refused(lines).select(*model.REFUSED_LINE) for lines in parsed.values())
+    countries = parsed["countries"].rows.withColumn("id", any_key)
+    stations = link_countries(parsed["stations"].rows, countries)
+    lines = union_all(file.refused for file in parsed.values())
     enforce({"refused line": lines, "station without a country": refused(stations)})
     _examine_years(warehouse, delivery, years, stations.withColumn("id", any_key), for_mart=True)
 
@@ -159,14 +158,13 @@ def _examine_years(
     dim_stations: DataFrame,
     for_mart: bool = False,
 ) -> None:
-    with materialized(csv_load_yearly(delivery, years, LAYOUTS["observations"])) as parsed:
-        days = fact_candidates(accepted(parsed), dim_stations, warehouse.calendar)
-        if for_mart:
-            compact = StructType([model.MART.schema[name] for name in MEASURES])
-            misfit = F.concat(first_misfit(days.select(*MEASURES), compact), F.lit(" too large"))
-            days = days.withColumn("reason", F.coalesce("reason", misfit))
-        lines = refused(parsed).select(*model.REFUSED_LINE)
-        enforce({"refused line": lines, "refused day": refused(days).drop("station_id")})
+    observations, faults = csv_load_yearly(delivery, years, LAYOUTS["observations"])
+    days = fact_candidates(observations, dim_stations, warehouse.calendar)
+    if for_mart:
+        compact = StructType([model.MART.schema[name] for name in MEASURES])
+        misfit = F.concat(first_misfit(days.select(*MEASURES), compact), F.lit(" too large"))
+        days = days.withColumn("reason", F.coalesce("reason", misfit))
+    enforce({"refused line": faults, "refused day": refused(days).drop("station_id")})
 
 
 def _years_to_load(delivery: Delivery, years: Sequence[int] | None) -> list[int]:

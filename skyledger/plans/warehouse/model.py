@@ -48,7 +48,7 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """Return an empty warehouse in the shared scratch folder, gone when the application ends."""
+        """Return an empty warehouse in the shared folder, gone when the application ends."""
         return cls(spark, new_folder(spark, "warehouse"), prefix=f"run_{uuid4().hex[:12]}_")
 
     def namespace(self, layer: str) -> str:

@@ -1,33 +1,29 @@
 """From CSV files to the typed tables of the staging layer.
 
-Each file is parsed once. Its refused lines go to quarantine or, in strict mode, stop the job
-before any table changes.
+Refused lines go to quarantine or, in strict mode, stop the job before any table changes.
 """
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.checks import accepted, enforce, refused
+from skyledger.operators.checks import enforce
 from skyledger.operators.keys import group_sizes
 from skyledger.operators.reshape import union_all
 from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.model import Warehouse
 from skyledger.schemas import LAYOUTS
-from skyledger.scratch import materialized
 from skyledger.session import side_by_side
-from skyledger.sources.csv_files import Delivery, csv_load, csv_load_yearly, parse_lines
+from skyledger.sources.csv_files import Delivery, Loaded, csv_load, csv_load_yearly, refused_lines
 from skyledger.sources.inputs import read_table
+from skyledger.sources.tables import write_sorted
 
 METADATA_FILES = {table: f"{table}.csv" for table in model.STAGED_METADATA}
 
 
-def parse_metadata(
-    delivery: Delivery, files: Mapping[str, str] = METADATA_FILES
-) -> dict[str, DataFrame]:
-    """Return the parsed lines of each metadata table; `files` maps tables to file names."""
+def parse_metadata(delivery: Delivery, files: Mapping[str, str]) -> dict[str, Loaded]:
+    """Read the file of each metadata table; `files` maps tables to file names."""
     return {table: csv_load(delivery, [name], LAYOUTS[table]) for table, name in files.items()}
 
 
@@ -38,20 +34,16 @@ def stage_metadata_files(
     strict: bool = False,
 ) -> None:
     """Replace the staged stations, inventory, states and countries with the delivered files."""
-    spark = warehouse.spark
+    parsed = parse_metadata(delivery, files)
+    faults = union_all(file.refused for file in parsed.values())
+    if strict:
+        enforce({"refused line": faults})
     tables = {name: warehouse.table(model.STAGED_METADATA[name]) for name in files}
-    with ExitStack() as scratch:
-        parsing = (materialized(lines) for lines in parse_metadata(delivery, files).values())
-        stored = side_by_side(spark, *(partial(scratch.enter_context, one) for one in parsing))
-        parsed = dict(zip(files, stored))
-        rejects = union_all(refused(lines).select(*model.REFUSED_LINE) for lines in stored)
-        if strict:
-            enforce({"refused line": rejects})
-        side_by_side(
-            spark,
-            partial(warehouse.table(model.REFUSED_METADATA).replace, rejects),
-            *(partial(tables[name].replace, accepted(lines)) for name, lines in parsed.items()),
-        )
+    side_by_side(
+        warehouse.spark,
+        partial(warehouse.table(model.REFUSED_METADATA).replace, faults),
+        *(partial(tables[name].replace, file.rows) for name, file in parsed.items()),
+    )
 
 
 def stage_years(
@@ -66,25 +58,28 @@ def stage_years(
     All files form one scan. Rows arrive grouped by year already, so nothing is shuffled, and a
     large year is written by as many tasks as read it.
     """
+    rows, faults = csv_load_yearly(delivery, years, LAYOUTS["observations"])
+    if strict:
+        enforce({"refused line": faults})
     scope = years if keep_other_years else None
     staged = warehouse.table(model.STAGED_OBSERVATIONS)
-    quarantine = warehouse.table(model.REFUSED_OBSERVATIONS)
-    with materialized(csv_load_yearly(delivery, years, LAYOUTS["observations"])) as parsed:
-        if strict:
-            enforce({"refused line": refused(parsed).select(*model.REFUSED_LINE)})
-        sizes, _, _ = side_by_side(
-            warehouse.spark,
-            partial(group_sizes, accepted(parsed), "file_year"),
-            partial(staged.replace, accepted(parsed), scope),
-            partial(quarantine.replace, refused(parsed), scope),
-        )
-    return {year: sizes.get(year, 0) for year in years}
+    side_by_side(
+        warehouse.spark,
+        partial(staged.replace, rows, scope),
+        partial(warehouse.table(model.REFUSED_OBSERVATIONS).replace, faults, scope),
+    )
+    return dict.fromkeys(years, 0) | group_sizes(staged.read(years), "file_year")
+
+
+def stage_columnar(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Replace the staged observations with rows that are typed already, in any order."""
+    write_sorted(observations, warehouse.table(model.STAGED_OBSERVATIONS), ["id"])
 
 
 def validate_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Quarantine and return the observation lines that a load would refuse, staging nothing."""
     quarantine = warehouse.table(model.REFUSED_DELIVERY)
-    quarantine.replace(refused(parse_lines(lines, LAYOUTS["observations"])))
+    quarantine.replace(refused_lines(lines, LAYOUTS["observations"]))
     return quarantine.read()
 
 

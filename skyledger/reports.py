@@ -17,9 +17,10 @@ def all_reports() -> dict[str, Report]:
     """Find the reports, so that a new one needs no registration."""
     found = {}
     for listed in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, member in vars(importlib.import_module(listed.name)).items():
-            if inspect.isfunction(member) and member.__module__ == listed.name and _is_report(member):
-                found[name] = member
+        module = importlib.import_module(listed.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == listed.name and _is_report(function):
+                found[name] = function
     return found
 
 

@@ -8,9 +8,11 @@ quote. Deliveries are therefore scanned as text, which splits across tasks, and
 built-in string functions.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -19,11 +21,16 @@ from pyspark.sql.types import CharType, DataType, IntegerType, StructType, Varch
 
 from skyledger.functions.logic import any_of
 from skyledger.functions.text import too_wide
-from skyledger.schemas import STRING, record, widths
+from skyledger.operators.checks import accepted, refused
+from skyledger.operators.reshape import union_all
+from skyledger.schemas import DOUBLE, INT, STRING, record, widths
 from skyledger.sources import folders
 
 INTEGER = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+# Numbers, or nothing, that are valid on sight.
+PLAIN_NUMBERS = {INT: r"(?:-?[0-9]{1,9})?", DOUBLE: r"(?:-?[0-9]{1,9}(?:\.[0-9]*)?)?"}
+
 FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
 QUOTED_EMPTY_FIELD = r'(?<![^\n])""(?![^\n])'
 # A quoted stretch; if another follows at once, the two quotes between them stand for one.
@@ -34,12 +41,13 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+EXPORTED_FILE = r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?"
 PARTS_PREFIX = "file_name="
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A folder of CSV files.
+    """A folder of CSV files, which must not change during a load.
 
     Either it holds the files themselves, or each file comes in parts inside a folder
     `file_name=<name>`, as a distributed producer writes it. A line is a record, unless
@@ -65,39 +73,46 @@ class Delivery:
         if missing:
             raise FileNotFoundError(f"{self.folder} lacks {', '.join(missing)}")
 
-    def scan(self, reader: DataFrameReader, columns: Sequence[str], names: Iterable[str]) -> DataFrame:
+    def scan(self, names: Sequence[str], reader: DataFrameReader, *columns: str) -> DataFrame:
         """Read the named files as text columns, followed by each row's `file_name`."""
+        self.require(names)
         paths = [f"{self.folder}/{self._entries[name]}" for name in dict.fromkeys(names)]
         schema = record(**dict.fromkeys(columns, STRING))
         rows = reader.load(paths, schema=schema, basePath=self.folder)
         return rows if "file_name" in rows.columns else rows.select("*", "_metadata.file_name")
 
 
+class Loaded(NamedTuple):
+    """The typed `rows` of some files, and their `refused` lines with a reason each."""
+
+    rows: DataFrame
+    refused: DataFrame
+
+
 def year_file(year: int) -> str:
     """Return the name of a year's observation file."""
     return f"{year}.csv"
 
 
-def csv_load(delivery: Delivery, names: Sequence[str], layout: StructType) -> DataFrame:
-    """Read files of one layout in a single scan; see `parse_lines` for the columns."""
-    delivery.require(names)
-    spark = delivery.spark
-    lines = delivery.scan(spark.read.format("text"), ["line"], names)
-    if not delivery.multiline:
-        return parse_lines(lines, layout)
-
-    # Records that span lines stop a file from being split, so only files that have them pay.
-    open_ended = lines.where(_has_open_quote(F.col("line"))).select("file_name").distinct()
-    spanning = [row.file_name for row in open_ended.collect()]
-    if not spanning:
-        return parse_lines(lines, layout)
-    single = parse_lines(lines.where(~F.col("file_name").isin(spanning)), layout)
-    return single.unionByName(_parse_spanning(delivery, spanning, layout))
+def csv_load(delivery: Delivery, names: Sequence[str], layout: StructType) -> Loaded:
+    """Read files of one layout together. A file that was not delivered is an error."""
+    lines = delivery.scan(names, delivery.spark.read.format("text"), "line")
+    whole_files = []
+    if delivery.multiline:
+        # Records that span lines stop a file from being split, so only files with some pay.
+        open_ended = lines.where(_has_open_quote(F.col("line"))).select("file_name").distinct()
+        if spanning := [row.file_name for row in open_ended.collect()]:
+            lines = lines.where(~F.col("file_name").isin(spanning))
+            whole_files.append(_parse_spanning(delivery, spanning, layout))
+    everything = union_all([parse_lines(lines, layout), *whole_files])
+    faults = union_all([refused_lines(lines, layout), *map(refused, whole_files)])
+    return Loaded(accepted(everything).drop("line"), faults.select("file_name", "line", "reason"))
 
 
-def csv_load_yearly(delivery: Delivery, years: Iterable[int], layout: StructType) -> DataFrame:
-    """Read one file per year and add `file_year`. A year without a file is an error."""
-    return tag_source_year(csv_load(delivery, [year_file(year) for year in years], layout))
+def csv_load_yearly(delivery: Delivery, years: Iterable[int], layout: StructType) -> Loaded:
+    """Read one file per year, and add `file_year` to rows and refused lines alike."""
+    loaded = csv_load(delivery, [year_file(year) for year in years], layout)
+    return Loaded(*map(tag_source_year, loaded))
 
 
 def tag_source_year(rows: DataFrame) -> DataFrame:
@@ -122,8 +137,24 @@ def parse_lines(lines: DataFrame, layout: StructType) -> DataFrame:
     return _convert(_computed_once(split, "file_name", "line", reason=fault, **texts), layout)
 
 
+def refused_lines(lines: DataFrame, layout: StructType) -> DataFrame:
+    """Return the `file_name`, `line` and `reason` of the lines that `parse_lines` refuses.
+
+    One pattern passes the great majority of lines unparsed, so that validating a delivery costs
+    little more than reading it.
+    """
+    kinds = (field.dataType for field in layout)
+    plain = ",".join(PLAIN_NUMBERS.get(kind) or f'[^,"]{{0,{kind.length}}}' for kind in kinds)
+    doubtful = lines.where(~F.col("line").rlike(rf"\A{plain}\z"))
+    return refused(parse_lines(doubtful, layout)).select("file_name", "line", "reason")
+
+
 def csv_export(rows: DataFrame, folder: str) -> None:
     """Write rows as headerless UTF-8 files, a file per task, in place of an earlier export."""
+    spark = rows.sparkSession
+    present = folders.entries(spark, folder) if folders.exists(spark, folder) else []
+    if foreign := [name for name in present if not re.fullmatch(EXPORTED_FILE, name)]:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export")
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder, lineSep="\n")
 
 
@@ -146,7 +177,7 @@ def _csv_reader(spark: SparkSession) -> DataFrameReader:
 
 def _parse_spanning(delivery: Delivery, names: Sequence[str], layout: StructType) -> DataFrame:
     reader = _csv_reader(delivery.spark).option("columnNameOfCorruptRecord", "line")
-    texts = delivery.scan(reader, [*layout.names, "line"], names)
+    texts = delivery.scan(names, reader, *layout.names, "line")
     verdict = {
         "reason": F.when(F.isnotnull("line"), "field_count"),
         "line": F.coalesce("line", F.to_csv(F.struct(*layout.names), WRITE_OPTIONS)),
@@ -201,7 +232,8 @@ def _split_quoted(line: Column) -> Column:
     """
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
     marked = F.regexp_replace(F.array_join(fields, "\n"), QUOTED_EMPTY_FIELD, "\r")
-    return F.when(~_has_open_quote(line), F.split(F.regexp_replace(marked, QUOTED_STRETCH, "$1$2"), "\n"))
+    unquoted = F.regexp_replace(marked, QUOTED_STRETCH, "$1$2")
+    return F.when(~_has_open_quote(line), F.split(unquoted, "\n"))
 
 
 def _field(place: int) -> Column:

@@ -1,11 +1,12 @@
 """Folder operations on whichever file system a path names (HDFS, an object store, local)."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds `path`, and the path as that system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,6 +34,13 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """Return the path of something in a folder, or None if it is empty or missing."""
+    system, location = locate(spark, folder)
+    listed = system.listStatus(location) if system.exists(location) else ()
+    return listed[0].getPath().toString() if len(listed) else None
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     system, location = locate(spark, path)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,10 +58,7 @@ class Table:
 
     def partitions(self) -> set[str]:
         """Name the partitions that the catalog lists."""
-        if not self.partition_by:
-            return set()
-        paths = (row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
-        return {"/".join(unquote(part.split("=")[1]) for part in path.split("/")) for path in paths}
+        return set(self._partition_folders())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Name the partitions in which `rows` belong."""
@@ -73,22 +70,20 @@ class Table:
         self._insert(rows, overwrite=False)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Put `rows` in place of the whole table, or of the named partitions and no others.
+        """Put `rows` in place of the whole table, or of the named partitions, as they are arranged.
 
         Old partitions give way only when all new rows are written, and those for which there
         are no new rows end up empty. Repeating the call repairs a stop at any point.
         """
-        outdated = self.partitions()
+        outdated = self._partition_folders()
         if partitions is not None:
-            outdated &= {str(name) for name in partitions}
-        if not outdated:
-            self._insert(rows, overwrite=True)
-            return
-        written = Observation()
-        names = F.collect_set(F.expr(self._partition_name)).alias("names")
-        self._insert(rows.observe(written, names), overwrite=True)
-        for name in outdated.difference(written.get.get("names", ())):
-            self._empty_partition(name)
+            outdated = {name: outdated[name] for name in map(str, partitions) if name in outdated}
+        old_files = {name: folders.any_entry(self.spark, path) for name, path in outdated.items()}
+        self._insert(rows, overwrite=True)
+        # Spark overwrites just the partitions that get rows. The others still have their files.
+        for name, old_file in old_files.items():
+            if old_file and folders.exists(self.spark, old_file):
+                self._empty_partition(name)
 
     def rewrite(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Like `replace`, for rows that are computed from the very rows they replace.
@@ -124,6 +119,15 @@ class Table:
     def _data_columns(self) -> list[str]:
         return [name for name in self.schema.names if name not in self.partition_by]
 
+    def _partition_folders(self) -> dict[str, str]:
+        if not self.partition_by:
+            return {}
+        found = {}
+        for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+            values = (unquote(level.split("=")[1]) for level in path.split("/"))
+            found["/".join(values)] = f"{self.folder}/{path}"
+        return found
+
     def _register(self) -> None:
         has_data = folders.exists(self.spark, self.folder)
         folders.create(self.spark, self.folder)
@@ -143,7 +147,7 @@ class Table:
             return
         copy, partitions = json.loads(note)
         saved = self.spark.read.schema(self.schema).parquet(f"{self._pending}/{copy}")
-        self.replace(clustered(saved, *self.partition_by), partitions)
+        self.replace(saved, partitions)
         folders.write_note(self.spark, self._note, "")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
@@ -153,8 +157,8 @@ class Table:
     def _empty_partition(self, name: str) -> None:
         values = zip(self.partition_by, name.split("/", len(self.partition_by) - 1))
         spec = ", ".join(f"`{column}` = {_literal(value)}" for column, value in values)
-        nulls = ", ".join("NULL" for _ in self._data_columns)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} WHERE false")
+        nothing = f"SELECT {', '.join('NULL' for _ in self._data_columns)} WHERE false"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) {nothing}")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
 
 
@@ -187,14 +191,15 @@ def write_partitioned(rows: DataFrame, table: Table, partitions: Partitions | No
 def write_sorted(
     rows: DataFrame, table: Table, order_by: Sequence[str], partitions: Partitions | None = None
 ) -> None:
-    """Like `write_partitioned`, with sorted files that cover disjoint ranges of `order_by`.
+    """Like `write_partitioned`, with sorted files that cover successive ranges of `order_by`.
 
     Ranges hold equal numbers of rows, so a large partition spreads over many writers. Leading
-    with a hash deals out the many small partitions too, which would otherwise share one range.
+    with a hash deals out the many small partitions too, which would otherwise share one range,
+    and ending with the input partition lets even a flood of equal keys be cut.
     """
-    order: list[str | Column] = [*table.partition_by, *order_by]
-    ranged = rows.repartitionByRange(F.xxhash64(*table.partition_by), *order)
-    table.replace(ranged.sortWithinPartitions(*order), partitions)
+    order = [*table.partition_by, *order_by]
+    ranges = [F.xxhash64(*table.partition_by), *order, F.spark_partition_id()]
+    table.replace(rows.repartitionByRange(*ranges).sortWithinPartitions(*order), partitions)
 
 
 def _literal(value: str | int) -> str:

@@ -18,7 +18,9 @@ from skyledger.streaming.upserts import follow, live_month, upsert
 LATEST_CHANGES = Spec(
     "stage",
     "latest_changes",
-    record(change_id=LONG, issued_at=TIMESTAMP, change_type=STRING, **OBSERVATION_COLUMNS, month=INT),
+    record(
+        change_id=LONG, issued_at=TIMESTAMP, change_type=STRING, **OBSERVATION_COLUMNS, month=INT
+    ),
     ("file_year", "month"),
 )
 MONTHLY_RECORDS = Spec(
@@ -45,7 +47,7 @@ def keep_current_readings(
         keyed = batch.dropna(subset=READING_KEY).withColumn("month", month)
         side_by_side(
             warehouse.spark,
-            partial(upsert, table, keyed, winning_changes),
+            partial(upsert, table, keyed, READING_KEY, winning_changes),
             partial(quarantine_keyless, warehouse, batch),
         )
 
@@ -69,7 +71,9 @@ def store_records(warehouse: Warehouse, observations: DataFrame) -> None:
     warehouse.table(MONTHLY_RECORDS).replace(unpivot(records, "element", "record_value", EXTREMES))
 
 
-def keep_alerting(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_alerting(
+    warehouse: Warehouse, changes: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append an alert, once, for each change that exceeds one of the stored records."""
     table = warehouse.table(RECORD_ALERTS)
     value, standing = F.col("value"), F.col("record_value")

@@ -20,7 +20,9 @@ ARRIVED = Spec(
     record(file_name=STRING, **OBSERVATION_COLUMNS, batch=LONG),
     ("file_year", "batch"),
 )
-ARRIVED_REFUSED = Spec("quarantine", "arrived_lines", record(**REFUSED_LINE, batch=LONG), ("batch",))
+ARRIVED_REFUSED = Spec(
+    "quarantine", "arrived_lines", record(**REFUSED_LINE, batch=LONG), ("batch",)
+)
 
 
 def keep_staging_files(

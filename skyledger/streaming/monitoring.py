@@ -46,13 +46,14 @@ def keep_feed_windows(
     table = warehouse.table(FEED_WINDOWS)
     kind = F.col("change_type")
     age = _utc_days("issued_at") - F.unix_date(key_to_date("date"))
+    delayed = (kind == "insert") & CALENDAR.holds("date") & (age > PROMPT_DAYS)
     windows = (
         _delivered_once(changes, lateness)
         .groupBy(F.window("issued_at", WINDOW), "s_flag")
         .agg(
             F.count("*").alias("changes"),
             *(F.count_if(kind == one).alias(f"{one}s") for one in ("insert", "update", "delete")),
-            F.count_if((kind == "insert") & CALENDAR.holds("date") & (age > PROMPT_DAYS)).alias("delayed"),
+            F.count_if(delayed).alias("delayed"),
         )
         .select(F.col("window.start").alias("window_start"), "s_flag", *COUNTS)
         .withColumn("week", _utc_days("window_start", 7))
@@ -63,7 +64,10 @@ def keep_feed_windows(
         keyed = rows.groupBy("week", "window_start", "s_flag")
         return keyed.agg(*(F.max(name).alias(name) for name in COUNTS))
 
-    return follow(warehouse, FEED_WINDOWS.name, windows, lambda rows, _: upsert(table, rows, newest), every)
+    def revise(rows: DataFrame, _: int) -> None:
+        upsert(table, rows, ["window_start", "s_flag"], newest)
+
+    return follow(warehouse, FEED_WINDOWS.name, windows, revise, every)
 
 
 def feed_windows(warehouse: Warehouse) -> DataFrame:
@@ -95,10 +99,11 @@ def keep_station_sessions(
     )
 
     def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("week", "id", "day", "date").agg(*_span(), F.max("changes").alias("changes"))
+        keyed = rows.groupBy("week", "id", "day", "date")
+        return keyed.agg(*_span(), F.max("changes").alias("changes"))
 
     def revise(rows: DataFrame, _: int) -> None:
-        upsert(activity, rows, newest)
+        upsert(activity, rows, ["id", "day", "date"], newest)
         stations = distinct_keys(rows, ["id"])
         renewed = _sessions(activity.read().join(stations, "id", "left_semi"))
         sessions.rewrite(sessions.read().join(stations, "id", "left_anti").unionByName(renewed))
@@ -110,10 +115,11 @@ def _sessions(activity: DataFrame) -> DataFrame:
     """Chain a station's days into sessions; its window holds one row per day of issue."""
     in_time = Window.partitionBy("id").orderBy("day")
     silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    continues = silence <= LONGEST_SILENCE_MICROS
     days = (
         activity.groupBy("id", "day")
         .agg(*_span())
-        .withColumn("opens", F.when(silence <= LONGEST_SILENCE_MICROS, None).otherwise(F.col("first")))
+        .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
         .select("id", "day", F.max("opens").over(in_time).alias("session_start"))
     )
     return (

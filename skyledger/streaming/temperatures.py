@@ -13,12 +13,12 @@ from skyledger.functions.numbers import floor_to, quotient
 from skyledger.functions.text import country_code
 from skyledger.operators.reshape import distinct_keys, filter_elements, pivot_max
 from skyledger.plans.series import EXTREMES, MEASURES, TEMPERATURES, fill_temperatures, usable
-from skyledger.plans.warehouse.facts import file_days
 from skyledger.plans.warehouse.model import TEMPERATURE_COLUMNS, Spec, Warehouse
 from skyledger.schemas import DATE, INT, LONG, STRING, record
 from skyledger.sources.tables import write_partitioned
 from skyledger.streaming.upserts import MONTHLY_FROM, follow, live_month, upsert
 
+READING = ["id", "date", "element", "value"]
 # What was reported is kept beside what was filled in, so that a late element replaces a fill.
 REPORTED = {name: f"reported_{name}" for name in MEASURES}
 LIVE_TEMPERATURES = Spec(
@@ -55,10 +55,14 @@ def keep_daily_temperatures(
     table = warehouse.table(LIVE_TEMPERATURES)
     listed = distinct_keys(stations, ["id"])
 
+    def station_days(readings: DataFrame) -> DataFrame:
+        return pivot_max(readings, ["file_year", "id", "date"], "element", "value", TEMPERATURES)
+
     def merge(days: DataFrame) -> DataFrame:
         largest = (F.max(reported).alias(reported) for reported in REPORTED.values())
         merged = days.groupBy("year", "month", "station_code", "date").agg(*largest)
-        return fill_temperatures(merged.withColumns({name: F.col(raw) for name, raw in REPORTED.items()}))
+        unfilled = {name: F.col(reported) for name, reported in REPORTED.items()}
+        return fill_temperatures(merged.withColumns(unfilled))
 
     def revise(days: DataFrame, _: int) -> None:
         changes = days.join(listed, "id", "left_semi").select(
@@ -68,10 +72,10 @@ def keep_daily_temperatures(
             "date",
             *(F.col(name).alias(reported) for name, reported in REPORTED.items()),
         )
-        upsert(table, changes, merge)
+        upsert(table, changes, ["year", "station_code", "date"], merge)
 
-    readings = filter_elements(usable(observations), TEMPERATURES)
-    return follow(warehouse, LIVE_TEMPERATURES.name, readings, revise, every, condense=file_days)
+    readings = filter_elements(usable(observations), TEMPERATURES).select("file_year", *READING)
+    return follow(warehouse, LIVE_TEMPERATURES.name, readings, revise, every, condense=station_days)
 
 
 def daily_temperatures(warehouse: Warehouse) -> DataFrame:
@@ -92,10 +96,10 @@ def keep_country_extremes(
     stations' own extremes are therefore kept, and touched periods are summarized from them anew.
     """
     per_station, per_country = warehouse.table(STATION_EXTREMES), warehouse.table(COUNTRY_EXTREMES)
-    codes = distinct_keys(countries, ["code"])
-    listed = distinct_keys(stations, ["id"]).join(codes, country_code("id") == codes.code, "left_semi")
-    year = quotient(F.col("date"), 10_000)
-    period = F.when(year >= MONTHLY_FROM, quotient(F.col("date"), 100)).otherwise(floor_to(year, 10))
+    ids, codes = distinct_keys(stations, ["id"]), distinct_keys(countries, ["code"])
+    listed = ids.join(codes, country_code("id") == F.col("code"), "left_semi")
+    year, month = quotient(F.col("date"), 10_000), quotient(F.col("date"), 100)
+    period = F.when(year >= MONTHLY_FROM, month).otherwise(floor_to(year, 10))
 
     def station_days(readings: DataFrame) -> DataFrame:
         return pivot_max(readings, ["id", "date"], "element", "value", EXTREMES)
@@ -106,7 +110,7 @@ def keep_country_extremes(
 
     def revise(days: DataFrame, _: int) -> None:
         changes = days.join(listed, "id", "left_semi").withColumn("period", period)
-        touched = upsert(per_station, changes, merge)
+        touched = upsert(per_station, changes, ["id", "date"], merge)
         summary = (
             per_station.read(touched)
             .groupBy("period", country_code("id").alias("country_code"), "date")
@@ -118,7 +122,7 @@ def keep_country_extremes(
         )
         write_partitioned(summary.withColumn("date", key_to_date("date")), per_country, touched)
 
-    readings = filter_elements(usable(observations), EXTREMES).select("id", "date", "element", "value")
+    readings = filter_elements(usable(observations), EXTREMES).select(*READING)
     return follow(warehouse, COUNTRY_EXTREMES.name, readings, revise, every, condense=station_days)
 
 

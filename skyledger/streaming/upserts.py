@@ -4,7 +4,7 @@ Spark delivers a batch again if the job stopped before its progress was saved. E
 package is idempotent, a maximum for instance, so the second delivery changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.numbers import quotient
 from skyledger.plans.warehouse.model import Warehouse
 from skyledger.scratch import materialized
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Table, clustered, write_partitioned
 
 # From this year on, live tables are partitioned by month. A batch rewrites the partitions that it
 # touches, and a feed mostly touches recent weeks; the sparse past would only add small files.
@@ -47,15 +47,24 @@ def follow(
     )
 
 
-def upsert(table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[str]:
+def upsert(
+    table: Table, changes: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> list[str]:
     """Merge changes into the partitions in which they belong, and return the names of these.
 
-    `merge` gets the stored and the new rows together and reduces them to one per key.
+    `merge` gets the changes together with the stored rows of their keys, and reduces them to one
+    row per key. While a batch is small enough to broadcast, other stored rows are not shuffled.
     """
     touched = table.partitions_of(changes)
-    if touched:
-        stored = table.read(touched).select(*changes.columns)
-        table.rewrite(merge(stored.union(changes)), touched)
+    if table.partitions().isdisjoint(touched):
+        write_partitioned(merge(changes), table, touched)
+    else:
+        stored = table.read(touched)
+        changed = changes.select(*keys).toDF(*(f"_{name}" for name in keys))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys]
+        affected = stored.join(changed, same_key, "left_semi").select(*changes.columns)
+        revised = clustered(merge(affected.union(changes)), *table.partition_by)
+        table.rewrite(stored.join(changed, same_key, "left_anti").unionByName(revised), touched)
     return touched
 
 

@@ -36,6 +36,7 @@ PLACES = [
 NAMES = ["PLAIN", "", None, " edge ", 'say "x", y', "two\nlines", "a\r\nb", "back\\", "観測😀"]
 BAD_DAYS = [None, 0, -20200101, 20200230, 19000229, 20201301, 17491231, 20231018, LARGEST, SMALLEST]
 EDGE_DAYS = [17500101, 20000229, 20231017, 19691231, 20111230]
+RAINFALL = [0, 0, 0, 0, 9, 10, 55, -1]
 GOOD_LINE = ["AA000000001", "20200101", "TMAX", "5", "", "", "S", "0700"]
 ODD_FIELDS = [
     *("", '""', " ", '" "', '""""', '","', '"', "x" * 12, "é", "😀", "AB  ", " A", '"A"'),
@@ -59,13 +60,19 @@ def awkward_tables():
             }
             for _ in range(150)
         ],
-        "countries": _codes(AA=["Alpha ", "Alpha ", None], BB=['Be"ta, X'], C=["n" * 51], ABC=["x"]),
+        "countries": _codes(
+            AA=["Alpha ", "Alpha ", None], BB=['Be"ta, X'], C=["n" * 51], ABC=["x"]
+        ),
         "states": _codes(N1=["North", "Nord", None], S1=[None], n1=["lower"]),
         "observation_changes": _changes(rng, observations),
         "station_changes": _station_changes(rng),
-        "observation_lines": _lines(rng, GOOD_LINE, ["2020.csv", "1763.csv", "1755.csv", "a b%.txt"]),
+        "observation_lines": _lines(
+            rng, GOOD_LINE, ["2020.csv", "1763.csv", "1755.csv", "a b%.txt"]
+        ),
         "metadata_lines": [
-            *_lines(rng, ["AA1", "1.5", "2", "3", "N1", "HILL ", "", "", "00123"], ["stations.csv"]),
+            *_lines(
+                rng, ["AA1", "1.5", "2", "3", "N1", "HILL ", "", "", "00123"], ["stations.csv"]
+            ),
             *_lines(rng, ["AA1", "1.5", "2", "TMAX", "1990", "2000"], ["inventory.csv", "x.csv"]),
         ],
         "code_lines": _lines(rng, ["AA", "Alpha" + " " * 60], ["countries.csv", "states.csv"]),
@@ -80,11 +87,12 @@ def _observations(rng):
         for day in days if number < 9 or number > 14 else days[::2] + days[360:430]:
             level = round(-80 * math.cos(day.timetuple().tm_yday / 58)) + 9 * number
             level += 10 * rng.randrange(4) + 150 * (rng.random() < 0.01) + 40 * (day.year > 2019)
-            values = {"TMIN": level - 31, "TMAX": level + 30, "PRCP": rng.choice([0, 0, 9, 10, -1])}
+            values = {"TMIN": level - 31, "TMAX": level + 30, "PRCP": rng.choice(RAINFALL)}
             if rng.random() < 0.3:
                 values["TAVG"] = level - 4
             present = [(name, value) for name, value in values.items() if rng.random() < 0.92]
-            rows += [reading(station_id, day, *pair, s_flag="S") for pair in present]
+            hour = rng.choice(["0700", "1700", "2400", "0760", None])
+            rows += [reading(station_id, day, *pair, s_flag="S", obs_time=hour) for pair in present]
 
     spoilers = {
         "id": [None, "AA00000000012"],
@@ -105,7 +113,11 @@ def _observations(rng):
         rows += [reading(IDS[0], day, "TMAX", LARGEST), reading(IDS[0], day, "TMIN", SMALLEST)]
         rows += [reading(one, day, "TMIN", rng.choice([LARGEST, SMALLEST])) for one in IDS[1:4]]
         rows += [reading("C", day, "PRCP", LARGEST), reading("C", day, "TAVG", None)]
-    for station_id, first in [("AA😀", date(1950, 1, 1)), (IDS[15], date(1950, 1, 1)), ("C", date(1951, 3, 1))]:
+    for station_id, first in [
+        ("AA😀", date(1950, 1, 1)),
+        (IDS[15], date(1950, 1, 1)),
+        ("C", date(1951, 3, 1)),
+    ]:
         rows += [reading(station_id, day, "TMIN", -(day.day % 3)) for day in days_from(first, 20)]
     rows += [reading(IDS[1], date(2020, 6, 1), "TMAX", 100 + n % 50) for n in range(len(rows) // 2)]
     rng.shuffle(rows)
@@ -144,7 +156,11 @@ def _changes(rng, observations):
     targets = [
         *rng.sample(observations, 40),
         *(row for row in observations if row["file_year"] == 1951),
-        *(reading(one, day, "TMAX", 0) for one in IDS[:3] for day in days_from(date(2021, 12, 1), 8)),
+        *(
+            reading(one, day, "TMAX", 0)
+            for one in IDS[:3]
+            for day in days_from(date(2021, 12, 1), 8)
+        ),
         *(reading(IDS[0], day, "TMIN", 0) for day in BAD_DAYS),
         reading(None, 20200101, "TMAX", 0),
     ]
@@ -152,8 +168,13 @@ def _changes(rng, observations):
         change(
             number * 7919 % 1000,
             rng.choice([0, 6, 5.999, 54, 102.001, 103, 400, 449, -500_000]),
-            "delete" if row["file_year"] == 1951 else rng.choice(["insert", "update", "delete", "X"]),
-            row | {"value": rng.choice([None, -5000, 0, 500_000]), "s_flag": rng.choice([None, "S"])},
+            "delete" if row["file_year"] == 1951 else rng.choice(
+                ["insert", "update", "delete", "X"]
+            ),
+            row | {
+                "value": rng.choice([None, -5000, 0, 500_000]),
+                "s_flag": rng.choice([None, "S"]),
+            },
         )
         for number, row in enumerate(targets * 4)
     ]

@@ -50,9 +50,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             same = np.isclose(ours.to_numpy(), theirs.to_numpy(), equal_nan=True, **TOLERANCE)
             same &= ours.is_null().to_numpy() == theirs.is_null().to_numpy()
         else:
-            same = np.array([repr(a) == repr(b) for a, b in zip(ours.to_pylist(), theirs.to_pylist())])
+            same = np.array(
+                [repr(a) == repr(b) for a, b in zip(ours.to_pylist(), theirs.to_pylist())]
+            )
         row = int(np.argmin(same))
-        assert same.all(), f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+        assert same.all(), [table.slice(row, 1).to_pylist() for table in (actual, expected)]
 
 
 def _columns(table: pa.Table) -> list[str]:

@@ -23,9 +23,10 @@ def stopping_at(owner, name, call=1, after=False):
             original(*arguments, **options)
         raise Stopped("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, name, interrupted)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def data_files(folder):

@@ -21,9 +21,8 @@ def days_from(first, count):
 
 
 def reading(station_id, day, element, value, **more):
-    key = key_of(day)
-    file_year = day.year if isinstance(day, date) else 2020
-    return {"id": station_id, "date": key, "element": element, "value": value, "file_year": file_year} | more
+    row = {"id": station_id, "date": key_of(day), "element": element, "value": value}
+    return row | {"file_year": day.year if isinstance(day, date) else 2020} | more
 
 
 def month_of_means(station_id, year, month, mean):

@@ -44,6 +44,14 @@ def test_backfill_then_publish(run, loaded, tmp_path):
     assert loaded.read(model.MART).count() == 13
 
 
+def test_verify_notices_a_lost_station(run, loaded, caplog):
+    assert run("verify", loaded.root) == 0
+    stations = loaded.table(model.DIM_STATIONS)
+    stations.rewrite(stations.read().where("id <> 3"))
+    assert run("verify", loaded.root) == 1
+    assert "fact_temperatures.station_id is not in dim_stations" in caplog.text
+
+
 @pytest.mark.parametrize("command", ["correct", "admit"])
 def test_empty_feed_changes_no_fact(run, loaded, inputs, command):
     facts = data_files(loaded.table(model.FACTS).folder)

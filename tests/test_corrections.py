@@ -42,7 +42,9 @@ def test_feed_redoes_only_the_years_that_it_touches(spark, loaded):
 
 def test_year_that_loses_all_readings_is_cleared_even_after_a_stop(spark, loaded):
     rows = [reading(HILL, date(1763, 1, 1), element, None) for element in ("TMIN", "TMAX")]
-    feed = frame(spark, "observation_changes", [change(n, 0, "delete", row) for n, row in enumerate(rows)])
+    feed = frame(
+        spark, "observation_changes", [change(n, 0, "delete", row) for n, row in enumerate(rows)]
+    )
     with stopping_at(Table, "replace", after=True):
         apply_feed(loaded, feed)
     apply_feed(loaded, feed)
@@ -54,7 +56,9 @@ def test_year_that_loses_all_readings_is_cleared_even_after_a_stop(spark, loaded
 def test_late_station_is_added_once_under_unused_keys(spark, loaded, stopped_first):
     announced = [
         station(one, name=name, change_id=number, effective_date=date(2000 + number, 1, 1))
-        for number, (one, name) in enumerate([("AA0", "OLD"), ("AA0", "NEW"), (HILL, "X"), ("ZZ1", "Y")])
+        for number, (one, name) in enumerate(
+            [("AA0", "OLD"), ("AA0", "NEW"), (HILL, "X"), ("ZZ1", "Y")]
+        )
     ]
     observations = [reading(one, date(2020, 5, 1), "TMAX", 8) for one in ("AA0", HILL, "ZZ1")]
     inputs = (
@@ -72,7 +76,9 @@ def test_late_station_is_added_once_under_unused_keys(spark, loaded, stopped_fir
     assert rows_of(loaded.read(model.FACTS)) == [*golden.FACTS, (13, 4, "2020", 20200501, 8, 8, 8)]
     now = rows_of(loaded.read(model.DIM_STATIONS), "id", "station_id", "name")
     assert now == [*members, (4, "AA0", "NEW")]
-    assert rows_of(loaded.read(model.REFUSED_DAYS), "station_code", "reason") == [("AA0", "bad_date")]
+    assert rows_of(
+        loaded.read(model.REFUSED_DAYS), "station_code", "reason"
+    ) == [("AA0", "bad_date")]
 
 
 def test_backdated_change_revives_a_reissue_that_changed_nothing(spark, warehouse):

@@ -17,6 +17,7 @@ from skyledger.sources.csv_files import (
     csv_load_yearly,
     parse_lines,
     read_export,
+    refused_lines,
 )
 from skyledger.sources.inputs import literal_rows
 from tests.samples import rows_of, write_files
@@ -62,6 +63,11 @@ def test_good_lines_are_typed_and_bad_ones_get_the_first_reason(spark):
     assert dict(rows_of(refused(rows), "line", "reason")) == BAD
 
 
+def test_quick_validation_finds_the_same_faults(spark):
+    lines = literal_rows(spark, [("a.csv", line) for line in (*GOOD, *BAD)], LINES)
+    assert dict(rows_of(refused_lines(lines, LAYOUT), "line", "reason")) == BAD
+
+
 def split_by_hand(line):
     """Walk a line character by character, and return its fields, or None for an open quote."""
     fields, inside, previous = [None], False, ""
@@ -78,7 +84,9 @@ def split_by_hand(line):
 
 
 def test_every_short_line_splits_as_by_hand(spark):
-    lines = ["".join(letters) for size in range(8) for letters in itertools.product('a,"', repeat=size)]
+    lines = [
+        "".join(letters) for size in range(8) for letters in itertools.product('a,"', repeat=size)
+    ]
     layout = record(left=VarcharType(9), right=VarcharType(9))
     for line, left, right, _, reason in parsed(spark, lines, layout).collect():
         fields = split_by_hand(line)
@@ -92,22 +100,27 @@ def test_rows_carry_the_year_of_their_file(spark, tmp_path):
     files = {"1999.csv": "A,2000,,\r\nB,,,", "2000.csv": "C,,,\n", "2001.csv": "D,,,\n"}
     delivery = Delivery(spark, write_files(tmp_path, files))
     assert delivery.years_among([1998, 1999, 2000]) == [1999, 2000]
-    rows = accepted(csv_load_yearly(delivery, [1999, 2000], LAYOUT))
+    rows = csv_load_yearly(delivery, [1999, 2000], LAYOUT).rows
     assert rows_of(rows, "code", "file_year") == [("A", 1999), ("B", 1999), ("C", 2000)]
 
 
 def test_line_breaks_inside_quotes_need_the_multiline_option(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": 'A,1,,"x\ny"\n"",2,,\nB\nC,x,,\n', "b.csv": "D,3,,\n"})
     spanning = csv_load(Delivery(spark, folder, multiline=True), ["a.csv", "b.csv"], LAYOUT)
-    assert rows_of(accepted(spanning), "code", "name") == [("", None), ("A", "x\ny"), ("D", None)]
-    assert rows_of(refused(spanning), "line", "reason") == [("B", "field_count"), ("C,x,,", "number")]
+    assert rows_of(spanning.rows, "code", "name") == [("", None), ("A", "x\ny"), ("D", None)]
+    assert rows_of(spanning.refused, "line", "reason") == [
+        ("B", "field_count"),
+        ("C,x,,", "number"),
+    ]
     by_line = csv_load(Delivery(spark, folder), ["a.csv"], LAYOUT)
-    assert by_line.where("reason = 'quote'").count() == 2
+    assert by_line.refused.where("reason = 'quote'").count() == 2
 
 
 TEXTS = st.none() | st.text('a ,"\\\n\r\t#\0é😀', max_size=6)
 EXPORTED = st.tuples(
-    st.integers(0, 9), TEXTS, st.none() | st.floats(allow_nan=False), st.dates(date(1700, 1, 1)), TEXTS
+    st.integers(0, 9), TEXTS, st.none() | st.floats(allow_nan=False), st.dates(
+        date(1700, 1, 1)
+    ), TEXTS
 )
 
 
@@ -127,3 +140,10 @@ def test_export_spelling(spark, tmp_path):
     csv_export(row, str(tmp_path))
     (file,) = tmp_path.glob("part-*.csv")
     assert file.read_text() == '1763-01-31,,"", a ,"b,""c""",d\\\n'
+
+
+def test_export_refuses_a_folder_that_holds_other_files(spark, tmp_path):
+    folder = write_files(tmp_path, {"thesis.csv": "irreplaceable"})
+    with pytest.raises(FileExistsError):
+        csv_export(spark.range(1), folder)
+    assert (tmp_path / "thesis.csv").exists()

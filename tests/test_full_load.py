@@ -16,10 +16,9 @@ from skyledger.plans.warehouse.facts import load_facts
 from skyledger.plans.warehouse.loads import LOAD_LOG, backfill, full_load
 from skyledger.plans.warehouse.mart import create_view, publish_mart
 from skyledger.plans.warehouse.staging import stage_metadata_files, stage_years
-from skyledger.sources.csv_files import Delivery
 from tests import golden
 from tests.failures import data_files, stopping_at
-from tests.samples import frame, reading, rows_of, station, write_files
+from tests.samples import frame, reading, rows_of, station
 
 FIRST_VERSION = (date(1700, 1, 1), date(2199, 12, 31), True, 1)
 UNKNOWN_VERSION = (None, None, None, 1)
@@ -48,7 +47,11 @@ def test_dimensions(original):
         (2, "BB", "Beta, Republic of", *FIRST_VERSION),
         (3, "CC", "Gammaland", *FIRST_VERSION),
     ]
-    assert rows_of(original.read(model.DIM_STATES), "id", "code") == [(0, None), (1, "N1"), (2, "S1")]
+    assert rows_of(original.read(model.DIM_STATES), "id", "code") == [
+        (0, None),
+        (1, "N1"),
+        (2, "S1"),
+    ]
     assert rows_of(original.read(model.DIM_STATIONS), "id", "station_id", "country_id", "name") == [
         (0, None, 0, None),
         (1, "AA000000001", 1, "HILL TOP"),
@@ -151,7 +154,9 @@ def test_year_without_a_file_is_an_error(loaded, deliver):
 def test_backfill_replaces_only_its_years_under_fresh_ids(loaded, deliver):
     kept = data_files(f"{loaded.table(model.FACTS).folder}/year=2020")
     kept |= data_files(f"{loaded.table(model.STAGED_OBSERVATIONS).folder}/file_year=2020")
-    backfill(loaded, deliver(golden.with_line("1763.csv", "BB000000001,17630102,TAVG,4,,,,")), [1763])
+    backfill(
+        loaded, deliver(golden.with_line("1763.csv", "BB000000001,17630102,TAVG,4,,,,")), [1763]
+    )
     assert rows_of(loaded.read(model.FACTS)) == [
         *golden.FACTS[1:],
         (13, *golden.FACTS[0][1:]),

@@ -28,22 +28,24 @@ def test_large_and_small_dimensions_get_the_same_keys(spark):
     assert keys == [(number + 1, *row) for number, row in enumerate(rows_of(members))]
 
 
-def test_fact_ids_are_gapless_by_year_and_split_a_large_year(spark):
+@pytest.mark.parametrize("small", [150, 5000])
+def test_fact_ids_continue_from_year_to_year(spark, small):
     facts = spark.range(3000).selectExpr("IF(id < 2000, 2021, 1900 + id % 9) AS year", "id AS day")
-    numbered = fact_row_ids(facts, "year", ["day"], start=5, rows_per_slice=150)
-    rows = rows_of(numbered)
-    assert [row[0] for row in rows] == list(range(5, 3005))
-    assert [row[1] for row in rows] == sorted(row[1] for row in rows)
-    assert sorted(row[1:] for row in rows) == rows_of(facts)
-    assert rows == rows_of(fact_row_ids(facts.repartition(3), "year", ["day"], 5, rows_per_slice=150))
-    assert max(size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()) < 400
+    numbered = fact_row_ids(facts.repartition(3), "year", ["day"], start=5, small=small)
+    assert rows_of(numbered) == [(5 + number, *row) for number, row in enumerate(rows_of(facts))]
+    largest_task = max(
+        size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()
+    )
+    assert (largest_task < 1000) == (small < 2000)
 
 
 def test_checks_return_the_offenders(spark):
-    rows = spark.sql("VALUES ('a', 'x'), ('a', 'x'), ('a', 'yy '), ('b', 'z  '), (NULL, 'x'), (NULL, 'x')")
+    rows = spark.sql(
+        "VALUES ('a', 'x'), ('a', 'x'), ('a', 'yy '), ('b', 'z  '), (NULL, 'x'), (NULL, 'x')"
+    )
     rows = rows.toDF("key", "text")
     assert checks.check_not_null(rows, ["key", "text"]).count() == 2
-    assert rows_of(checks.check_unique(rows, ["key"])) == [("a", 3, 2)]
+    assert rows_of(checks.check_unique(rows, ["key"])) == [("a", 3)]
     assert rows_of(checks.check_length(rows, {"key": 1, "text": 1})) == [("a", "yy ")]
     parents = spark.sql("VALUES ('b'), ('b'), (NULL)").toDF("id")
     assert rows_of(checks.check_foreign_key(rows, "key", parents, "id")) == [("a", 3)]

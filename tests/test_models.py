@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from skyledger.plans.models import fields, geography
+from skyledger.plans.models import fields, geography, kriging
 from skyledger.plans.models.daily_mean import train_daily_mean
 from skyledger.plans.models.flags import train_flag_model
 from skyledger.plans.models.forecast import train_forecast
 from skyledger.plans.models.homogenization import homogenized_series
+from skyledger.plans.models.modes import leading_modes
 from skyledger.plans.series import read_observations
 from skyledger.schemas import DATE, DOUBLE, STRING, record
 from skyledger.sources.inputs import literal_rows
@@ -65,7 +66,9 @@ def test_models_fall_back_when_nothing_can_be_trained(spark):
     rows = [reading("A", day, *pair) for day in days for pair in zip(("TMIN", "TMAX"), days[day])]
     observations = frame(spark, "observations", rows)
     assert rows_of(train_daily_mean(observations).predictions, "predicted") == [(-1.5,), (15.0,)]
-    assert rows_of(train_forecast(observations).predictions, "previous", "predicted") == [(-1, -1.0)]
+    assert rows_of(
+        train_forecast(observations).predictions, "previous", "predicted"
+    ) == [(-1, -1.0)]
     untrained = train_flag_model(observations.where("date % 5 = 0"))
     assert rows_of(untrained.predictions, "score") == [(0.5,), (0.5,)]
 
@@ -82,10 +85,13 @@ def test_zones_are_a_local_optimum(spark, warehouse, distinct):
     _, annual, zone, distance = map(np.array, zip(*result))
     centres = np.array([centre for _, centre in rows_of(warehouse.read(geography.ZONE_CENTRES))])
     assert set(zone) == set(range(min(distinct, 8)))
-    assert centres == pytest.approx(np.array([vectors[zone == one].mean(0) for one in sorted(set(zone))]))
+    assert centres == pytest.approx(
+        np.array([vectors[zone == one].mean(0) for one in sorted(set(zone))])
+    )
     distances = np.linalg.norm(vectors[:, None] - centres, axis=2)
     assert (distances.argmin(axis=1) == zone).all()
-    assert distance == pytest.approx(distances.min(axis=1)) and annual == pytest.approx(vectors.mean(1))
+    assert distance == pytest.approx(distances.min(axis=1))
+    assert annual == pytest.approx(vectors.mean(1))
 
 
 def test_empty_zone_is_refilled(spark):
@@ -98,7 +104,12 @@ def test_homogenization_removes_jumps_and_keeps_the_climate(spark, inputs):
     rng = np.random.default_rng(2)
     time = np.arange(len(MONTHS))
     climate = rng.normal(0, 15, len(time)) + 0.2 * time + 25 * (time >= 60)
-    truth = {f"AA{n}": climate + (80 + 4 * n) * np.cos(time * np.pi / 6) + rng.normal(9 * n, 2, len(time)) for n in range(6)}
+    truth = {
+        f"AA{n}": climate + (80 + 4 * n) * np.cos(time * np.pi / 6) + rng.normal(
+            9 * n, 2, len(time)
+        )
+        for n in range(6)
+    }
     truth["FAR"] = climate
     errors = {"AA0": -18 * (time < 40) + 12 * (time < 85), "AA1": 7 * (time < 72)}
     stations = [station(f"AA{n}", 50 + n / 10, elevation=5.0) for n in range(6)]
@@ -109,30 +120,40 @@ def test_homogenization_removes_jumps_and_keeps_the_climate(spark, inputs):
         for month, mean in zip(MONTHS, means + errors.get(one, 0))
         for row in month_of_means(one, month.year, month.month, mean)
     ]
-    result = homogenized_series(spark, inputs(observations=observations, stations=stations, station_changes=[move]))
+    result = homogenized_series(
+        spark, inputs(observations=observations, stations=stations, station_changes=[move])
+    )
 
     breaks = rows_of(result.where("shift <> 0"), "id", "month_start", "documented")
-    assert breaks == [("AA0", MONTHS[40], False), ("AA0", MONTHS[85], False), ("AA1", MONTHS[72], True)]
+    assert breaks == [
+        ("AA0", MONTHS[40], False),
+        ("AA0", MONTHS[85], False),
+        ("AA1", MONTHS[72], True),
+    ]
     adjusted = [row[2] for row in rows_of(result, "id", "month_start", "adjusted_tavg")]
     assert adjusted == pytest.approx(np.concatenate(list(truth.values())), abs=1.5)
 
 
 def fields_of(spark, places, anomalies, seen):
     rows = [(f"S{n}", MONTHS[month], anomalies[month, n]) for month, n in zip(*np.nonzero(seen))]
-    stations = frame(spark, "stations", [station(f"S{n}", *place) for n, place in enumerate(places)])
+    stations = frame(
+        spark, "stations", [station(f"S{n}", *place) for n, place in enumerate(places)]
+    )
     schema = record(id=STRING, month_start=DATE, anomaly=DOUBLE)
     return fields.monthly_fields(literal_rows(spark, rows, schema), stations)
 
 
 def test_modes_recover_planted_patterns_from_a_gappy_record(spark):
     rng = np.random.default_rng(3)
-    places = np.array([(lat + 2.5, lon + 2.5) for lat in (-50, -20, 15, 45) for lon in range(-180, 180, 30)])
+    places = np.array(
+        [(lat + 2.5, lon + 2.5) for lat in (-50, -20, 15, 45) for lon in range(-180, 180, 30)]
+    )
     patterns = np.array([30 * np.sign(places[:, 0]), 20 * np.cos(np.radians(places[:, 1]))])
     amplitudes = rng.normal(size=(len(MONTHS), 2))
     truth = amplitudes @ patterns
     seen = rng.random(truth.shape) < 0.6
     seen[:60, :6] = seen[60:, -6:] = False
-    modes = fields.leading_modes(fields_of(spark, places, truth + rng.normal(0, 3, truth.shape), seen), 2)
+    modes = leading_modes(fields_of(spark, places, truth + rng.normal(0, 3, truth.shape), seen), 2)
 
     def part(name, *order):
         rows = rows_of(modes.where(F.col("part") == name), "mode", *order, "value")
@@ -149,17 +170,19 @@ def test_modes_recover_planted_patterns_from_a_gappy_record(spark):
 
 def test_kriging_learns_the_range_and_knows_its_error(spark):
     rng = np.random.default_rng(4)
-    places = np.array([(lat + 2.5, lon + 2.5) for lat in range(0, 40, 5) for lon in (*range(140, 180, 5), *range(-180, -140, 5))])
+    longitudes = [*range(140, 180, 5), *range(-180, -140, 5)]
+    places = np.array([(lat + 2.5, lon + 2.5) for lat in range(0, 40, 5) for lon in longitudes])
     north, east = np.radians(places).T
-    cosines = np.outer(np.sin(north), np.sin(north)) + np.outer(np.cos(north), np.cos(north)) * np.cos(east - east[:, None])
-    covariance = 400 * np.exp(-6371 * np.arccos(cosines.clip(-1, 1)) / 1500) + 40 * np.eye(len(places))
+    cosines = np.outer(np.cos(north), np.cos(north)) * np.cos(east - east[:, None])
+    km = 6371 * np.arccos(np.clip(cosines + np.outer(np.sin(north), np.sin(north)), -1, 1))
+    covariance = 400 * np.exp(-km / 1500) + 40 * np.eye(len(places))
     truth = rng.multivariate_normal(np.zeros(len(places)), covariance, len(MONTHS))
     seen = rng.random(truth.shape) < 0.5
     observed = fields_of(spark, places, truth, seen)
-    model = fields.fit_covariance(observed)
+    model = kriging.fit_covariance(observed)
     assert model.range_m == pytest.approx(1_500_000, rel=0.3)
 
-    field = fields.krige(observed, model, degrees=5).toArrow().to_pandas()
+    field = kriging.krige(observed, model, degrees=5).toArrow().to_pandas()
     assert len(field) == len(MONTHS) * 36 * 72
     cells = field.set_index(["month_start", "latitude", "longitude"])
     held_out = cells.loc[[(MONTHS[month], *places[n]) for month, n in zip(*np.nonzero(~seen))]]

@@ -63,7 +63,9 @@ def test_report_stays_in_the_jvm_with_few_shuffles(spark, awkward, explain, name
 
 
 def test_rankings_are_cut_before_the_shuffle_by_country(spark, awkward, explain):
-    assert re.search("WindowGroupLimit.*Partial", explain(REPORTS["country_extremes"](spark, awkward)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", explain(REPORTS["country_extremes"](spark, awkward))
+    )
 
 
 def test_stored_view_prunes_years(original, explain):

@@ -9,7 +9,7 @@ from skyledger.operators import spatial
 from skyledger.operators.components import connected_components
 from skyledger.plans.definitions import sql_definition
 from skyledger.plans.series import positions
-from skyledger.plans.spatial import neighbours, sites
+from skyledger.plans.spatial import correlation, outliers, sites
 from skyledger.schemas import INT, record
 from skyledger.sources.inputs import literal_rows
 from tests.comparison import assert_same_rows, run_sql
@@ -75,7 +75,7 @@ def test_outliers_in_a_crowd_survive_the_bulk_clearing(spark, inputs):
         for height in [100 * (day.day % 3) * one["id"].startswith("peak")]
     ]
     folder = inputs(stations=stations, observations=observations)
-    assert assert_equals_sql(spark, neighbours.neighbour_outliers, folder, crowd=2).num_rows > 50
+    assert assert_equals_sql(spark, outliers.neighbour_outliers, folder, crowd=2).num_rows > 50
 
 
 def test_correlation_of_a_constant_series_is_null(spark, inputs):
@@ -85,7 +85,7 @@ def test_correlation_of_a_constant_series_is_null(spark, inputs):
         for one, value in {"A": number * 3, "B": number**2, "C": -(number**2)}.items()
     ]
     folder = inputs(stations=[station(one) for one in "ABC"], observations=observations)
-    found = rows_of(neighbours.neighbour_correlation(spark, folder))
+    found = rows_of(correlation.neighbour_correlation(spark, folder))
     opposite = pytest.approx(-1)
     assert found == [("A", "B", 0, 30, None), ("A", "C", 0, 30, None), ("B", "C", 0, 30, opposite)]
 

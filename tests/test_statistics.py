@@ -90,7 +90,9 @@ def test_series_breakpoints(spark, any_tables):
 
 def test_breakpoints_are_found_on_both_sides_of_a_cut(spark, inputs):
     levels = [0] * 20 + [30] * 20 + [200] * 20 + [170] * 20
-    rows = [row for n, level in enumerate(levels) for row in month_of_means("A", 1900 + n, 1, level)]
+    rows = [
+        row for n, level in enumerate(levels) for row in month_of_means("A", 1900 + n, 1, level)
+    ]
     folder = inputs(observations=rows)
     assert [segment[3] for segment in expected_segments(folder)] == [20] * 4
     assert_close(trends.series_breakpoints(spark, folder), expected_segments(folder))
@@ -102,7 +104,9 @@ def expected_country_series(folder):
     for (country, month), means in grouped(folder, sql, keys=2).items():
         ids, years = (sorted({mean[part] for mean in means}) for part in (0, 1))
         design = [[name in (one, year) for name in (*years, *ids)] for one, year, _ in means]
-        signal = dict(zip(years, np.linalg.lstsq(np.array(design, float), [m[2] for m in means])[0]))
+        signal = dict(
+            zip(years, np.linalg.lstsq(np.array(design, float), [m[2] for m in means])[0])
+        )
         for year in years:
             linked = {year}
             for _ in ids:
@@ -145,14 +149,18 @@ def test_seasonal_cycle_fit(spark, any_tables):
         months, numbers, means = np.array(days).T
         if len(set(months)) == 12:
             angle = 2 * np.pi * numbers / 365.25
-            terms, rmse = fit_by_hand(np.column_stack([angle**0, np.cos(angle), np.sin(angle)]), means)
+            terms, rmse = fit_by_hand(
+                np.column_stack([angle**0, np.cos(angle), np.sin(angle)]), means
+            )
             expected.append((*key, len(days), *terms, np.hypot(*terms[1:]), rmse))
     assert_close(normals.seasonal_cycle_fit(spark, any_tables), expected)
 
 
 def test_constant_station_has_no_cycle_and_no_error(spark, inputs):
     rows = [reading("A", date(2000, month, 9), "TAVG", 577) for month in range(1, 13)]
-    assert_close(normals.seasonal_cycle_fit(spark, inputs(observations=rows)), [("A", 12, 577, 0, 0, 0, 0)])
+    assert_close(
+        normals.seasonal_cycle_fit(spark, inputs(observations=rows)), [("A", 12, 577, 0, 0, 0, 0)]
+    )
 
 
 def test_lapse_rate_model(spark, any_tables):
@@ -177,15 +185,24 @@ def test_lapse_rate_model(spark, any_tables):
 def test_lapse_rate_is_exact_in_a_narrow_band_and_null_if_not_unique(spark, inputs):
     heights = [0, 500, 2000, 250, 1000, 750]
     months = {
-        1: [(60 + n / 8, height, 100 - 0.06 * height + n + n * n) for n, height in enumerate(heights)],
+        1: [
+            (60 + n / 8, height, 100 - 0.06 * height + n + n * n)
+            for n, height in enumerate(heights)
+        ],
         2: [(60.1 + n % 2, height, n) for n, height in enumerate(heights)],
         3: [(60.1 + n, 333.3, n) for n in range(6)],
         4: [(60.1 + n, heights[n], n) for n in range(4)],
     }
-    points = [(f"S{month}{n}", month, *site) for month in months for n, site in enumerate(months[month])]
+    points = [
+        (f"S{month}{n}", month, *site) for month in months for n, site in enumerate(months[month])
+    ]
     folder = inputs(
-        stations=[station(one, latitude, elevation=height) for one, _, latitude, height, _ in points],
-        observations=[reading(one, date(2000, month, 1), "TAVG", round(t)) for one, month, *_, t in points],
+        stations=[
+            station(one, latitude, elevation=height) for one, _, latitude, height, _ in points
+        ],
+        observations=[
+            reading(one, date(2000, month, 1), "TAVG", round(t)) for one, month, *_, t in points
+        ],
     )
     exact = (1, 6, 100 - 480 + 64 * 3600, -60, 8 - 64 * 120, 64, 0)
     undetermined = [(month, 6, *[None] * 5) for month in (2, 3)]
@@ -199,7 +216,9 @@ def test_station_counts_are_within_five_percent(spark, any_tables):
              WHERE id IS NOT NULL AND date IS NOT NULL AND element IS NOT NULL
              GROUP BY element, ROLLUP (decade)"""
     exact = grouped(any_tables, sql, keys=2)
-    estimated = {row[:2]: row[2:] for row in rows_of(estimates.approx_station_counts(spark, any_tables))}
+    estimated = {
+        row[:2]: row[2:] for row in rows_of(estimates.approx_station_counts(spark, any_tables))
+    }
     assert estimated.keys() == exact.keys()
     for key, (counts,) in exact.items():
         assert estimated[key] == pytest.approx(counts, rel=0.05, abs=2)

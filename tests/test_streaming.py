@@ -11,7 +11,16 @@ from skyledger.sources.tables import Table
 from skyledger.streaming import changes, files, monitoring, temperatures
 from skyledger.streaming.landing import watch_delivery, watch_table
 from tests.failures import data_files, stopping_at
-from tests.samples import FEED_START, arrow_table, change, frame, reading, rows_of, station, write_files
+from tests.samples import (
+    FEED_START,
+    arrow_table,
+    change,
+    frame,
+    reading,
+    rows_of,
+    station,
+    write_files,
+)
 
 DAY = date(2021, 12, 1)
 
@@ -40,7 +49,9 @@ def in_hours(column):
 
 def test_each_line_is_staged_once(spark, warehouse, tmp_path):
     def land(**texts):
-        folder = write_files(tmp_path / "landing", {f"{name[1:]}.csv": text for name, text in texts.items()})
+        folder = write_files(
+            tmp_path / "landing", {f"{name[1:]}.csv": text for name, text in texts.items()}
+        )
         files.keep_staging_files(warehouse, watch_delivery(spark, folder)).awaitTermination()
 
     # The broken lines are made up for the test.
@@ -58,8 +69,16 @@ def test_each_line_is_staged_once(spark, warehouse, tmp_path):
 def test_late_elements_replace_filled_temperatures(spark, warehouse, feed):
     stations = frame(spark, "stations", [station("AA1")] * 2)
     land = feed("observations", temperatures.keep_daily_temperatures, stations)
-    land(*(reading(one, day, "TMAX", 50) for one in ("AA1", "AA2") for day in (DAY, date(2021, 1, 1))))
-    january = data_files(f"{warehouse.table(temperatures.LIVE_TEMPERATURES).folder}/year=2021/month=1")
+    land(
+        *(
+            reading(one, day, "TMAX", 50)
+            for one in ("AA1", "AA2")
+            for day in (DAY, date(2021, 1, 1))
+        )
+    )
+    january = data_files(
+        f"{warehouse.table(temperatures.LIVE_TEMPERATURES).folder}/year=2021/month=1"
+    )
     with stopping_at(Table, "replace", after=True):
         land(reading("AA1", DAY, "TMIN", -53), reading("AA1", DAY, "TMAX", 40))
     land()
@@ -74,7 +93,12 @@ def test_lowest_of_a_country_can_rise(spark, warehouse, feed):
     stations = frame(spark, "stations", [station(one) for one in ("AA1", "AA1", "AA2", "ZZ1")])
     countries = frame(spark, "countries", [{"code": "AA"}] * 2)
     land = feed("observations", temperatures.keep_country_extremes, stations, countries)
-    land(*(reading(one, DAY, "TMIN", low) for one, low in {"AA1": -30, "AA2": -5, "ZZ1": -99}.items()))
+    land(
+        *(
+            reading(one, DAY, "TMIN", low)
+            for one, low in {"AA1": -30, "AA2": -5, "ZZ1": -99}.items()
+        )
+    )
     assert rows_of(temperatures.country_extremes(warehouse)) == [("AA", DAY, 2, None, -30)]
     with stopping_at(temperatures, "write_partitioned"):
         land(reading("AA1", DAY, "TMIN", 0), reading("AA1", DAY, "TMAX", 9))
@@ -105,7 +129,10 @@ def test_older_changes_neither_overwrite_nor_revive(warehouse, feed):
 
 
 def test_each_record_alerts_once(spark, warehouse, feed):
-    history = [reading("A", date(1990, 12, 5), "TMAX", 100), reading("A", date(1990, 12, 5), "TMIN", -100)]
+    history = [
+        reading("A", date(1990, 12, 5), "TMAX", 100),
+        reading("A", date(1990, 12, 5), "TMIN", -100),
+    ]
     changes.store_records(warehouse, frame(spark, "observations", history))
     land = feed("observation_changes", changes.keep_alerting)
     hot = change(1, 0, "insert", reading("A", DAY, "TMAX", 150))
@@ -131,7 +158,9 @@ def test_windows_take_late_changes_but_no_redeliveries(warehouse, feed):
     with stopping_at(Table, "replace", after=True):
         land(insert_at(2, 6), insert_at(4, 5.99, date(2021, 11, 27)))
     land()
-    windows = monitoring.feed_windows(warehouse).selectExpr(in_hours("window_start"), "changes", "delayed")
+    windows = monitoring.feed_windows(warehouse).selectExpr(
+        in_hours("window_start"), "changes", "delayed"
+    )
     assert rows_of(windows) == [(0, 2, 1), (6, 1, 0), (900, 1, 1)]
 
 

@@ -100,7 +100,9 @@ def test_large_partition_is_written_as_disjoint_sorted_files(spark, warehouse, c
     table = warehouse.table(SPEC)
     shuffled = spark.range(1000).selectExpr("'a' AS part", "id * 7 % 1000 AS value", "'' AS note")
     write_sorted(shuffled, table, ["value"])
-    files = sorted(pq.ParquetFile(file).read()["value"].to_pylist() for file in data_files(table.folder))
+    files = sorted(
+        pq.ParquetFile(file).read()["value"].to_pylist() for file in data_files(table.folder)
+    )
     assert len(files) > 1
     assert [value for file in files for value in file] == list(range(1000))
 
