@@ -30,8 +30,13 @@ def join_prefix_lookup(
 
 
 def join_left_detail(parents: DataFrame, details: DataFrame, on: str) -> DataFrame:
-    """Return a row per parent and detail, and one with null details for a parent without any."""
-    return parents.join(details, on, "left")
+    """Return a row per parent and detail, and one with null details for a parent without any.
+
+    This is a left join in two halves, because only in an inner join can Spark split the details
+    of a hot parent or broadcast the parents.
+    """
+    childless = parents.join(details.select(on).distinct(), on, "left_anti")
+    return parents.join(details, on).unionByName(childless, allowMissingColumns=True)
 
 
 def join_key_lookup(

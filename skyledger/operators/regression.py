@@ -10,6 +10,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -132,32 +133,38 @@ def two_way_effects(
     """
     by = list(by)
     keys = {name: rows.schema[name].dataType for name in by}
+    sums = {"overlap": DOUBLE, "units": LONG, "residual": DOUBLE}
+    cell = {"earlier": INT, "later": INT, **sums}
 
     def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, units in batch.groupby(by, sort=False):
-                share = _period_system(units["periods"].to_list(), units["values"].to_list())
-                yield pd.DataFrame(dict(zip(by, key)) | share)
-
-    def solve(key: tuple, system: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(dict(zip(by, key)) | _solve_period_system(system))
+            periods, values = batch["periods"].to_numpy(), batch["values"].to_numpy()
+            groups = batch.groupby(by, dropna=False).indices.values()
+            parts = [_period_system(periods[units], values[units]) for units in groups]
+            owners = np.repeat([units[0] for units in groups], [len(p["later"]) for p in parts])
+            cells = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+            yield batch[by].iloc[owners].assign(**cells)
+
+    def solve(system: pa.Table) -> pa.Table:
+        signals = _solve_period_system({name: system[name].to_numpy() for name in cell})
+        owner = system.take(np.zeros(len(signals["signal"]), dtype=int))
+        return pa.table({name: owner[name] for name in by} | signals)
 
-    sums = {"overlap": DOUBLE, "units": LONG, "residual": DOUBLE}
     return (
         rows.groupBy(*by, unit)
         .agg(F.collect_list(F.struct(period, value)).alias("own"))
         .select(*by, F.col("own")[period].alias("periods"), F.col("own")[value].alias("values"))
         .sortWithinPartitions(*by)
-        .mapInPandas(shares, record(**keys, earlier=INT, later=INT, **sums))
+        .mapInPandas(shares, record(**keys, **cell))
         .groupBy(*by, "earlier", "later")
         .agg(*(F.sum(name).alias(name) for name in sums))
         .groupBy(*by)
-        .applyInPandas(solve, record(**keys, period=INT, units=LONG, linked=INT, signal=DOUBLE))
+        .applyInArrow(solve, record(**keys, period=INT, units=LONG, linked=INT, signal=DOUBLE))
         .withColumnRenamed("period", period)
     )
 
 
-def _period_system(periods: list[np.ndarray], values: list[np.ndarray]) -> dict[str, np.ndarray]:
+def _period_system(periods: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
     """Return some units' share of the system, as the non-zero cells of its upper triangle."""
     lengths = np.array([len(own) for own in periods])
     unit = np.repeat(np.arange(len(lengths)), lengths)
@@ -177,7 +184,7 @@ def _period_system(periods: list[np.ndarray], values: list[np.ndarray]) -> dict[
     }
 
 
-def _solve_period_system(system: pd.DataFrame) -> dict[str, np.ndarray]:
+def _solve_period_system(system: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
     names, row = np.unique(system["earlier"], return_inverse=True)
     column = np.searchsorted(names, system["later"])
     overlap = np.zeros((len(names), len(names)))

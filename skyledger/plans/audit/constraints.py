@@ -1,20 +1,16 @@
 """The warehouse's constraints, tested on the raw inputs before anything is loaded."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import CALENDAR
 from skyledger.functions.text import country_code, text_length
 from skyledger.operators import checks
-from skyledger.operators.reshape import distinct_keys, union_all
+from skyledger.operators.reshape import distinct_keys, narrow_types, union_all
 from skyledger.plans.series import MEASURES, fill_temperatures
 from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.facts import file_days
 from skyledger.schemas import LAYOUTS, LONG, STRING, record, widths
-from skyledger.scratch import materialize
-from skyledger.session import side_by_side
 from skyledger.sources.inputs import read_table, read_tables
 
 NATURAL_KEYS = {
@@ -54,23 +50,21 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Count the rows and the distinct rows of each repeated key.
-
-    Keys alone go through the large shuffle; whole rows are compared only where a key repeats.
-    """
-    repeated = materialize(checks.check_unique(rows, keys))
-    variants = rows.join(repeated, keys).distinct()
-    return variants.groupBy(*keys, "row_count").agg(F.count("*").alias("distinct_rows"))
+    """Count the rows and the distinct rows of each complete key that occurs more than once."""
+    variants = rows.dropna(subset=keys).groupBy(*rows.columns).count()
+    counts = variants.groupBy(*keys).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
+    )
+    return counts.where(F.col("row_count") > 1)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """List the repeated natural keys of all inputs, which multiply facts or hide readings."""
-
-    def examine(table: str) -> DataFrame:
-        repeated = repeated_keys(read_table(spark, folder, table), NATURAL_KEYS[table])
-        return _labelled(repeated.withColumnRenamed("id", "code"), "table_name", table)
-
-    return union_all(side_by_side(spark, *(partial(examine, table) for table in NATURAL_KEYS)))
+    repeated = {
+        table: repeated_keys(read_table(spark, folder, table), keys).withColumnRenamed("id", "code")
+        for table, keys in NATURAL_KEYS.items()
+    }
+    return _stacked(repeated, "table_name")
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,10 +79,8 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
         "observation_station": checks.check_foreign_key(observations, "id", stations, "id"),
         "observation_date": bad_dates.groupBy("date").agg(F.count("*").alias("row_count")),
     }
-    return union_all(
-        _labelled(keys.toDF(*MISSING_KEYS.names).to(MISSING_KEYS), "rule", rule)
-        for rule, keys in orphans.items()
-    )
+    as_text = {rule: narrow_types(keys, MISSING_KEYS) for rule, keys in orphans.items()}
+    return _stacked(as_text, "rule")
 
 
 def overlong_values(rows: DataFrame, limits: dict[str, int]) -> DataFrame:
@@ -110,8 +102,8 @@ def check_length(spark: SparkSession, folder: str) -> DataFrame:
         table: overlong_values(read_table(spark, folder, table), widths(layout))
         for table, layout in LAYOUTS.items()
     }
-    return union_all(_labelled(values, "table_name", table) for table, values in overlong.items())
+    return _stacked(overlong, "table_name")
 
 
-def _labelled(rows: DataFrame, column: str, label: str) -> DataFrame:
-    return rows.select(F.lit(label).alias(column), "*")
+def _stacked(parts: dict[str, DataFrame], label: str) -> DataFrame:
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())

@@ -101,6 +101,8 @@ def _choose_partners(records: DataFrame, places: DataFrame) -> DataFrame:
 
     return (
         nearest_neighbours(reporting, NEIGHBOURHOOD, by=["decade"])
+        # The pairs are narrow but costly, so they are spread by count and not by size.
+        .repartition(records.sparkSession.sparkContext.defaultParallelism, "id")
         .join(long_enough, "id")
         .join(theirs, "neighbour_id")
         .withColumn("correlation", correlate("months", "means", "their_months", "their_means"))

@@ -137,7 +137,7 @@ def _add_members(warehouse: Warehouse, announced: DataFrame) -> DataFrame:
 
 
 def _append_unseen(table: Table, rows: DataFrame) -> None:
-    table.append(rows.select(*table.schema.names).subtract(table.read()))
+    table.append(rows.select(*table.schema.names).distinct().subtract(table.read()))
 
 
 def merge_observation_changes(spark: SparkSession, folder: str) -> DataFrame:

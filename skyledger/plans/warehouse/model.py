@@ -6,6 +6,7 @@
     quarantine   the rows that a layer refused, each with its reason
 """
 
+import atexit
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
@@ -45,11 +46,21 @@ class Warehouse:
     calendar: Calendar = CALENDAR
     codec: str = "zstd"
     _layers: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    _tables: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """Return an empty warehouse in the shared folder, gone when the application ends."""
-        return cls(spark, new_folder(spark, "warehouse"), prefix=f"run_{uuid4().hex[:12]}_")
+        warehouse = cls(spark, new_folder(spark, "warehouse"), prefix=f"run_{uuid4().hex[:12]}_")
+
+        def unregister() -> None:
+            if SparkSession.getActiveSession():
+                for layer in warehouse._layers:
+                    spark.sql(f"DROP SCHEMA IF EXISTS {warehouse.prefix}{layer} CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(unregister)
+        return warehouse
 
     def namespace(self, layer: str) -> str:
         """Return a layer's name in the catalog, registering it if need be."""
@@ -59,10 +70,15 @@ class Warehouse:
         return self.prefix + layer
 
     def table(self, spec: Spec) -> Table:
-        """Open a table, which is empty if nothing was ever written to it."""
+        """Open a table, finishing a stopped rewrite. It is empty if nothing was written yet."""
         name = f"{self.namespace(spec.layer)}.{spec.name}"
         folder = f"{self.root}/{spec.layer}/{spec.name}.parquet"
-        return Table(self.spark, name, folder, spec.schema, spec.partition_by, self.codec).open()
+        table = Table(self.spark, name, folder, spec.schema, spec.partition_by, self.codec)
+        if name not in self._tables:
+            table.register()
+            self._tables.add(name)
+        table.finish_rewrite()
+        return table
 
     def read(self, spec: Spec) -> DataFrame:
         """Return a table's rows."""

@@ -15,9 +15,10 @@ from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.model import Warehouse
 from skyledger.schemas import LAYOUTS
 from skyledger.session import side_by_side
-from skyledger.sources.csv_files import Delivery, Loaded, csv_load, csv_load_yearly, refused_lines
+from skyledger.sources.csv_files import Delivery, Loaded, csv_load, csv_load_yearly
+from skyledger.sources.csv_lines import LineFormat
 from skyledger.sources.inputs import read_table
-from skyledger.sources.tables import write_sorted
+from skyledger.sources.tables import write_partitioned, write_sorted
 
 METADATA_FILES = {table: f"{table}.csv" for table in model.STAGED_METADATA}
 
@@ -66,7 +67,7 @@ def stage_years(
     side_by_side(
         warehouse.spark,
         partial(staged.replace, rows, scope),
-        partial(warehouse.table(model.REFUSED_OBSERVATIONS).replace, faults, scope),
+        partial(write_partitioned, faults, warehouse.table(model.REFUSED_OBSERVATIONS), scope),
     )
     return dict.fromkeys(years, 0) | group_sizes(staged.read(years), "file_year")
 
@@ -79,7 +80,7 @@ def stage_columnar(warehouse: Warehouse, observations: DataFrame) -> None:
 def validate_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Quarantine and return the observation lines that a load would refuse, staging nothing."""
     quarantine = warehouse.table(model.REFUSED_DELIVERY)
-    quarantine.replace(refused_lines(lines, LAYOUTS["observations"]))
+    quarantine.replace(LineFormat(LAYOUTS["observations"]).faults(lines))
     return quarantine.read()
 
 

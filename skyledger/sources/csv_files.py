@@ -1,11 +1,7 @@
 """Headerless CSV files: typed, validated reading by position, and lossless export.
 
-In this dialect only an unquoted empty field is null, double quotes protect commas, and a quote
-inside quotes is doubled. A backslash is an ordinary character.
-
 Spark's CSV reader cannot say why it refuses a line, skips empty lines and forgives an unclosed
-quote. Deliveries are therefore scanned as text, which splits across tasks, and taken apart with
-built-in string functions.
+quote. Deliveries are therefore scanned as text, which splits across tasks just as well.
 """
 
 import re
@@ -15,26 +11,15 @@ from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import CharType, DataType, IntegerType, StructType, VarcharType
+from pyspark.sql.types import StructType
 
-from skyledger.functions.logic import any_of
-from skyledger.functions.text import too_wide
 from skyledger.operators.checks import accepted, refused
 from skyledger.operators.reshape import union_all
-from skyledger.schemas import DOUBLE, INT, STRING, record, widths
+from skyledger.schemas import STRING, record
 from skyledger.sources import folders
-
-INTEGER = r"\A *[+-]?[0-9]+ *\z"
-DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-# Numbers, or nothing, that are valid on sight.
-PLAIN_NUMBERS = {INT: r"(?:-?[0-9]{1,9})?", DOUBLE: r"(?:-?[0-9]{1,9}(?:\.[0-9]*)?)?"}
-
-FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
-QUOTED_EMPTY_FIELD = r'(?<![^\n])""(?![^\n])'
-# A quoted stretch; if another follows at once, the two quotes between them stand for one.
-QUOTED_STRETCH = r'"([^"]*)"(?=("?))'
+from skyledger.sources.csv_lines import LineFormat, has_open_quote
 
 WRITE_OPTIONS = {
     "escape": '"',
@@ -97,15 +82,15 @@ def year_file(year: int) -> str:
 def csv_load(delivery: Delivery, names: Sequence[str], layout: StructType) -> Loaded:
     """Read files of one layout together. A file that was not delivered is an error."""
     lines = delivery.scan(names, delivery.spark.read.format("text"), "line")
-    whole_files = []
+    line_format, whole_files = LineFormat(layout), []
     if delivery.multiline:
         # Records that span lines stop a file from being split, so only files with some pay.
-        open_ended = lines.where(_has_open_quote(F.col("line"))).select("file_name").distinct()
+        open_ended = lines.where(has_open_quote(F.col("line"))).select("file_name").distinct()
         if spanning := [row.file_name for row in open_ended.collect()]:
             lines = lines.where(~F.col("file_name").isin(spanning))
-            whole_files.append(_parse_spanning(delivery, spanning, layout))
-    everything = union_all([parse_lines(lines, layout), *whole_files])
-    faults = union_all([refused_lines(lines, layout), *map(refused, whole_files)])
+            whole_files.append(_parse_spanning(delivery, spanning, line_format))
+    everything = union_all([line_format.parse(lines), *whole_files])
+    faults = union_all([line_format.faults(lines), *map(refused, whole_files)])
     return Loaded(accepted(everything).drop("line"), faults.select("file_name", "line", "reason"))
 
 
@@ -122,33 +107,6 @@ def tag_source_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_year", year)
 
 
-def parse_lines(lines: DataFrame, layout: StructType) -> DataFrame:
-    """Turn `file_name` and `line` into the layout's columns and a `reason` for refusal.
-
-    The reason is the first that applies of `quote` (one is left open), `field_count`, `number`
-    and `width`, and null for a good line. `line` is kept only where it is refused.
-    """
-    line = F.col("line")
-    fields = F.when(~line.contains('"'), F.split(line, ",")).otherwise(_split_quoted(line))
-    split = _computed_once(lines, "file_name", "line", fields=fields)
-    miscounted = F.size("fields") != len(layout)
-    fault = F.when(F.isnull("fields"), "quote").when(miscounted, "field_count")
-    texts = {name: _field(place) for place, name in enumerate(layout.names)}
-    return _convert(_computed_once(split, "file_name", "line", reason=fault, **texts), layout)
-
-
-def refused_lines(lines: DataFrame, layout: StructType) -> DataFrame:
-    """Return the `file_name`, `line` and `reason` of the lines that `parse_lines` refuses.
-
-    One pattern passes the great majority of lines unparsed, so that validating a delivery costs
-    little more than reading it.
-    """
-    kinds = (field.dataType for field in layout)
-    plain = ",".join(PLAIN_NUMBERS.get(kind) or f'[^,"]{{0,{kind.length}}}' for kind in kinds)
-    doubtful = lines.where(~F.col("line").rlike(rf"\A{plain}\z"))
-    return refused(parse_lines(doubtful, layout)).select("file_name", "line", "reason")
-
-
 def csv_export(rows: DataFrame, folder: str) -> None:
     """Write rows as headerless UTF-8 files, a file per task, in place of an earlier export."""
     spark = rows.sparkSession
@@ -175,67 +133,11 @@ def _csv_reader(spark: SparkSession) -> DataFrameReader:
     )
 
 
-def _parse_spanning(delivery: Delivery, names: Sequence[str], layout: StructType) -> DataFrame:
+def _parse_spanning(delivery: Delivery, names: Sequence[str], line_format: LineFormat) -> DataFrame:
+    columns = line_format.layout.names
     reader = _csv_reader(delivery.spark).option("columnNameOfCorruptRecord", "line")
-    texts = delivery.scan(names, reader, *layout.names, "line")
     verdict = {
         "reason": F.when(F.isnotnull("line"), "field_count"),
-        "line": F.coalesce("line", F.to_csv(F.struct(*layout.names), WRITE_OPTIONS)),
+        "line": F.coalesce("line", F.to_csv(F.struct(*columns), WRITE_OPTIONS)),
     }
-    return _convert(texts.withColumns(verdict), layout)
-
-
-def _convert(texts: DataFrame, layout: StructType) -> DataFrame:
-    """Give text fields their types, and a reason to the rows on which that fails."""
-    limits = widths(layout)
-    typed = {field.name: _typed(F.col(field.name), field.dataType) for field in layout}
-    numbers = [name for name in layout.names if name not in limits]
-    bad_number = any_of(F.isnotnull(name) & typed[name].isNull() for name in numbers)
-    bad_width = any_of(too_wide(name, width) for name, width in limits.items())
-    reason = F.coalesce("reason", F.when(bad_number, "number").when(bad_width, "width"))
-    refused_line = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
-    judged = _computed_once(texts, "file_name", "line", reason=reason, **typed)
-    return judged.select("file_name", *layout.names, refused_line, "reason")
-
-
-def _computed_once(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
-    """Project through a generator, which the optimizer does not merge with its neighbours.
-
-    Merged, a later filter would split the line again for every field that it depends on, and the
-    generated method would outgrow what the JVM is willing to compile.
-    """
-    columns = (column.alias(name) for name, column in computed.items())
-    return rows.select(*kept, F.inline(F.array(F.struct(*columns))))
-
-
-def _typed(text: Column, kind: DataType) -> Column:
-    """Convert a field. The patterns keep out what a cast would let pass, such as NaN or 1d."""
-    if isinstance(kind, CharType):
-        return F.rtrim(text)
-    if isinstance(kind, VarcharType):
-        return F.substring(text, 1, kind.length)
-    if isinstance(kind, IntegerType):
-        return F.when(text.rlike(INTEGER), text.try_cast(kind))
-    number = text.try_cast(kind)
-    return F.when(text.rlike(DECIMAL) & (F.abs(number) < float("inf")), number)
-
-
-def _has_open_quote(line: Column) -> Column:
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return line.contains('"') & (quotes % 2 == 1)
-
-
-def _split_quoted(line: Column) -> Column:
-    """Return the unquoted fields of a line with quotes, or null if one is left open.
-
-    No line holds a line break, so one kind can separate the fields and the other stand for `""`.
-    """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    marked = F.regexp_replace(F.array_join(fields, "\n"), QUOTED_EMPTY_FIELD, "\r")
-    unquoted = F.regexp_replace(marked, QUOTED_STRETCH, "$1$2")
-    return F.when(~_has_open_quote(line), F.split(unquoted, "\n"))
-
-
-def _field(place: int) -> Column:
-    text = F.get("fields", place)
-    return F.when(text == "\r", "").when(text != "", text)
+    return line_format.convert(delivery.scan(names, reader, *columns, "line").withColumns(verdict))

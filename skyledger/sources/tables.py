@@ -41,12 +41,19 @@ class Table:
     partition_by: tuple[str, ...] = ()
     codec: str = "zstd"
 
-    def open(self) -> "Table":
-        """Register the table, with any data its folder holds, and finish a stopped `rewrite`."""
-        if not self.spark.catalog.tableExists(self.name):
-            self._register()
-        self._finish_rewrite()
-        return self
+    def register(self) -> None:
+        """Make the table known to the catalog, with whatever partitions its folder holds."""
+        has_data = folders.exists(self.spark, self.folder)
+        folders.create(self.spark, self.folder)
+        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toNullable().toDDL()})"
+            f" USING parquet {layout}"
+            f" OPTIONS (compression {_literal(self.codec)}, partitionOverwriteMode 'dynamic')"
+            f" LOCATION {_literal(folders.qualified(self.spark, self.folder))}"
+        )
+        if has_data and self.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """Return the stored rows, of all partitions or of those named."""
@@ -89,16 +96,25 @@ class Table:
         """Like `replace`, for rows that are computed from the very rows they replace.
 
         A stop in the middle of an overwrite would lose the input of the next attempt. The new
-        rows are therefore saved beside the table first, with a note that `open` acts on.
+        rows are therefore saved beside the table first, with a note for `finish_rewrite`.
         """
         copy = uuid4().hex
         rows.select(*self.schema.names).to(self.schema).write.parquet(f"{self._pending}/{copy}")
         names = None if partitions is None else [str(name) for name in partitions]
         folders.write_note(self.spark, self._note, json.dumps([copy, names]) + "\n")
-        self._finish_rewrite()
+        self.finish_rewrite()
         system, location = folders.locate(self.spark, f"{self._pending}/{copy}")
         system.delete(location, True)
 
+    def finish_rewrite(self) -> None:
+        """Publish the rows that a `rewrite` has saved, if it has not done so itself."""
+        note = folders.read_note(self.spark, self._note)
+        if note.endswith("\n"):
+            copy, partitions = json.loads(note)
+            saved = self.spark.read.schema(self.schema).parquet(f"{self._pending}/{copy}")
+            self.replace(saved, partitions)
+            folders.write_note(self.spark, self._note, "")
+
     @property
     def _pending(self) -> str:
         return f"{self.folder}.pending"
@@ -128,28 +144,6 @@ class Table:
             found["/".join(values)] = f"{self.folder}/{path}"
         return found
 
-    def _register(self) -> None:
-        has_data = folders.exists(self.spark, self.folder)
-        folders.create(self.spark, self.folder)
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toNullable().toDDL()})"
-            f" USING parquet {layout}"
-            f" OPTIONS (compression {_literal(self.codec)}, partitionOverwriteMode 'dynamic')"
-            f" LOCATION {_literal(folders.qualified(self.spark, self.folder))}"
-        )
-        if has_data and self.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _finish_rewrite(self) -> None:
-        note = folders.read_note(self.spark, self._note)
-        if not note.endswith("\n"):
-            return
-        copy, partitions = json.loads(note)
-        saved = self.spark.read.schema(self.schema).parquet(f"{self._pending}/{copy}")
-        self.replace(saved, partitions)
-        folders.write_note(self.spark, self._note, "")
-
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows.select(*self._data_columns, *self.partition_by).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)

@@ -11,7 +11,8 @@ from skyledger.operators.reshape import union_all
 from skyledger.plans.warehouse.model import REFUSED_LINE, Spec, Warehouse
 from skyledger.schemas import LAYOUTS, LONG, OBSERVATION_COLUMNS, STRING, record
 from skyledger.session import side_by_side
-from skyledger.sources.csv_files import parse_lines, tag_source_year
+from skyledger.sources.csv_files import tag_source_year
+from skyledger.sources.csv_lines import LineFormat
 from skyledger.streaming.upserts import follow
 
 ARRIVED = Spec(
@@ -42,7 +43,7 @@ def keep_staging_files(
             partial(quarantine.replace, refused(rows), partitions=()),
         )
 
-    parsed = tag_source_year(parse_lines(lines, LAYOUTS["observations"]))
+    parsed = tag_source_year(LineFormat(LAYOUTS["observations"]).parse(lines))
     return follow(warehouse, ARRIVED.name, parsed, store, every)
 
 

@@ -10,15 +10,8 @@ from pyspark.sql.types import CharType, VarcharType
 
 from skyledger.operators.checks import accepted, refused
 from skyledger.schemas import DATE, DOUBLE, INT, LINES, STRING, record
-from skyledger.sources.csv_files import (
-    Delivery,
-    csv_export,
-    csv_load,
-    csv_load_yearly,
-    parse_lines,
-    read_export,
-    refused_lines,
-)
+from skyledger.sources.csv_files import Delivery, csv_export, csv_load, csv_load_yearly, read_export
+from skyledger.sources.csv_lines import LineFormat
 from skyledger.sources.inputs import literal_rows
 from tests.samples import rows_of, write_files
 
@@ -54,7 +47,7 @@ BAD = {
 
 def parsed(spark, lines, layout=LAYOUT):
     """Parse lines, each under its own text as the file name."""
-    return parse_lines(literal_rows(spark, [(line, line) for line in lines], LINES), layout)
+    return LineFormat(layout).parse(literal_rows(spark, [(line, line) for line in lines], LINES))
 
 
 def test_good_lines_are_typed_and_bad_ones_get_the_first_reason(spark):
@@ -65,7 +58,7 @@ def test_good_lines_are_typed_and_bad_ones_get_the_first_reason(spark):
 
 def test_quick_validation_finds_the_same_faults(spark):
     lines = literal_rows(spark, [("a.csv", line) for line in (*GOOD, *BAD)], LINES)
-    assert dict(rows_of(refused_lines(lines, LAYOUT), "line", "reason")) == BAD
+    assert dict(rows_of(LineFormat(LAYOUT).faults(lines), "line", "reason")) == BAD
 
 
 def split_by_hand(line):

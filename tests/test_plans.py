@@ -11,7 +11,7 @@ from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.mart import create_view
 from skyledger.reports import all_reports
 from skyledger.schemas import LAYOUTS
-from skyledger.sources.csv_files import parse_lines
+from skyledger.sources.csv_lines import LineFormat
 from skyledger.sources.inputs import read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import rows_of
@@ -82,7 +82,7 @@ def test_date_range_reaches_the_scan_of_the_mart(original, explain):
 def test_hot_loops_are_short_enough_to_compile(spark, awkward, explain, configure):
     configure("spark.sql.adaptive.enabled", "false")
     lines = read_table(spark, awkward, "observation_lines")
-    parsers = [parse_lines(lines, layout) for layout in LAYOUTS.values()]
+    parsers = [LineFormat(layout).parse(lines) for layout in LAYOUTS.values()]
     for rows in [*parsers, REPORTS["compact_view"](spark, awkward)]:
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
         assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
