@@ -86,8 +86,8 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Make the next join a sort-merge join, because both of its sides grow with the readings.
+    """Make the next join a sort-merge join, because its sides are larger than Spark thinks.
 
-    Readings compress so well that a table of millions can pass for small by its size on disk.
+    Its estimates go by size on disk, where readings shrink tenfold, and overlook `explode`.
     """
     return rows.hint("merge")

@@ -1,24 +1,27 @@
 """Gapless row numbers without a global window or a central counter.
 
 The rows are cut into ordered parts, each part is counted, and the running total of the counts is
-added to a row's position in its part. Only the counts, one per part, leave the executors.
+added to a row's position in its part.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, count
+from itertools import accumulate
+from math import ceil
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import quotient
 from skyledger.operators.reshape import sort_by_key
 from skyledger.schemas import INT, LONG, record
 from skyledger.scratch import materialize
 from skyledger.sources.inputs import literal_rows
 
-# Up to these counted sizes, a dimension or a year's facts is one part and needs no cutting.
+# Up to this counted size, a dimension is one part and needs no cutting.
 SMALL_DIMENSION = 10_000
-SMALL_GROUP = 250_000
+# The least and the most that one task numbers, and so writes to one file.
+ROWS_PER_TASK = (250_000, 16_000_000)
 
 
 def ordered_ids(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -65,30 +68,46 @@ def fact_row_ids(
     rows: DataFrame,
     group: str,
     key: Sequence[str],
+    block: Column,
     start: int = 1,
     sizes: Mapping[Any, int] | None = None,
-    small: int = SMALL_GROUP,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Give rows a gapless `id` from `start`, in the order of `group` and then of `key`.
 
-    The rows come out ready to be written partitioned by `group`, without a further shuffle. If
-    all groups are small, each is a part and they are dealt out evenly; otherwise the parts are
-    ranges, so that a large group has many. The ids are the same either way. `rows` is read more
-    than once and should be stored; `sizes` saves a pass if the caller has `group_sizes` already.
+    This takes one shuffle and, unlike `ordered_ids`, no copy of the rows. It leaves them sorted
+    and ready to be written partitioned by `group`. Small groups are dealt out whole. A large one
+    is cut between values of `block`, which must never fall as the key rises, never be null, and
+    cover a limited number of rows each. `rows` is read more than once and should be stored;
+    `sizes` saves a pass if the caller has `group_sizes` already.
     """
+    spark = rows.sparkSession
     sizes = group_sizes(rows, group) if sizes is None else sizes
-    if max(sizes.values(), default=0) > small:
-        return ordered_ids(rows, [group, *key], "id", start)
+    total, cores = sum(sizes.values()), spark.sparkContext.defaultParallelism
+    fewest, most = ROWS_PER_TASK
+    rows_per_task = rows_per_task or min(max(ceil(total / (2 * cores)), fewest), most)
 
-    spark = rows.sparkSession
     groups = sorted(sizes)
+    turns = accumulate((ceil(sizes[value] / rows_per_task) for value in groups), initial=0)
     ids_before = accumulate((sizes[value] for value in groups), initial=start - 1)
-    offset_per_group = literal_rows(
-        spark,
-        zip(groups, count(), ids_before),
-        record(**{group: rows.schema[group].dataType}, _turn=INT, _before=LONG),
-    )
-    tasks = spark.sparkContext.defaultParallelism
-    dealt = rows.join(F.broadcast(offset_per_group), group).repartitionById(tasks, "_turn")
-    position = F.row_number().over(Window.partitionBy(group, "_turn").orderBy(*key))
+    schema = record(**{group: rows.schema[group].dataType}, _turn=INT, _before=LONG)
+    offset_per_group = literal_rows(spark, zip(groups, turns, ids_before), schema)
+    placed = rows.join(F.broadcast(offset_per_group), group)
+    if max(sizes.values(), default=0) > rows_per_task:
+        placed = _cut_groups(placed.withColumn("_block", block), group, rows_per_task)
+
+    dealt = placed.repartitionById(max(cores, ceil(total / rows_per_task)), "_turn")
+    position = F.row_number().over(Window.partitionBy(group, "_turn", "_before").orderBy(*key))
     return dealt.select((F.col("_before") + position).alias("id"), *rows.columns)
+
+
+def _cut_groups(placed: DataFrame, group: str, rows_per_task: int) -> DataFrame:
+    """Advance each row's offset and turn by the rows in its group's earlier blocks."""
+    earlier = F.sum("count").over(Window.partitionBy(group).orderBy("_block")) - F.col("count")
+    blocks = placed.groupBy(group, "_block").count().withColumn("_earlier", earlier).drop("count")
+    return placed.join(materialize(blocks), [group, "_block"]).withColumns(
+        {
+            "_before": F.col("_before") + F.col("_earlier"),
+            "_turn": F.col("_turn") + quotient(F.col("_earlier"), rows_per_task),
+        }
+    )

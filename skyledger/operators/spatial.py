@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_M, cartesian, chord_m, distance_m
-from skyledger.operators.joins import measured
+from skyledger.operators.joins import measured, never_broadcast
 from skyledger.scratch import materialize
 
 POSITION = ["latitude", "longitude"]
@@ -87,27 +87,15 @@ def nearest_neighbours(points: DataFrame, count: int, by: Sequence[str] = ()) ->
     first_at_site = points.withColumn("seat", seat).where(F.col("seat") <= count + 1)
     entrants = materialize(in_space(first_at_site))
 
-    edge = F.pow(2.0, "level")
     levels = F.explode(F.sequence(F.lit(FINEST_LEVEL), F.lit(COARSEST_LEVEL)))
-    placed = home_cell(entrants.withColumn("level", levels), edge)
-    cell = [*by, "level", *CELL]
-    boxes = placed.groupBy(*cell).agg(F.count("*").alias("points"), *_bounding_box())
-    full = boxes.where((F.col("points") > count) | (F.col("level") == COARSEST_LEVEL))
-    bounded = (
-        placed.where(F.col("seat") == 1)
-        .join(measured(full), cell)
-        .groupBy(*site, *AXES)
-        .agg(F.min(_farthest_in_box()).alias("bound"))
-    )
-
-    level = F.ceil(F.log2(F.greatest("bound", F.lit(2.0**FINEST_LEVEL))))
-    searches = bounded.withColumn("level", F.least(level, F.lit(COARSEST_LEVEL)).cast("int"))
+    placed = home_cell(entrants.withColumn("level", levels), _level_edge())
+    searches = _search_radii(placed, count, by)
     others = as_other(placed.drop("seat"), "id", *POSITION, *AXES)
     closest_first = Window.partitionBy(*site).orderBy("distance_m", "other_id")
     shortlists = (
-        cells_in_reach(searches, edge, F.col("bound"))
-        .join(others, cell)
-        .where(might_be_within(F.col("bound")))
+        cells_in_reach(searches, _level_edge(), F.col("radius"))
+        .join(never_broadcast(others), [*by, "level", *CELL])
+        .where(might_be_within(F.col("radius")))
         .withColumn("distance_m", distance_to_other())
         .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= count + 1)
@@ -175,6 +163,25 @@ def grid_points_within(points: DataFrame, radius_m: int) -> DataFrame:
     )
 
 
+def _search_radii(placed: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
+    """Give each position a `radius` that holds `count` others, and the `level` to search at."""
+    cell = [*by, "level", *CELL]
+    boxes = placed.groupBy(*cell).agg(F.count("*").alias("points"), *_bounding_box())
+    full = boxes.where((F.col("points") > count) | (F.col("level") == COARSEST_LEVEL))
+    level = F.ceil(F.log2(F.greatest("radius", F.lit(2.0**FINEST_LEVEL))))
+    return (
+        never_broadcast(placed.where(F.col("seat") == 1))
+        .join(measured(full), cell)
+        .groupBy(*by, *POSITION, *AXES)
+        .agg(F.min(_farthest_in_box()).alias("radius"))
+        .withColumn("level", F.least(level, F.lit(COARSEST_LEVEL)).cast("int"))
+    )
+
+
+def _level_edge() -> Column:
+    return F.pow(2.0, "level")
+
+
 def _index(coordinate: Column, edge: float | Column) -> Column:
     return F.floor((coordinate + EARTH_RADIUS_M) / edge)
 

@@ -37,7 +37,7 @@ def neighbour_correlation(
     edge = 2 * radius_m
     places = materialize(spatial.home_cell(spatial.in_space(series.positions(stations)), edge))
     # Of two cells only the lower one looks into the other, so that a pair is found once.
-    probes = (
+    probes = materialize(
         spatial.occupied_cells_in_reach(places.withColumn("home", F.array(*CELL)), edge, radius_m)
         .where(F.array(*CELL) >= F.col("home"))
         .select("id", *AXES, *CELL, (F.array(*CELL) > F.col("home")).alias("abroad"))

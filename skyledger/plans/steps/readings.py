@@ -75,7 +75,7 @@ def days_with_means(spark: SparkSession, folder: str) -> DataFrame:
 def numbered_days(spark: SparkSession, folder: str) -> DataFrame:
     """Give the filled station-days gapless ids, earlier files first, the way facts get theirs."""
     days = materialize(days_with_means(spark, folder).withColumnRenamed("id", "station_code"))
-    return fact_row_ids(days, "file_year", ["date", "station_code"])
+    return fact_row_ids(days, "file_year", ["date", "station_code"], block=F.struct("date"))
 
 
 def ordered_row_ids(spark: SparkSession, folder: str) -> DataFrame:

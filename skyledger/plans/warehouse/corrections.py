@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.checks import accepted, check_not_null, enforce, refused
-from skyledger.operators.keys import fact_row_ids, group_sizes, surrogate_keys
+from skyledger.operators.keys import group_sizes, surrogate_keys
 from skyledger.operators.reshape import distinct_keys, latest_per_key
 from skyledger.operators.versions import stamp_validity
 from skyledger.plans.series import MEASURES
 from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.dimensions import key_offences, link_countries
 from skyledger.plans.warehouse.facts import (
-    FACT_ORDER,
     fact_candidates,
     fact_offences,
     load_facts,
     loaded_warehouse,
     next_id,
+    number_facts,
     stored_facts,
 )
 from skyledger.plans.warehouse.mart import create_view, publish_mart
@@ -119,7 +119,7 @@ def admit_stations(
             partial(enforce, fact_offences(warehouse, facts)),
             partial(_append_unseen, warehouse.table(model.REFUSED_DAYS), refused(missing)),
         )
-        table.append(fact_row_ids(facts, "year", FACT_ORDER, start))
+        table.append(number_facts(facts, start))
     return stored_facts(warehouse).where(F.col("id") >= start)
 
 

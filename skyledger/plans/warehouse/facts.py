@@ -4,13 +4,14 @@ A fact's `year` is that of the file which delivered it, even for a December day
 next year's file. That makes a file the unit of loading: a year can be replaced on its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import Calendar
+from skyledger.functions.numbers import quotient
 from skyledger.operators.checks import accepted, check_foreign_key, check_not_null, enforce, refused
 from skyledger.operators.joins import Link, join_key_lookup, join_snowflake
 from skyledger.operators.keys import fact_row_ids, group_sizes
@@ -24,7 +25,7 @@ from skyledger.session import side_by_side
 from skyledger.sources.inputs import read_tables
 from skyledger.sources.tables import write_partitioned
 
-FACT_ORDER = ("date", "station_id")
+STATIONS_PER_BLOCK = 1_000_000
 
 
 def file_days(observations: DataFrame, elements: Sequence[str] = TEMPERATURES) -> DataFrame:
@@ -68,6 +69,15 @@ def next_id(rows: DataFrame) -> int:
     return (rows.select(F.max("id")).first()[0] or 0) + 1
 
 
+def number_facts(facts: DataFrame, start: int, sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """Give facts their ids by year, day and station.
+
+    A station has one fact per day and year, so a day's run of station keys has a bounded size.
+    """
+    block = F.struct("date", quotient(F.col("station_id"), STATIONS_PER_BLOCK))
+    return fact_row_ids(facts, "year", ["date", "station_id"], block, start, sizes)
+
+
 def load_facts(
     warehouse: Warehouse,
     observations: DataFrame,
@@ -98,7 +108,7 @@ def load_facts(
         )
         side_by_side(
             warehouse.spark,
-            partial(table.replace, fact_row_ids(facts, "year", FACT_ORDER, start, sizes), years),
+            partial(table.replace, number_facts(facts, start, sizes), years),
             partial(write_partitioned, refused(candidates), quarantine, years),
         )
     return dict.fromkeys(years or (), 0) | {int(year): size for year, size in sizes.items()}

@@ -28,15 +28,16 @@ def test_large_and_small_dimensions_get_the_same_keys(spark):
     assert keys == [(number + 1, *row) for number, row in enumerate(rows_of(members))]
 
 
-@pytest.mark.parametrize("small", [150, 5000])
-def test_fact_ids_continue_from_year_to_year(spark, small):
-    facts = spark.range(3000).selectExpr("IF(id < 2000, 2021, 1900 + id % 9) AS year", "id AS day")
-    numbered = fact_row_ids(facts.repartition(3), "year", ["day"], start=5, small=small)
-    assert rows_of(numbered) == [(5 + number, *row) for number, row in enumerate(rows_of(facts))]
-    largest_task = max(
-        size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()
+@pytest.mark.parametrize("rows_per_task", [150, 5000])
+def test_fact_ids_continue_from_year_to_year(spark, rows_per_task):
+    year = "IF(id < 2000, 2021, 1900 + id % 9) AS year"
+    facts = spark.range(3000).selectExpr(year, "nullif(id % 47, 0) AS day", "id AS station")
+    numbered = fact_row_ids(
+        facts, "year", ["day", "station"], F.struct("day"), start=5, rows_per_task=rows_per_task
     )
-    assert (largest_task < 1000) == (small < 2000)
+    assert rows_of(numbered) == [(5 + number, *row) for number, row in enumerate(rows_of(facts))]
+    tasks = dict(numbered.groupBy(F.spark_partition_id()).count().collect())
+    assert max(tasks.values()) < 3 * rows_per_task
 
 
 def test_checks_return_the_offenders(spark):
