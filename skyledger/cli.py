@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -11,13 +12,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.dates import CALENDAR, Calendar
+from skyledger.functions.dates import LAST_DAY_SETTING
 from skyledger.operators.checks import IntegrityError
 from skyledger.plans.warehouse import corrections, integrity, loads, mart, model
 from skyledger.plans.warehouse.model import Warehouse
 from skyledger.plans.warehouse.staging import METADATA_FILES
 from skyledger.reports import all_reports
-from skyledger.session import build_session
+from skyledger.session import build_session, local_session
 from skyledger.sources.csv_files import Delivery, csv_export
 from skyledger.sources.inputs import read_table
 from skyledger.sources.jdbc import Database
@@ -110,8 +111,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
+    spark = spark or _session()
+    if options.last_day:
+        spark.conf.set(LAST_DAY_SETTING, options.last_day.isoformat())
     try:
-        options.run(spark or build_session(), options)
+        options.run(spark, options)
     except (IntegrityError, FileNotFoundError, FileExistsError) as refusal:
         logger.error("%s", refusal)
         return 1
@@ -157,9 +161,7 @@ ARGUMENTS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     parser.add_argument("--prefix", default="", help="put before the names of the namespaces")
-    parser.add_argument(
-        "--last-day", type=date.fromisoformat, default=CALENDAR.last, help="end of the calendar"
-    )
+    parser.add_argument("--last-day", type=date.fromisoformat, help="end of the calendar")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *arguments: str) -> argparse.ArgumentParser:
@@ -212,8 +214,14 @@ def _start_stream(warehouse: Warehouse, options: Options) -> StreamingQuery:
     return start[options.job](warehouse, feed, every)
 
 
+def _session() -> SparkSession:
+    """Take the sizing from spark-submit if that started the process, else from this machine."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return build_session() if submitted else local_session(os.cpu_count())
+
+
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.prefix, Calendar(last=options.last_day))
+    return Warehouse(spark, options.warehouse, options.prefix)
 
 
 def _delivery(spark: SparkSession, options: Options) -> Delivery:

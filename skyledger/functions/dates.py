@@ -7,11 +7,12 @@ Functions that describe a day return their columns by name, ready for `withColum
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import quotient
 
+LAST_DAY_SETTING = "spark.skyledger.lastDay"
 SECONDS_PER_DAY = 86_400
 MONTH_LENGTHS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 
@@ -30,6 +31,12 @@ class Calendar:
     first: date = date(1750, 1, 1)
     last: date = date(2023, 10, 17)
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Calendar":
+        """Return the session's calendar, whose end the setting `spark.skyledger.lastDay` moves."""
+        last = spark.conf.get(LAST_DAY_SETTING, None)
+        return cls(last=date.fromisoformat(last)) if last else cls()
+
     @property
     def days(self) -> int:
         """Return the number of days."""
@@ -50,9 +57,6 @@ class Calendar:
         )
 
 
-CALENDAR = Calendar()
-
-
 def key_to_date(column: str) -> Column:
     """Return the date of a day key. It never raises: a key that no calendar holds rolls over."""
     key = f"`{column}`"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import CALENDAR
+from skyledger.functions.dates import Calendar
 from skyledger.functions.text import country_code
 from skyledger.operators.reshape import distinct_keys, union_all
 from skyledger.plans import series
@@ -53,9 +53,10 @@ def load_attrition(spark: SparkSession, folder: str) -> DataFrame:
     )
     bits = (F.when(F.col("element") == name, 1 << bit) for bit, name in enumerate(TEMPERATURES))
     element_bit = F.coalesce(*bits, F.lit(0))
+    undated = ~Calendar.of(spark).holds("date")
     # Some fates rank before those that depend on the station, and some after.
     before = F.when(element_bit == 0, "other_element").when(F.isnotnull("q_flag"), "flagged")
-    after = F.when(~CALENDAR.holds("date"), "bad_date").when(F.isnull("value"), "null_value")
+    after = F.when(undated, "bad_date").when(F.isnull("value"), "null_value")
     judged = observations.withColumns({"before": before, "after": after})
 
     # A row whose fate is settled gives up the keys it no longer needs, and collapses early.
@@ -120,7 +121,7 @@ def inventory_reconcile(spark: SparkSession, folder: str) -> DataFrame:
         F.max("lastyear").alias("declared_last"),
         F.count("*").alias("claims"),
     )
-    dated = observations.dropna(subset=keys).where(CALENDAR.holds("date"))
+    dated = series.dated(observations.dropna(subset=keys))
     observed = (
         series.days_present(dated, keys)
         .groupBy(*keys)

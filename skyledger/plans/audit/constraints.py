@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import CALENDAR
+from skyledger.functions.dates import Calendar
 from skyledger.functions.text import country_code, text_length
 from skyledger.operators import checks
 from skyledger.operators.reshape import distinct_keys, narrow_types, union_all
@@ -71,7 +71,7 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """List the countries, states, stations and days that are referred to but do not exist."""
     observations, stations, inventory, states, countries = read_tables(spark, folder, *LAYOUTS)
     prefixes = stations.select(country_code("id").alias("code"))
-    bad_dates = observations.where(F.isnotnull("date") & ~CALENDAR.holds("date"))
+    bad_dates = observations.where(F.isnotnull("date") & ~Calendar.of(spark).holds("date"))
     orphans = {
         "station_country": checks.check_foreign_key(prefixes, "code", countries, "code"),
         "station_state": checks.check_foreign_key(stations, "state", states, "code"),

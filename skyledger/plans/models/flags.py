@@ -7,12 +7,12 @@ whether it is physically possible. Features are made from values alone, never fr
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import CALENDAR, key_to_date
+from skyledger.functions.dates import key_to_date
 from skyledger.operators.joins import never_broadcast
 from skyledger.operators.regression import fit_logistic
 from skyledger.operators.reshape import filter_elements
 from skyledger.plans.models.evaluation import Trained, split_by_day
-from skyledger.plans.series import MEASURES, PLAUSIBLE, TEMPERATURES, read_observations
+from skyledger.plans.series import MEASURES, PLAUSIBLE, TEMPERATURES, dated, read_observations
 from skyledger.scratch import materialize
 
 CASE = ["id", "date", "element", "value"]
@@ -25,7 +25,7 @@ def train_flag_model(observations: DataFrame) -> Trained:
     """Fit the chance of a flag on the training days, and score every distinct value."""
     rows = filter_elements(observations, TEMPERATURES).dropna(subset=["id", "value"])
     cases = materialize(
-        rows.where(CALENDAR.holds("date"))
+        dated(rows)
         .groupBy(*CASE)
         .agg((F.count_if(F.col("q_flag") != "") > 0).alias("flagged"))
         .withColumn("date", key_to_date("date"))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import CALENDAR, key_to_date
+from skyledger.functions.dates import Calendar, key_to_date
 from skyledger.functions.numbers import quotient
 from skyledger.operators.reshape import (
     fill_bounds,
@@ -41,10 +41,14 @@ def read_observations(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "observations")
 
 
+def dated(observations: DataFrame) -> DataFrame:
+    """Keep the rows whose `date` is the key of a day in the calendar."""
+    return observations.where(Calendar.of(observations.sparkSession).holds("date"))
+
+
 def usable(observations: DataFrame) -> DataFrame:
     """Keep the unflagged rows that have a station id, a value and a day of the calendar."""
-    complete = F.isnotnull("id") & F.isnotnull("value") & CALENDAR.holds("date")
-    return filter_quality(observations).where(complete)
+    return dated(filter_quality(observations).where(F.isnotnull("id") & F.isnotnull("value")))
 
 
 def dated_within(observations: DataFrame, years: tuple[int, int]) -> DataFrame:

@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import dates
-from skyledger.functions.dates import CALENDAR
 from skyledger.operators.calendar import date_spine
-from skyledger.plans.series import read_observations
+from skyledger.plans.series import dated, read_observations
 
 DAY = "day"
 
 
 def _rows_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    dated = read_observations(spark, folder).where(CALENDAR.holds("date"))
-    counts = dated.groupBy("date").agg(F.count("*").alias("row_count"))
+    rows = dated(read_observations(spark, folder))
+    counts = rows.groupBy("date").agg(F.count("*").alias("row_count"))
     return counts.select(dates.key_to_date("date").alias(DAY), "row_count")
 
 
@@ -28,7 +27,8 @@ def _rows_by(spark: SparkSession, folder: str, **attributes: Column) -> DataFram
 
 def rows_on_every_day(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of every day of the calendar, silent days included."""
-    days = date_spine(spark, CALENDAR.first, CALENDAR.days)
+    calendar = dates.Calendar.of(spark)
+    days = date_spine(spark, calendar.first, calendar.days)
     counts = _rows_per_day(spark, folder).withColumnRenamed(DAY, "date")
     return days.join(counts, "date", "left").fillna({"row_count": 0})
 

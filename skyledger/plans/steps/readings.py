@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import CALENDAR
 from skyledger.functions.text import country_code
 from skyledger.operators import reshape
 from skyledger.operators.checks import accepted
 from skyledger.operators.keys import fact_row_ids, ordered_ids
-from skyledger.plans.series import TEMPERATURES, fill_temperatures, read_observations
+from skyledger.plans.series import TEMPERATURES, dated, fill_temperatures, read_observations
 from skyledger.plans.warehouse.facts import file_days
 from skyledger.plans.warehouse.mart import mart_candidates, read_flat_view
 from skyledger.plans.warehouse.model import MART
@@ -48,8 +47,8 @@ def measured_elements(spark: SparkSession, folder: str) -> DataFrame:
 
 def observed_days_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """List the calendar's keys of the days with observations, in ascending order."""
-    dated = read_observations(spark, folder).where(CALENDAR.holds("date"))
-    return reshape.sort_by_key(reshape.distinct_keys(dated, ["date"]), ["date"])
+    days = reshape.distinct_keys(dated(read_observations(spark, folder)), ["date"])
+    return reshape.sort_by_key(days, ["date"])
 
 
 def reported_temperatures(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,7 +110,7 @@ def admit_stations(
     theirs = observations.join(members.select(F.col("station_id").alias("id")), "id", "left_semi")
     # Late members have the highest keys, so the scan can skip all older files by their footers.
     loaded = table.read().where(F.col("station_id") >= members.select(F.min("id")).first()[0])
-    days = fact_candidates(theirs, members, warehouse.calendar)
+    days = fact_candidates(theirs, members)
     with materialized(days.join(loaded, ["station_id", "year", "date"], "left_anti")) as missing:
         facts = accepted(missing).drop("station_code")
         start, _, _ = side_by_side(

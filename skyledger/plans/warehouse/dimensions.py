@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import Calendar
 from skyledger.functions.text import COUNTRY_CODE_WIDTH
 from skyledger.operators.calendar import date_spine, describe_days
 from skyledger.operators.checks import (
@@ -39,7 +40,7 @@ def key_offences(dimension: DataFrame) -> dict[str, DataFrame]:
 
 def load_calendar(warehouse: Warehouse) -> None:
     """Replace the date dimension. Its keys are generated, hence filled, unique and in order."""
-    calendar = warehouse.calendar
+    calendar = Calendar.of(warehouse.spark)
     days = describe_days(date_spine(warehouse.spark, calendar.first, calendar.days))
     warehouse.table(model.DIM_CALENDAR).replace(days)
 

@@ -34,15 +34,14 @@ def file_days(observations: DataFrame, elements: Sequence[str] = TEMPERATURES) -
     return pivot_max(rows, ["file_year", "id", "date"], "element", "value", elements)
 
 
-def fact_candidates(
-    observations: DataFrame, dim_stations: DataFrame, calendar: Calendar
-) -> DataFrame:
+def fact_candidates(observations: DataFrame, dim_stations: DataFrame) -> DataFrame:
     """Return the filled days of listed stations, with a `reason` on those that cannot be facts.
 
     Days are reduced before the lookup, which thus sees a flooding station once per day.
     """
     days = fill_temperatures(file_days(observations))
-    reason = F.when(~calendar.holds("date"), "bad_date").when(F.isnull("tavg"), "null_value")
+    undated = ~Calendar.of(observations.sparkSession).holds("date")
+    reason = F.when(undated, "bad_date").when(F.isnull("tavg"), "null_value")
     keyed = join_key_lookup(days, "id", dim_stations, "station_id", name="station_id")
     return keyed.withColumn("reason", reason).select(
         "station_id",
@@ -97,7 +96,7 @@ def load_facts(
         if retained := table.partitions() - {str(year) for year in years}:
             start = next_id(table.read(retained))
 
-    days = fact_candidates(observations, warehouse.read(model.DIM_STATIONS), warehouse.calendar)
+    days = fact_candidates(observations, warehouse.read(model.DIM_STATIONS))
     with materialized(days) as candidates:
         facts = accepted(candidates).drop("station_code")
         offences = fact_offences(warehouse, facts)

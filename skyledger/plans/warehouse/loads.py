@@ -159,7 +159,7 @@ def _examine_years(
     for_mart: bool = False,
 ) -> None:
     observations, faults = csv_load_yearly(delivery, years, LAYOUTS["observations"])
-    days = fact_candidates(observations, dim_stations, warehouse.calendar)
+    days = fact_candidates(observations, dim_stations)
     if for_mart:
         compact = StructType([model.MART.schema[name] for name in MEASURES])
         misfit = F.concat(first_misfit(days.select(*MEASURES), compact), F.lit(" too large"))

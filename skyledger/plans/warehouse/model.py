@@ -14,7 +14,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ByteType, FloatType, ShortType, StructType
 
-from skyledger.functions.dates import CALENDAR, Calendar
 from skyledger.operators.calendar import CALENDAR_SCHEMA
 from skyledger.operators.versions import VALIDITY
 from skyledger.schemas import INT, LONG, SOURCE_TABLES, STATION_ATTRIBUTES, STRING, record
@@ -43,7 +42,6 @@ class Warehouse:
     spark: SparkSession
     root: str
     prefix: str = ""
-    calendar: Calendar = CALENDAR
     codec: str = "zstd"
     _layers: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
     _tables: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
@@ -70,20 +68,24 @@ class Warehouse:
         return self.prefix + layer
 
     def table(self, spec: Spec) -> Table:
-        """Open a table, finishing a stopped rewrite. It is empty if nothing was written yet."""
+        """Open a table for writing, first finishing a rewrite that was stopped."""
+        table = self._registered(spec)
+        table.finish_rewrite()
+        return table
+
+    def read(self, spec: Spec) -> DataFrame:
+        """Return a table's rows, none if nothing was written yet. This never disturbs a writer."""
+        return self._registered(spec).read()
+
+    def _registered(self, spec: Spec) -> Table:
         name = f"{self.namespace(spec.layer)}.{spec.name}"
         folder = f"{self.root}/{spec.layer}/{spec.name}.parquet"
         table = Table(self.spark, name, folder, spec.schema, spec.partition_by, self.codec)
         if name not in self._tables:
             table.register()
             self._tables.add(name)
-        table.finish_rewrite()
         return table
 
-    def read(self, spec: Spec) -> DataFrame:
-        """Return a table's rows."""
-        return self.table(spec).read()
-
 
 TEMPERATURE_COLUMNS = {"tmin": INT, "tmax": INT, "tavg": INT}
 REFUSED_LINE = {"file_name": STRING, "line": STRING, "reason": STRING}

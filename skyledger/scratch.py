@@ -1,18 +1,16 @@
 """Intermediate results, kept as Parquet in the shared folder named by `spark.checkpoint.dir`.
 
 A written table survives the loss of any executor, cuts the lineage of an iterative job, and gives
-the optimizer a true size to choose joins by. Every folder here gets a fresh random name, and only
-such folders are ever removed.
+the optimizer a true size to choose joins by.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources import folders
+from skyledger.sources.folders import OwnFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,11 +27,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Create an empty folder that lasts until the application ends."""
-    path = f"{shared_root(spark).rstrip('/')}/skyledger-{label}-{uuid4().hex}"
-    system, location = folders.locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+    folder = OwnFolder(spark, shared_root(spark), f"skyledger-{label}")
+    folder.remove_at_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,13 +44,11 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
     `reader` is the session that reads the rows back, if not the one that computes them.
     """
     spark = reader or rows.sparkSession
-    folder = new_folder(spark, "rows")
+    folder = OwnFolder(spark, shared_root(spark), "skyledger-rows")
     try:
-        yield _through(folder, rows, spark)
+        yield _through(folder.path, rows, spark)
     finally:
-        system, location = folders.locate(spark, folder)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
+        folder.remove()
 
 
 def _through(folder: str, rows: DataFrame, reader: SparkSession) -> DataFrame:

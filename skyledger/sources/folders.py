@@ -1,49 +1,63 @@
 """Folder operations on whichever file system a path names (HDFS, an object store, local)."""
 
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Return the Hadoop file system that holds `path`, and the path as that system takes it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class OwnFolder:
+    """A folder that this run creates under a random name: the only kind that it ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with its contents."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Return `path` as an absolute path with its scheme."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Say whether a file or folder is there."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def create(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are missing."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     system.mkdirs(location)
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """Return the names directly inside a folder."""
-    system, location = locate(spark, folder)
+    system, location = _locate(spark, folder)
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
 def any_entry(spark: SparkSession, folder: str) -> str | None:
     """Return the path of something in a folder, or None if it is empty or missing."""
-    system, location = locate(spark, folder)
+    system, location = _locate(spark, folder)
     listed = system.listStatus(location) if system.exists(location) else ()
     return listed[0].getPath().toString() if len(listed) else None
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -53,7 +67,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """Return the text of a short file, or no text if the file is missing."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     if not system.exists(location):
         return ""
     stream = system.open(location)
@@ -61,3 +75,9 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system that holds `path`, and the path as that system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

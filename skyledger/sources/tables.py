@@ -8,7 +8,6 @@ import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,17 +97,17 @@ class Table:
         A stop in the middle of an overwrite would lose the input of the next attempt. The new
         rows are therefore saved beside the table first, with a note for `finish_rewrite`.
         """
-        copy = uuid4().hex
-        rows.select(*self.schema.names).to(self.schema).write.parquet(f"{self._pending}/{copy}")
+        copy = folders.OwnFolder(self.spark, self._pending, "rows")
+        rows.to(self.schema).write.mode("append").parquet(copy.path)
         names = None if partitions is None else [str(name) for name in partitions]
-        folders.write_note(self.spark, self._note, json.dumps([copy, names]) + "\n")
+        folders.write_note(self.spark, self._note, json.dumps([copy.name, names]) + "\n")
         self.finish_rewrite()
-        system, location = folders.locate(self.spark, f"{self._pending}/{copy}")
-        system.delete(location, True)
+        copy.remove()
 
     def finish_rewrite(self) -> None:
         """Publish the rows that a `rewrite` has saved, if it has not done so itself."""
         note = folders.read_note(self.spark, self._note)
+        # A note without its line end was cut off, and so before the table was touched.
         if note.endswith("\n"):
             copy, partitions = json.loads(note)
             saved = self.spark.read.schema(self.schema).parquet(f"{self._pending}/{copy}")

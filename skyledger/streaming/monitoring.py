@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.dates import CALENDAR, SECONDS_PER_DAY, key_to_date
+from skyledger.functions.dates import SECONDS_PER_DAY, Calendar, key_to_date
 from skyledger.operators.reshape import distinct_keys
 from skyledger.plans.warehouse.model import Spec, Warehouse
 from skyledger.schemas import INT, LONG, STRING, TIMESTAMP, record
@@ -46,7 +46,7 @@ def keep_feed_windows(
     table = warehouse.table(FEED_WINDOWS)
     kind = F.col("change_type")
     age = _utc_days("issued_at") - F.unix_date(key_to_date("date"))
-    delayed = (kind == "insert") & CALENDAR.holds("date") & (age > PROMPT_DAYS)
+    delayed = (kind == "insert") & Calendar.of(warehouse.spark).holds("date") & (age > PROMPT_DAYS)
     windows = (
         _delivered_once(changes, lateness)
         .groupBy(F.window("issued_at", WINDOW), "s_flag")

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import CALENDAR, Calendar, key_to_date
+from skyledger.functions.dates import Calendar, key_to_date
 from skyledger.operators.calendar import CALENDAR_SCHEMA, date_spine, describe_days
 from tests.samples import days_from, key_of
 
@@ -33,7 +33,7 @@ def described(day):
 
 
 def test_every_day_of_the_dimension(spark):
-    dimension = describe_days(date_spine(spark, CALENDAR.first, CALENDAR.days))
+    dimension = describe_days(date_spine(spark, Calendar().first, Calendar().days))
     assert dimension.schema.simpleString() == CALENDAR_SCHEMA.simpleString()
     rows = zip(*dimension.toArrow().to_pydict().values())
     for row, day in zip(rows, days_from(date(1750, 1, 1), 100_001), strict=True):
@@ -51,5 +51,5 @@ def test_exactly_the_real_keys_are_held_and_converted(spark):
 def test_absurd_keys_are_not_held_and_raise_nothing(spark):
     absurd = F.explode(F.lit([None, 0, -229, -20200101, 99999999, 2**31 - 1, -(2**31)]))
     keys = spark.range(1).select(absurd.alias("key"))
-    assert {row[0] for row in keys.select(CALENDAR.holds("key")).collect()} == {False}
+    assert {row[0] for row in keys.select(Calendar().holds("key")).collect()} == {False}
     assert keys.select(F.count(key_to_date("key"))).first()[0] == 6

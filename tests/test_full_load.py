@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import Calendar
+from skyledger.functions.dates import LAST_DAY_SETTING
 from skyledger.operators.checks import IntegrityError
 from skyledger.plans.warehouse import loads, model
 from skyledger.plans.warehouse.dimensions import load_calendar, load_stations
@@ -178,10 +178,10 @@ def test_stopped_backfill_resumes_with_the_unfinished_year(loaded, deliver):
     assert loaded.read(LOAD_LOG).where("run_id = 'again'").count() == 4
 
 
-def test_facts_are_checked_against_the_stored_calendar(spark, loaded):
-    longer = replace(loaded, calendar=Calendar(last=date(2030, 1, 1)))
+def test_facts_are_checked_against_the_stored_calendar(spark, loaded, configure):
+    configure(LAST_DAY_SETTING, "2030-01-01")
     late = frame(spark, "observations", [reading("AA000000001", date(2025, 1, 1), "TMAX", 1)])
     with pytest.raises(IntegrityError, match="outside the calendar"):
-        load_facts(longer, late, [2025])
-    load_calendar(longer)
-    assert load_facts(longer, late, [2025]) == {2025: 1}
+        load_facts(loaded, late, [2025])
+    load_calendar(loaded)
+    assert load_facts(loaded, late, [2025]) == {2025: 1}

@@ -31,7 +31,7 @@ def table(warehouse, rows):
 
 
 def reopened(warehouse):
-    return replace(warehouse, prefix=f"again_{warehouse.prefix}").read(SPEC)
+    return replace(warehouse, prefix=f"again_{warehouse.prefix}").table(SPEC).read()
 
 
 def test_replacing_the_table_clears_partitions_without_new_rows(warehouse, table, rows):
@@ -62,6 +62,7 @@ def test_rewrite_survives_the_loss_of_the_rows_that_it_reads(warehouse, table, r
     doubled = table.read(["a", "b"]).withColumn("value", F.col("value") * 2)
     with stopping_at(Table, "replace"):
         table.rewrite(doubled, ["a", "b"])
+    assert rows_of(warehouse.read(SPEC)) == ROWS, "a mere reader must not take over the writing"
     # The worst moment for a stop: an old partition is gone and its successor is not yet in place.
     table.replace(rows(), ["a"])
     assert rows_of(reopened(warehouse)) == [("a", 2, "x"), ("b", 4, None), ROWS[2]]
