@@ -17,6 +17,7 @@ from skyledger.operators.checks import IntegrityError
 from skyledger.plans.warehouse import corrections, integrity, loads, mart, model
 from skyledger.plans.warehouse.model import Warehouse
 from skyledger.plans.warehouse.staging import METADATA_FILES
+from skyledger.plans.warehouse.view import create_view
 from skyledger.reports import all_reports
 from skyledger.session import build_session, local_session
 from skyledger.sources.csv_files import Delivery, csv_export
@@ -48,8 +49,7 @@ def backfill(spark: SparkSession, options: Options) -> None:
 
 def publish(spark: SparkSession, options: Options) -> None:
     """Refresh the mart, or some of its years, from the stored facts."""
-    warehouse = _warehouse(spark, options)
-    mart.publish_mart(warehouse, mart.create_view(warehouse), options.years, options.strict)
+    mart.publish_mart(_warehouse(spark, options), options.years, options.strict)
 
 
 def correct(spark: SparkSession, options: Options) -> None:
@@ -78,7 +78,7 @@ def verify(spark: SparkSession, options: Options) -> None:
 
 def export(spark: SparkSession, options: Options) -> None:
     """Write the flat view as headerless CSV files, in place of an earlier export."""
-    csv_export(mart.create_view(_warehouse(spark, options)), options.target)
+    csv_export(create_view(_warehouse(spark, options)), options.target)
 
 
 def transfer(spark: SparkSession, options: Options) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import dates
 from skyledger.schemas import BOOLEAN, DATE, INT, LONG, STRING, record
 
+# The columns of the date dimension, in their stored order.
 CALENDAR_SCHEMA = record(
     id=INT,
     date=DATE,

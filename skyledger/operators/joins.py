@@ -1,6 +1,6 @@
 """The joins of a dimensional model.
 
-Dimensions grow with the data, so none is forced into a broadcast. Spark broadcasts one whose
+Dimensions grow with the data, so none is broadcast unchecked. Spark broadcasts one whose
 measured size is under `spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles, and
 adaptive execution splits the partitions of hot keys.
 """
@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import code_prefix
+from skyledger.operators.reshape import union_all
+
+BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_FIELD = 12
 
 
 class Link(NamedTuple):
@@ -76,6 +80,18 @@ def join_as_of(events: DataFrame, versions: DataFrame, key: str, time: str) -> D
     return carried.where(F.isnull("_version")).select(*events.columns, "_valid.*")
 
 
+def fits_broadcast(*tables: DataFrame) -> bool:
+    """Measure whether tables of numbers and text take, together, at most `BROADCAST_BYTES`."""
+
+    def row_sizes(rows: DataFrame) -> DataFrame:
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        size = BYTES_PER_FIELD * len(rows.columns) + F.octet_length(F.concat_ws("", *texts))
+        return rows.select(size.alias("bytes"))
+
+    (total,) = union_all(map(row_sizes, tables)).select(F.sum("bytes")).first()
+    return (total or 0) <= BROADCAST_BYTES
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """End the stage here, so that a following join is planned on the true size of `rows`.
 

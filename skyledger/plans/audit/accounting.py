@@ -10,7 +10,7 @@ from skyledger.functions.text import country_code
 from skyledger.operators.reshape import distinct_keys, union_all
 from skyledger.plans import series
 from skyledger.plans.series import MEASURES, TEMPERATURES, read_observations
-from skyledger.plans.warehouse.mart import read_flat_view
+from skyledger.plans.warehouse.view import read_flat_view
 from skyledger.schemas import ARCHIVE_YEARS, BOOLEAN, STRING, record
 from skyledger.sources.inputs import literal_rows, read_tables
 

@@ -13,7 +13,8 @@ from skyledger.functions.dates import week_start
 from skyledger.functions.numbers import difference, floor_to
 from skyledger.operators.reshape import distinct_keys, union_all
 from skyledger.plans import series
-from skyledger.plans.warehouse.mart import flat_temperatures, read_flat_view
+from skyledger.plans.warehouse.mart import flat_temperatures
+from skyledger.plans.warehouse.view import read_flat_view
 from skyledger.schemas import INT, LONG, record
 from skyledger.scratch import materialize
 from skyledger.sources.inputs import literal_rows, read_tables

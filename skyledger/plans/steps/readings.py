@@ -9,8 +9,9 @@ from skyledger.operators.checks import accepted
 from skyledger.operators.keys import fact_row_ids, ordered_ids
 from skyledger.plans.series import TEMPERATURES, dated, fill_temperatures, read_observations
 from skyledger.plans.warehouse.facts import file_days
-from skyledger.plans.warehouse.mart import mart_candidates, read_flat_view
+from skyledger.plans.warehouse.mart import mart_candidates
 from skyledger.plans.warehouse.model import MART
+from skyledger.plans.warehouse.view import read_flat_view
 from skyledger.scratch import materialize
 from skyledger.sources.csv_files import tag_source_year
 from skyledger.sources.inputs import read_table

@@ -21,7 +21,7 @@ from skyledger.plans.warehouse.facts import (
     number_facts,
     stored_facts,
 )
-from skyledger.plans.warehouse.mart import create_view, publish_mart
+from skyledger.plans.warehouse.mart import publish_mart
 from skyledger.plans.warehouse.model import Spec, Warehouse
 from skyledger.plans.warehouse.staging import stage_columnar
 from skyledger.schemas import INT, LONG, OBSERVATION_COLUMNS, SOURCE_TABLES, STRING, record
@@ -85,11 +85,11 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> list[int]:
     return years
 
 
-def apply_feed(warehouse: Warehouse, changes: DataFrame, strict: bool = False) -> list[int]:
+def apply_feed(warehouse: Warehouse, changes: DataFrame) -> list[int]:
     """Carry a feed through staging, facts and mart, redoing only the years that it touches."""
     years = merge_changes(warehouse, changes)
-    load_facts(warehouse, warehouse.read(model.STAGED_OBSERVATIONS), years, strict)
-    publish_mart(warehouse, create_view(warehouse), years, strict)
+    load_facts(warehouse, warehouse.read(model.STAGED_OBSERVATIONS), years)
+    publish_mart(warehouse, years)
     return years
 
 

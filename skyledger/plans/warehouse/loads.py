@@ -22,7 +22,7 @@ from skyledger.plans.series import MEASURES
 from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.dimensions import link_countries, load_dimensions
 from skyledger.plans.warehouse.facts import fact_candidates, load_facts
-from skyledger.plans.warehouse.mart import create_view, publish_mart
+from skyledger.plans.warehouse.mart import publish_mart
 from skyledger.plans.warehouse.model import Spec, Warehouse
 from skyledger.plans.warehouse.staging import (
     METADATA_FILES,
@@ -30,6 +30,7 @@ from skyledger.plans.warehouse.staging import (
     stage_metadata_files,
     stage_years,
 )
+from skyledger.plans.warehouse.view import create_view
 from skyledger.schemas import ARCHIVE_YEARS, INT, LAYOUTS, LONG, STRING, TIMESTAMP, record
 from skyledger.session import side_by_side
 from skyledger.sources.csv_files import Delivery, csv_load_yearly, year_file
@@ -104,7 +105,8 @@ def full_load(
     stage_all = partial(stage_years, warehouse, delivery, years, keep_other_years=False)
     side_by_side(warehouse.spark, build_dimensions, partial(log.once, "staged", stage_all))
     log.once("loaded", build_facts)
-    log.once("published", partial(publish_mart, warehouse, create_view(warehouse)))
+    create_view(warehouse)
+    log.once("published", partial(publish_mart, warehouse))
     return warehouse.read(model.MART)
 
 

@@ -114,6 +114,7 @@ FACTS = Spec(
     ("year",),
 )
 
+# The sixteen columns of the flat view, in the compact types in which the mart stores them.
 MART = Spec(
     "mart",
     "flat_temperatures",

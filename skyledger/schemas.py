@@ -52,6 +52,7 @@ def stored_types(layout: StructType) -> dict[str, DataType]:
 
 CODE_LIST = record(code=CharType(2), name=VarcharType(50))
 
+# The fields of each input file, in file order.
 LAYOUTS = {
     "observations": record(
         id=CharType(11),

@@ -75,6 +75,10 @@ class Table:
         """Add rows, matching columns by name. A failed job adds none."""
         self._insert(rows, overwrite=False)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Put `rows` in place of just the partitions in which they belong."""
+        self._insert(rows, overwrite=True)
+
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Put `rows` in place of the whole table, or of the named partitions, as they are arranged.
 
@@ -85,8 +89,8 @@ class Table:
         if partitions is not None:
             outdated = {name: outdated[name] for name in map(str, partitions) if name in outdated}
         old_files = {name: folders.any_entry(self.spark, path) for name, path in outdated.items()}
-        self._insert(rows, overwrite=True)
-        # Spark overwrites just the partitions that get rows. The others still have their files.
+        self.overwrite(rows)
+        # A partition that got no rows can be told by its old files, which are still there.
         for name, old_file in old_files.items():
             if old_file and folders.exists(self.spark, old_file):
                 self._empty_partition(name)
@@ -173,26 +177,29 @@ def insert_select(rows: DataFrame, table: Table, columns: Sequence[str] | None =
 
 def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Arrange rows for a partitioned write: a file for a small partition, many for a large one."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
-def write_partitioned(rows: DataFrame, table: Table, partitions: Partitions | None = None) -> None:
-    """Route rows from anywhere to their partitions, and replace the table or those named."""
-    table.replace(clustered(rows, *table.partition_by), partitions)
+    return rows.hint("rebalance", *partition_by)
 
 
-def write_sorted(
-    rows: DataFrame, table: Table, order_by: Sequence[str], partitions: Partitions | None = None
-) -> None:
-    """Like `write_partitioned`, with sorted files that cover successive ranges of `order_by`.
+def in_ranges(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Arrange rows for a partitioned write whose files cover successive ranges of `order_by`.
 
     Ranges hold equal numbers of rows, so a large partition spreads over many writers. Leading
     with a hash deals out the many small partitions too, which would otherwise share one range,
     and ending with the input partition lets even a flood of equal keys be cut.
     """
-    order = [*table.partition_by, *order_by]
-    ranges = [F.xxhash64(*table.partition_by), *order, F.spark_partition_id()]
-    table.replace(rows.repartitionByRange(*ranges).sortWithinPartitions(*order), partitions)
+    scatter = F.xxhash64(*partition_by)
+    return rows.repartitionByRange(scatter, *partition_by, *order_by, F.spark_partition_id())
+
+
+def write_partitioned(rows: DataFrame, table: Table, partitions: Partitions | None = None) -> None:
+    """Route rows from anywhere to their partitions, and replace the table or those named."""
+    table.replace(clustered(rows, *table.partition_by), partitions)
+
+
+def write_sorted(rows: DataFrame, table: Table, order_by: Sequence[str]) -> None:
+    """Replace the table with files that are sorted by `order_by` within each partition."""
+    arranged = in_ranges(rows, table.partition_by, order_by)
+    table.replace(arranged.sortWithinPartitions(*table.partition_by, *order_by))
 
 
 def _literal(value: str | int) -> str:

@@ -39,8 +39,8 @@ def keep_staging_files(
         rows = parsed.withColumn("batch", F.lit(number))
         side_by_side(
             warehouse.spark,
-            partial(staged.replace, accepted(rows), partitions=()),
-            partial(quarantine.replace, refused(rows), partitions=()),
+            partial(staged.overwrite, accepted(rows)),
+            partial(quarantine.overwrite, refused(rows)),
         )
 
     parsed = tag_source_year(LineFormat(LAYOUTS["observations"]).parse(lines))

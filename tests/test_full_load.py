@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import LAST_DAY_SETTING
+from skyledger.operators import joins
 from skyledger.operators.checks import IntegrityError
 from skyledger.plans.warehouse import loads, model
 from skyledger.plans.warehouse.dimensions import load_calendar, load_stations
 from skyledger.plans.warehouse.facts import load_facts
 from skyledger.plans.warehouse.loads import LOAD_LOG, backfill, full_load
-from skyledger.plans.warehouse.mart import create_view, publish_mart
+from skyledger.plans.warehouse.mart import publish_mart, publish_view
 from skyledger.plans.warehouse.staging import stage_metadata_files, stage_years
+from skyledger.plans.warehouse.view import create_view
 from tests import golden
 from tests.failures import data_files, stopping_at
 from tests.samples import frame, reading, rows_of, station
@@ -83,6 +85,14 @@ def test_mart_is_partitioned_compressed_and_in_date_order(original):
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_mart_is_the_same_when_dimensions_are_too_large_to_broadcast(original, loaded, monkeypatch):
+    assert joins.fits_broadcast(loaded.read(model.DIM_STATIONS))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    assert not joins.fits_broadcast(loaded.read(model.DIM_STATIONS))
+    publish_mart(loaded)
+    assert rows_of(loaded.read(model.MART)) == rows_of(original.read(model.MART))
+
+
 def test_each_year_is_reported(original):
     log = original.read(LOAD_LOG).where("year IS NOT NULL")
     assert rows_of(log, "step", "year", "row_count") == [
@@ -110,7 +120,7 @@ def test_each_strict_step_refuses_on_its_own(spark, loaded, deliver):
         (load_stations, frame(spark, "stations", [station(None)])),
         (load_facts, frame(spark, "observations", [reading("AA000000001", None, "TMAX", 1)])),
         (backfill, deliver(golden.with_line("2020.csv", "AA000000001,0,TMAX,1,,,,"))),
-        (publish_mart, too_hot),
+        (publish_view, too_hot),
     ]
     before = data_files(loaded.root)
     for step, *arguments in steps:

@@ -8,7 +8,7 @@ import pytest
 from skyledger.plans.climate.regions import country_days
 from skyledger.plans.definitions import sql_definition
 from skyledger.plans.warehouse import model
-from skyledger.plans.warehouse.mart import create_view
+from skyledger.plans.warehouse.view import create_view
 from skyledger.reports import all_reports
 from skyledger.schemas import LAYOUTS
 from skyledger.sources.csv_lines import LineFormat

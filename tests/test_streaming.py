@@ -56,7 +56,7 @@ def test_each_line_is_staged_once(spark, warehouse, tmp_path):
 
     # The broken lines are made up for the test.
     land(_1999='A,1,TMAX,5,,,,\nA,1,TMAX,5,,,,\nA,1,TMAX,,,"",,\n\n', _notes="A,1,TMAX,2,,,,\n")
-    with stopping_at(Table, "replace", call=2, after=True):
+    with stopping_at(Table, "overwrite", call=2, after=True):
         land(_2000='A,1,TMAX,7,,X,,\n"A,1,TMAX,9,,,,\n')
     land()
     assert rows_of(files.arrival_report(warehouse)) == [
