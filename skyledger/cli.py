@@ -149,6 +149,7 @@ ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail instead of quarantining"},
     "--run-id": {"help": "give a stopped run's id to resume it"},
     "--multiline": {"action": "store_true", "help": "allow line breaks inside quotes"},
+    "--non-finite": {"action": "store_true", "help": "allow NaN and infinite decimals"},
     "--file": {"type": _file_name, "action": "append", "default": [], "metavar": "TABLE=NAME"},
     "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as the password"},
     "--connections": {"type": int, "default": Database.connections},
@@ -171,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name, **ARGUMENTS[name])
         return added
 
-    loading = ("--years", "--strict", "--run-id", "--multiline")
+    loading = ("--years", "--strict", "--run-id", "--multiline", "--non-finite")
     command(load, "delivery", "warehouse", *loading, "--file")
     command(backfill, "delivery", "warehouse", *loading, "--years-per-step")
     command(publish, "warehouse", "--years", "--strict")
@@ -225,7 +226,7 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 
 def _delivery(spark: SparkSession, options: Options) -> Delivery:
-    return Delivery(spark, options.delivery, options.multiline)
+    return Delivery(spark, options.delivery, options.multiline, options.non_finite)
 
 
 def _summary(function: Callable) -> str:

@@ -36,12 +36,13 @@ class Delivery:
 
     Either it holds the files themselves, or each file comes in parts inside a folder
     `file_name=<name>`, as a distributed producer writes it. A line is a record, unless
-    `multiline` allows line breaks inside quotes.
+    `multiline` allows line breaks inside quotes. `non_finite` allows NaN and infinite decimals.
     """
 
     spark: SparkSession
     folder: str
     multiline: bool = False
+    non_finite: bool = False
 
     @cached_property
     def _entries(self) -> dict[str, str]:
@@ -82,7 +83,7 @@ def year_file(year: int) -> str:
 def csv_load(delivery: Delivery, names: Sequence[str], layout: StructType) -> Loaded:
     """Read files of one layout together. A file that was not delivered is an error."""
     lines = delivery.scan(names, delivery.spark.read.format("text"), "line")
-    line_format, whole_files = LineFormat(layout), []
+    line_format, whole_files = LineFormat(layout, delivery.non_finite), []
     if delivery.multiline:
         # Records that span lines stop a file from being split, so only files with some pay.
         open_ended = lines.where(has_open_quote(F.col("line"))).select("file_name").distinct()

@@ -6,7 +6,7 @@ inside quotes is doubled. A backslash is an ordinary character.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import CharType, DataType, IntegerType, StructType, VarcharType
+from pyspark.sql.types import CharType, IntegerType, StructField, StructType, VarcharType
 
 from skyledger.functions.logic import any_of
 from skyledger.functions.text import too_wide
@@ -15,6 +15,7 @@ from skyledger.schemas import DOUBLE, INT, widths
 
 INTEGER = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+NON_FINITE = ["NaN", "Infinity", "-Infinity"]
 # Numbers, or nothing, that are valid on sight.
 PLAIN_NUMBERS = {INT: r"(?:-?[0-9]{1,9})?", DOUBLE: r"(?:-?[0-9]{1,9}(?:\.[0-9]*)?)?"}
 
@@ -25,9 +26,12 @@ QUOTED_STRETCH = r'"([^"]*)"(?=("?))'
 
 
 class LineFormat:
-    """The expressions that turn rows of `file_name` and `line` into the columns of a layout."""
+    """The expressions that turn rows of `file_name` and `line` into the columns of a layout.
 
-    def __init__(self, layout: StructType):
+    With `non_finite`, a decimal may also be spelled NaN, Infinity or -Infinity.
+    """
+
+    def __init__(self, layout: StructType, non_finite: bool = False):
         self.layout = layout
         line = F.col("line")
         self._fields = F.when(line.contains('"'), _split_quoted(line)).otherwise(F.split(line, ","))
@@ -37,7 +41,7 @@ class LineFormat:
         self._texts["reason"] = F.when(F.isnull("fields"), "quote").when(miscounted, "field_count")
 
         limits = widths(layout)
-        typed = {field.name: _typed(F.col(field.name), field.dataType) for field in layout}
+        typed = {field.name: _typed(field, non_finite) for field in layout}
         numbers = [name for name in layout.names if name not in limits]
         bad_number = any_of(F.isnotnull(name) & typed[name].isNull() for name in numbers)
         bad_width = any_of(too_wide(name, width) for name, width in limits.items())
@@ -87,8 +91,9 @@ def _computed_once(lines: DataFrame, computed: dict[str, Column]) -> DataFrame:
     return lines.select("file_name", "line", F.inline(F.array(F.struct(*columns))))
 
 
-def _typed(text: Column, kind: DataType) -> Column:
-    """Convert a field. The patterns keep out what a cast would let pass, such as NaN or 1d."""
+def _typed(field: StructField, non_finite: bool) -> Column:
+    """Convert a field. The patterns keep out what a cast would let pass, such as 1d."""
+    text, kind = F.col(field.name), field.dataType
     if isinstance(kind, CharType):
         return F.rtrim(text)
     if isinstance(kind, VarcharType):
@@ -96,7 +101,8 @@ def _typed(text: Column, kind: DataType) -> Column:
     if isinstance(kind, IntegerType):
         return F.when(text.rlike(INTEGER), text.try_cast(kind))
     number = text.try_cast(kind)
-    return F.when(text.rlike(DECIMAL) & (F.abs(number) < float("inf")), number)
+    valid = text.rlike(DECIMAL) & (F.abs(number) < float("inf"))
+    return F.when(valid | text.isin(NON_FINITE) if non_finite else valid, number)
 
 
 def _split_quoted(line: Column) -> Column:

@@ -142,6 +142,7 @@ def _stations(rng):
         station(IDS[1], 10.0, 21.0, **_attributes(rng)),
         station(IDS[4], 50.0, 0.0, name="n" * 250 + " " * 10),
         station(IDS[5], 50.0, 0.0, name="n" * 256),
+        station(IDS[6], math.nan, -math.inf, elevation=math.inf),
         station(None, **_attributes(rng)),
         *(station(f"BB{n}0", 90.0, 30.0 * n, **_attributes(rng)) for n in range(7)),
     ]

@@ -61,6 +61,12 @@ def test_quick_validation_finds_the_same_faults(spark):
     assert dict(rows_of(LineFormat(LAYOUT).faults(lines), "line", "reason")) == BAD
 
 
+def test_non_finite_decimals_on_request(spark):
+    lines = literal_rows(spark, [("a.csv", ",,-Infinity,"), ("a.csv", ",,1e999,")], LINES)
+    rows = LineFormat(LAYOUT, non_finite=True).parse(lines)
+    assert rows_of(rows, "size", "reason") == [(None, "number"), (float("-inf"), None)]
+
+
 def split_by_hand(line):
     """Walk a line character by character, and return its fields, or None for an open quote."""
     fields, inside, previous = [None], False, ""
