@@ -37,10 +37,11 @@ def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def check_foreign_key(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Return the non-null keys that the parent lacks, with the `row_count` of their rows.
 
-    Counting comes first, so the join sees each key once however many rows hold it.
+    Counting comes first, so the join sees each key once however many rows hold it. A parent
+    whose own keys can repeat heavily should be made distinct.
     """
     used = child.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"))
-    return used.join(parent.select(F.col(parent_key).alias(key)).distinct(), key, "left_anti")
+    return used.join(parent.select(F.col(parent_key).alias(key)), key, "left_anti")
 
 
 def check_length(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:

@@ -72,11 +72,12 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     observations, stations, inventory, states, countries = read_tables(spark, folder, *LAYOUTS)
     prefixes = stations.select(country_code("id").alias("code"))
     bad_dates = observations.where(F.isnotnull("date") & ~Calendar.of(spark).holds("date"))
+    listed = distinct_keys(stations, ["id"])
     orphans = {
         "station_country": checks.check_foreign_key(prefixes, "code", countries, "code"),
         "station_state": checks.check_foreign_key(stations, "state", states, "code"),
-        "inventory_station": checks.check_foreign_key(inventory, "id", stations, "id"),
-        "observation_station": checks.check_foreign_key(observations, "id", stations, "id"),
+        "inventory_station": checks.check_foreign_key(inventory, "id", listed, "id"),
+        "observation_station": checks.check_foreign_key(observations, "id", listed, "id"),
         "observation_date": bad_dates.groupBy("date").agg(F.count("*").alias("row_count")),
     }
     as_text = {rule: narrow_types(keys, MISSING_KEYS) for rule, keys in orphans.items()}

@@ -1,9 +1,12 @@
 """Days that stand out from a station's own history."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import difference
+from skyledger.operators.reshape import unpivot
 from skyledger.operators.runs import consecutive_runs
 from skyledger.plans import series
 from skyledger.plans.series import EXTREMES, read_observations
@@ -14,29 +17,32 @@ SHORTEST_WAVE = 3
 
 def record_breaking_days(spark: SparkSession, folder: str) -> DataFrame:
     """List the days on which a station beat its own high or low for that day of the year."""
-    direction = F.when(F.col("element") == "TMAX", 1).otherwise(-1)
-    readings = series.element_series(read_observations(spark, folder), EXTREMES).withColumns(
-        {
-            "month_and_day": F.month("date") * 100 + F.day("date"),
-            "severity": F.col("value").cast("long") * direction,
-        }
-    )
-    years = Window.partitionBy("month_and_day", "id", "element").orderBy("date")
-    standing = F.max("severity").over(years.rowsBetween(Window.unboundedPreceding, -1))
-    compared = readings.withColumns(
-        {"standing": standing, "earlier_years": F.row_number().over(years) - 1}
-    )
+    days = series.daily_readings(read_observations(spark, folder), EXTREMES)
+    days = days.withColumn("month_and_day", F.month("date") * 100 + F.day("date"))
+    years = Window.partitionBy("month_and_day", "id").orderBy("date")
+    earlier = years.rowsBetween(Window.unboundedPreceding, -1)
+
+    def if_record(name: str, extreme: Callable[[str], Column]) -> Column:
+        moves_it = ~extreme(name).over(earlier).eqNullSafe(extreme(name).over(years))
+        compared_with = F.count(name).over(earlier).cast("int").alias("earlier_years")
+        return F.when(moves_it, F.struct(F.col(name).alias("value"), compared_with))
+
+    marked = days.withColumns({"tmin": if_record("tmin", F.min), "tmax": if_record("tmax", F.max)})
     # Among the days that set a record, the one that a day beats is simply the one before it.
-    holders = compared.where(F.isnull("standing") | (F.col("severity") > F.col("standing")))
-    return holders.select(
-        "id",
-        "element",
-        "date",
-        "value",
-        F.lag("value").over(years).alias("previous_record"),
-        F.lag("date").over(years).alias("previous_date"),
-        "earlier_years",
-    ).where(F.isnotnull("previous_date"))
+    holders = Window.partitionBy("month_and_day", "id", "element").orderBy("date")
+    return (
+        unpivot(marked, "element", "record", EXTREMES)
+        .select(
+            "id",
+            "element",
+            "date",
+            "record.value",
+            F.lag("record.value").over(holders).alias("previous_record"),
+            F.lag("date").over(holders).alias("previous_date"),
+            "record.earlier_years",
+        )
+        .where(F.isnotnull("previous_date"))
+    )
 
 
 def heat_waves(

@@ -51,17 +51,40 @@ def country_period_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def country_extremes(
     spark: SparkSession, folder: str, places: int = PLACES_PER_RANKING
 ) -> DataFrame:
-    """Rank each country's hottest and coldest station-days, the earlier day winning a tie."""
-    entries = (
-        read_flat_view(spark, folder)
-        .groupBy("country", "station_id", "date")
-        .agg(F.max("tmax").alias("hottest"), F.min("tmin").alias("coldest"))
-        .unpivot(["country", "station_id", "date"], ["hottest", "coldest"], "kind", "value")
+    """Rank each country's hottest and coldest station-days, the earlier day winning a tie.
+
+    The extremes of different days of the year belong to different station-days. So a fact milder
+    than `places` of these cannot place, and nearly all facts drop out before any sort or shuffle.
+    """
+    entry = ["country", "kind", "station_id", "date"]
+    facts = read_flat_view(spark, folder).select("country", "station_id", "date", "tmin", "tmax")
+    # Minima are negated, so that for both kinds the greater score is the more extreme.
+    scores = (
+        materialize(facts)
+        .withColumns({"hottest": F.col("tmax"), "coldest": -F.col("tmin").cast("long")})
+        .unpivot(["country", "station_id", "date"], ["hottest", "coldest"], "kind", "score")
+    )
+    contest = Window.partitionBy("country", "kind")
+    bars = materialize(
+        scores.groupBy("country", "kind", F.dayofyear("date"))
+        .agg(F.max("score").alias("score"))
+        .withColumn("place", F.row_number().over(contest.orderBy(F.desc("score"))))
+        .where(F.col("place") == places)
+        .select("country", "kind", "score")
+        .toDF("bar_country", "bar_kind", "bar")
     )
-    mildness = F.col("value").cast("long") * F.when(F.col("kind") == "hottest", -1).otherwise(1)
-    ranking = Window.partitionBy("country", "kind").orderBy(mildness, "date", "station_id")
+    beaten = [
+        F.col("country").eqNullSafe(F.col("bar_country")),
+        F.col("kind") == F.col("bar_kind"),
+        F.col("score") < F.col("bar"),
+    ]
+    place = F.row_number().over(contest.orderBy(F.desc("score"), "date", "station_id"))
+    value = F.when(F.col("kind") == "hottest", F.col("score")).otherwise(-F.col("score"))
     return (
-        entries.withColumn("place", F.row_number().over(ranking))
+        scores.join(bars, beaten, "left_anti")
+        .groupBy(*entry)
+        .agg(F.max("score").alias("score"))
+        .withColumns({"place": place, "value": value.cast("int")})
         .where(F.col("place") <= places)
         .select("country", "kind", "place", "station_id", "date", "value")
     )

@@ -93,8 +93,21 @@ def temperature_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stuck_sensor_runs(spark: SparkSession, folder: str, days: int = STUCK_DAYS) -> DataFrame:
-    """Find thermometers that showed the same value for at least `days` days in a row."""
-    readings = series.element_series(read_observations(spark, folder), TEMPERATURES)
+    """Find thermometers that showed the same value for at least `days` days in a row.
+
+    Few readings equal the one before or after them, and only these are examined for runs.
+    """
+    if days < 2:
+        raise ValueError("a run of equal values has at least two days")
+    in_time = Window.partitionBy("id").orderBy("date")
+
+    def if_repeated(name: str) -> Column:
+        adjacent = F.lag(name).over(in_time), F.lead(name).over(in_time)
+        return F.when(F.col(name).isin(*adjacent), F.col(name))
+
+    reported = series.daily_readings(read_observations(spark, folder))
+    repeats = reported.withColumns({name: if_repeated(name) for name in MEASURES})
+    readings = unpivot(repeats, "element", "value", TEMPERATURES)
     runs = consecutive_runs(readings, ["value", "id", "element"], "date", days)
     return runs.select("id", "element", "start_date", "end_date", "days", "value")
 

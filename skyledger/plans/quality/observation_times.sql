@@ -9,4 +9,4 @@ FROM (SELECT id, date_trunc('month', day)::DATE AS month_start, obs_time
       QUALIFY row_number() OVER (PARTITION BY id, month_start
                                  ORDER BY count(DISTINCT day) DESC, obs_time) = 1)
 WINDOW in_time AS (PARTITION BY id ORDER BY month_start)
-QUALIFY obs_time <> previous_time
+QUALIFY obs_time IS DISTINCT FROM previous_time

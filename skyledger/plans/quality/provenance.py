@@ -53,10 +53,10 @@ def source_bias(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def observation_time_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """List the months in which a station began to read its thermometers at another time of day.
+def observation_times(spark: SparkSession, folder: str) -> DataFrame:
+    """List the time of day at which each station first read its thermometers, and every change.
 
-    An afternoon reading counts hot days twice and a morning reading cold nights, so such a change
+    An afternoon reading counts hot days twice and a morning reading cold nights, so a change
     shifts a station's means. A month's time is that of most days, the earliest on a tie.
     """
     rows = filter_elements(usable(read_observations(spark, folder)), EXTREMES)
@@ -69,5 +69,5 @@ def observation_time_changes(spark: SparkSession, folder: str) -> DataFrame:
         .agg(usual.alias("obs_time"))
         .withColumn("previous_time", F.lag("obs_time").over(in_time))
         .withColumn("previous_month", F.lag("month_start").over(in_time))
-        .where(F.col("obs_time") != F.col("previous_time"))
+        .where(~F.col("obs_time").eqNullSafe(F.col("previous_time")))
     )

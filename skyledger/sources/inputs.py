@@ -9,9 +9,16 @@ from pyspark.sql.types import StructType
 
 from skyledger.schemas import SOURCE_TABLES
 
+CATALOG = "catalog:"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, a file or a dataset, with its declared schema."""
+    """Read `<folder>/<name>.parquet`, a file or a dataset, with its declared schema.
+
+    The folder `catalog:<namespace>` stands for the tables and views of that namespace instead.
+    """
+    if str(folder).startswith(CATALOG):
+        return spark.table(f"{folder.removeprefix(CATALOG)}.{name}").to(SOURCE_TABLES[name])
     return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import LAST_DAY_SETTING
 from skyledger.operators import joins
 from skyledger.operators.checks import IntegrityError
+from skyledger.plans.audit.accounting import load_report
 from skyledger.plans.warehouse import loads, model
 from skyledger.plans.warehouse.dimensions import load_calendar, load_stations
 from skyledger.plans.warehouse.facts import load_facts
@@ -76,6 +77,11 @@ def test_layers_answer_sql_by_name(spark, original):
     assert spark.table("golden_mart.flat_temperatures").count() == 12
 
 
+def test_reports_run_on_the_staging_namespace(spark, original):
+    report = load_report(spark, f"catalog:{original.namespace('stage')}").where("staged_rows > 0")
+    assert rows_of(report) == [("1763", True, 2, 1, "loaded"), ("2020", True, 23, 11, "loaded")]
+
+
 def test_mart_is_partitioned_compressed_and_in_date_order(original):
     files = data_files(original.table(model.MART).folder)
     assert {file.parent.name for file in files} == {"year=1763", "year=2020"}

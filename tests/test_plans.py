@@ -35,7 +35,6 @@ SHUFFLES = {
     "stuck_sensor_runs": 2,
     "temperature_consistency": 2,
     "latitude_band_climate": 2,
-    "country_extremes": 3,
     "degree_days": 3,
     "monthly_anomalies": 3,
     "monthly_normals": 3,
@@ -63,9 +62,10 @@ def test_report_stays_in_the_jvm_with_few_shuffles(spark, awkward, explain, name
 
 
 def test_rankings_are_cut_before_the_shuffle_by_country(spark, awkward, explain):
-    assert re.search(
-        "WindowGroupLimit.*Partial", explain(REPORTS["country_extremes"](spark, awkward))
-    )
+    plan = explain(REPORTS["country_extremes"](spark, awkward))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert re.search("WindowGroupLimit.*Partial", plan)
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan)
 
 
 def test_stored_view_prunes_years(original, explain):
