@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.dates import SECONDS_PER_DAY, Calendar, key_to_date
-from skyledger.operators.reshape import distinct_keys
+from skyledger.operators.reshape import distinct_keys, thin_copies
 from skyledger.plans.warehouse.model import Spec, Warehouse
 from skyledger.schemas import INT, LONG, STRING, TIMESTAMP, record
 from skyledger.streaming.upserts import follow, upsert
@@ -48,7 +48,7 @@ def keep_feed_windows(
     age = _utc_days("issued_at") - F.unix_date(key_to_date("date"))
     delayed = (kind == "insert") & Calendar.of(warehouse.spark).holds("date") & (age > PROMPT_DAYS)
     windows = (
-        _delivered_once(changes, lateness)
+        _delivered_once(changes, ["change_type", "date", "s_flag"], lateness)
         .groupBy(F.window("issued_at", WINDOW), "s_flag")
         .agg(
             F.count("*").alias("changes"),
@@ -87,7 +87,7 @@ def keep_station_sessions(
     activity, sessions = warehouse.table(STATION_ACTIVITY), warehouse.table(STATION_SESSIONS)
     inserts = changes.where((F.col("change_type") == "insert") & F.isnotnull("id"))
     daily = (
-        _delivered_once(inserts, lateness)
+        _delivered_once(inserts, ["id", "date"], lateness)
         .groupBy("id", F.window("issued_at", "1 day"), "date")
         .agg(
             F.min("issued_at").alias("first"),
@@ -137,10 +137,13 @@ def _span() -> list[Column]:
     return [F.min("first").alias("first"), F.max("last").alias("last")]
 
 
-def _delivered_once(changes: DataFrame, lateness: str | None) -> DataFrame:
+def _delivered_once(changes: DataFrame, columns: list[str], lateness: str | None) -> DataFrame:
+    """Return each message's first delivery: its number, its time of issue and `columns`."""
+    identity = ["change_id", "issued_at"]
+    messages = thin_copies(changes.select(*identity, *columns), "change_id")
     if lateness:
-        changes = changes.withWatermark("issued_at", lateness)
-    return changes.dropDuplicates(["change_id", "issued_at"])
+        messages = messages.withWatermark("issued_at", lateness)
+    return messages.dropDuplicates(identity)
 
 
 def _utc_days(instant: str, days: int = 1) -> Column:

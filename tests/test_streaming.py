@@ -36,7 +36,9 @@ def feed(spark, warehouse, tmp_path):
             if rows:
                 pq.write_table(arrow_table(table, rows), landing / f"{uuid4().hex}.parquet")
             stream = watch_table(spark, str(landing), table)
-            job(warehouse, stream, *lists, **options).awaitTermination()
+            query = job(warehouse, stream, *lists, **options)
+            query.awaitTermination()
+            return query
 
         return land
 
@@ -164,6 +166,15 @@ def test_windows_take_late_changes_but_no_redeliveries(warehouse, feed):
     assert rows_of(windows) == [(0, 2, 1), (6, 1, 0), (900, 1, 1)]
 
 
+def test_flood_of_one_message_is_thinned_before_the_shuffle(warehouse, feed):
+    land = feed("observation_changes", monitoring.keep_feed_windows)
+    query = land(*[insert_at(1, 0)] * 25_000, insert_at(2, 1), insert_at(3, 7))
+    windows = monitoring.feed_windows(warehouse).selectExpr(in_hours("window_start"), "changes")
+    assert rows_of(windows) == [(0, 2), (6, 1)]
+    (store,) = (one for one in query.lastProgress.stateOperators if one.operatorName == "dedupe")
+    assert 0 < store.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_lateness_bound_ignores_what_comes_after_it(warehouse, feed):
     land = feed("observation_changes", monitoring.keep_feed_windows, lateness="2 days")
     land(insert_at(1, 900))
