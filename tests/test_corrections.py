@@ -40,6 +40,28 @@ def test_feed_redoes_only_the_years_that_it_touches(spark, loaded):
     assert len(old_year) == 3 and old_year <= data_files(loaded.root)
 
 
+def test_older_feed_neither_overwrites_nor_revives(spark, warehouse):
+    def merge(*feed):
+        corrections.merge_changes(warehouse, frame(spark, "observation_changes", feed))
+        return rows_of(warehouse.read(model.STAGED_OBSERVATIONS), "id", "value")
+
+    day = date(2021, 12, 1)
+    newer = [
+        change(1, 10, "update", reading("A", day, "TMAX", 1)),
+        change(2, 10, "delete", reading("B", day, "TMAX", None)),
+        change(3, 10, "insert", reading("C", day, "TMAX", 3)),
+    ]
+    delayed = [
+        change(4, 5, "delete", reading("A", day, "TMAX", None)),
+        change(5, 5, "insert", reading("B", day, "TMAX", 5)),
+        change(6, 10, "update", reading("C", day, "TMAX", 6)),
+    ]
+    assert merge(*newer) == [("A", 1), ("C", 3)]
+    assert merge(*delayed) == merge(*newer) == [("A", 1), ("C", 6)]
+    journal = warehouse.read(corrections.MERGED_CHANGES)
+    assert rows_of(journal, "change_id") == [(1,), (2,), (3,), (6,)]
+
+
 def test_year_that_loses_all_readings_is_cleared_even_after_a_stop(spark, loaded):
     rows = [reading(HILL, date(1763, 1, 1), element, None) for element in ("TMIN", "TMAX")]
     feed = frame(
