@@ -1,71 +1,145 @@
 """How closely the weather of nearby stations agrees, and so which can stand in for which.
 
-Days meet on a cell and a date, so a dense region is spread over all its days, and the matches are
-aggregated in the task that finds them: no pair of readings is ever shuffled.
+Stations meet in a cell a year at a time, and matrix products give the sums of all their pairs at
+once. Days are never paired as rows: what is shuffled is one row per station-year going in, and
+one per pair and year coming out. A crowded cell is cut into tiles, so no task holds it whole.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import difference
 from skyledger.operators import spatial
-from skyledger.operators.spatial import AXES, CELL, POSITION
+from skyledger.operators.joins import measured
+from skyledger.operators.spatial import AXES, CELL, POSITION, SLACK_M
 from skyledger.plans import series
+from skyledger.schemas import DOUBLE, STRING, record
 from skyledger.scratch import materialize
 from skyledger.sources.inputs import read_tables
 
 NEIGHBOUR_RADIUS_M = 50_000
 FEWEST_COMMON_DAYS = 30
+STATIONS_PER_TILE = 256
+DAYS_PER_YEAR = 366
+# A variance below this share of the mean square is rounding noise on a constant series.
+CONSTANT_BELOW = 1e-13
+
+MEETING = ["year", *CELL]
+SUMS = ["days", "sum_a", "sum_b", "squares_a", "squares_b", "products"]
+PAIR_SUMS = record(id_a=STRING, id_b=STRING, **dict.fromkeys(SUMS, DOUBLE))
 
 
 def neighbour_correlation(
-    spark: SparkSession, folder: str, radius_m: int = NEIGHBOUR_RADIUS_M
+    spark: SparkSession,
+    folder: str,
+    radius_m: int = NEIGHBOUR_RADIUS_M,
+    stations_per_tile: int = STATIONS_PER_TILE,
 ) -> DataFrame:
     """Correlate the day-to-day changes in mean temperature of every two stations in range."""
     observations, stations = read_tables(spark, folder, "observations", "stations")
-    record = Window.partitionBy("id").orderBy("date")
-    whole_record = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    next_day = F.datediff("date", F.lag("date").over(record)) == 1
-    steps = (
-        series.daily_means(observations)
-        .withColumn("step", F.when(next_day, difference(F.col("tavg"), F.lag("tavg").over(record))))
-        .withColumn("steps", F.count("step").over(whole_record))
-        .where(F.isnotnull("step") & (F.col("steps") >= FEWEST_COMMON_DAYS))
-        .select("id", "date", "step")
-    )
+    places = materialize(spatial.in_space(series.positions(stations)))
+    years = materialize(_yearly_steps(observations).join(places.drop(*POSITION), "id"))
+
+    def multiply(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        *_, low_tile, high_tile = key
+        return _pair_sums(members, radius_m, across_tiles=low_tile != high_tile)
 
-    edge = 2 * radius_m
-    places = materialize(spatial.home_cell(spatial.in_space(series.positions(stations)), edge))
-    # Of two cells only the lower one looks into the other, so that a pair is found once.
-    probes = materialize(
-        spatial.occupied_cells_in_reach(places.withColumn("home", F.array(*CELL)), edge, radius_m)
-        .where(F.array(*CELL) >= F.col("home"))
-        .select("id", *AXES, *CELL, (F.array(*CELL) > F.col("home")).alias("abroad"))
-    )
-    others = spatial.as_other(steps.join(places.drop(*POSITION), "id"), "id", "step", *AXES)
-    spread = F.sqrt(F.var_pop("step") * F.var_pop("other_step"))
     pairs = (
-        steps.join(probes, "id")
-        .join(others, ["date", *CELL])
-        .where(F.col("abroad") | (F.col("id") < F.col("other_id")))
-        .where(spatial.might_be_within(radius_m))
-        .groupBy("id", "other_id")
-        .agg(
-            series.day_count().alias("common_days"),
-            F.try_divide(F.covar_pop("step", "other_step"), spread).alias("correlation"),
-        )
-        .where(F.col("common_days") >= FEWEST_COMMON_DAYS)
+        _tiled_meetings(years, radius_m, stations_per_tile)
+        .groupBy(*MEETING, "low_tile", "high_tile")
+        .applyInArrow(multiply, PAIR_SUMS)
+        .groupBy("id_a", "id_b")
+        .agg(*(F.sum(name).alias(name) for name in SUMS))
+        .where(F.col("days") >= FEWEST_COMMON_DAYS)
     )
     ends = places.select("id", *POSITION)
     return (
-        pairs.join(ends, "id")
-        .join(spatial.as_other(ends, "id", *POSITION), "other_id")
+        pairs.join(ends.toDF("id_a", *POSITION), "id_a")
+        .join(ends.toDF("id_b", *spatial.OTHER_POSITION), "id_b")
         .select(
-            F.least("id", "other_id").alias("id_a"),
-            F.greatest("id", "other_id").alias("id_b"),
+            "id_a",
+            "id_b",
             spatial.distance_to_other().alias("distance_m"),
-            "common_days",
-            "correlation",
+            F.col("days").cast("int").alias("common_days"),
+            _pearson().alias("correlation"),
         )
         .where(F.col("distance_m") <= radius_m)
     )
+
+
+def _yearly_steps(observations: DataFrame) -> DataFrame:
+    """Return per `id` and `year` the `steps` from the day before, and their `days` from 0."""
+    in_time = Window.partitionBy("id").orderBy("date")
+    whole_record = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    next_day = F.datediff("date", F.lag("date").over(in_time)) == 1
+    step = difference(F.col("tavg"), F.lag("tavg").over(in_time))
+    entries = F.collect_list(F.struct((F.dayofyear("date") - 1).alias("day"), "step"))
+    return (
+        series.daily_means(observations)
+        .withColumn("step", F.when(next_day, step))
+        .withColumn("length", F.count("step").over(whole_record))
+        .where(F.isnotnull("step") & (F.col("length") >= FEWEST_COMMON_DAYS))
+        .groupBy("id", F.year("date").alias("year"))
+        .agg(entries["day"].alias("days"), entries["step"].alias("steps"))
+    )
+
+
+def _tiled_meetings(years: DataFrame, radius_m: int, stations_per_tile: int) -> DataFrame:
+    """Send each station-year to the cells and pairs of tiles in which it meets its neighbours.
+
+    It is `resident` in its own cell and visits only the higher cells in reach, so two stations
+    meet exactly once with one of them at home.
+    """
+    edge = 2 * radius_m
+    here = F.array(*CELL)
+    homed = spatial.home_cell(years, edge).withColumn("home", here)
+    visits = (
+        spatial.cells_in_reach(homed, edge, radius_m)
+        .where(here >= F.col("home"))
+        .select(*MEETING, "id", *AXES, "days", "steps", (here == F.col("home")).alias("resident"))
+    )
+    meetings = (
+        visits.groupBy(*MEETING)
+        .agg(F.count("*").alias("stations"), F.bool_or("resident").alias("hosted"))
+        .where(F.col("hosted") & (F.col("stations") > 1))
+        .select(*MEETING, F.ceil(F.col("stations") / stations_per_tile).alias("tiles"))
+    )
+    both = ["tile", "other_tile"]
+    return (
+        visits.join(measured(meetings), MEETING)
+        .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"low_tile": F.least(*both), "high_tile": F.greatest(*both)})
+        .drop("tiles", "other_tile")
+    )
+
+
+def _pair_sums(members: pa.Table, radius_m: int, across_tiles: bool) -> pa.Table:
+    """Return the `SUMS` over the common days of each two members that might be in range."""
+    members = members.sort_by("id")
+    days, steps = (members[name].combine_chunks() for name in ("days", "steps"))
+    cells = days.value_parent_indices().to_numpy(), days.flatten().to_numpy()
+    seen, values = np.zeros((2, len(members), DAYS_PER_YEAR))
+    seen[cells], values[cells] = 1, steps.flatten().to_numpy()
+
+    resident, tile, *axes = (members[name].to_numpy() for name in ("resident", "tile", *AXES))
+    near = sum(np.subtract.outer(axis, axis) ** 2 for axis in axes) <= (radius_m + SLACK_M) ** 2
+    due = np.logical_or.outer(resident, resident) & (np.not_equal.outer(tile, tile) == across_tiles)
+    common, totals, squares = seen @ seen.T, values @ seen.T, values**2 @ seen.T
+    a, b = np.nonzero(np.triu(near & due & (common > 0), 1))
+    sums = (common, totals, totals.T, squares, squares.T, values @ values.T)
+    ids = members["id"]
+    return pa.table([ids.take(a), ids.take(b), *(one[a, b] for one in sums)], PAIR_SUMS.names)
+
+
+def _pearson() -> Column:
+    days, sum_a, sum_b, squares_a, squares_b, products = map(F.col, SUMS)
+
+    def spread(total: Column, squares: Column) -> Column:
+        variation = days * squares - total * total
+        return F.when(variation > CONSTANT_BELOW * days * squares, variation)
+
+    spreads = F.sqrt(spread(sum_a, squares_a) * spread(sum_b, squares_b))
+    return (days * products - sum_a * sum_b) / spreads

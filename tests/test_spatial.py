@@ -90,6 +90,33 @@ def test_correlation_of_a_constant_series_is_null(spark, inputs):
     assert found == [("A", "B", 0, 30, None), ("A", "C", 0, 30, None), ("B", "C", 0, 30, opposite)]
 
 
+@pytest.mark.parametrize("stations_per_tile", [7, 1000])
+def test_each_pair_of_a_crowd_is_correlated_once(spark, inputs, stations_per_tile):
+    rng = random.Random(7)
+    stations = [*cluster(rng, "same", 20, 0, 180, 0), *cluster(rng, "région", 40, 0, 180, 0.4)]
+    observations = [
+        reading(one["id"], day, "TAVG", rng.choice([*range(-50, 50), -(2**31), 2**31 - 1]))
+        for day in days_from(date(2020, 11, 25), 70)
+        for one in stations
+        if rng.random() < 0.85
+    ]
+    folder = inputs(stations=stations, observations=observations)
+    report = correlation.neighbour_correlation
+    found = assert_equals_sql(spark, report, folder, stations_per_tile=stations_per_tile)
+    assert found.num_rows > 300
+
+
+def test_correlation_of_huge_equal_steps_is_null(spark, inputs):
+    observations = [
+        reading(one, day, "TAVG", value)
+        for number, day in enumerate(days_from(date(2020, 10, 1), 141))
+        for one, value in {"A": (number % 3 - 1) * 2_147_483_629, "B": number**2}.items()
+        if number % 3
+    ]
+    folder = inputs(stations=[station(one) for one in "AB"], observations=observations)
+    assert rows_of(correlation.neighbour_correlation(spark, folder)) == [("A", "B", 0, 47, None)]
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     rng = random.Random(6)
     chain = rng.sample(range(200), 200)
