@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +21,19 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).distinct()
 
 
-def thin_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Of the rows that share a numeric, non-null `key`, keep one per Arrow batch, without a shuffle.
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Of equal rows keep one per Arrow batch, without a shuffle.
 
     A stream's `dropDuplicates` combines nothing before its shuffle, so a flood of copies would
     all reach one task. After this step, that task gets one copy per batch of input rows.
     """
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first)
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def sort_by_key(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:

@@ -140,7 +140,7 @@ def _span() -> list[Column]:
 def _delivered_once(changes: DataFrame, columns: list[str], lateness: str | None) -> DataFrame:
     """Return each message's first delivery: its number, its time of issue and `columns`."""
     identity = ["change_id", "issued_at"]
-    messages = thin_copies(changes.select(*identity, *columns), "change_id")
+    messages = thin_copies(changes.select(*identity, *columns))
     if lateness:
         messages = messages.withWatermark("issued_at", lateness)
     return messages.dropDuplicates(identity)
