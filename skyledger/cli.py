@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.dates import LAST_DAY_SETTING
 from skyledger.operators.checks import IntegrityError
+from skyledger.operators.keys import group_sizes
 from skyledger.plans.warehouse import corrections, integrity, loads, mart, model
 from skyledger.plans.warehouse.model import Warehouse
 from skyledger.plans.warehouse.staging import METADATA_FILES
@@ -68,7 +69,7 @@ def admit(spark: SparkSession, options: Options) -> None:
         warehouse.read(model.STAGED_METADATA["stations"]),
         read_table(spark, options.tables, "station_changes"),
     )
-    logger.info("facts added: %s", added.count())
+    logger.info("facts added, by the year to publish: %s", group_sizes(added, "year"))
 
 
 def verify(spark: SparkSession, options: Options) -> None:

@@ -33,9 +33,7 @@ from skyledger.sources.tables import Table, clustered, insert_select
 READING_KEY = ["file_year", "id", "date", "element"]
 CHANGE_ORDER = ["issued_at", "change_id"]
 
-MERGED_CHANGES = Spec(
-    "stage", "merged_changes", SOURCE_TABLES["observation_changes"], ("file_year",)
-)
+MERGED_CHANGES = Spec("stage", "merged_changes", SOURCE_TABLES["observation_changes"])
 REFUSED_CHANGES = Spec("quarantine", "keyless_changes", SOURCE_TABLES["observation_changes"])
 ALL_READINGS = Spec(
     "stage",
@@ -74,20 +72,21 @@ def quarantine_keyless(warehouse: Warehouse, changes: DataFrame) -> None:
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> list[int]:
     """Merge a feed into the staged observations, and return the years that it touched.
 
-    Other years are neither read nor written. Merged changes are kept in a journal and compete with
-    later feeds for their keys, so feeds may come in any order: an older change neither overwrites
-    a newer one nor revives a deleted reading.
+    Other years of staging are neither read nor written. Merged changes are kept in a journal and
+    compete with later feeds for their keys, so feeds may come in any order: an older change neither
+    overwrites a newer one nor revives a deleted reading.
     """
     staged, journal = warehouse.table(model.STAGED_OBSERVATIONS), warehouse.table(MERGED_CHANGES)
     keyed = changes.dropna(subset=READING_KEY).select(*journal.schema.names)
     years = sorted(group_sizes(keyed, "file_year"))
-    rivals = journal.read(years).join(distinct_keys(keyed, READING_KEY), READING_KEY, "left_semi")
+    recorded = journal.read().where(F.col("file_year").isin(years))
+    rivals = recorded.join(distinct_keys(keyed, READING_KEY), READING_KEY, "left_semi")
     with materialized(winning_changes(keyed.unionByName(rivals))) as winners:
-        unrecorded = winners.join(journal.read(years), "change_id", "left_anti")
+        unrecorded = winners.join(recorded, "change_id", "left_anti")
         side_by_side(
             warehouse.spark,
             partial(staged.rewrite, apply_changes(staged.read(years), winners), years),
-            partial(journal.append, clustered(unrecorded, "file_year")),
+            partial(journal.append, unrecorded.sortWithinPartitions("file_year")),
             partial(quarantine_keyless, warehouse, changes),
         )
     return years
