@@ -13,16 +13,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger.operators.checks import enforce, refused
-from skyledger.operators.reshape import first_misfit, union_all
+from skyledger.operators.reshape import union_all
 from skyledger.operators.versions import UNKNOWN_ID
-from skyledger.plans.series import MEASURES
 from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.dimensions import link_countries, load_dimensions
 from skyledger.plans.warehouse.facts import fact_candidates, load_facts
-from skyledger.plans.warehouse.mart import publish_mart
+from skyledger.plans.warehouse.mart import fact_misfit, publish_mart
 from skyledger.plans.warehouse.model import Spec, Warehouse
 from skyledger.plans.warehouse.staging import (
     METADATA_FILES,
@@ -160,13 +158,12 @@ def _examine_years(
     dim_stations: DataFrame,
     for_mart: bool = False,
 ) -> None:
-    observations, faults = csv_load_yearly(delivery, years, LAYOUTS["observations"])
-    days = fact_candidates(observations, dim_stations)
+    files = csv_load_yearly(delivery, years, LAYOUTS["observations"])
+    days = fact_candidates(files.rows, dim_stations)
     if for_mart:
-        compact = StructType([model.MART.schema[name] for name in MEASURES])
-        misfit = F.concat(first_misfit(days.select(*MEASURES), compact), F.lit(" too large"))
+        misfit = F.concat(fact_misfit(days), F.lit(" too large"))
         days = days.withColumn("reason", F.coalesce("reason", misfit))
-    enforce({"refused line": faults, "refused day": refused(days).drop("station_id")})
+    enforce({"refused line": files.refused, "refused day": refused(days).drop("station_id")})
 
 
 def _years_to_load(delivery: Delivery, years: Sequence[int] | None) -> list[int]:

@@ -6,9 +6,10 @@ Refused lines go to quarantine or, in strict mode, stop the job before any table
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators.checks import enforce
+from skyledger.operators.checks import accepted, enforce
 from skyledger.operators.keys import group_sizes
 from skyledger.operators.reshape import union_all
 from skyledger.plans.warehouse import model
@@ -57,19 +58,25 @@ def stage_years(
     """Replace the staged observations of `years`, and return the rows staged for each.
 
     All files form one scan. Rows arrive grouped by year already, so nothing is shuffled, and a
-    large year is written by as many tasks as read it.
+    large year is written by as many tasks as read it. The scan notes which files have refused
+    lines, and only these are read again to fill the quarantine.
     """
-    rows, faults = csv_load_yearly(delivery, years, LAYOUTS["observations"])
+    files = csv_load_yearly(delivery, years, LAYOUTS["observations"])
     if strict:
-        enforce({"refused line": faults})
+        enforce({"refused line": files.refused})
     scope = years if keep_other_years else None
     staged = warehouse.table(model.STAGED_OBSERVATIONS)
-    side_by_side(
+    noted = Observation()
+    faulty = F.collect_set(F.when(F.isnotnull("reason"), F.col("file_name"))).alias("faulty")
+    staged.replace(accepted(files.judged.observe(noted, faulty)), scope)
+
+    faults = files.refused.where(F.col("file_name").isin(noted.get["faulty"]))
+    sizes, _ = side_by_side(
         warehouse.spark,
-        partial(staged.replace, rows, scope),
+        partial(group_sizes, staged.read(years), "file_year"),
         partial(write_partitioned, faults, warehouse.table(model.REFUSED_OBSERVATIONS), scope),
     )
-    return dict.fromkeys(years, 0) | group_sizes(staged.read(years), "file_year")
+    return dict.fromkeys(years, 0) | sizes
 
 
 def stage_columnar(warehouse: Warehouse, observations: DataFrame) -> None:

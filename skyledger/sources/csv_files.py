@@ -69,11 +69,16 @@ class Delivery:
 
 
 class Loaded(NamedTuple):
-    """The typed `rows` of some files, and their `refused` lines with a reason each."""
+    """All lines of some files, typed and `judged`, and a quicker way to the `refused` ones."""
 
-    rows: DataFrame
+    judged: DataFrame
     refused: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """Return the typed rows of the good lines."""
+        return accepted(self.judged).drop("line")
+
 
 def year_file(year: int) -> str:
     """Return the name of a year's observation file."""
@@ -92,7 +97,7 @@ def csv_load(delivery: Delivery, names: Sequence[str], layout: StructType) -> Lo
             whole_files.append(_parse_spanning(delivery, spanning, line_format))
     everything = union_all([line_format.parse(lines), *whole_files])
     faults = union_all([line_format.faults(lines), *map(refused, whole_files)])
-    return Loaded(accepted(everything).drop("line"), faults.select("file_name", "line", "reason"))
+    return Loaded(everything, faults.select("file_name", "line", "reason"))
 
 
 def csv_load_yearly(delivery: Delivery, years: Iterable[int], layout: StructType) -> Loaded:

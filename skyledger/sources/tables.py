@@ -18,6 +18,8 @@ from skyledger.sources import folders
 
 Partitions = Iterable[str | int]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A task gets through this many rows sooner than a shuffle could spread them.
+LIGHT_TASK_ROWS = 500_000
 
 
 def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
@@ -191,6 +193,17 @@ def in_ranges(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[s
     return rows.repartitionByRange(scatter, *partition_by, *order_by, F.spark_partition_id())
 
 
+def scans_evenly(stored: DataFrame) -> bool:
+    """Say whether each task of a scan is light or has at most twice a core's share of the rows.
+
+    No column is read for this.
+    """
+    per_task = stored.groupBy(F.spark_partition_id()).count()
+    largest, total = per_task.select(F.max("count"), F.sum("count")).fillna(0).first()
+    share = total / stored.sparkSession.sparkContext.defaultParallelism
+    return largest <= max(LIGHT_TASK_ROWS, 2 * share)
+
+
 def write_partitioned(rows: DataFrame, table: Table, partitions: Partitions | None = None) -> None:
     """Route rows from anywhere to their partitions, and replace the table or those named."""
     table.replace(clustered(rows, *table.partition_by), partitions)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -12,13 +13,14 @@ from skyledger.functions.dates import LAST_DAY_SETTING
 from skyledger.operators import joins
 from skyledger.operators.checks import IntegrityError
 from skyledger.plans.audit.accounting import load_report
-from skyledger.plans.warehouse import loads, model
+from skyledger.plans.warehouse import loads, model, staging
 from skyledger.plans.warehouse.dimensions import load_calendar, load_stations
 from skyledger.plans.warehouse.facts import load_facts
 from skyledger.plans.warehouse.loads import LOAD_LOG, backfill, full_load
 from skyledger.plans.warehouse.mart import publish_mart, publish_view
 from skyledger.plans.warehouse.staging import stage_metadata_files, stage_years
 from skyledger.plans.warehouse.view import create_view
+from skyledger.sources import tables
 from tests import golden
 from tests.failures import data_files, stopping_at
 from tests.samples import frame, reading, rows_of, station
@@ -99,6 +101,30 @@ def test_mart_is_the_same_when_dimensions_are_too_large_to_broadcast(original, l
     assert rows_of(loaded.read(model.MART)) == rows_of(original.read(model.MART))
 
 
+def test_mart_is_the_same_when_an_uneven_scan_is_shuffled(original, loaded, monkeypatch):
+    lopsided = loaded.read(model.FACTS).coalesce(1)
+    assert tables.scans_evenly(lopsided)
+    monkeypatch.setattr(tables, "LIGHT_TASK_ROWS", 1)
+    monkeypatch.setattr(type(loaded.spark.sparkContext), "defaultParallelism", 8)
+    assert not tables.scans_evenly(lopsided)
+    assert tables.scans_evenly(loaded.spark.range(80, numPartitions=8))
+    publish_mart(loaded)
+    assert rows_of(loaded.read(model.MART)) == rows_of(original.read(model.MART))
+
+
+def test_only_files_with_refused_lines_are_read_twice(warehouse, deliver, monkeypatch):
+    delivery = deliver(golden.with_line("2020.csv", "made up to be refused"))
+
+    def once_the_clean_file_is_gone(*arguments):
+        Path(delivery.folder, "1763.csv").unlink()
+        tables.write_partitioned(*arguments)
+
+    monkeypatch.setattr(staging, "write_partitioned", once_the_clean_file_is_gone)
+    assert stage_years(warehouse, delivery, [1763, 2020]) == {1763: 2, 2020: 23}
+    quarantined = warehouse.read(model.REFUSED_OBSERVATIONS)
+    assert rows_of(quarantined, "file_year", "reason") == [(2020, "field_count")]
+
+
 def test_each_year_is_reported(original):
     log = original.read(LOAD_LOG).where("year IS NOT NULL")
     assert rows_of(log, "step", "year", "row_count") == [
