@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import measured
-from skyledger.scratch import materialize
+from skyledger.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    with Workspace() as work:
+        links = work.store(links.where(F.col("node") != F.col("root")).distinct())
+        while not _only_stars(links):
+            links = work.store(_small_star(_large_star(links)), replacing=links)
+        return work.keep(links)
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

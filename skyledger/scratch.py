@@ -7,6 +7,7 @@ the optimizer a true size to choose joins by.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,39 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
         folder.remove()
 
 
+class Workspace:
+    """The intermediate tables of a job in several steps, freed at the latest when it ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.free(*self._folders)
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute `rows` once, and then free the stored table that they supersede."""
+        spark = rows.sparkSession
+        self._folders[rows] = OwnFolder(spark, shared_root(spark), "skyledger-rows")
+        stored = _through(self._folders[rows].path, rows, spark)
+        self._folders[stored] = self._folders.pop(rows)
+        if replacing is not None:
+            self.free(replacing)
+        return stored
+
+    def free(self, *stored: DataFrame) -> None:
+        """Give back the space of stored tables."""
+        for table in stored:
+            self._folders.pop(table).remove()
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a stored table outlast the job, until the application ends."""
+        self._folders.pop(stored).remove_at_exit()
+        return stored
+
+
 def _through(folder: str, rows: DataFrame, reader: SparkSession) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return reader.read.schema(rows.schema).parquet(folder)
