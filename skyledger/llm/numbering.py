@@ -1,0 +1,22 @@
+"""Gapless positions inside groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.operators.joins import measured
+from skyledger.operators.keys import ordered_ids
+
+
+def number_in_groups(rows: DataFrame, group: str, order_by: Sequence[str]) -> DataFrame:
+    """Add each row's `position` in the order of `group` and `order_by`, and its `slot` in its group.
+
+    Both count from 0. The rows are sorted in ranges of equal size, so a large group has many
+    tasks. Ties fall in the order of the input partitions, which lets a flood of copies be cut too.
+    """
+    tied = rows.withColumn("_origin", F.spark_partition_id())
+    placed = ordered_ids(tied, [group, *order_by, "_origin"], "position", start=0)
+    firsts = placed.groupBy(group).agg(F.min("position").alias("_first"))
+    slot = (F.col("position") - F.col("_first")).alias("slot")
+    return placed.join(measured(firsts), group).select(*rows.columns, "position", slot)
