@@ -5,21 +5,23 @@ quote. Deliveries are therefore scanned as text, which splits across tasks just
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.checks import accepted, refused
 from skyledger.operators.reshape import union_all
 from skyledger.schemas import STRING, record
+from skyledger.scratch import materialize
 from skyledger.sources import folders
-from skyledger.sources.csv_lines import LineFormat, has_open_quote
+from skyledger.sources.csv_lines import LineFormat
+from skyledger.sources.csv_records import spanning_records, with_places
 
 WRITE_OPTIONS = {
     "escape": '"',
@@ -29,6 +31,8 @@ WRITE_OPTIONS = {
 EXPORTED_FILE = r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?"
 PARTS_PREFIX = "file_name="
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -36,7 +40,8 @@ class Delivery:
 
     Either it holds the files themselves, or each file comes in parts inside a folder
     `file_name=<name>`, as a distributed producer writes it. A line is a record, unless
-    `multiline` allows line breaks inside quotes. `non_finite` allows NaN and infinite decimals.
+    `multiline` allows line breaks inside quotes; a carriage return alone then ends no line.
+    `non_finite` allows NaN and infinite decimals.
     """
 
     spark: SparkSession
@@ -59,12 +64,12 @@ class Delivery:
         if missing:
             raise FileNotFoundError(f"{self.folder} lacks {', '.join(missing)}")
 
-    def scan(self, names: Sequence[str], reader: DataFrameReader, *columns: str) -> DataFrame:
-        """Read the named files as text columns, followed by each row's `file_name`."""
+    def scan(self, names: Sequence[str]) -> DataFrame:
+        """Read the named files as rows of `line` and `file_name`."""
         self.require(names)
         paths = [f"{self.folder}/{self._entries[name]}" for name in dict.fromkeys(names)]
-        schema = record(**dict.fromkeys(columns, STRING))
-        rows = reader.load(paths, schema=schema, basePath=self.folder)
+        reader = self.spark.read.schema(record(line=STRING)).option("basePath", self.folder)
+        rows = reader.text(paths, lineSep="\n" if self.multiline else None)
         return rows if "file_name" in rows.columns else rows.select("*", "_metadata.file_name")
 
 
@@ -85,24 +90,28 @@ def year_file(year: int) -> str:
     return f"{year}.csv"
 
 
-def csv_load(delivery: Delivery, names: Sequence[str], layout: StructType) -> Loaded:
-    """Read files of one layout together. A file that was not delivered is an error."""
-    lines = delivery.scan(names, delivery.spark.read.format("text"), "line")
-    line_format, whole_files = LineFormat(layout, delivery.non_finite), []
+def csv_load(
+    delivery: Delivery, names: Sequence[str], layout: StructType, store: Store | None = None
+) -> Loaded:
+    """Read files of one layout together. A file that was not delivered is an error.
+
+    With `store`, the parsed lines are kept by it, so that the files are read only once.
+    """
+    lines, line_format = delivery.scan(names), LineFormat(layout, delivery.non_finite)
     if delivery.multiline:
-        # Records that span lines stop a file from being split, so only files with some pay.
-        open_ended = lines.where(has_open_quote(F.col("line"))).select("file_name").distinct()
-        if spanning := [row.file_name for row in open_ended.collect()]:
-            lines = lines.where(~F.col("file_name").isin(spanning))
-            whole_files.append(_parse_spanning(delivery, spanning, line_format))
-    everything = union_all([line_format.parse(lines), *whole_files])
-    faults = union_all([line_format.faults(lines), *map(refused, whole_files)])
-    return Loaded(everything, faults.select("file_name", "line", "reason"))
+        judged = _parse_records(lines, line_format, delivery.non_finite, store or materialize)
+    elif store:
+        judged = store(line_format.parse(lines))
+    else:
+        return Loaded(line_format.parse(lines), line_format.faults(lines))
+    return Loaded(judged, refused(judged).select("file_name", "line", "reason"))
 
 
-def csv_load_yearly(delivery: Delivery, years: Iterable[int], layout: StructType) -> Loaded:
+def csv_load_yearly(
+    delivery: Delivery, years: Iterable[int], layout: StructType, store: Store | None = None
+) -> Loaded:
     """Read one file per year, and add `file_year` to rows and refused lines alike."""
-    loaded = csv_load(delivery, [year_file(year) for year in years], layout)
+    loaded = csv_load(delivery, [year_file(year) for year in years], layout, store)
     return Loaded(*map(tag_source_year, loaded))
 
 
@@ -124,11 +133,7 @@ def csv_export(rows: DataFrame, folder: str) -> None:
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back exactly what `csv_export` wrote, line breaks inside values included."""
-    return _csv_reader(spark).load(folder, schema=schema, mode="FAILFAST")
-
-
-def _csv_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.format("csv").options(
+    reader = spark.read.options(
         escape='"',
         # By default this is the NUL character, which the reader would then swallow.
         charToEscapeQuoteEscaping='"',
@@ -137,13 +142,19 @@ def _csv_reader(spark: SparkSession) -> DataFrameReader:
         multiLine=True,
         lineSep="\n",
     )
-
-
-def _parse_spanning(delivery: Delivery, names: Sequence[str], line_format: LineFormat) -> DataFrame:
-    columns = line_format.layout.names
-    reader = _csv_reader(delivery.spark).option("columnNameOfCorruptRecord", "line")
-    verdict = {
-        "reason": F.when(F.isnotnull("line"), "field_count"),
-        "line": F.coalesce("line", F.to_csv(F.struct(*columns), WRITE_OPTIONS)),
-    }
-    return line_format.convert(delivery.scan(names, reader, *columns, "line").withColumns(verdict))
+    return reader.csv(folder, schema, mode="FAILFAST")
+
+
+def _parse_records(
+    lines: DataFrame, line_format: LineFormat, non_finite: bool, store: Store
+) -> DataFrame:
+    """Parse line by line, and then put each record that spans lines in place of these."""
+    columns = ["file_name", *line_format.layout.names, "line", "reason"]
+    judged = store(line_format.parse(with_places(lines)))
+    if judged.where("reason = 'quote'").isEmpty():
+        return judged.select(*columns)
+    record_format = LineFormat(line_format.layout, non_finite, spanning=True)
+    records = store(spanning_records(judged, record_format))
+    used = records.select(F.explode("rows").alias("row"))
+    parts = [judged.where(F.isnull("reason")), records, refused(judged).join(used, "row", "anti")]
+    return union_all(part.select(*columns) for part in parts)

@@ -20,7 +20,9 @@ NON_FINITE = ["NaN", "Infinity", "-Infinity"]
 PLAIN_NUMBERS = {INT: r"(?:-?[0-9]{1,9})?", DOUBLE: r"(?:-?[0-9]{1,9}(?:\.[0-9]*)?)?"}
 
 FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
-QUOTED_EMPTY_FIELD = r'(?<![^\n])""(?![^\n])'
+# While quotes are taken off, a line feed is the escape character: alone it stands for `""`.
+SEPARATOR, EMPTY_TEXT, LINE_FEED = "\n,", "\n", "\n_"
+QUOTED_EMPTY_FIELD = rf'(?<=\A|{SEPARATOR})""(?={SEPARATOR}|\z)'
 # A quoted stretch; if another follows at once, the two quotes between them stand for one.
 QUOTED_STRETCH = r'"([^"]*)"(?=("?))'
 
@@ -28,16 +30,17 @@ QUOTED_STRETCH = r'"([^"]*)"(?=("?))'
 class LineFormat:
     """The expressions that turn rows of `file_name` and `line` into the columns of a layout.
 
-    With `non_finite`, a decimal may also be spelled NaN, Infinity or -Infinity.
+    With `non_finite`, a decimal may also be spelled NaN, Infinity or -Infinity. With `spanning`,
+    a `line` may hold line feeds inside its quotes.
     """
 
-    def __init__(self, layout: StructType, non_finite: bool = False):
+    def __init__(self, layout: StructType, non_finite: bool = False, spanning: bool = False):
         self.layout = layout
-        line = F.col("line")
+        line = F.replace("line", F.lit("\n"), F.lit(LINE_FEED)) if spanning else F.col("line")
         self._fields = F.when(line.contains('"'), _split_quoted(line)).otherwise(F.split(line, ","))
 
         miscounted = F.size("fields") != len(layout)
-        self._texts = {name: _field(place) for place, name in enumerate(layout.names)}
+        self._texts = {name: _field(place, spanning) for place, name in enumerate(layout.names)}
         self._texts["reason"] = F.when(F.isnull("fields"), "quote").when(miscounted, "field_count")
 
         limits = widths(layout)
@@ -53,15 +56,14 @@ class LineFormat:
 
         The reason is the first that applies of `quote` (one is left open), `field_count`,
         `number` and `width`, and null for a good line. `line` is kept only where it is refused.
+        Other columns of `lines` are carried along.
         """
-        split = _computed_once(lines, {"fields": self._fields})
-        return self.convert(_computed_once(split, self._texts))
-
-    def convert(self, texts: DataFrame) -> DataFrame:
-        """Like `parse`, for lines that have a text column per field and a `reason` so far."""
+        judged = lines
+        for step in ({"fields": self._fields}, self._texts, self._values):
+            judged = judged.select(*lines.columns, _computed_once(step))
         refused_line = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
-        judged = _computed_once(texts, self._values)
-        return judged.select("file_name", *self.layout.names, refused_line, "reason")
+        carried = lines.drop("line").columns
+        return judged.select(*carried, *self.layout.names, refused_line, "reason")
 
     def faults(self, lines: DataFrame) -> DataFrame:
         """Return the `file_name`, `line` and `reason` of the lines that `parse` refuses.
@@ -81,14 +83,14 @@ def has_open_quote(line: Column) -> Column:
     return line.contains('"') & (quotes % 2 == 1)
 
 
-def _computed_once(lines: DataFrame, computed: dict[str, Column]) -> DataFrame:
+def _computed_once(computed: dict[str, Column]) -> Column:
     """Project through a generator, which the optimizer does not merge with its neighbours.
 
     Merged, a later filter would split the line again for every field that it depends on, and the
     generated method would outgrow what the JVM is willing to compile.
     """
     columns = (column.alias(name) for name, column in computed.items())
-    return lines.select("file_name", "line", F.inline(F.array(F.struct(*columns))))
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def _typed(field: StructField, non_finite: bool) -> Column:
@@ -106,16 +108,14 @@ def _typed(field: StructField, non_finite: bool) -> Column:
 
 
 def _split_quoted(line: Column) -> Column:
-    """Return the unquoted fields of a line with quotes, or null if one is left open.
-
-    No line holds a line break, so one kind can separate the fields and the other stand for `""`.
-    """
+    """Return the unquoted fields of a line with quotes, or null if one is left open."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    marked = F.regexp_replace(F.array_join(fields, "\n"), QUOTED_EMPTY_FIELD, "\r")
+    marked = F.regexp_replace(F.array_join(fields, SEPARATOR), QUOTED_EMPTY_FIELD, EMPTY_TEXT)
     unquoted = F.regexp_replace(marked, QUOTED_STRETCH, "$1$2")
-    return F.when(~has_open_quote(line), F.split(unquoted, "\n"))
+    return F.when(~has_open_quote(line), F.split(unquoted, SEPARATOR))
 
 
-def _field(place: int) -> Column:
+def _field(place: int, spanning: bool) -> Column:
     text = F.get("fields", place)
-    return F.when(text == "\r", "").when(text != "", text)
+    value = F.replace(text, F.lit(LINE_FEED), F.lit("\n")) if spanning else text
+    return F.when(text == EMPTY_TEXT, "").when(text != "", value)

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, VarcharType
 
 from skyledger.operators.checks import accepted, refused
@@ -115,6 +116,36 @@ def test_line_breaks_inside_quotes_need_the_multiline_option(spark, tmp_path):
     assert by_line.refused.where("reason = 'quote'").count() == 2
 
 
+def test_stray_quotes_cost_only_their_own_lines(spark, tmp_path):
+    good = [f"A,{number},," for number in range(20)]
+    lines = [*good[:2], 'B,1,,"', *good[2:10], 'C,1,,"x', 'y"', *good[10:]]
+    folder = write_files(tmp_path, {"a.csv": "\n".join(lines), "b.csv": 'D,1,,"too\nlong"\n'})
+    loaded = csv_load(Delivery(spark, folder, multiline=True), ["a.csv", "b.csv"], LAYOUT)
+    assert rows_of(loaded.rows, "code", "name") == [("A", None)] * 20 + [("C", "x\ny")]
+    assert rows_of(loaded.refused) == [
+        ("a.csv", 'B,1,,"', "quote"),
+        ("b.csv", 'D,1,,"too', "quote"),
+        ("b.csv", 'long"', "quote"),
+    ]
+
+
+def test_records_are_put_together_across_the_splits_of_a_file(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "37")
+    names = ["a\nb", "\n", "\r\n\r", "\n,\n_", "x", 'a\n"\nb', "\n\n\n", "\r", ""] * 4
+    records = (f'"",{n},,"{name.replace('"', '""')}"\r\n' for n, name in enumerate(names))
+    delivery = Delivery(spark, write_files(tmp_path, {"a.csv": "".join(records)}), multiline=True)
+    assert delivery.scan(["a.csv"]).select(F.spark_partition_id()).distinct().count() > 10
+    loaded = csv_load(delivery, ["a.csv"], LAYOUT)
+    assert rows_of(loaded.rows, "count", "name") == list(enumerate(names))
+    assert loaded.refused.isEmpty()
+
+
+def test_line_that_could_close_one_record_and_open_another_does_the_first(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": '"a\nb"c\nd"e\nf"\n'})
+    loaded = csv_load(Delivery(spark, folder, multiline=True), ["a.csv"], record(name=CharType(9)))
+    assert rows_of(loaded.rows, "name") == [("a\nbc",), ("de\nf",)]
+
+
 TEXTS = st.none() | st.text('a ,"\\\n\r\t#\0é😀', max_size=6)
 EXPORTED = st.tuples(
     st.integers(0, 9), TEXTS, st.none() | st.floats(allow_nan=False), st.dates(
