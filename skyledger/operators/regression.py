@@ -129,12 +129,14 @@ def two_way_effects(
     The offsets are eliminated unit by unit, which leaves a linear system on the periods alone.
     Tasks build their share of it and Spark adds the shares, so a group may have any number of
     units as long as periods are few. The solution is direct, not iterated. Signals average zero
-    in each set of periods that units link; `linked` is that set's size and `units` a period's.
+    in each set of periods that units link; `linked` is that set's size and `first_linked` its
+    first period, and `units` counts those of a period.
     """
     by = list(by)
     keys = {name: rows.schema[name].dataType for name in by}
     sums = {"overlap": DOUBLE, "units": LONG, "residual": DOUBLE}
     cell = {"earlier": INT, "later": INT, **sums}
+    solved = {"period": INT, "units": LONG, "linked": INT, "first_linked": INT, "signal": DOUBLE}
 
     def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -159,7 +161,7 @@ def two_way_effects(
         .groupBy(*by, "earlier", "later")
         .agg(*(F.sum(name).alias(name) for name in sums))
         .groupBy(*by)
-        .applyInArrow(solve, record(**keys, period=INT, units=LONG, linked=INT, signal=DOUBLE))
+        .applyInArrow(solve, record(**keys, **solved))
         .withColumnRenamed("period", period)
     )
 
@@ -192,13 +194,14 @@ def _solve_period_system(system: Mapping[str, np.ndarray]) -> dict[str, np.ndarr
     units = np.bincount(row, system["units"])
     residual = np.bincount(row, system["residual"])
     linked = np.sign(overlap)
-    for _ in range(len(names).bit_length()):
-        linked = np.sign(linked @ linked)
+    while ((wider := np.sign(linked @ linked)) != linked).any():
+        linked = wider
     # Adding `linked` makes the system regular, and fixes each linked set's sum at zero.
     signal = np.linalg.solve(np.diag(units) - overlap + linked, residual)
     return {
         "period": names,
         "units": units.astype(np.int64),
         "linked": linked.sum(axis=1).astype(np.int32),
+        "first_linked": names[linked.argmax(axis=1)],
         "signal": signal,
     }

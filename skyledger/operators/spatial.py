@@ -6,10 +6,13 @@ the cubes that a ball overlaps hold every point within that great-circle distanc
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.geo import EARTH_RADIUS_M, cartesian, chord_m, distance_m
 from skyledger.operators.joins import measured, never_broadcast
@@ -24,6 +27,7 @@ CELL = ["cell_x", "cell_y", "cell_z"]
 SLACK_M = 2
 # Nested grids, with edges of 2**level metres. One cube of the coarsest holds the whole Earth.
 FINEST_LEVEL, COARSEST_LEVEL = 4, 24
+POINTS_PER_TILE = 256
 
 
 def tight_edge(radius_m: float) -> float:
@@ -116,27 +120,76 @@ def nearest_neighbours(points: DataFrame, count: int, by: Sequence[str] = ()) ->
     )
 
 
-def proximity_links(points: DataFrame, radius_m: int) -> DataFrame:
+def proximity_links(points: DataFrame, radius_m: int, by: Sequence[str] = ()) -> DataFrame:
     """Return few edges (`id`, `hub`) that connect the same ids as all pairs within `radius_m`.
 
     The points of a tight cell are all linked, so each is tied to the cell's hub. A point is also
     tied to the hub of another cell if any point there is in range, which a semi-join settles at
-    the first match.
+    the first match. Only points with equal `by` are linked.
     """
-    edge = tight_edge(radius_m)
+    edge, cell = tight_edge(radius_m), [*by, *CELL]
     placed = materialize(home_cell(in_space(points), edge))
-    cells = measured(placed.groupBy(*CELL).agg(F.min("id").alias("hub"), *_bounding_box()))
-    sites = placed.groupBy(*POSITION, *AXES, *CELL).agg(F.min("id").alias("id"))
+    cells = measured(placed.groupBy(*cell).agg(F.min("id").alias("hub"), *_bounding_box()))
+    sites = placed.groupBy(*POSITION, *AXES, *cell).agg(F.min("id").alias("id"))
     nearby = (
         cells_in_reach(sites.withColumn("home", F.array(*CELL)), edge, radius_m)
         .where(F.array(*CELL) > F.col("home"))
-        .join(cells, CELL)
+        .join(cells, cell)
         .where(_nearest_in_box() <= radius_m + SLACK_M)
     )
-    others = as_other(sites.select(*POSITION, *CELL), *POSITION, *CELL)
-    same_cell = [F.col(name) == F.col(f"other_{name}") for name in CELL]
+    others = as_other(sites.select(*POSITION, *cell), *POSITION, *cell)
+    same_cell = [F.col(name) == F.col(f"other_{name}") for name in cell]
     across = nearby.join(others, [*same_cell, distance_to_other() <= radius_m], "left_semi")
-    return placed.join(cells, CELL).select("id", "hub").union(across.select("id", "hub"))
+    return placed.join(cells, cell).select("id", "hub").union(across.select("id", "hub"))
+
+
+def compare_in_tiles(
+    points: DataFrame,
+    by: Sequence[str],
+    radius_m: int,
+    compare: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: StructType,
+    per_tile: int = POINTS_PER_TILE,
+) -> DataFrame:
+    """Let every two points with equal `by` that might be in range meet exactly once.
+
+    `points` is stored and has an `id` and its place `in_space`. `compare` gets some of them, sorted
+    by id, and a symmetric matrix of the pairs that are due there. A point is resident in its own
+    cell and visits only the higher cells in reach, so of two that meet, one is at home. A crowded
+    cell is cut into tiles, and a task holds two of these.
+    """
+    edge, here, meeting = 2 * radius_m, F.array(*CELL), [*by, *CELL]
+    visits = (
+        cells_in_reach(home_cell(points, edge).withColumn("home", here), edge, radius_m)
+        .where(here >= F.col("home"))
+        .select(*points.columns, *CELL, (here == F.col("home")).alias("resident"))
+    )
+    meetings = (
+        visits.groupBy(*meeting)
+        .agg(F.count("*").alias("points"), F.bool_or("resident").alias("hosted"))
+        .where(F.col("hosted") & (F.col("points") > 1))
+        .select(*meeting, F.ceil(F.col("points") / per_tile).alias("tiles"))
+    )
+
+    def meet(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        members, across_tiles = members.sort_by("id"), key[-2] != key[-1]
+        resident, tile, *axes = (members[name].to_numpy() for name in ("resident", "tile", *AXES))
+        due = sum(np.subtract.outer(axis, axis) ** 2 for axis in axes) <= (radius_m + SLACK_M) ** 2
+        due &= np.logical_or.outer(resident, resident)
+        due &= np.not_equal.outer(tile, tile) == across_tiles
+        np.fill_diagonal(due, False)
+        return compare(members, due)
+
+    both = ["tile", "other_tile"]
+    return (
+        visits.join(measured(meetings), meeting)
+        .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"low_tile": F.least(*both), "high_tile": F.greatest(*both)})
+        .drop("tiles", "other_tile")
+        .groupBy(*meeting, "low_tile", "high_tile")
+        .applyInArrow(meet, schema)
+    )
 
 
 def grid_points_within(points: DataFrame, radius_m: int) -> DataFrame:

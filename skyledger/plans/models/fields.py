@@ -12,35 +12,56 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.geo import grid_cell
+from skyledger.functions.numbers import quotient
+from skyledger.operators.regression import two_way_effects
+from skyledger.operators.spatial import POSITION
 from skyledger.plans import series
-from skyledger.plans.spatial.grids import cell_anomalies
+from skyledger.plans.spatial.grids import CELL_DEGREES
 from skyledger.schemas import DOUBLE, INT, LONG, record
 from skyledger.scratch import materialize
 from skyledger.sources.inputs import read_tables
 
-# With a single year behind its normal, an anomaly is zero by construction.
-YEARS_PER_NORMAL = 2
 PRODUCTS = record(first=INT, second=INT, product=DOUBLE, months=LONG)
+# A month with a leverage this close to 1 decides its own fitted value.
+LEAST_FREEDOM = 1e-9
 
 
-def monthly_fields(anomalies: DataFrame, stations: DataFrame) -> DataFrame:
-    """Return and store, per `month_start`, the observed `cells` and their `anomalies`."""
-    observed = F.sort_array(F.collect_list(F.struct("cell", "anomaly")))
+def joint_anomalies(months: DataFrame, stations: DataFrame) -> DataFrame:
+    """Return the `anomaly` of every observed `cell` and `month_start`, without any base period.
+
+    The offsets of a cell's stations are fitted together with the cell's own series, so every
+    positioned record counts, however short or old. The seasons are then taken out of that series.
+    The anomaly is null where it would be zero by construction, as in a cell's only March.
+    """
+    cells = series.positions(stations).select("id", grid_cell(*POSITION, CELL_DEGREES).alias("cell"))
+    placed = months.join(cells, "id").withColumn("month", series.month_number("month_start"))
+    signals = two_way_effects(placed, ["cell"], "id", "month", "mean_tavg")
+    anomalies = signals.groupBy("cell").applyInPandas(
+        _without_seasons, record(cell=INT, month=INT, anomaly=DOUBLE)
+    )
+    month_start = F.make_date(quotient(F.col("month"), 12), F.col("month") % 12 + 1, F.lit(1))
+    return anomalies.select("cell", month_start.alias("month_start"), "anomaly")
+
+
+def monthly_fields(anomalies: DataFrame) -> DataFrame:
+    """Return and store, per `month_start`, the `cells` that have `anomalies`; there may be none."""
+    known = F.when(F.isnotnull("anomaly"), F.struct("cell", "anomaly"))
+    observed = F.sort_array(F.collect_list(known))
     # The rows are small but each costs dense algebra, so they are spread by count, not by size.
     tasks = anomalies.sparkSession.sparkContext.defaultParallelism
     return materialize(
-        cell_anomalies(anomalies, stations)
-        .repartition(tasks, "month_start")
+        anomalies.repartition(tasks, "month_start")
         .groupBy("month_start")
         .agg(observed["cell"].alias("cells"), observed["anomaly"].alias("anomalies"))
     )
 
 
-def read_fields(spark: SparkSession, folder: str, base_period: tuple[int, int] | None) -> DataFrame:
+def read_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Return the `monthly_fields` of a folder of input tables."""
     observations, stations = read_tables(spark, folder, "observations", "stations")
     months = series.monthly_means(observations, plausible_only=True)
-    return monthly_fields(series.with_anomaly(months, base_period, YEARS_PER_NORMAL), stations)
+    return monthly_fields(joint_anomalies(months, stations))
 
 
 def cell_products(fields: DataFrame) -> DataFrame:
@@ -58,6 +79,17 @@ def cell_centres(degrees: int) -> np.ndarray:
     return np.column_stack([(row + 0.5) * degrees - 90, (column + 0.5) * degrees - 180])
 
 
+def _without_seasons(cell: pd.DataFrame) -> pd.DataFrame:
+    """Fit a normal per calendar month and a level per set of linked months, and keep the rest."""
+    seasons = pd.get_dummies(cell["month"] % 12, dtype=float).assign(signal=cell["signal"])
+    centred = seasons - seasons.groupby(cell["first_linked"]).transform("mean")
+    signal, design = centred.pop("signal").to_numpy(), centred.to_numpy()
+    inverse = np.linalg.pinv(design, rcond=LEAST_FREEDOM)
+    leverage = 1 / cell["linked"] + np.einsum("ij,ji->i", design, inverse)
+    anomaly = np.where(leverage < 1 - LEAST_FREEDOM, signal - design @ (inverse @ signal), np.nan)
+    return cell[["cell", "month"]].assign(anomaly=anomaly)
+
+
 def _multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         cells, column = np.unique(np.concatenate(batch["cells"].to_list()), return_inverse=True)

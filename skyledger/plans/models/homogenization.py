@@ -4,28 +4,31 @@ Follows the idea of Menne and Williams, "Homogenization of Temperature Series vi
 Comparisons" (2009). Neighbours share their weather, so a step in the difference of two series is
 artificial, and it belongs to the station that shows it against most of its partners.
 
-A station's neighbourhood in a decade is its nearest stations that report in that decade; its
-partners are the best correlated of these. A task thus holds a fixed number of series, none
-longer than the calendar.
+A station's partners in a decade are the best correlated of all stations within a radius that
+report in that decade. A task holds two tiles of such stations, or one station with its partners,
+and no series is longer than the calendar.
 """
 
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger.functions.numbers import quotient
-from skyledger.operators.spatial import nearest_neighbours
+from skyledger.operators.spatial import compare_in_tiles, in_space
 from skyledger.plans import series
 from skyledger.plans.warehouse.history import relocations, station_versions
-from skyledger.schemas import BOOLEAN, DOUBLE, INT, record
-from skyledger.scratch import materialize
+from skyledger.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
+from skyledger.scratch import Workspace
 from skyledger.sources.inputs import read_tables
 
-NEIGHBOURHOOD, PARTNERS = 20, 7
+PARTNER_RADIUS_M = 1_000_000
+PARTNERS = 7
+MONTHS_PER_DECADE = 120
 FEWEST_COMMON_MONTHS = 18
 LEAST_CORRELATION = 0.5
 MONTHS_ON_EACH_SIDE = 6
@@ -34,28 +37,35 @@ UNDOCUMENTED_LIMIT, DOCUMENTED_LIMIT = 4.0, 2.5
 # How much weaker than the strongest step one at a documented move may be and still be chosen.
 DOCUMENTED_BONUS = 1.15
 LEAST_NOISE = 1.0
-PASSES = 2
+# Half of the tenth of a degree in which temperatures are reported.
+TOLERANCE = 0.5
+# A set of breaks is found once, and can be measured again when partners have been adjusted.
+REFITS = 3
 
 FINDINGS = {"partners": INT, "shift": DOUBLE, "documented": BOOLEAN, "adjustment": DOUBLE}
+FOUND = record(**{name: ArrayType(kind) for name, kind in FINDINGS.items()})
+CANDIDATES = record(id=STRING, neighbour_id=STRING, decade=INT, correlation=DOUBLE)
 
 
 def homogenize(
-    months: DataFrame, places: DataFrame, moves: DataFrame, passes: int = PASSES
+    months: DataFrame, places: DataFrame, moves: DataFrame, radius_m: int = PARTNER_RADIUS_M
 ) -> DataFrame:
     """Adjust each station's earlier months to the level of its latest.
 
-    `moves` holds `id` and `moved_on`. Each pass judges every raw series afresh, against partners
-    as adjusted by the pass before. Per month, `partners` counts the series compared with, `shift`
-    is a jump that starts there, and `documented` says that the station had just moved.
+    `moves` holds `id` and `moved_on`. Passes of `revise` follow each other until one changes
+    nothing. Per month, `partners` counts the series compared with, `shift` is a jump that starts
+    there, and `documented` says that the station had just moved.
     """
-    records = materialize(_as_arrays(months, moves))
-    partners = materialize(_choose_partners(records, places))
-    judged = records.withColumn("adjusted", F.col("means"))
-    for _ in range(passes):
-        judged = materialize(_judge(records, partners, judged))
+    with Workspace() as work:
+        judged = work.store(station_records(months, moves))
+        partners = work.store(choose_partners(judged, places, radius_m))
+        while not judged.where("revised").isEmpty():
+            judged = work.store(revise(judged, partners), replacing=judged)
+        work.keep(judged)
 
     number = F.col("months")
-    rows = judged.select("id", F.inline(F.arrays_zip("months", "means", "adjusted", *FINDINGS)))
+    per_month = F.inline(F.arrays_zip("months", "means", "adjusted", *FINDINGS))
+    rows = judged.select("*", "found.*").select("id", per_month)
     return rows.select(
         "id",
         F.make_date(quotient(number, 12), number % 12 + 1, F.lit(1)).alias("month_start"),
@@ -65,18 +75,21 @@ def homogenize(
     )
 
 
-def homogenized_series(spark: SparkSession, folder: str) -> DataFrame:
+def homogenized_series(
+    spark: SparkSession, folder: str, radius_m: int = PARTNER_RADIUS_M
+) -> DataFrame:
     """Return every monthly mean with the adjustment that removes its station's artificial jumps."""
     observations, stations, changes = read_tables(
         spark, folder, "observations", "stations", "station_changes"
     )
     moves = relocations(station_versions(stations, changes))
     months = series.monthly_means(observations, plausible_only=True)
-    return homogenize(months, series.positions(stations), moves)
+    return homogenize(months, series.positions(stations), moves, radius_m)
 
 
-def _as_arrays(months: DataFrame, moves: DataFrame) -> DataFrame:
-    """Return a row per station: its numbered `months`, their `means`, and the months of `moves`."""
+def station_records(months: DataFrame, moves: DataFrame) -> DataFrame:
+    """Return a row per station: its numbered `months`, their `means`, the months of its `moves`,
+    and no findings yet."""
     history = F.sort_array(F.collect_list(F.struct("month", "mean_tavg")))
     # A move late in a month shows only in the next month's mean.
     first_affected = series.month_number(F.date_add("moved_on", 15))
@@ -85,54 +98,97 @@ def _as_arrays(months: DataFrame, moves: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(history["month"].alias("months"), history["mean_tavg"].alias("means"))
         .join(moves.groupBy("id").agg(F.collect_set(first_affected).alias("moves")), "id", "left")
+        .withColumn("found", F.lit(None).cast(FOUND))
+        .withColumn("adjusted", F.col("means"))
+        .withColumn("held", F.array().cast(ArrayType(LONG)))
+        .withColumn("revised", F.lit(True))
     )
 
 
-def _choose_partners(records: DataFrame, places: DataFrame) -> DataFrame:
-    long_enough = records.where(F.size("months") >= FEWEST_COMMON_MONTHS).drop("moves")
-    decades = F.array_distinct(F.transform("months", lambda month: quotient(month, 120)))
-    reporting = long_enough.select("id", F.explode(decades).alias("decade")).join(places, "id")
-    theirs = long_enough.toDF("neighbour_id", "their_months", "their_means")
+def choose_partners(records: DataFrame, places: DataFrame, radius_m: int) -> DataFrame:
+    """Pair each `id` with every `neighbour_id` that is among its best in some decade."""
+    long_enough = records.where(F.size("months") >= FEWEST_COMMON_MONTHS)
+    placed = long_enough.select("id", "months", "means").join(in_space(places), "id")
     best_first = Window.partitionBy("id", "decade").orderBy(F.desc("correlation"), "neighbour_id")
-
-    @F.pandas_udf(DOUBLE)
-    def correlate(*columns: pd.Series) -> pd.Series:
-        return pd.Series(map(_correlation, *columns), dtype=float)
-
     return (
-        nearest_neighbours(reporting, NEIGHBOURHOOD, by=["decade"])
-        # The pairs are narrow but costly, so they are spread by count and not by size.
-        .repartition(records.sparkSession.sparkContext.defaultParallelism, "id")
-        .join(long_enough, "id")
-        .join(theirs, "neighbour_id")
-        .withColumn("correlation", correlate("months", "means", "their_months", "their_means"))
+        compare_in_tiles(placed, [], radius_m, _best_in_tiles, CANDIDATES)
         .withColumn("place", F.row_number().over(best_first))
-        .where((F.col("place") <= PARTNERS) & (F.col("correlation") >= LEAST_CORRELATION))
+        .where(F.col("place") <= PARTNERS)
         .select("id", "neighbour_id")
         .distinct()
     )
 
 
-def _judge(records: DataFrame, partners: DataFrame, current: DataFrame) -> DataFrame:
-    """Make one pass: bring each raw series together with the `current` series of its partners."""
+def revise(judged: DataFrame, partners: DataFrame) -> DataFrame:
+    """Make one pass: judge anew each raw series that has a `revised` partner or no verdict yet.
+
+    Partners count as adjusted so far. A station keeps its verdict unless the new one moves some
+    month by more than `TOLERANCE`. Stations can also hand a jump back and forth, so each notes the
+    sets of breaks that it has `held` and takes none up more than `REFITS` times.
+    """
 
-    @F.pandas_udf(record(**{name: ArrayType(kind) for name, kind in FINDINGS.items()}))
+    @F.pandas_udf(FOUND)
     def find_shifts(*columns: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_find_shifts, *columns), columns=list(FINDINGS))
 
     panels = (
-        partners.join(current.withColumnRenamed("id", "neighbour_id"), "neighbour_id")
+        partners.join(judged.withColumnRenamed("id", "neighbour_id"), "neighbour_id")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("months", "adjusted")).alias("panel"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("neighbour_id", "months", "adjusted"))),
+            F.bool_or("revised"),
+        )
     )
+    compared = judged.join(panels.toDF("id", "panel", "stirred"), "id", "left")
+    due = F.isnull("found") | F.coalesce("stirred", F.lit(False))
+    verdict = find_shifts("months", "means", "moves", F.when(due, F.col("panel")))
+    adjusted = F.zip_with("means", "verdict.adjustment", lambda mean, by: mean + by)
+    change = F.array_max(F.zip_with(adjusted, "adjusted", lambda new, old: F.abs(new - old)))
+    breaks = F.xxhash64(F.transform("verdict.shift", lambda shift: shift != 0))
+    times_held = F.size(F.filter("held", lambda earlier: earlier == breaks))
+    revised = F.col("revised")
+    taken_up = {
+        "found": F.when(revised | F.isnull("found"), F.col("verdict")).otherwise(F.col("found")),
+        "adjusted": F.when(revised | F.isnull("found"), adjusted).otherwise(F.col("adjusted")),
+        "held": F.when(revised, F.array_append("held", breaks)).otherwise(F.col("held")),
+    }
     return (
-        records.join(panels, "id", "left")
-        .withColumn("found", find_shifts("months", "means", "moves", "panel"))
-        .select("id", "months", "means", "found.*")
-        .withColumn("adjusted", F.zip_with("means", "adjustment", lambda mean, by: mean + by))
+        compared.withColumn("verdict", verdict)
+        .withColumn("revised", due & (change > TOLERANCE) & (times_held < REFITS))
+        .withColumns(taken_up)
+        .select(*judged.columns)
     )
 
 
+def _best_in_tiles(members: pa.Table, due: np.ndarray) -> pa.Table:
+    """Correlate the month-to-month changes of all members at once, seasons aside, and return
+    each one's best `PARTNERS` per decade."""
+    months, means = (members[name].to_numpy() for name in ("months", "means"))
+    calendar = np.unique(np.concatenate(months))
+    seen, changes = np.zeros((2, len(members), len(calendar)))
+    for row, (own, values) in enumerate(zip(months, means)):
+        unbroken = np.diff(own) == 1
+        columns = np.searchsorted(calendar, own[1:][unbroken])
+        seen[row, columns] = 1
+        changes[row, columns] = np.diff(_without_seasons(own, values))[unbroken]
+
+    common, totals = seen @ seen.T, changes @ seen.T
+    spread = (common * (changes**2 @ seen.T) - totals**2).clip(min=LEAST_NOISE)
+    correlation = (common * (changes @ changes.T) - totals * totals.T) / np.sqrt(spread * spread.T)
+    correlation = correlation.round(9) * (due & (common >= FEWEST_COMMON_MONTHS - 1))
+
+    found = []
+    for decade in np.unique(calendar // MONTHS_PER_DECADE):
+        reports = seen[:, calendar // MONTHS_PER_DECADE == decade].any(axis=1)
+        scores = correlation * np.outer(reports, reports)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :PARTNERS]
+        rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) >= LEAST_CORRELATION)
+        found.append((rows, best[rows, places], np.full(len(rows), decade, np.int32)))
+    own, other, decade = map(np.concatenate, zip(*found))
+    columns = [members["id"].take(own), members["id"].take(other), decade, correlation[own, other]]
+    return pa.table(columns, CANDIDATES.names)
+
+
 def _without_seasons(months: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Subtract an annual wave, fitted to month-to-month changes so that a step barely moves it."""
     waves = np.column_stack([np.cos(months * np.pi / 6), np.sin(months * np.pi / 6)])
@@ -140,18 +196,6 @@ def _without_seasons(months: np.ndarray, values: np.ndarray) -> np.ndarray:
     return values - waves @ sizes
 
 
-def _correlation(
-    months: np.ndarray, means: np.ndarray, their_months: np.ndarray, their_means: np.ndarray
-) -> float:
-    """Correlate the month-to-month changes of two series, seasons aside."""
-    common, own, theirs = np.intersect1d(months, their_months, True, return_indices=True)
-    if len(common) < FEWEST_COMMON_MONTHS:
-        return np.nan
-    both = _without_seasons(common, np.column_stack([means[own], their_means[theirs]]))
-    changes = np.diff(both.T)
-    return np.corrcoef(changes)[0, 1] if changes.std(axis=1).all() else np.nan
-
-
 def _find_shifts(
     months: np.ndarray, means: np.ndarray, moves: np.ndarray | None, panel: np.ndarray | None
 ) -> tuple[np.ndarray, ...]:

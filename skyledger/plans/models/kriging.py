@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_M, cell_centre, distance_m
 from skyledger.plans.models.fields import cell_centres, cell_products, read_fields
-from skyledger.plans.series import BASE_PERIOD
 from skyledger.plans.spatial.grids import CELL_DEGREES
 from skyledger.schemas import DATE, DOUBLE, record
 
@@ -76,7 +75,7 @@ def krige(fields: DataFrame, covariance: Covariance, degrees: int = FIELD_DEGREE
     """Estimate every cell of a global grid in every month, with its `standard_error`.
 
     Far from all data the estimate relaxes to the month's global level and the error grows to the
-    full variability of a cell.
+    full variability of a cell. A month without any anomaly is zero everywhere, with that error.
     """
     sources, targets = cell_centres(CELL_DEGREES), cell_centres(degrees)
     variance = covariance.shared + covariance.sill + covariance.nugget
@@ -110,7 +109,7 @@ def kriged_anomaly_field(
     spark: SparkSession, folder: str, degrees: int = FIELD_DEGREES
 ) -> DataFrame:
     """Learn how anomalies covary with distance, and complete each month's global field."""
-    fields = read_fields(spark, folder, BASE_PERIOD)
+    fields = read_fields(spark, folder)
     covariance = fit_covariance(fields)
     logger.info("kriging with %s", covariance)
     return krige(fields, covariance, degrees)

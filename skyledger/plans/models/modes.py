@@ -20,7 +20,12 @@ from skyledger.sources.inputs import literal_rows
 MODES = 4
 # Two cells need this many common months before their covariance is trusted halfway.
 HALF_TRUST_MONTHS = 12
-COMPLETION_STEPS = 60
+# The penalty on variance, as a share of the sampling noise, and the weight of the ridge.
+SHRINKAGE = 0.5
+RIDGE = 0.003
+TOLERANCE = 1e-4
+# The error shrinks by a fixed factor per step, and reaches rounding noise long before this many.
+MOST_STEPS = 5_000
 LEAST_NOISE_SHARE = 0.01
 
 CENTRES = cell_centres(CELL_DEGREES)
@@ -40,13 +45,14 @@ class Factors(NamedTuple):
     noise: float
 
 
-def leading_modes(fields: DataFrame, count: int = MODES) -> DataFrame:
+def leading_modes(fields: DataFrame, count: int = MODES, tolerance: float = TOLERANCE) -> DataFrame:
     """Return the patterns (`part` is pattern) and time series (`part` is series) of the modes.
 
     A month's anomaly in a cell is approximated by the sum over modes of series times pattern.
     Patterns are in tenths of a degree and orthogonal by area; series have about unit variance.
     """
-    cells, loadings, shares, noise = _factorize(cell_products(fields).toArrow().to_pandas(), count)
+    products = cell_products(fields).toArrow().to_pandas()
+    cells, loadings, shares, noise = factorize(products, count, tolerance)
 
     def amplitudes(observed: np.ndarray, anomalies: np.ndarray) -> np.ndarray:
         """Fit a month's observed cells, shrinking toward zero where they are few."""
@@ -75,35 +81,53 @@ def leading_modes(fields: DataFrame, count: int = MODES) -> DataFrame:
 
 def anomaly_modes(spark: SparkSession, folder: str, count: int = MODES) -> DataFrame:
     """Extract the leading spatial patterns of monthly anomalies, with their time series."""
-    return leading_modes(read_fields(spark, folder, base_period=None), count)
+    return leading_modes(read_fields(spark, folder), count)
 
 
-def _factorize(products: pd.DataFrame, count: int) -> Factors:
-    """Find the modes of an incomplete covariance matrix.
-
-    Cells that were seldom or never observed together have no covariance worth the name. Each step
-    fills theirs in from the modes found so far, and then improves the modes by subspace iteration.
-    """
+def factorize(products: pd.DataFrame, count: int, tolerance: float = TOLERANCE) -> Factors:
+    """Find the modes of the incomplete covariance matrix that `cell_products` gives."""
     cells, first = np.unique(products["first"], return_inverse=True)
     second = np.searchsorted(cells, products["second"])
-    observed, trust, modelled = np.zeros((3, len(cells), len(cells)))
-    months = products["months"].to_numpy()
-    observed[first, second] = observed[second, first] = products["product"] / months
-    trust[first, second] = trust[second, first] = months / (months + HALF_TRUST_MONTHS)
+    observed, months = np.zeros((2, len(cells), len(cells)))
+    months[first, second] = months[second, first] = products["months"]
+    observed[first, second] = observed[second, first] = products["product"] / products["months"]
     observed *= np.outer(ROOT_AREA[cells], ROOT_AREA[cells])
-    np.fill_diagonal(trust, 1)
+    trust = months / (months + HALF_TRUST_MONTHS)
 
-    basis = np.random.default_rng(0).normal(size=(len(cells), min(count, len(cells))))
-    for _ in range(COMPLETION_STEPS):
-        completed = modelled + trust * (observed - modelled)
-        basis = np.linalg.qr(completed @ basis).Q
-        variances, rotation = np.linalg.eigh(basis.T @ completed @ basis)
-        variances, basis = variances[::-1].clip(min=0), basis @ rotation[:, ::-1]
-        modelled = (basis * variances) @ basis.T
+    # Sampling alone gives the weighted matrix eigenvalues of about this size.
+    errors = trust**2 * np.outer(observed.diagonal(), observed.diagonal()) / months.clip(min=1)
+    noise_level = np.sqrt(errors.sum() / max(len(cells), 1))
+    completed = _complete(observed, trust, SHRINKAGE * noise_level, tolerance)
+    variances, basis = (part[..., ::-1][..., :count] for part in np.linalg.eigh(completed))
 
     total = max(np.trace(observed), variances.sum()) or 1.0
-    real = variances > 1e-9 * total
-    mostly_warm = np.where(basis.sum(axis=0) < 0, -1, 1)
-    loadings = (basis * mostly_warm * np.sqrt(variances))[:, real]
+    real = variances > tolerance * total
+    variances, basis = variances[real], basis[:, real]
+    loadings = basis * np.where(basis.sum(axis=0) < 0, -1, 1) * np.sqrt(variances)
     noise = max(total - variances.sum(), LEAST_NOISE_SHARE * total) / max(len(cells), 1)
-    return Factors(cells, loadings, variances[real] / total, noise)
+    return Factors(cells, loadings, variances / total, noise)
+
+
+def _complete(
+    observed: np.ndarray, trust: np.ndarray, penalty: float, tolerance: float
+) -> np.ndarray:
+    """Fill in the covariances of cells that were seldom or never observed together.
+
+    The result is the covariance matrix with the least trust-weighted squared error, plus `penalty`
+    times its trace, which favours few modes, plus a ridge. That problem is strictly convex, so it
+    has one solution whatever the start, and the last step bounds the distance from it. It is
+    solved by accelerated projected gradients, to within `tolerance` of the observed size.
+    """
+    estimate = ahead = np.zeros_like(observed)
+    rate = 1 / (1 + RIDGE)
+    momentum = (1 - np.sqrt(rate * RIDGE)) / (1 + np.sqrt(rate * RIDGE))
+    close_enough = tolerance * np.linalg.norm(observed) * rate * RIDGE / 2
+    for _ in range(MOST_STEPS):
+        variances, basis = np.linalg.eigh(rate * (ahead + trust * (observed - ahead)))
+        improved = (basis * (variances - rate * penalty).clip(min=0)) @ basis.T
+        if np.linalg.norm(improved - ahead) <= close_enough:
+            return improved
+        overshot = np.vdot(ahead - improved, improved - estimate) > 0
+        ahead = improved if overshot else improved + momentum * (improved - estimate)
+        estimate = improved
+    raise ArithmeticError(f"the covariance did not settle to {tolerance} in {MOST_STEPS} steps")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import difference
 from skyledger.operators import spatial
-from skyledger.operators.joins import measured
-from skyledger.operators.spatial import AXES, CELL, POSITION, SLACK_M
+from skyledger.operators.spatial import POINTS_PER_TILE, POSITION
 from skyledger.plans import series
 from skyledger.schemas import DOUBLE, STRING, record
 from skyledger.scratch import materialize
@@ -21,12 +20,10 @@ from skyledger.sources.inputs import read_tables
 
 NEIGHBOUR_RADIUS_M = 50_000
 FEWEST_COMMON_DAYS = 30
-STATIONS_PER_TILE = 256
 DAYS_PER_YEAR = 366
 # A variance below this share of the mean square is rounding noise on a constant series.
 CONSTANT_BELOW = 1e-13
 
-MEETING = ["year", *CELL]
 SUMS = ["days", "sum_a", "sum_b", "squares_a", "squares_b", "products"]
 PAIR_SUMS = record(id_a=STRING, id_b=STRING, **dict.fromkeys(SUMS, DOUBLE))
 
@@ -35,21 +32,14 @@ def neighbour_correlation(
     spark: SparkSession,
     folder: str,
     radius_m: int = NEIGHBOUR_RADIUS_M,
-    stations_per_tile: int = STATIONS_PER_TILE,
+    stations_per_tile: int = POINTS_PER_TILE,
 ) -> DataFrame:
     """Correlate the day-to-day changes in mean temperature of every two stations in range."""
     observations, stations = read_tables(spark, folder, "observations", "stations")
     places = materialize(spatial.in_space(series.positions(stations)))
     years = materialize(_yearly_steps(observations).join(places.drop(*POSITION), "id"))
-
-    def multiply(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        *_, low_tile, high_tile = key
-        return _pair_sums(members, radius_m, across_tiles=low_tile != high_tile)
-
     pairs = (
-        _tiled_meetings(years, radius_m, stations_per_tile)
-        .groupBy(*MEETING, "low_tile", "high_tile")
-        .applyInArrow(multiply, PAIR_SUMS)
+        spatial.compare_in_tiles(years, ["year"], radius_m, _sums, PAIR_SUMS, stations_per_tile)
         .groupBy("id_a", "id_b")
         .agg(*(F.sum(name).alias(name) for name in SUMS))
         .where(F.col("days") >= FEWEST_COMMON_DAYS)
@@ -86,49 +76,15 @@ def _yearly_steps(observations: DataFrame) -> DataFrame:
     )
 
 
-def _tiled_meetings(years: DataFrame, radius_m: int, stations_per_tile: int) -> DataFrame:
-    """Send each station-year to the cells and pairs of tiles in which it meets its neighbours.
-
-    It is `resident` in its own cell and visits only the higher cells in reach, so two stations
-    meet exactly once with one of them at home.
-    """
-    edge = 2 * radius_m
-    here = F.array(*CELL)
-    homed = spatial.home_cell(years, edge).withColumn("home", here)
-    visits = (
-        spatial.cells_in_reach(homed, edge, radius_m)
-        .where(here >= F.col("home"))
-        .select(*MEETING, "id", *AXES, "days", "steps", (here == F.col("home")).alias("resident"))
-    )
-    meetings = (
-        visits.groupBy(*MEETING)
-        .agg(F.count("*").alias("stations"), F.bool_or("resident").alias("hosted"))
-        .where(F.col("hosted") & (F.col("stations") > 1))
-        .select(*MEETING, F.ceil(F.col("stations") / stations_per_tile).alias("tiles"))
-    )
-    both = ["tile", "other_tile"]
-    return (
-        visits.join(measured(meetings), MEETING)
-        .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"low_tile": F.least(*both), "high_tile": F.greatest(*both)})
-        .drop("tiles", "other_tile")
-    )
-
-
-def _pair_sums(members: pa.Table, radius_m: int, across_tiles: bool) -> pa.Table:
-    """Return the `SUMS` over the common days of each two members that might be in range."""
-    members = members.sort_by("id")
+def _sums(members: pa.Table, due: np.ndarray) -> pa.Table:
+    """Return the `SUMS` over the common days of each two members that are due."""
     days, steps = (members[name].combine_chunks() for name in ("days", "steps"))
     cells = days.value_parent_indices().to_numpy(), days.flatten().to_numpy()
     seen, values = np.zeros((2, len(members), DAYS_PER_YEAR))
     seen[cells], values[cells] = 1, steps.flatten().to_numpy()
 
-    resident, tile, *axes = (members[name].to_numpy() for name in ("resident", "tile", *AXES))
-    near = sum(np.subtract.outer(axis, axis) ** 2 for axis in axes) <= (radius_m + SLACK_M) ** 2
-    due = np.logical_or.outer(resident, resident) & (np.not_equal.outer(tile, tile) == across_tiles)
     common, totals, squares = seen @ seen.T, values @ seen.T, values**2 @ seen.T
-    a, b = np.nonzero(np.triu(near & due & (common > 0), 1))
+    a, b = np.nonzero(np.triu(due & (common > 0), 1))
     sums = (common, totals, totals.T, squares, squares.T, values @ values.T)
     ids = members["id"]
     return pa.table([ids.take(a), ids.take(b), *(one[a, b] for one in sums)], PAIR_SUMS.names)

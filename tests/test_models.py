@@ -7,14 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from skyledger.plans.models import fields, geography, kriging
+from skyledger.functions.geo import grid_cell
+from skyledger.operators.reshape import union_all
+from skyledger.plans.models import fields, geography, homogenization, kriging
 from skyledger.plans.models.daily_mean import train_daily_mean
 from skyledger.plans.models.flags import train_flag_model
 from skyledger.plans.models.forecast import train_forecast
 from skyledger.plans.models.homogenization import homogenized_series
-from skyledger.plans.models.modes import leading_modes
-from skyledger.plans.series import read_observations
+from skyledger.plans.models.modes import TOLERANCE, factorize, leading_modes
+from skyledger.plans.series import positions, read_observations
+from skyledger.plans.spatial.grids import CELL_DEGREES
 from skyledger.schemas import DATE, DOUBLE, STRING, record
+from skyledger.scratch import materialize
 from skyledger.sources.inputs import literal_rows
 from tests.samples import frame, month_of_means, reading, rows_of, station
 
@@ -134,13 +138,98 @@ def test_homogenization_removes_jumps_and_keeps_the_climate(spark, inputs):
     assert adjusted == pytest.approx(np.concatenate(list(truth.values())), abs=1.5)
 
 
+def monthly_rows(spark, series_by_id, months=MONTHS):
+    rows = [(one, *pair) for one, means in series_by_id.items() for pair in zip(months, means)]
+    return literal_rows(spark, rows, record(id=STRING, month_start=DATE, mean_tavg=DOUBLE))
+
+
+def no_moves(spark):
+    return literal_rows(spark, [], record(id=STRING, moved_on=DATE))
+
+
+def test_best_partner_is_found_behind_a_crowd_of_nearer_stations(spark):
+    rng = np.random.default_rng(5)
+    weather = rng.normal(0, 20, len(MONTHS))
+    means = {f"near{n}": weather + rng.normal(0, 15, len(MONTHS)) for n in range(300)}
+    stations = [station(one, 50 + n / 1000) for n, one in enumerate(means)]
+    stations += [station("own", 50.0), station("twin", 58.0), station("beyond", 59.5)]
+    means |= dict.fromkeys(["own", "twin", "beyond"], weather)
+    records = homogenization.station_records(monthly_rows(spark, means), no_moves(spark))
+    places = positions(frame(spark, "stations", stations))
+    chosen = homogenization.choose_partners(records, places, 1_000_000).where("id = 'own'")
+    partners = {row.neighbour_id for row in chosen.collect()}
+    assert len(partners) == homogenization.PARTNERS
+    assert "twin" in partners and "beyond" not in partners
+
+
+def test_a_further_pass_over_all_stations_changes_nothing(spark, data_dir, monkeypatch):
+    revise, changed_by_another_pass = homogenization.revise, []
+
+    def watched(judged, partners):
+        result = materialize(revise(judged, partners))
+        if result.where("revised").isEmpty():
+            again = revise(result.withColumn("revised", F.lit(True)), partners)
+            changed_by_another_pass.append(again.where("revised").count())
+        return result
+
+    monkeypatch.setattr(homogenization, "revise", watched)
+    assert not homogenized_series(spark, f"{data_dir}/sf0.01").where("shift <> 0").isEmpty()
+    assert changed_by_another_pass == [0]
+
+
+def test_short_and_old_records_contribute_and_every_month_has_a_field(spark):
+    months = [date(year, month, 1) for year in (1900, 1901) for month in range(1, 13)]
+    weather = np.random.default_rng(6).normal(0, 10, 12)
+    truth = np.concatenate([weather, -weather])
+    climate = truth + 80 * np.cos(np.arange(24) * np.pi / 6)
+    # No station has a calendar month twice, but each overlaps with the next.
+    parts = [
+        monthly_rows(spark, {f"S{first}": climate[first : first + 10] + 9 * first}, months[first:])
+        for first in (0, 7, 14)
+    ]
+    parts.append(monthly_rows(spark, {"alone": [5.0]}, [date(1800, 1, 1)]))
+    stations = [station("S0"), station("S7"), station("S14"), station("alone", -40.0)]
+    anomalies = fields.joint_anomalies(union_all(parts), frame(spark, "stations", stations))
+    lone, *linked = (row[1] for row in rows_of(anomalies, "month_start", "anomaly"))
+    assert lone is None and linked == pytest.approx(truth)
+
+    field = kriging.krige(fields.monthly_fields(anomalies), kriging.Covariance(9, 12, 1e6, 4), 30)
+    assert field.count() == 25 * 6 * 12
+    unknown = field.where("year(month_start) = 1800").select("anomaly", "standard_error")
+    assert rows_of(unknown.distinct()) == [(0, 5)]
+
+
 def fields_of(spark, places, anomalies, seen):
-    rows = [(f"S{n}", MONTHS[month], anomalies[month, n]) for month, n in zip(*np.nonzero(seen))]
-    stations = frame(
-        spark, "stations", [station(f"S{n}", *place) for n, place in enumerate(places)]
-    )
-    schema = record(id=STRING, month_start=DATE, anomaly=DOUBLE)
-    return fields.monthly_fields(literal_rows(spark, rows, schema), stations)
+    rows = [
+        (*places[n], date(2000 + month // 12, month % 12 + 1, 1), anomalies[month, n])
+        for month, n in zip(*np.nonzero(seen))
+    ]
+    schema = record(latitude=DOUBLE, longitude=DOUBLE, month_start=DATE, anomaly=DOUBLE)
+    cell = grid_cell("latitude", "longitude", CELL_DEGREES)
+    return fields.monthly_fields(literal_rows(spark, rows, schema).withColumn("cell", cell))
+
+
+def test_modes_are_recovered_although_most_cells_never_overlap(spark):
+    rng = np.random.default_rng(7)
+    places = np.array([(lat, lon + 2.5) for lat in (-2.5, 2.5) for lon in range(-180, 180, 10)])
+    patterns = np.array([30 * np.sign(places[:, 0]), 25 * np.cos(np.radians(places[:, 1]))])
+    truth = rng.normal(size=(3000, 2)) @ patterns
+    age = (np.arange(3000)[:, None] - rng.permutation(72) * 3000 // 72) % 3000
+    observed = fields_of(spark, places, truth + rng.normal(0, 3, truth.shape), age < 600)
+    products = fields.cell_products(observed).toArrow().to_pandas()
+    assert len(products) < 0.45 * 72 * 73 / 2
+    found = factorize(products, 2).loadings
+    assert all(abs(np.corrcoef(found[:, mode], patterns[mode])[0, 1]) > 0.95 for mode in range(2))
+
+
+def test_modes_are_settled_or_else_refused(spark, data_dir, monkeypatch):
+    observed = fields.read_fields(spark, f"{data_dir}/sf0.01")
+    products = fields.cell_products(observed).toArrow().to_pandas()
+    usual, tight = (factorize(products, 4, TOLERANCE / factor) for factor in (1, 100))
+    assert usual.loadings == pytest.approx(tight.loadings, abs=0.01)
+    monkeypatch.setattr("skyledger.plans.models.modes.MOST_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        factorize(products, 4)
 
 
 def test_modes_recover_planted_patterns_from_a_gappy_record(spark):
