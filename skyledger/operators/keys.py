@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import quotient
+from skyledger.operators.joins import measured
 from skyledger.operators.reshape import sort_by_key
 from skyledger.schemas import INT, LONG, record
 from skyledger.scratch import materialize
@@ -20,6 +21,7 @@ from skyledger.sources.inputs import literal_rows
 
 # Up to this counted size, a dimension is one part and needs no cutting.
 SMALL_DIMENSION = 10_000
+LARGEST_KEY = 2**31 - 1
 # The least and the most that one task numbers, and so writes to one file.
 ROWS_PER_TASK = (250_000, 16_000_000)
 
@@ -43,20 +45,52 @@ def ordered_ids(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     return placed.join(F.broadcast(shift_per_part), "_part").select(number, *rows.columns)
 
 
-def surrogate_keys(members: DataFrame, start: int = 1, small: int = SMALL_DIMENSION) -> DataFrame:
+def surrogate_keys(
+    members: DataFrame, start: int = 1, small: int = SMALL_DIMENSION, total: int | None = None
+) -> DataFrame:
     """Give dimension members an integer `id`, ordered by all their columns from left to right.
 
     The same members therefore get the same keys in every run. Up to `small` of them, which is
     counted first, are sorted in one partition. More are sorted in ranges, with a stored number
-    that tells exact copies apart so that a mass of them spreads over several ranges.
+    that tells exact copies apart so that a mass of them spreads over several ranges. `total`
+    saves the counting if the caller knows it.
     """
-    if members.count() <= small:
-        in_order = members.repartition(1).sortWithinPartitions(*members.columns)
+    total = members.count() if total is None else total
+    if start + total - 1 > LARGEST_KEY:
+        raise OverflowError(f"{total} keys from {start} on do not fit 32 bits")
+    if total <= small:
+        in_order = members.coalesce(1).sortWithinPartitions(*members.columns)
         numbered = in_order.withColumn("id", F.monotonically_increasing_id() + start)
     else:
         distinct = materialize(members.withColumn("_copy", F.monotonically_increasing_id()))
         numbered = ordered_ids(distinct, distinct.columns, "id", start)
-    return numbered.select(F.col("id").try_cast("int").alias("id"), *members.columns)
+    return numbered.select(F.col("id").cast("int"), *members.columns)
+
+
+def next_id(rows: DataFrame) -> int:
+    """Return the first `id` above all those in use."""
+    return (rows.select(F.max("id")).first()[0] or 0) + 1
+
+
+def stable_keys(members: DataFrame, stored: DataFrame, natural_key: Sequence[str]) -> DataFrame:
+    """Give each member the `id` that `stored` has for its natural key, or else one above all.
+
+    Where a natural key repeats, the members and the stored rows pair up in the order of their
+    columns. Nulls equal each other.
+    """
+
+    def by_occurrence(rows: DataFrame) -> DataFrame:
+        numbered = surrogate_keys(rows.select(F.struct(*natural_key).alias("_key"), "*"))
+        firsts = numbered.groupBy("_key").agg(F.min("id").alias("_first"))
+        joined = numbered.join(measured(firsts), "_key")
+        return joined.withColumn("_nth", F.col("id") - F.col("_first")).drop("id", "_first")
+
+    known = by_occurrence(stored.select(*members.columns, F.col("id").alias("_stored")))
+    known = known.select("_key", "_nth", F.col("_stored").alias("id"))
+    matched = by_occurrence(members).join(known, ["_key", "_nth"], "left")
+    matched = materialize(matched.select("id", *members.columns))
+    newcomers = surrogate_keys(matched.where(F.isnull("id")).drop("id"), next_id(stored))
+    return matched.where(F.isnotnull("id")).union(newcomers)
 
 
 def group_sizes(rows: DataFrame, group: str) -> dict[Any, int]:
@@ -71,6 +105,7 @@ def fact_row_ids(
     block: Column,
     start: int = 1,
     sizes: Mapping[Any, int] | None = None,
+    blocks: DataFrame | None = None,
     rows_per_task: int | None = None,
 ) -> DataFrame:
     """Give rows a gapless `id` from `start`, in the order of `group` and then of `key`.
@@ -78,8 +113,8 @@ def fact_row_ids(
     This takes one shuffle and, unlike `ordered_ids`, no copy of the rows. It leaves them sorted
     and ready to be written partitioned by `group`. Small groups are dealt out whole. A large one
     is cut between values of `block`, which must never fall as the key rises, never be null, and
-    cover a limited number of rows each. `rows` is read more than once and should be stored;
-    `sizes` saves a pass if the caller has `group_sizes` already.
+    cover a limited number of rows each. `rows` should be stored. It is read only once if the
+    caller has its `group_sizes` and `blocks`, the `count` per group and `block`, already.
     """
     spark = rows.sparkSession
     sizes = group_sizes(rows, group) if sizes is None else sizes
@@ -94,18 +129,19 @@ def fact_row_ids(
     offset_per_group = literal_rows(spark, zip(groups, turns, ids_before), schema)
     placed = rows.join(F.broadcast(offset_per_group), group)
     if max(sizes.values(), default=0) > rows_per_task:
-        placed = _cut_groups(placed.withColumn("_block", block), group, rows_per_task)
+        blocks = rows.groupBy(group, block.alias("block")).count() if blocks is None else blocks
+        placed = _cut_groups(placed.withColumn("_block", block), blocks, group, rows_per_task)
 
     dealt = placed.repartitionById(max(cores, ceil(total / rows_per_task)), "_turn")
     position = F.row_number().over(Window.partitionBy(group, "_turn", "_before").orderBy(*key))
     return dealt.select((F.col("_before") + position).alias("id"), *rows.columns)
 
 
-def _cut_groups(placed: DataFrame, group: str, rows_per_task: int) -> DataFrame:
+def _cut_groups(placed: DataFrame, blocks: DataFrame, group: str, rows_per_task: int) -> DataFrame:
     """Advance each row's offset and turn by the rows in its group's earlier blocks."""
-    earlier = F.sum("count").over(Window.partitionBy(group).orderBy("_block")) - F.col("count")
-    blocks = placed.groupBy(group, "_block").count().withColumn("_earlier", earlier).drop("count")
-    return placed.join(materialize(blocks), [group, "_block"]).withColumns(
+    earlier = F.sum("count").over(Window.partitionBy(group).orderBy("block")) - F.col("count")
+    offsets = blocks.select(group, F.col("block").alias("_block"), earlier.alias("_earlier"))
+    return placed.join(offsets, [group, "_block"]).withColumns(
         {
             "_before": F.col("_before") + F.col("_earlier"),
             "_turn": F.col("_turn") + quotient(F.col("_earlier"), rows_per_task),

@@ -29,6 +29,16 @@ def stamp_validity(members: DataFrame, start: date = BEGINNING, end: date = FORE
     )
 
 
+def current(dimension: DataFrame) -> DataFrame:
+    """Leave out the retired members, to which no new row may refer."""
+    return dimension.where(~F.col("is_current").eqNullSafe(False))
+
+
+def retire(members: DataFrame) -> DataFrame:
+    """Mark members as no longer listed, since a day that is not known."""
+    return members.withColumns({"is_current": F.lit(False), "end_ts": F.lit(None).cast(DATE)})
+
+
 def add_unknown_member(dimension: DataFrame, **overrides: Any) -> DataFrame:
     """Add the row that stands for "not known": id 0, version 1, `overrides`, otherwise null."""
     values = {"id": UNKNOWN_ID, "version": 1, **overrides}

@@ -2,7 +2,8 @@
 
 A report `name` may have a file `name.sql` beside its module. The SQL is written for DuckDB, with
 the input tables as views, and puts obviousness before speed. It can build on the relations that
-`shared_relations.sql` defines.
+`shared_relations.sql` defines. `{other}` stands for the result of another report, and
+`{other of rows}` for that result with the relation `rows` as the observations.
 """
 
 import inspect
@@ -11,12 +12,22 @@ from collections.abc import Callable
 from pathlib import Path
 
 SHARED_RELATIONS = Path(__file__).with_name("shared_relations.sql")
+OTHER_REPORT = re.compile(r"\{([a-z_]+)(?: of (\w+))?\}")
 
 
 def sql_definition(report: Callable) -> str | None:
     """Return a report's SQL, ready to run, or None if it has none."""
     file = Path(inspect.getfile(report)).with_name(f"{report.__name__}.sql")
-    return with_shared_relations(file.read_text(encoding="utf-8")) if file.exists() else None
+    return _expanded(file) if file.exists() else None
+
+
+def _expanded(file: Path) -> str:
+    def subquery(mention: re.Match) -> str:
+        name, observations = mention.groups(default="observations")
+        sql = _expanded(next(SHARED_RELATIONS.parent.rglob(f"{name}.sql")))
+        return f"({sql.replace('FROM observations', f'FROM {observations}')})"
+
+    return OTHER_REPORT.sub(subquery, with_shared_relations(file.read_text(encoding="utf-8")))
 
 
 def with_shared_relations(query: str) -> str:

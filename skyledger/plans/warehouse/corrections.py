@@ -5,36 +5,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.checks import accepted, check_not_null, enforce, refused
-from skyledger.operators.keys import group_sizes, surrogate_keys
+from skyledger.operators.checks import accepted, refused
+from skyledger.operators.keys import group_sizes, next_id, surrogate_keys
 from skyledger.operators.reshape import distinct_keys, latest_per_key
-from skyledger.operators.versions import stamp_validity
+from skyledger.operators.versions import current, stamp_validity
 from skyledger.plans.series import MEASURES
 from skyledger.plans.warehouse import model
-from skyledger.plans.warehouse.dimensions import key_offences, link_countries
+from skyledger.plans.warehouse.dimensions import link_countries, publish_members
 from skyledger.plans.warehouse.facts import (
+    checked_facts,
     fact_candidates,
-    fact_offences,
     load_facts,
     loaded_warehouse,
-    next_id,
-    number_facts,
     stored_facts,
 )
-from skyledger.plans.warehouse.mart import publish_mart
+from skyledger.plans.warehouse.journal import (
+    MERGED_CHANGES,
+    READING_KEY,
+    apply_changes,
+    quarantine_keyless,
+    winning_changes,
+)
+from skyledger.plans.warehouse.mart import mart_rows, publish_mart
 from skyledger.plans.warehouse.model import Spec, Warehouse
 from skyledger.plans.warehouse.staging import stage_columnar
-from skyledger.schemas import INT, LONG, OBSERVATION_COLUMNS, SOURCE_TABLES, STRING, record
-from skyledger.scratch import materialize, materialized
+from skyledger.plans.warehouse.view import flat_view, station_places, unkeyed_facts
+from skyledger.schemas import INT, LONG, STRING, record
+from skyledger.scratch import Workspace, materialize, materialized
 from skyledger.session import side_by_side
 from skyledger.sources.inputs import read_tables
-from skyledger.sources.tables import Table, clustered, insert_select
-
-READING_KEY = ["file_year", "id", "date", "element"]
-CHANGE_ORDER = ["issued_at", "change_id"]
+from skyledger.sources.tables import append_unseen, insert_select
 
-MERGED_CHANGES = Spec("stage", "merged_changes", SOURCE_TABLES["observation_changes"])
-REFUSED_CHANGES = Spec("quarantine", "keyless_changes", SOURCE_TABLES["observation_changes"])
 ALL_READINGS = Spec(
     "stage",
     "all_readings",
@@ -52,23 +53,6 @@ ALL_READINGS = Spec(
 )
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """Return the last-issued change of each reading; changes without a whole key are left out."""
-    return latest_per_key(changes.dropna(subset=READING_KEY), READING_KEY, CHANGE_ORDER)
-
-
-def apply_changes(observations: DataFrame, winners: DataFrame) -> DataFrame:
-    """Put each winning change in place of all rows of its key; a delete leaves none."""
-    untouched = observations.join(winners.select(*READING_KEY), READING_KEY, "left_anti")
-    current = clustered(winners.where(F.col("change_type") != "delete"), "file_year")
-    return untouched.select(*OBSERVATION_COLUMNS).union(current.select(*OBSERVATION_COLUMNS))
-
-
-def quarantine_keyless(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Set aside the changes that do not say which reading they mean, each of them once."""
-    _append_unseen(warehouse.table(REFUSED_CHANGES), check_not_null(changes, READING_KEY))
-
-
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> list[int]:
     """Merge a feed into the staged observations, and return the years that it touched.
 
@@ -118,35 +102,30 @@ def admit_stations(
     # Late members have the highest keys, so the scan can skip all older files by their footers.
     loaded = table.read().where(F.col("station_id") >= members.select(F.min("id")).first()[0])
     days = fact_candidates(theirs, members)
-    with materialized(days.join(loaded, ["station_id", "year", "date"], "left_anti")) as missing:
-        facts = accepted(missing).drop("station_code")
-        start, _, _ = side_by_side(
+    with Workspace() as work:
+        missing = work.store(days.join(loaded, ["station_id", "year", "date"], "left_anti"))
+        start, _ = side_by_side(
             warehouse.spark,
             partial(next_id, table.read()),
-            partial(enforce, fact_offences(warehouse, facts)),
-            partial(_append_unseen, warehouse.table(model.REFUSED_DAYS), refused(missing)),
+            partial(append_unseen, refused(missing), warehouse.table(model.REFUSED_DAYS)),
         )
-        table.append(number_facts(facts, start))
+        numbered, _ = checked_facts(warehouse, accepted(missing).drop("station_code"), start, work)
+        table.append(numbered)
     return stored_facts(warehouse).where(F.col("id") >= start)
 
 
 def _add_members(warehouse: Warehouse, announced: DataFrame) -> DataFrame:
-    """Make sure that the announced stations are members, and return their keys."""
-    dimension = warehouse.table(model.DIM_STATIONS)
-    linked = accepted(link_countries(announced, warehouse.read(model.DIM_COUNTRIES)))
+    """Make sure that the announced stations are current members, and return their keys."""
+    dimension, countries = warehouse.table(model.DIM_STATIONS), warehouse.read(model.DIM_COUNTRIES)
+    linked = accepted(link_countries(announced, current(countries)))
     known = dimension.read()
-    newcomers = linked.join(distinct_keys(known, ["station_id"]), "station_id", "left_anti")
-    extended = known.unionByName(stamp_validity(surrogate_keys(newcomers, next_id(known))))
-    enforce(key_offences(extended))
-    dimension.rewrite(extended)
-    members = dimension.read().join(linked.select("station_id"), "station_id", "left_semi")
+    listed = distinct_keys(current(known), ["station_id"])
+    newcomers = surrogate_keys(linked.join(listed, "station_id", "left_anti"), next_id(known))
+    publish_members(dimension, known.unionByName(stamp_validity(newcomers)), country_id=countries)
+    members = current(dimension.read()).join(linked.select("station_id"), "station_id", "left_semi")
     return materialize(members.select("id", "station_id"))
 
 
-def _append_unseen(table: Table, rows: DataFrame) -> None:
-    table.append(rows.select(*table.schema.names).distinct().subtract(table.read()))
-
-
 def merge_observation_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the observations, merge the publisher's changes into them, and return the result."""
     observations, changes = read_tables(spark, folder, "observations", "observation_changes")
@@ -167,6 +146,47 @@ def reload_changed_years(spark: SparkSession, folder: str) -> DataFrame:
     return stored_facts(warehouse).drop("station_id").withColumn("reloaded", reloaded)
 
 
+def corrected_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the mart, carry the feed of corrections through every layer, and return the mart."""
+    observations, changes = read_tables(spark, folder, "observations", "observation_changes")
+    warehouse = loaded_warehouse(spark, folder)
+    side_by_side(
+        spark, partial(stage_columnar, warehouse, observations), partial(publish_mart, warehouse)
+    )
+    years = apply_feed(warehouse, changes)
+    return warehouse.read(model.MART).withColumn("republished", F.col("year").isin(years))
+
+
+def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Return the station-days that are added, removed or revised in a new edition of the mart."""
+    day = ["year", "station_id", "date"]
+
+    def temperatures(edition: DataFrame, name: str) -> DataFrame:
+        once = edition.groupBy(*day).agg(*(F.max(one).alias(f"{name}_{one}") for one in MEASURES))
+        return once.select(*day, F.struct(*once.drop(*day).columns).alias(name))
+
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("revised")
+    both = temperatures(old, "old").join(temperatures(new, "new"), day, "full")
+    differing = both.where(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select(*day, change.alias("change"), "old.*", "new.*")
+
+
+def mart_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """List the station-days of the mart that the feed of corrections adds, removes or revises.
+
+    Only the days that a change names can differ, so both editions are computed for these alone.
+    """
+    observations, changes = read_tables(spark, folder, "observations", "observation_changes")
+    places = station_places(*read_tables(spark, folder, "stations", "countries"))
+    winners = materialize(winning_changes(changes))
+    day = ["file_year", "id", "date"]
+    before = materialize(observations.join(distinct_keys(winners, day), day, "left_semi"))
+    after = apply_changes(before, winners)
+    return compare_editions(
+        *(mart_rows(flat_view(unkeyed_facts(readings), places)) for readings in (before, after))
+    )
+
+
 def late_station_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Load the facts, admit the stations announced since, and return the facts recovered."""
     inputs = read_tables(spark, folder, "observations", "stations", "station_changes")

@@ -12,8 +12,9 @@ SELECT key AS id, d AS date, (d - DATE '1970-01-01') * 86400 AS epoch,
        q AS first_day_of_quarter, last_day(q + 70) AS last_day_of_quarter,
        make_date(year(d), 1, 1) AS first_day_of_year,
        make_date(year(d), 12, 31) AS last_day_of_year,
-       strftime(d, '%m%Y') AS mmyyyy, strftime(d, '%m%d%Y') AS mmddyyyy, isodow(d) > 5 AS weekend
-FROM (SELECT DISTINCT date AS key, day AS d, date_trunc('week', day)::DATE AS w,
-             date_trunc('quarter', day)::DATE AS q
-      FROM dated
-      WHERE day IS NOT NULL)
+       strftime(d, '%m%Y') AS mmyyyy, strftime(d, '%m%d%Y') AS mmddyyyy, isodow(d) > 5 AS weekend,
+       coalesce(observations, 0) AS observations
+FROM (SELECT DATE '1750-01-01' + range::INT AS d, strftime(d, '%Y%m%d')::INT AS key,
+             date_trunc('week', d)::DATE AS w, date_trunc('quarter', d)::DATE AS q
+      FROM range(100001))
+LEFT JOIN (SELECT date AS key, count(*) AS observations FROM observations GROUP BY date) USING (key)

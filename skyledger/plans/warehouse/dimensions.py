@@ -1,13 +1,15 @@
 """The five dimensions: calendar, countries, states, stations and inventory.
 
-Natural keys are not assumed to be unique: every source row becomes a member. Surrogate keys follow
-the order of the members, so the same input always gets the same keys. Other input may get other
-keys, so facts must be reloaded after the stations change, unless `admit_stations` adds them.
+Natural keys are not assumed to be unique: every source row becomes a member. A first load numbers
+the members in their order. From then on a key stays with its member and is never given to another:
+newcomers are numbered above all keys, and a member that a new list lacks is retired, not removed.
+Stored facts therefore lead to the right station at every moment of a reload.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import Calendar
@@ -22,14 +24,26 @@ from skyledger.operators.checks import (
     refused,
 )
 from skyledger.operators.joins import Link, join_left_detail, join_prefix_lookup, join_snowflake
-from skyledger.operators.keys import surrogate_keys
-from skyledger.operators.reshape import distinct_keys, project_rename
-from skyledger.operators.versions import UNKNOWN_ID, VALIDITY, add_unknown_member, stamp_validity
+from skyledger.operators.keys import stable_keys, surrogate_keys
+from skyledger.operators.reshape import project_rename
+from skyledger.operators.versions import (
+    UNKNOWN_ID,
+    VALIDITY,
+    add_unknown_member,
+    current,
+    retire,
+    stamp_validity,
+)
+from skyledger.plans.series import dated
 from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.model import Spec, Warehouse
 from skyledger.schemas import STATION_ATTRIBUTES
+from skyledger.scratch import materialized
 from skyledger.session import side_by_side
 from skyledger.sources.inputs import read_table, read_tables
+from skyledger.sources.tables import Table
+
+STATION_KEY = ["station_id", "country_id"]
 
 
 def key_offences(dimension: DataFrame) -> dict[str, DataFrame]:
@@ -45,11 +59,38 @@ def load_calendar(warehouse: Warehouse) -> None:
     warehouse.table(model.DIM_CALENDAR).replace(days)
 
 
+def publish_members(table: Table, dimension: DataFrame, **parents: DataFrame) -> None:
+    """Compute a dimension once, check it, and put it in place of the stored one.
+
+    `parents` gives, for each column that is a foreign key, the dimension to which it leads.
+    """
+
+    def check(saved: DataFrame) -> None:
+        orphans = {
+            f"unknown {key}": saved.join(parent.select(F.col("id").alias(key)), key, "left_anti")
+            for key, parent in parents.items()
+        }
+        enforce(key_offences(saved) | orphans)
+
+    table.rewrite(dimension, check=check)
+
+
+def _new_edition(
+    table: Table, members: DataFrame, natural_key: Sequence[str], total: int | None = None
+) -> DataFrame:
+    """Key and stamp a whole list of members, and add as retired the stored ones that it lacks."""
+    if not table.has_files():
+        return stamp_validity(surrogate_keys(members, total=total))
+    stored = table.read().where(F.col("id") != UNKNOWN_ID)
+    listed = stamp_validity(stable_keys(members, stored, natural_key))
+    return listed.unionByName(retire(stored.join(listed, "id", "left_anti")))
+
+
 def load_code_list(warehouse: Warehouse, spec: Spec, codes: DataFrame) -> None:
-    """Replace the country or the state dimension with a list of `code` and `name`."""
-    dimension = add_unknown_member(stamp_validity(surrogate_keys(codes.select("code", "name"))))
-    enforce(key_offences(dimension))
-    warehouse.table(spec).replace(dimension)
+    """Make a list of `code` and `name` the current members of the country or state dimension."""
+    table = warehouse.table(spec)
+    members = _new_edition(table, codes.select("code", "name"), ["code"])
+    publish_members(table, add_unknown_member(members))
 
 
 def link_countries(stations: DataFrame, dim_countries: DataFrame) -> DataFrame:
@@ -68,25 +109,25 @@ def link_countries(stations: DataFrame, dim_countries: DataFrame) -> DataFrame:
 
 
 def load_stations(warehouse: Warehouse, stations: DataFrame, strict: bool = False) -> None:
-    """Replace the station dimension; the countries must be loaded."""
-    countries = warehouse.read(model.DIM_COUNTRIES)
-    linked = link_countries(stations, countries)
-    if strict:
-        enforce({"station without a country": refused(linked)})
-    members = stamp_validity(surrogate_keys(accepted(linked)))
-    dimension = add_unknown_member(members, country_id=UNKNOWN_ID)
-    orphans = check_foreign_key(dimension, "country_id", countries, "id")
-    enforce({**key_offences(dimension), "unknown country key": orphans})
-    side_by_side(
-        warehouse.spark,
-        partial(warehouse.table(model.REFUSED_STATIONS).replace, refused(linked)),
-        partial(warehouse.table(model.DIM_STATIONS).replace, dimension),
-    )
+    """Make a list of stations the current members of their dimension; countries must be loaded."""
+    table, countries = warehouse.table(model.DIM_STATIONS), warehouse.read(model.DIM_COUNTRIES)
+    counted = Observation()
+    linking = link_countries(stations, current(countries))
+    with materialized(linking.observe(counted, F.count("country_id").alias("total"))) as linked:
+        if strict:
+            enforce({"station without a country": refused(linked)})
+        members = _new_edition(table, accepted(linked), STATION_KEY, counted.get["total"])
+        dimension = add_unknown_member(members, country_id=UNKNOWN_ID)
+        side_by_side(
+            warehouse.spark,
+            partial(warehouse.table(model.REFUSED_STATIONS).replace, refused(linked)),
+            partial(publish_members, table, dimension, country_id=countries),
+        )
 
 
 def load_inventory(warehouse: Warehouse, inventory: DataFrame) -> None:
     """Replace the inventory dimension, in which every loaded station has at least one row."""
-    stations = warehouse.read(model.DIM_STATIONS).select("id", "station_id")
+    stations = current(warehouse.read(model.DIM_STATIONS)).select("id", "station_id")
     claims = inventory.select(F.col("id").alias("station_id"), "element", "firstyear", "lastyear")
     dimension = stamp_validity(join_left_detail(stations, claims, "station_id"))
     enforce({"unknown station key": check_foreign_key(dimension, "id", stations, "id")})
@@ -120,11 +161,12 @@ def load_dimensions(warehouse: Warehouse) -> None:
 
 
 def dim_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the date dimension and return the days of it on which something was observed."""
+    """Build the date dimension and return every day of it, with its number of observations."""
     warehouse = Warehouse.temporary(spark)
     load_calendar(warehouse)
-    observed = distinct_keys(read_table(spark, folder, "observations"), ["date"]).toDF("id")
-    return warehouse.read(model.DIM_CALENDAR).join(observed, "id", "left_semi")
+    observations = dated(read_table(spark, folder, "observations"))
+    counts = observations.groupBy("date").count().toDF("id", "observations")
+    return warehouse.read(model.DIM_CALENDAR).join(counts, "id", "left").fillna(0, "observations")
 
 
 def dim_countries(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,23 +4,25 @@ A fact's `year` is that of the file which delivered it, even for a December day
 next year's file. That makes a file the unit of loading: a year can be replaced on its own.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import Calendar
+from skyledger.functions.logic import any_null, any_of
 from skyledger.functions.numbers import quotient
-from skyledger.operators.checks import accepted, check_foreign_key, check_not_null, enforce, refused
+from skyledger.operators.checks import accepted, enforce, refused
 from skyledger.operators.joins import Link, join_key_lookup, join_snowflake
-from skyledger.operators.keys import fact_row_ids, group_sizes
+from skyledger.operators.keys import fact_row_ids, next_id
 from skyledger.operators.reshape import filter_elements, filter_quality, pivot_max
+from skyledger.operators.versions import current
 from skyledger.plans.series import MEASURES, TEMPERATURES, fill_temperatures, read_observations
 from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.dimensions import load_fact_dimensions
 from skyledger.plans.warehouse.model import Warehouse
-from skyledger.scratch import materialized
+from skyledger.scratch import Workspace
 from skyledger.session import side_by_side
 from skyledger.sources.inputs import read_tables
 from skyledger.sources.tables import write_partitioned
@@ -53,28 +55,40 @@ def fact_candidates(observations: DataFrame, dim_stations: DataFrame) -> DataFra
     )
 
 
-def fact_offences(warehouse: Warehouse, facts: DataFrame) -> dict[str, DataFrame]:
-    """Return the checks that facts are complete and refer to stored stations and days."""
-    stations, days = warehouse.read(model.DIM_STATIONS), warehouse.read(model.DIM_CALENDAR)
-    return {
-        "null in a fact": check_not_null(facts, facts.columns),
-        "unknown station key": check_foreign_key(facts, "station_id", stations, "id"),
-        "day outside the calendar": check_foreign_key(facts, "date", days, "id"),
-    }
-
-
-def next_id(rows: DataFrame) -> int:
-    """Return the first `id` above all those in use."""
-    return (rows.select(F.max("id")).first()[0] or 0) + 1
+def checked_facts(
+    warehouse: Warehouse, facts: DataFrame, start: int, work: Workspace
+) -> tuple[DataFrame, dict[str, int]]:
+    """Check stored facts, and return them with ids by year, day and station, and each year's size.
 
-
-def number_facts(facts: DataFrame, start: int, sizes: Mapping[str, int] | None = None) -> DataFrame:
-    """Give facts their ids by year, day and station.
-
-    A station has one fact per day and year, so a day's run of station keys has a bounded size.
+    They must be complete and refer to stored stations and days. One aggregate over the facts
+    serves these checks and the numbering: a station has one fact per day and year, so a day's run
+    of station keys is a block of bounded size.
     """
-    block = F.struct("date", quotient(F.col("station_id"), STATIONS_PER_BLOCK))
-    return fact_row_ids(facts, "year", ["date", "station_id"], block, start, sizes)
+    block = F.struct("date", quotient(F.col("station_id"), STATIONS_PER_BLOCK).alias("stations"))
+    stations = warehouse.read(model.DIM_STATIONS).select(F.col("id").alias("member"))
+    days = warehouse.read(model.DIM_CALENDAR).select(F.col("id").alias("day"))
+    blocks = work.store(
+        facts.join(stations, F.col("station_id") == F.col("member"), "left")
+        .groupBy("year", block.alias("block"))
+        .agg(
+            F.count("*").alias("count"),
+            F.bool_or(any_null(facts.columns)).alias("incomplete"),
+            F.bool_or(F.isnull("member")).alias("stationless"),
+        )
+        .join(F.broadcast(days), F.col("block.date") == F.col("day"), "left")
+    )
+    faults = {
+        "null in a fact": F.col("incomplete"),
+        "unknown station key": F.col("stationless"),
+        "day outside the calendar": F.isnull("day"),
+    }
+    # With a row per day and million stations, one task adds up the years without a shuffle.
+    per_year = blocks.coalesce(1).groupBy("year")
+    years = per_year.agg(F.sum("count"), F.bool_or(any_of(faults.values()))).collect()
+    if any(faulty for _, _, faulty in years):
+        enforce({rule: blocks.where(broken) for rule, broken in faults.items()})
+    sizes = {year: size for year, size, _ in years}
+    return fact_row_ids(facts, "year", ["date", "station_id"], block, start, sizes, blocks), sizes
 
 
 def load_facts(
@@ -96,18 +110,16 @@ def load_facts(
         if retained := table.partitions() - {str(year) for year in years}:
             start = next_id(table.read(retained))
 
-    days = fact_candidates(observations, warehouse.read(model.DIM_STATIONS))
-    with materialized(days) as candidates:
-        facts = accepted(candidates).drop("station_code")
-        offences = fact_offences(warehouse, facts)
+    days = fact_candidates(observations, current(warehouse.table(model.DIM_STATIONS).read()))
+    with Workspace() as work:
+        candidates = work.store(days)
         if strict:
-            offences["refused day"] = refused(candidates)
-        sizes, _ = side_by_side(
-            warehouse.spark, partial(group_sizes, facts, "year"), partial(enforce, offences)
-        )
+            enforce({"refused day": refused(candidates)})
+        facts = accepted(candidates).drop("station_code")
+        numbered, sizes = checked_facts(warehouse, facts, start, work)
         side_by_side(
             warehouse.spark,
-            partial(table.replace, number_facts(facts, start, sizes), years),
+            partial(table.replace, numbered, years),
             partial(write_partitioned, refused(candidates), quarantine, years),
         )
     return dict.fromkeys(years or (), 0) | {int(year): size for year, size in sizes.items()}

@@ -6,15 +6,16 @@ Refused lines go to quarantine or, in strict mode, stop the job before any table
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.checks import accepted, enforce
+from skyledger.operators.checks import enforce
 from skyledger.operators.keys import group_sizes
 from skyledger.operators.reshape import union_all
 from skyledger.plans.warehouse import model
+from skyledger.plans.warehouse.journal import with_merged_changes
 from skyledger.plans.warehouse.model import Warehouse
 from skyledger.schemas import LAYOUTS
+from skyledger.scratch import Workspace
 from skyledger.session import side_by_side
 from skyledger.sources.csv_files import Delivery, Loaded, csv_load, csv_load_yearly
 from skyledger.sources.csv_lines import LineFormat
@@ -26,7 +27,8 @@ METADATA_FILES = {table: f"{table}.csv" for table in model.STAGED_METADATA}
 
 def parse_metadata(delivery: Delivery, files: Mapping[str, str]) -> dict[str, Loaded]:
     """Read the file of each metadata table; `files` maps tables to file names."""
-    return {table: csv_load(delivery, [name], LAYOUTS[table]) for table, name in files.items()}
+    loads = (partial(csv_load, delivery, [name], LAYOUTS[table]) for table, name in files.items())
+    return dict(zip(files, side_by_side(delivery.spark, *loads)))
 
 
 def stage_metadata_files(
@@ -57,31 +59,31 @@ def stage_years(
 ) -> dict[int, int]:
     """Replace the staged observations of `years`, and return the rows staged for each.
 
-    All files form one scan. Rows arrive grouped by year already, so nothing is shuffled, and a
-    large year is written by as many tasks as read it. The scan notes which files have refused
-    lines, and only these are read again to fill the quarantine.
+    All files form one scan, in which each line is parsed once. Rows arrive grouped by year
+    already, so a large year is written by many tasks without a shuffle. Corrections that were
+    merged earlier stay applied.
     """
-    files = csv_load_yearly(delivery, years, LAYOUTS["observations"])
-    if strict:
-        enforce({"refused line": files.refused})
     scope = years if keep_other_years else None
     staged = warehouse.table(model.STAGED_OBSERVATIONS)
-    noted = Observation()
-    faulty = F.collect_set(F.when(F.isnotnull("reason"), F.col("file_name"))).alias("faulty")
-    staged.replace(accepted(files.judged.observe(noted, faulty)), scope)
-
-    faults = files.refused.where(F.col("file_name").isin(noted.get["faulty"]))
-    sizes, _ = side_by_side(
-        warehouse.spark,
-        partial(group_sizes, staged.read(years), "file_year"),
-        partial(write_partitioned, faults, warehouse.table(model.REFUSED_OBSERVATIONS), scope),
-    )
+    quarantine = warehouse.table(model.REFUSED_OBSERVATIONS)
+    with Workspace() as work:
+        files = csv_load_yearly(delivery, years, LAYOUTS["observations"], work.store)
+        if strict:
+            enforce({"refused line": files.refused})
+        rows = with_merged_changes(warehouse, files.rows, scope)
+        sizes, _, _ = side_by_side(
+            warehouse.spark,
+            partial(group_sizes, rows, "file_year"),
+            partial(staged.replace, rows, scope),
+            partial(write_partitioned, files.refused, quarantine, scope),
+        )
     return dict.fromkeys(years, 0) | sizes
 
 
 def stage_columnar(warehouse: Warehouse, observations: DataFrame) -> None:
     """Replace the staged observations with rows that are typed already, in any order."""
-    write_sorted(observations, warehouse.table(model.STAGED_OBSERVATIONS), ["id"])
+    corrected = with_merged_changes(warehouse, observations)
+    write_sorted(corrected, warehouse.table(model.STAGED_OBSERVATIONS), ["id"])
 
 
 def validate_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

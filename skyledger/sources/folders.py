@@ -48,13 +48,6 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def any_entry(spark: SparkSession, folder: str) -> str | None:
-    """Return the path of something in a folder, or None if it is empty or missing."""
-    system, location = _locate(spark, folder)
-    listed = system.listStatus(location) if system.exists(location) else ()
-    return listed[0].getPath().toString() if len(listed) else None
-
-
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     system, location = _locate(spark, path)

@@ -5,7 +5,9 @@ a time. A partition is named by its values joined with slashes, such as `2021` o
 """
 
 import json
-from collections.abc import Iterable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -18,8 +20,8 @@ from skyledger.sources import folders
 
 Partitions = Iterable[str | int]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# A task gets through this many rows sooner than a shuffle could spread them.
-LIGHT_TASK_ROWS = 500_000
+# Spark names the files of one write alike, but for the numbers before and after this.
+WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}|$")
 
 
 def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
@@ -64,9 +66,27 @@ class Table:
         names = ", ".join(_literal(name) for name in partitions)
         return rows.where(f"{self._partition_name} IN ({names})" if names else "false")
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Return the stored rows of the partitions in which `rows` belong."""
+        return self.read(self.partitions_of(rows))
+
+    def has_files(self) -> bool:
+        """Say, without reading any, whether there are files that could hold rows."""
+        return bool(self.spark.table(self.name).inputFiles())
+
     def partitions(self) -> set[str]:
         """Name the partitions that the catalog lists."""
-        return set(self._partition_folders())
+        if not self.partition_by:
+            return set()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {_partition_of(path.split("/")) for (path,) in listed}
+
+    def writes(self) -> dict[str, int]:
+        """Count the separate writes whose files make up each partition."""
+        return {
+            partition: len({WRITE_ID.search(name)[0] for name in names})
+            for partition, names in self._files().items()
+        }
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Name the partitions in which `rows` belong."""
@@ -87,24 +107,36 @@ class Table:
         Old partitions give way only when all new rows are written, and those for which there
         are no new rows end up empty. Repeating the call repairs a stop at any point.
         """
-        outdated = self._partition_folders()
+        outdated = self.partitions()
         if partitions is not None:
-            outdated = {name: outdated[name] for name in map(str, partitions) if name in outdated}
-        old_files = {name: folders.any_entry(self.spark, path) for name, path in outdated.items()}
+            outdated &= set(map(str, partitions))
+        before = self._files() if outdated else {}
         self.overwrite(rows)
+        after = self._files() if outdated else {}
         # A partition that got no rows can be told by its old files, which are still there.
-        for name, old_file in old_files.items():
-            if old_file and folders.exists(self.spark, old_file):
-                self._empty_partition(name)
-
-    def rewrite(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        if stale := [name for name in outdated if after.get(name) == before.get(name)]:
+            self._empty_partitions(stale)
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Partitions | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Like `replace`, for rows that are computed from the very rows they replace.
 
         A stop in the middle of an overwrite would lose the input of the next attempt. The new
         rows are therefore saved beside the table first, with a note for `finish_rewrite`.
+        `check` sees the saved rows, and can raise to leave the table as it is.
         """
         copy = folders.OwnFolder(self.spark, self._pending, "rows")
-        rows.to(self.schema).write.mode("append").parquet(copy.path)
+        try:
+            rows.to(self.schema).write.mode("append").parquet(copy.path)
+            if check:
+                check(self.spark.read.schema(self.schema).parquet(copy.path))
+        except Exception:
+            copy.remove()
+            raise
         names = None if partitions is None else [str(name) for name in partitions]
         folders.write_note(self.spark, self._note, json.dumps([copy.name, names]) + "\n")
         self.finish_rewrite()
@@ -134,31 +166,33 @@ class Table:
             f"coalesce(nullif(string(`{name}`), ''), '{NULL_PARTITION}')"
             for name in self.partition_by
         )
-        return f"concat_ws('/', {values})"
+        return f"concat_ws('/', {values or 'NULL'})"
 
     @property
     def _data_columns(self) -> list[str]:
         return [name for name in self.schema.names if name not in self.partition_by]
 
-    def _partition_folders(self) -> dict[str, str]:
-        if not self.partition_by:
-            return {}
-        found = {}
-        for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            values = (unquote(level.split("=")[1]) for level in path.split("/"))
-            found["/".join(values)] = f"{self.folder}/{path}"
+    def _files(self) -> dict[str, set[str]]:
+        """Name the files of each partition, from one listing that Spark can run in parallel."""
+        found = defaultdict(set)
+        for address in self.spark.table(self.name).inputFiles():
+            *levels, name = map(unquote, address.split("/")[-len(self.partition_by) - 1 :])
+            found[_partition_of(levels)].add(name)
         return found
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows.select(*self._data_columns, *self.partition_by).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
 
-    def _empty_partition(self, name: str) -> None:
-        values = zip(self.partition_by, name.split("/", len(self.partition_by) - 1))
-        spec = ", ".join(f"`{column}` = {_literal(value)}" for column, value in values)
+    def _empty_partitions(self, names: Sequence[str]) -> None:
+        def clause(name: str) -> str:
+            values = zip(self.partition_by, name.split("/", len(self.partition_by) - 1))
+            return f"PARTITION ({', '.join(f'`{key}` = {_literal(one)}' for key, one in values)})"
+
         nothing = f"SELECT {', '.join('NULL' for _ in self._data_columns)} WHERE false"
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) {nothing}")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
+        inserts = (f"INSERT OVERWRITE {self.name} {clause(name)} {nothing}" for name in names)
+        self.spark.sql(f"FROM range(0) {' '.join(inserts)}")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(clause, names))}")
 
 
 def insert_select(rows: DataFrame, table: Table, columns: Sequence[str] | None = None) -> None:
@@ -193,15 +227,11 @@ def in_ranges(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[s
     return rows.repartitionByRange(scatter, *partition_by, *order_by, F.spark_partition_id())
 
 
-def scans_evenly(stored: DataFrame) -> bool:
-    """Say whether each task of a scan is light or has at most twice a core's share of the rows.
-
-    No column is read for this.
-    """
-    per_task = stored.groupBy(F.spark_partition_id()).count()
-    largest, total = per_task.select(F.max("count"), F.sum("count")).fillna(0).first()
-    share = total / stored.sparkSession.sparkContext.defaultParallelism
-    return largest <= max(LIGHT_TASK_ROWS, 2 * share)
+def append_unseen(rows: DataFrame, table: Table) -> None:
+    """Append each of the rows that the table lacks once, looking only at their own partitions."""
+    if touched := table.partitions_of(rows):
+        unseen = rows.select(*table.schema.names).distinct().subtract(table.read(touched))
+        table.append(clustered(unseen, *table.partition_by))
 
 
 def write_partitioned(rows: DataFrame, table: Table, partitions: Partitions | None = None) -> None:
@@ -215,6 +245,10 @@ def write_sorted(rows: DataFrame, table: Table, order_by: Sequence[str]) -> None
     table.replace(arranged.sortWithinPartitions(*table.partition_by, *order_by))
 
 
+def _partition_of(levels: Iterable[str]) -> str:
+    return "/".join(unquote(level.partition("=")[2]) for level in levels)
+
+
 def _literal(value: str | int) -> str:
     escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

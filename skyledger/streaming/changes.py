@@ -8,20 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.dates import key_to_date
 from skyledger.operators.reshape import filter_elements, unpivot
-from skyledger.plans.series import EXTREMES, daily_readings, usable
-from skyledger.plans.warehouse.corrections import READING_KEY, quarantine_keyless, winning_changes
+from skyledger.plans.series import EXTREMES, daily_readings, month_start, usable
+from skyledger.plans.warehouse.journal import READING_KEY, quarantine_keyless, winning_changes
 from skyledger.plans.warehouse.model import Spec, Warehouse
 from skyledger.schemas import DATE, INT, LONG, OBSERVATION_COLUMNS, STRING, TIMESTAMP, record
 from skyledger.session import side_by_side
-from skyledger.streaming.upserts import follow, live_month, upsert
-
-LATEST_CHANGES = Spec(
-    "stage",
-    "latest_changes",
-    record(
-        change_id=LONG, issued_at=TIMESTAMP, change_type=STRING, **OBSERVATION_COLUMNS, month=INT
+from skyledger.sources.tables import append_unseen
+from skyledger.streaming.upserts import LiveTable, follow
+
+LATEST_CHANGES = LiveTable(
+    Spec(
+        "stage",
+        "latest_changes",
+        record(
+            change_id=LONG,
+            issued_at=TIMESTAMP,
+            change_type=STRING,
+            **OBSERVATION_COLUMNS,
+            batch=LONG,
+        ),
+        ("file_year",),
     ),
-    ("file_year", "month"),
+    winning_changes,
 )
 MONTHLY_RECORDS = Spec(
     "mart", "monthly_records", record(id=STRING, month=INT, element=STRING, record_value=INT)
@@ -29,7 +37,16 @@ MONTHLY_RECORDS = Spec(
 RECORD_ALERTS = Spec(
     "mart",
     "record_alerts",
-    record(change_id=LONG, id=STRING, date=DATE, element=STRING, value=INT, record_value=INT),
+    record(
+        change_id=LONG,
+        id=STRING,
+        date=DATE,
+        element=STRING,
+        value=INT,
+        record_value=INT,
+        month_start=DATE,
+    ),
+    ("month_start",),
 )
 
 
@@ -40,24 +57,21 @@ def keep_current_readings(
 
     A delete stays in the table as a tombstone, so that an older change cannot revive its key.
     """
-    table = warehouse.table(LATEST_CHANGES)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        month = live_month(F.col("file_year"), F.col("date"))
-        keyed = batch.dropna(subset=READING_KEY).withColumn("month", month)
+    def apply(rows: DataFrame, batch: int) -> None:
         side_by_side(
             warehouse.spark,
-            partial(upsert, table, keyed, READING_KEY, winning_changes),
-            partial(quarantine_keyless, warehouse, batch),
+            partial(LATEST_CHANGES.upsert, warehouse, winning_changes(rows), batch),
+            partial(quarantine_keyless, warehouse, rows),
         )
 
-    return follow(warehouse, LATEST_CHANGES.name, changes, apply, every)
+    return follow(warehouse, LATEST_CHANGES.spec.name, changes, apply, every)
 
 
 def current_readings(warehouse: Warehouse) -> DataFrame:
     """Return the readings that stand after all changes so far, each with the change behind it."""
     rest = [name for name in OBSERVATION_COLUMNS if name not in READING_KEY]
-    alive = warehouse.read(LATEST_CHANGES).where(F.col("change_type") != "delete")
+    alive = LATEST_CHANGES.read(warehouse).where(F.col("change_type") != "delete")
     return alive.select(*READING_KEY, *rest, "change_id", "issued_at")
 
 
@@ -83,10 +97,16 @@ def keep_alerting(
         .withColumn("month", F.month("date"))
         .join(warehouse.read(MONTHLY_RECORDS), ["id", "element", "month"])
         .where(F.when(F.col("element") == "TMAX", value > standing).otherwise(value < standing))
+        .withColumn("month_start", month_start())
         .select(*RECORD_ALERTS.schema.names)
     )
 
-    def append_new(batch: DataFrame, _: int) -> None:
-        table.append(batch.distinct().join(table.read(), "change_id", "left_anti"))
+    def append_new(rows: DataFrame, _: int) -> None:
+        append_unseen(rows, table)
 
     return follow(warehouse, RECORD_ALERTS.name, alerts, append_new, every)
+
+
+def record_alerts(warehouse: Warehouse) -> DataFrame:
+    """Return the alerts so far."""
+    return warehouse.read(RECORD_ALERTS).drop("month_start")

@@ -5,6 +5,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.schemas import SOURCE_TABLES, STRING, record
 
+# Spark ignores a file that is this much older than the newest, by default a week. A moved or
+# restored archive file keeps its old date, so the limit is put beyond any date.
+OLDEST_FILE = "100000000d"
+
 
 def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -24,5 +28,5 @@ def watch_delivery(
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", OLDEST_FILE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

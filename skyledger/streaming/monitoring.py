@@ -1,149 +1,204 @@
 """The health of the feed: its volume over time, and each station's spells of reporting.
 
-Redeliveries are dropped and counts kept in Spark's state store. By default nothing is ever too
-late, so the store keeps a key per message. `lateness`, such as "30 days", sets a watermark that
-bounds the store and ignores what arrives later than that.
+Nothing is ever too late, so the numbers of all messages are kept. They are stored by week of
+issue, which a redelivery shares with its original, and a batch looks only at its own weeks. It
+builds on what earlier batches left and never on its own first attempt, so it can be repeated.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from skyledger.functions.dates import SECONDS_PER_DAY, Calendar, key_to_date
-from skyledger.operators.reshape import distinct_keys, thin_copies
+from skyledger.operators.reshape import latest_per_key
 from skyledger.plans.warehouse.model import Spec, Warehouse
-from skyledger.schemas import INT, LONG, STRING, TIMESTAMP, record
-from skyledger.streaming.upserts import follow, upsert
+from skyledger.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, record
+from skyledger.scratch import Workspace
+from skyledger.streaming.upserts import LiveTable, follow
 
 WINDOW = "6 hours"
 PROMPT_DAYS = 3
-LONGEST_SILENCE_MICROS = 48 * 3_600 * 1_000_000
+LONGEST_SILENCE_DAYS = 2
+LONGEST_SILENCE_MICROS = LONGEST_SILENCE_DAYS * SECONDS_PER_DAY * 1_000_000
+DAYS_PER_WEEK = 7
 
 COUNTS = ["changes", "inserts", "updates", "deletes", "delayed"]
-FEED_WINDOWS = Spec(
-    "mart",
-    "feed_windows",
-    record(window_start=TIMESTAMP, s_flag=STRING, **dict.fromkeys(COUNTS, LONG), week=INT),
-    ("week",),
-)
-STATION_ACTIVITY = Spec(
-    "dwh",
-    "station_activity",
-    record(id=STRING, day=INT, date=INT, first=TIMESTAMP, last=TIMESTAMP, changes=LONG, week=INT),
-    ("week",),
+SESSION = ["id", "session_start", "session_end"]
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """Drop copies by an aggregate, which thins out a flood of them before its shuffle."""
+    return rows.distinct()
+
+
+def _add_up(increments: DataFrame) -> DataFrame:
+    per_window = increments.distinct().groupBy("week", "window_start", "s_flag")
+    totals = (F.sum(name).alias(name) for name in COUNTS)
+    return per_window.agg(*totals, F.max("batch").alias("batch"))
+
+
+def _standing(revisions: DataFrame) -> DataFrame:
+    return latest_per_key(revisions, ["week", *SESSION], ["batch", "stands"]).where("stands")
+
+
+def _messages_seen(name: str) -> LiveTable:
+    spec = Spec("stage", name, record(change_id=LONG, batch=LONG, week=INT), ("week",))
+    return LiveTable(spec, _once)
+
+
+COUNTED_MESSAGES = _messages_seen("counted_messages")
+SESSION_MESSAGES = _messages_seen("session_messages")
+FEED_WINDOWS = LiveTable(
+    Spec(
+        "mart",
+        "feed_windows",
+        record(
+            window_start=TIMESTAMP,
+            s_flag=STRING,
+            **dict.fromkeys(COUNTS, LONG),
+            batch=LONG,
+            week=INT,
+        ),
+        ("week",),
+    ),
+    _add_up,
 )
-STATION_SESSIONS = Spec(
-    "mart",
-    "station_sessions",
-    record(id=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, changes=LONG, days=LONG),
+# A session lies in the week in which it ends, so those that can still grow are all recent.
+STATION_SESSIONS = LiveTable(
+    Spec(
+        "mart",
+        "station_sessions",
+        record(
+            id=STRING,
+            session_start=TIMESTAMP,
+            session_end=TIMESTAMP,
+            changes=LONG,
+            dates=ArrayType(INT),
+            stands=BOOLEAN,
+            batch=LONG,
+            week=INT,
+        ),
+        ("week",),
+    ),
+    _standing,
 )
 
 
 def keep_feed_windows(
-    warehouse: Warehouse, changes: DataFrame, every: str | None = None, lateness: str | None = None
+    warehouse: Warehouse, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Count changes by kind, and inserts that come days after the fact, per window and source."""
-    table = warehouse.table(FEED_WINDOWS)
     kind = F.col("change_type")
     age = _utc_days("issued_at") - F.unix_date(key_to_date("date"))
     delayed = (kind == "insert") & Calendar.of(warehouse.spark).holds("date") & (age > PROMPT_DAYS)
-    windows = (
-        _delivered_once(changes, ["change_type", "date", "s_flag"], lateness)
-        .groupBy(F.window("issued_at", WINDOW), "s_flag")
-        .agg(
-            F.count("*").alias("changes"),
-            *(F.count_if(kind == one).alias(f"{one}s") for one in ("insert", "update", "delete")),
-            F.count_if(delayed).alias("delayed"),
-        )
-        .select(F.col("window.start").alias("window_start"), "s_flag", *COUNTS)
-        .withColumn("week", _utc_days("window_start", 7))
-    )
-
-    def newest(rows: DataFrame) -> DataFrame:
-        """Running counts only grow, so the largest is the newest."""
-        keyed = rows.groupBy("week", "window_start", "s_flag")
-        return keyed.agg(*(F.max(name).alias(name) for name in COUNTS))
-
-    def revise(rows: DataFrame, _: int) -> None:
-        upsert(table, rows, ["window_start", "s_flag"], newest)
 
-    return follow(warehouse, FEED_WINDOWS.name, windows, revise, every)
+    def count(messages: DataFrame, batch: int) -> None:
+        with Workspace() as work:
+            increments = (
+                _first_deliveries(warehouse, COUNTED_MESSAGES, messages, batch, work)
+                .groupBy(F.window("issued_at", WINDOW), "week", "s_flag")
+                .agg(
+                    F.count("*").alias("changes"),
+                    F.count_if(kind == "insert").alias("inserts"),
+                    F.count_if(kind == "update").alias("updates"),
+                    F.count_if(kind == "delete").alias("deletes"),
+                    F.count_if(delayed).alias("delayed"),
+                )
+                .withColumn("window_start", F.col("window.start"))
+            )
+            FEED_WINDOWS.upsert(warehouse, increments, batch)
+
+    messages = changes.select("change_id", "issued_at", "change_type", "date", "s_flag")
+    return follow(warehouse, FEED_WINDOWS.spec.name, messages, count, every, _once)
 
 
 def feed_windows(warehouse: Warehouse) -> DataFrame:
     """Return the live window counts."""
-    return warehouse.read(FEED_WINDOWS).drop("week")
+    return FEED_WINDOWS.read(warehouse).drop("week")
 
 
 def keep_station_sessions(
-    warehouse: Warehouse, changes: DataFrame, every: str | None = None, lateness: str | None = None
+    warehouse: Warehouse, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each station's sessions: inserts that follow each other within 48 hours.
 
-    A late insert can join two sessions, which Spark's session windows could not take back. So the
-    stream keeps each station's activity per day of issue, which no silence can split, and the
-    sessions of the stations in a batch are derived from that anew.
+    A late insert can join two sessions, which Spark's session windows could not take back. So a
+    batch withdraws the stored sessions within 48 hours of its inserts, and chains them with these.
     """
-    activity, sessions = warehouse.table(STATION_ACTIVITY), warehouse.table(STATION_SESSIONS)
-    inserts = changes.where((F.col("change_type") == "insert") & F.isnotnull("id"))
-    daily = (
-        _delivered_once(inserts, ["id", "date"], lateness)
-        .groupBy("id", F.window("issued_at", "1 day"), "date")
-        .agg(
-            F.min("issued_at").alias("first"),
-            F.max("issued_at").alias("last"),
-            F.count("*").alias("changes"),
-        )
-        .withColumns({"day": _utc_days("first"), "week": _utc_days("first", 7)})
-        .drop("window")
-    )
 
-    def newest(rows: DataFrame) -> DataFrame:
-        keyed = rows.groupBy("week", "id", "day", "date")
-        return keyed.agg(*_span(), F.max("changes").alias("changes"))
-
-    def revise(rows: DataFrame, _: int) -> None:
-        upsert(activity, rows, ["id", "day", "date"], newest)
-        stations = distinct_keys(rows, ["id"])
-        renewed = _sessions(activity.read().join(stations, "id", "left_semi"))
-        sessions.rewrite(sessions.read().join(stations, "id", "left_anti").unionByName(renewed))
-
-    return follow(warehouse, STATION_SESSIONS.name, daily, revise, every)
-
-
-def _sessions(activity: DataFrame) -> DataFrame:
-    """Chain a station's days into sessions; its window holds one row per day of issue."""
-    in_time = Window.partitionBy("id").orderBy("day")
-    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
-    continues = silence <= LONGEST_SILENCE_MICROS
-    days = (
-        activity.groupBy("id", "day")
-        .agg(*_span())
-        .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
-        .select("id", "day", F.max("opens").over(in_time).alias("session_start"))
-    )
+    def revise(messages: DataFrame, batch: int) -> None:
+        with Workspace() as work:
+            fresh = _first_deliveries(warehouse, SESSION_MESSAGES, messages, batch, work)
+            # No silence can split a day's inserts.
+            days = fresh.groupBy("id", _utc_days("issued_at").alias("day")).agg(
+                F.min("issued_at").alias("session_start"),
+                F.max("issued_at").alias("session_end"),
+                F.count("*").alias("changes"),
+                F.collect_set("date").alias("dates"),
+            )
+            nearby = work.store(_sessions_near(warehouse, days, batch))
+            chained = _chained(days.unionByName(nearby, allowMissingColumns=True))
+            withdrawn = nearby.withColumns({"stands": F.lit(False), "dates": F.lit(None)})
+            STATION_SESSIONS.upsert(warehouse, chained.unionByName(withdrawn), batch)
+
+    inserts = changes.where((F.col("change_type") == "insert") & F.isnotnull("id"))
+    messages = inserts.select("change_id", "issued_at", "id", "date")
+    return follow(warehouse, STATION_SESSIONS.spec.name, messages, revise, every, _once)
+
+
+def station_sessions(warehouse: Warehouse) -> DataFrame:
+    """Return the live sessions, each with the number of distinct `days` that it reported on."""
+    days = F.size("dates").cast("long").alias("days")
+    return STATION_SESSIONS.read(warehouse).select(*SESSION, "changes", days)
+
+
+def _first_deliveries(
+    warehouse: Warehouse, seen: LiveTable, messages: DataFrame, batch: int, work: Workspace
+) -> DataFrame:
+    """Note and return, with their `week` of issue, the messages that no earlier batch brought."""
+    dated = messages.withColumn("week", _utc_days("issued_at", DAYS_PER_WEEK))
+    earlier = warehouse.table(seen.spec).read_around(dated).where(F.col("batch") < batch)
+    fresh = work.store(dated.join(earlier, "change_id", "left_anti"))
+    seen.upsert(warehouse, fresh, batch)
+    return fresh
+
+
+def _sessions_near(warehouse: Warehouse, days: DataFrame, batch: int) -> DataFrame:
+    """Return the sessions of earlier batches that some new day of their station continues."""
+    first_week = F.floor((F.min("day") - LONGEST_SILENCE_DAYS) / DAYS_PER_WEEK)
+    recent = F.col("week") >= days.select(first_week).first()[0]
+    revisions = warehouse.table(STATION_SESSIONS.spec).read()
+    stored = STATION_SESSIONS.merge(revisions.where(recent & (F.col("batch") < batch)))
+    within_reach = [
+        F.col("id") == F.col("station"),
+        _follows(F.col("first"), F.col("session_end")),
+        _follows(F.col("session_start"), F.col("last")),
+    ]
+    new = days.select(*SESSION).toDF("station", "first", "last")
+    return stored.drop("batch").join(new, within_reach, "left_semi")
+
+
+def _chained(spells: DataFrame) -> DataFrame:
+    """Chain a station's spells into sessions; its window holds at most two rows a day."""
+    in_time = Window.partitionBy("id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.col("session_start")
     return (
-        activity.join(days, ["id", "day"])
+        spells.withColumn("opens", F.when(_follows(start, reached), None).otherwise(start))
+        .withColumn("session_start", F.max("opens").over(in_time))
         .groupBy("id", "session_start")
         .agg(
-            F.max("last").alias("session_end"),
+            F.max("session_end").alias("session_end"),
             F.sum("changes").alias("changes"),
-            F.count_distinct("date").alias("days"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates"),
         )
+        .withColumns({"stands": F.lit(True), "week": _utc_days("session_end", DAYS_PER_WEEK)})
     )
 
 
-def _span() -> list[Column]:
-    return [F.min("first").alias("first"), F.max("last").alias("last")]
-
-
-def _delivered_once(changes: DataFrame, columns: list[str], lateness: str | None) -> DataFrame:
-    """Return each message's first delivery: its number, its time of issue and `columns`."""
-    identity = ["change_id", "issued_at"]
-    messages = thin_copies(changes.select(*identity, *columns))
-    if lateness:
-        messages = messages.withWatermark("issued_at", lateness)
-    return messages.dropDuplicates(identity)
+def _follows(start: Column, end: Column) -> Column:
+    return F.unix_micros(start) - F.unix_micros(end) <= LONGEST_SILENCE_MICROS
 
 
 def _utc_days(instant: str, days: int = 1) -> Column:

@@ -1,86 +1,92 @@
 """Live daily temperatures of stations and countries.
 
 No reading is ever too late, so no watermark could bound a state store. The state is the stored
-table itself, of which a batch reads and rewrites only the partitions that it touches.
+table itself. It keeps what was reported and never a filled value, so a late element replaces a
+fill.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.dates import key_to_date
-from skyledger.functions.numbers import floor_to, quotient
+from skyledger.functions.numbers import quotient
 from skyledger.functions.text import country_code
-from skyledger.operators.reshape import distinct_keys, filter_elements, pivot_max
-from skyledger.plans.series import EXTREMES, MEASURES, TEMPERATURES, fill_temperatures, usable
+from skyledger.operators.reshape import distinct_keys, filter_elements, latest_per_key, pivot_max
+from skyledger.plans.series import EXTREMES, TEMPERATURES, fill_temperatures, usable
 from skyledger.plans.warehouse.model import TEMPERATURE_COLUMNS, Spec, Warehouse
 from skyledger.schemas import DATE, INT, LONG, STRING, record
-from skyledger.sources.tables import write_partitioned
-from skyledger.streaming.upserts import MONTHLY_FROM, follow, live_month, upsert
+from skyledger.streaming.upserts import LiveTable, follow
 
 READING = ["id", "date", "element", "value"]
-# What was reported is kept beside what was filled in, so that a late element replaces a fill.
-REPORTED = {name: f"reported_{name}" for name in MEASURES}
-LIVE_TEMPERATURES = Spec(
-    "dwh",
-    "live_temperatures",
-    record(
-        year=STRING,
-        station_code=STRING,
-        date=INT,
-        **TEMPERATURE_COLUMNS,
-        **dict.fromkeys(REPORTED.values(), INT),
-        month=INT,
+COUNTRY_DAY = ["year", "country_code", "date"]
+
+
+def _largest(revisions: DataFrame, keys: list[str]) -> DataFrame:
+    maxima = (F.max(name).alias(name) for name in revisions.columns if name not in keys)
+    return revisions.groupBy(*keys).agg(*maxima)
+
+
+LIVE_TEMPERATURES = LiveTable(
+    Spec(
+        "dwh",
+        "live_temperatures",
+        record(year=STRING, station_code=STRING, date=INT, **TEMPERATURE_COLUMNS, batch=LONG),
+        ("year",),
     ),
-    ("year", "month"),
+    partial(_largest, keys=["year", "station_code", "date"]),
 )
-STATION_EXTREMES = Spec(
-    "dwh",
-    "live_station_extremes",
-    record(id=STRING, date=INT, tmin=INT, tmax=INT, period=INT),
-    ("period",),
+STATION_EXTREMES = LiveTable(
+    Spec(
+        "dwh",
+        "live_station_extremes",
+        record(year=INT, country_code=STRING, date=INT, id=STRING, tmin=INT, tmax=INT, batch=LONG),
+        ("year",),
+    ),
+    partial(_largest, keys=[*COUNTRY_DAY, "id"]),
 )
-COUNTRY_EXTREMES = Spec(
-    "mart",
-    "live_country_extremes",
-    record(country_code=STRING, date=DATE, stations=LONG, highest=INT, lowest=INT, period=INT),
-    ("period",),
+COUNTRY_EXTREMES = LiveTable(
+    Spec(
+        "mart",
+        "live_country_extremes",
+        record(
+            year=INT,
+            country_code=STRING,
+            date=DATE,
+            stations=LONG,
+            highest=INT,
+            lowest=INT,
+            batch=LONG,
+        ),
+        ("year",),
+    ),
+    partial(latest_per_key, keys=COUNTRY_DAY, order_by=["batch"]),
 )
 
 
 def keep_daily_temperatures(
     warehouse: Warehouse, observations: DataFrame, stations: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the filled temperatures of listed stations, revising a day as its elements arrive."""
-    table = warehouse.table(LIVE_TEMPERATURES)
+    """Upsert the temperatures of listed stations, revising a day as its elements arrive."""
     listed = distinct_keys(stations, ["id"])
 
     def station_days(readings: DataFrame) -> DataFrame:
         return pivot_max(readings, ["file_year", "id", "date"], "element", "value", TEMPERATURES)
 
-    def merge(days: DataFrame) -> DataFrame:
-        largest = (F.max(reported).alias(reported) for reported in REPORTED.values())
-        merged = days.groupBy("year", "month", "station_code", "date").agg(*largest)
-        unfilled = {name: F.col(reported) for name, reported in REPORTED.items()}
-        return fill_temperatures(merged.withColumns(unfilled))
-
-    def revise(days: DataFrame, _: int) -> None:
-        changes = days.join(listed, "id", "left_semi").select(
-            F.col("file_year").cast("string").alias("year"),
-            live_month(F.col("file_year"), F.col("date")).alias("month"),
-            F.col("id").alias("station_code"),
-            "date",
-            *(F.col(name).alias(reported) for name, reported in REPORTED.items()),
-        )
-        upsert(table, changes, ["year", "station_code", "date"], merge)
+    def revise(days: DataFrame, batch: int) -> None:
+        names = {"year": F.col("file_year").cast("string"), "station_code": F.col("id")}
+        revisions = days.join(listed, "id", "left_semi").withColumns(names)
+        LIVE_TEMPERATURES.upsert(warehouse, revisions, batch)
 
     readings = filter_elements(usable(observations), TEMPERATURES).select("file_year", *READING)
-    return follow(warehouse, LIVE_TEMPERATURES.name, readings, revise, every, condense=station_days)
+    return follow(warehouse, LIVE_TEMPERATURES.spec.name, readings, revise, every, station_days)
 
 
 def daily_temperatures(warehouse: Warehouse) -> DataFrame:
-    """Return the live table of daily temperatures."""
-    return warehouse.read(LIVE_TEMPERATURES).select("year", "station_code", "date", *MEASURES)
+    """Return the live table of daily temperatures, with what was not reported filled in."""
+    return fill_temperatures(LIVE_TEMPERATURES.read(warehouse))
 
 
 def keep_country_extremes(
@@ -93,39 +99,32 @@ def keep_country_extremes(
     """Upsert each country's daily highest maximum and lowest minimum.
 
     A larger minimum supersedes a station's earlier one and can raise the country's lowest. The
-    stations' own extremes are therefore kept, and touched periods are summarized from them anew.
+    stations' own extremes are therefore kept, and touched country-days are summarized anew.
     """
-    per_station, per_country = warehouse.table(STATION_EXTREMES), warehouse.table(COUNTRY_EXTREMES)
     ids, codes = distinct_keys(stations, ["id"]), distinct_keys(countries, ["code"])
     listed = ids.join(codes, country_code("id") == F.col("code"), "left_semi")
-    year, month = quotient(F.col("date"), 10_000), quotient(F.col("date"), 100)
-    period = F.when(year >= MONTHLY_FROM, month).otherwise(floor_to(year, 10))
+    country_day = {"year": quotient(F.col("date"), 10_000), "country_code": country_code("id")}
 
     def station_days(readings: DataFrame) -> DataFrame:
         return pivot_max(readings, ["id", "date"], "element", "value", EXTREMES)
 
-    def merge(days: DataFrame) -> DataFrame:
-        largest = F.max("tmin").alias("tmin"), F.max("tmax").alias("tmax")
-        return days.groupBy("period", "id", "date").agg(*largest)
-
-    def revise(days: DataFrame, _: int) -> None:
-        changes = days.join(listed, "id", "left_semi").withColumn("period", period)
-        touched = upsert(per_station, changes, ["id", "date"], merge)
-        summary = (
-            per_station.read(touched)
-            .groupBy("period", country_code("id").alias("country_code"), "date")
-            .agg(
-                F.count("*").alias("stations"),
-                F.max("tmax").alias("highest"),
-                F.min("tmin").alias("lowest"),
-            )
+    def revise(days: DataFrame, batch: int) -> None:
+        revisions = days.join(listed, "id", "left_semi").withColumns(country_day)
+        STATION_EXTREMES.upsert(warehouse, revisions, batch)
+        years = warehouse.table(STATION_EXTREMES.spec).read_around(revisions)
+        touched = years.join(distinct_keys(revisions, COUNTRY_DAY), COUNTRY_DAY, "left_semi")
+        per_day = STATION_EXTREMES.merge(touched).groupBy(*COUNTRY_DAY)
+        summary = per_day.agg(
+            F.count("*").alias("stations"),
+            F.max("tmax").alias("highest"),
+            F.min("tmin").alias("lowest"),
         )
-        write_partitioned(summary.withColumn("date", key_to_date("date")), per_country, touched)
+        COUNTRY_EXTREMES.upsert(warehouse, summary.withColumn("date", key_to_date("date")), batch)
 
     readings = filter_elements(usable(observations), EXTREMES).select(*READING)
-    return follow(warehouse, COUNTRY_EXTREMES.name, readings, revise, every, condense=station_days)
+    return follow(warehouse, COUNTRY_EXTREMES.spec.name, readings, revise, every, station_days)
 
 
 def country_extremes(warehouse: Warehouse) -> DataFrame:
     """Return the live table of each country's daily extremes."""
-    return warehouse.read(COUNTRY_EXTREMES).drop("period")
+    return COUNTRY_EXTREMES.read(warehouse).drop("year")

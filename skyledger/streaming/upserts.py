@@ -1,23 +1,24 @@
-"""Applying micro-batches to Parquet tables exactly once.
+"""Applying micro-batches to Parquet tables exactly once, at the cost of what a batch holds.
 
-Spark delivers a batch again if the job stopped before its progress was saved. Every merge in this
-package is idempotent, a maximum for instance, so the second delivery changes nothing.
+A batch appends its revisions under its number, and readers merge the revisions of a key. Spark
+delivers a batch again if the job stopped before its progress was saved. That only appends the
+same rows again, and every merge in this package ignores such copies.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.numbers import quotient
-from skyledger.plans.warehouse.model import Warehouse
+from skyledger.plans.warehouse.model import Spec, Warehouse
 from skyledger.scratch import materialized
-from skyledger.sources.tables import Table, clustered, write_partitioned
+from skyledger.sources.tables import clustered
 
-# From this year on, live tables are partitioned by month. A batch rewrites the partitions that it
-# touches, and a feed mostly touches recent weeks; the sparse past would only add small files.
-MONTHLY_FROM = 2020
+# Every so many batches, the partitions that hold at least as many writes are merged for good.
+COMPACTION_SETTING = "spark.skyledger.compactEvery"
+COMPACT_EVERY = 16
 
 
 def follow(
@@ -47,28 +48,33 @@ def follow(
     )
 
 
-def upsert(
-    table: Table, changes: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
-) -> list[str]:
-    """Merge changes into the partitions in which they belong, and return the names of these.
+@dataclass(frozen=True)
+class LiveTable:
+    """A table of revisions, each with the `batch` that made it.
 
-    `merge` gets the changes together with the stored rows of their keys, and reduces them to one
-    row per key. While a batch is small enough to broadcast, other stored rows are not shuffled.
+    `merge` reduces revisions to the rows that stand, in the same columns. All revisions of a key
+    must lie in one partition.
     """
-    touched = table.partitions_of(changes)
-    if table.partitions().isdisjoint(touched):
-        write_partitioned(merge(changes), table, touched)
-    else:
-        stored = table.read(touched)
-        changed = changes.select(*keys).toDF(*(f"_{name}" for name in keys))
-        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys]
-        affected = stored.join(changed, same_key, "left_semi").select(*changes.columns)
-        revised = clustered(merge(affected.union(changes)), *table.partition_by)
-        table.rewrite(stored.join(changed, same_key, "left_anti").unionByName(revised), touched)
-    return touched
-
-
-def live_month(year: Column, day_key: Column) -> Column:
-    """Return the month partition of a row: 1 to 12 in recent years, otherwise 0."""
-    month = quotient(day_key, 100) % 100
-    return F.when((year >= MONTHLY_FROM) & month.between(1, 12), month).otherwise(0)
+
+    spec: Spec
+    merge: Callable[[DataFrame], DataFrame]
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """Return the rows that stand after all revisions so far."""
+        return self.merge(warehouse.read(self.spec)).drop("batch")
+
+    def upsert(self, warehouse: Warehouse, revisions: DataFrame, batch: int) -> None:
+        """Add a batch's revisions. No stored file is read or replaced, except to compact."""
+        writes = int(warehouse.spark.conf.get(COMPACTION_SETTING, str(COMPACT_EVERY)))
+        if batch and batch % writes == 0:
+            self._compact(warehouse, batch, writes)
+        numbered = revisions.withColumn("batch", F.lit(batch))
+        warehouse.table(self.spec).append(clustered(numbered, *self.spec.partition_by))
+
+    def _compact(self, warehouse: Warehouse, batch: int, writes: int) -> None:
+        """Merge finished batches only: a repeat of this one must find the state before it."""
+        table = warehouse.table(self.spec)
+        if crowded := [name for name, count in table.writes().items() if count >= writes]:
+            stored, finished = table.read(crowded), F.col("batch") < batch
+            merged = self.merge(stored.where(finished)).unionByName(stored.where(~finished))
+            table.rewrite(clustered(merged, *table.partition_by), crowded)

@@ -13,14 +13,16 @@ from skyledger.functions.dates import LAST_DAY_SETTING
 from skyledger.operators import joins
 from skyledger.operators.checks import IntegrityError
 from skyledger.plans.audit.accounting import load_report
-from skyledger.plans.warehouse import loads, model, staging
-from skyledger.plans.warehouse.dimensions import load_calendar, load_stations
-from skyledger.plans.warehouse.facts import load_facts
+from skyledger.plans.warehouse import loads, model
+from skyledger.plans.warehouse.dimensions import load_calendar, load_places, load_stations
+from skyledger.plans.warehouse.facts import fact_temperatures, load_facts
+from skyledger.plans.warehouse.integrity import verify_warehouse
 from skyledger.plans.warehouse.loads import LOAD_LOG, backfill, full_load
 from skyledger.plans.warehouse.mart import publish_mart, publish_view
 from skyledger.plans.warehouse.staging import stage_metadata_files, stage_years
 from skyledger.plans.warehouse.view import create_view
-from skyledger.sources import tables
+from skyledger.scratch import Workspace
+from skyledger.sources.inputs import read_tables
 from tests import golden
 from tests.failures import data_files, stopping_at
 from tests.samples import frame, reading, rows_of, station
@@ -101,28 +103,81 @@ def test_mart_is_the_same_when_dimensions_are_too_large_to_broadcast(original, l
     assert rows_of(loaded.read(model.MART)) == rows_of(original.read(model.MART))
 
 
-def test_mart_is_the_same_when_an_uneven_scan_is_shuffled(original, loaded, monkeypatch):
-    lopsided = loaded.read(model.FACTS).coalesce(1)
-    assert tables.scans_evenly(lopsided)
-    monkeypatch.setattr(tables, "LIGHT_TASK_ROWS", 1)
-    monkeypatch.setattr(type(loaded.spark.sparkContext), "defaultParallelism", 8)
-    assert not tables.scans_evenly(lopsided)
-    assert tables.scans_evenly(loaded.spark.range(80, numPartitions=8))
-    publish_mart(loaded)
-    assert rows_of(loaded.read(model.MART)) == rows_of(original.read(model.MART))
+def test_year_in_many_fact_files_is_published_in_successive_ranges(spark, loaded, configure):
+    days = spark.range(366 * 3).selectExpr(
+        "id",
+        "int(id % 3 + 1) AS station_id",
+        "'2020' AS year",
+        "int(date_format(DATE '2020-01-01' + int(id div 3), 'yyyyMMdd')) AS date",
+        *(f"0 AS {name}" for name in model.TEMPERATURE_COLUMNS),
+    )
+    loaded.table(model.FACTS).replace(days.repartition(9, "date"))
+    assert len(data_files(loaded.table(model.FACTS).folder)) >= 9
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    publish_mart(loaded, [2020])
+    files = data_files(f"{loaded.table(model.MART).folder}/year=2020")
+    ranges = sorted(pq.ParquetFile(file).read()["date"].to_pylist() for file in files)
+    dates = [day for stretch in ranges for day in stretch]
+    assert len(ranges) > 1 and len(dates) == 366 * 3 and dates == sorted(dates)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_files_with_refused_lines_are_read_once(warehouse, deliver, monkeypatch, multiline):
+    delivery = deliver(golden.with_line("2020.csv", '"made up to be refused'))
+    store = Workspace.store
+
+    def and_then_the_files_are_gone(*arguments):
+        stored = store(*arguments)
+        for file in Path(delivery.folder).iterdir():
+            file.unlink()
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", and_then_the_files_are_gone)
+    staged = stage_years(warehouse, replace(delivery, multiline=multiline), [1763, 2020])
+    assert staged == {1763: 2, 2020: 23}
+    quarantined = warehouse.read(model.REFUSED_OBSERVATIONS)
+    assert rows_of(quarantined, "file_year", "reason") == [(2020, "quote")]
+
 
+def test_keys_stay_with_their_members_wherever_a_reload_stops(original, loaded, deliver):
+    hill, _, lake = golden.FILES["stations.csv"].splitlines(keepends=True)
+    newcomer = "A0000000001,1,2,3,,NEW,,,\n"
+    changed = golden.with_line("countries.csv", "A0,Newland")
+    delivery = deliver(changed | {"stations.csv": newcomer + hill.replace("TOP", "FOOT") + lake})
+    shown = ["station_id", "country", "date", "tmax"]
+    true_rows = rows_of(create_view(original), *shown)
+    for step in ("load_dimensions", "load_facts"):
+        with stopping_at(loads, step, after=True):
+            full_load(loaded, delivery, run_id="stopped")
+        assert set(rows_of(create_view(loaded), *shown)) <= set(true_rows)
+        verify_warehouse(loaded)
+    assert full_load(loaded, delivery, run_id="stopped").count() == len(true_rows) - 2
+    assert rows_of(loaded.read(model.DIM_STATIONS), "id", "country_id", "name", "is_current") == [
+        (0, 0, None, None),
+        (1, 1, "HILL FOOT", True),
+        (2, 1, 'BAY "EAST"', False),
+        (3, 2, "LAKE", True),
+        (4, 4, "NEW", True),
+    ]
+    full_load(loaded, deliver(golden.FILES))
+    assert rows_of(loaded.read(model.FACTS)) == golden.FACTS
 
-def test_only_files_with_refused_lines_are_read_twice(warehouse, deliver, monkeypatch):
-    delivery = deliver(golden.with_line("2020.csv", "made up to be refused"))
 
-    def once_the_clean_file_is_gone(*arguments):
-        Path(delivery.folder, "1763.csv").unlink()
-        tables.write_partitioned(*arguments)
+def test_reloading_lists_with_repeats_and_nulls_changes_no_member(spark, warehouse, awkward):
+    def members():
+        load_places(warehouse, *read_tables(spark, awkward, "stations", "countries"))
+        specs = (model.DIM_COUNTRIES, model.DIM_STATIONS)
+        return repr([rows_of(warehouse.read(spec)) for spec in specs])
 
-    monkeypatch.setattr(staging, "write_partitioned", once_the_clean_file_is_gone)
-    assert stage_years(warehouse, delivery, [1763, 2020]) == {1763: 2, 2020: 23}
-    quarantined = warehouse.read(model.REFUSED_OBSERVATIONS)
-    assert rows_of(quarantined, "file_year", "reason") == [(2020, "field_count")]
+    assert members() == members()
+
+
+def test_loading_facts_takes_few_jobs(spark, data_dir):
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    fact_temperatures(spark, f"{data_dir}/sf0.001").collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) <= 30
 
 
 def test_each_year_is_reported(original):

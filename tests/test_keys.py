@@ -28,6 +28,13 @@ def test_large_and_small_dimensions_get_the_same_keys(spark):
     assert keys == [(number + 1, *row) for number, row in enumerate(rows_of(members))]
 
 
+def test_key_that_would_overflow_raises(spark):
+    members = spark.range(2).toDF("code")
+    assert rows_of(surrogate_keys(members, start=2**31 - 2))[-1] == (2**31 - 1, 1)
+    with pytest.raises(OverflowError):
+        surrogate_keys(members, start=2**31 - 1)
+
+
 @pytest.mark.parametrize("rows_per_task", [150, 5000])
 def test_fact_ids_continue_from_year_to_year(spark, rows_per_task):
     year = "IF(id < 2000, 2021, 1900 + id % 9) AS year"

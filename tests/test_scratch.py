@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from skyledger.scratch import materialize, materialized, shared_root
+from skyledger.scratch import Workspace, materialize, materialized, shared_root
 
 
 def session_without_folder(master):
@@ -34,6 +34,15 @@ def test_block_frees_its_own_folder_only(spark):
     assert lasting.count() == 3
 
 
+def test_workspace_frees_all_but_what_is_kept(spark):
+    with Workspace() as work:
+        first, other = work.store(spark.range(5)), work.store(spark.range(1))
+        superseded, left_over = local_files(first), local_files(other)
+        result = work.keep(work.store(first.where("id > 2"), replacing=first))
+        assert not any(map(Path.exists, superseded)) and all(map(Path.exists, left_over))
+    assert not any(map(Path.exists, left_over)) and result.count() == 2
+
+
 def test_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(session_without_folder("yarn"))

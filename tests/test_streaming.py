@@ -1,15 +1,17 @@
 """Streaming jobs: late and repeated rows, and stops at the worst moment."""
 
+import os
 from datetime import date
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
-from skyledger.plans.warehouse.corrections import REFUSED_CHANGES
+from skyledger.plans.warehouse.journal import REFUSED_CHANGES
 from skyledger.sources.tables import Table
 from skyledger.streaming import changes, files, monitoring, temperatures
 from skyledger.streaming.landing import watch_delivery, watch_table
+from skyledger.streaming.upserts import COMPACTION_SETTING
 from tests.failures import data_files, stopping_at
 from tests.samples import (
     FEED_START,
@@ -68,6 +70,21 @@ def test_each_line_is_staged_once(spark, warehouse, tmp_path):
     ]
 
 
+def test_file_dated_years_back_is_taken_once_after_a_restart(spark, warehouse, tmp_path):
+    for year, modified in ((2020, None), (2019, (0, 0)), (2018, None)):
+        lines = write_files(tmp_path / "lines", {f"{year}.csv": "A,1,TMAX,5,,,,\n"})
+        feed = write_files(tmp_path / "feed", {})
+        message = arrow_table("observation_changes", [insert_at(year, 0)])
+        pq.write_table(message, f"{feed}/{year}.parquet")
+        for file in (f"{lines}/{year}.csv", f"{feed}/{year}.parquet"):
+            os.utime(file, modified)
+        files.keep_staging_files(warehouse, watch_delivery(spark, lines)).awaitTermination()
+        stream = watch_table(spark, feed, "observation_changes")
+        monitoring.keep_feed_windows(warehouse, stream).awaitTermination()
+    assert rows_of(files.arrival_report(warehouse), "accepted") == [(1,)] * 3
+    assert rows_of(monitoring.feed_windows(warehouse), "changes") == [(3,)]
+
+
 def test_late_elements_replace_filled_temperatures(spark, warehouse, feed):
     stations = frame(spark, "stations", [station("AA1")] * 2)
     land = feed("observations", temperatures.keep_daily_temperatures, stations)
@@ -78,17 +95,15 @@ def test_late_elements_replace_filled_temperatures(spark, warehouse, feed):
             for day in (DAY, date(2021, 1, 1))
         )
     )
-    january = data_files(
-        f"{warehouse.table(temperatures.LIVE_TEMPERATURES).folder}/year=2021/month=1"
-    )
-    with stopping_at(Table, "replace", after=True):
+    stored = data_files(f"{warehouse.table(temperatures.LIVE_TEMPERATURES.spec).folder}/year=2021")
+    with stopping_at(Table, "append", after=True):
         land(reading("AA1", DAY, "TMIN", -53), reading("AA1", DAY, "TMAX", 40))
     land()
     assert rows_of(temperatures.daily_temperatures(warehouse)) == [
         ("2021", "AA1", 20210101, 50, 50, 50),
         ("2021", "AA1", 20211201, -53, 50, -1),
     ]
-    assert january and january <= data_files(warehouse.root)
+    assert stored and stored <= data_files(warehouse.root), "a late row replaces no file"
 
 
 def test_lowest_of_a_country_can_rise(spark, warehouse, feed):
@@ -102,7 +117,7 @@ def test_lowest_of_a_country_can_rise(spark, warehouse, feed):
         )
     )
     assert rows_of(temperatures.country_extremes(warehouse)) == [("AA", DAY, 2, None, -30)]
-    with stopping_at(temperatures, "write_partitioned"):
+    with stopping_at(Table, "append", call=2):
         land(reading("AA1", DAY, "TMIN", 0), reading("AA1", DAY, "TMAX", 9))
     land()
     assert rows_of(temperatures.country_extremes(warehouse)) == [("AA", DAY, 2, 9, -5)]
@@ -117,7 +132,7 @@ def test_older_changes_neither_overwrite_nor_revive(warehouse, feed):
         change(3, 10, "insert", reading("C", DAY, "TMAX", 3)),
         keyless,
     )
-    with stopping_at(Table, "replace"):
+    with stopping_at(Table, "append"):
         land(
             change(4, 5, "insert", reading("A", DAY, "TMAX", 4)),
             change(5, 5, "insert", reading("B", DAY, "TMAX", 5)),
@@ -157,7 +172,7 @@ def insert_at(number, hours, day=DAY):
 def test_windows_take_late_changes_but_no_redeliveries(warehouse, feed):
     land = feed("observation_changes", monitoring.keep_feed_windows)
     land(insert_at(1, 0, date(2021, 11, 28)), insert_at(2, 6), insert_at(3, 900))
-    with stopping_at(Table, "replace", after=True):
+    with stopping_at(Table, "append", call=2, after=True):
         land(insert_at(2, 6), insert_at(4, 5.99, date(2021, 11, 27)))
     land()
     windows = monitoring.feed_windows(warehouse).selectExpr(
@@ -166,33 +181,52 @@ def test_windows_take_late_changes_but_no_redeliveries(warehouse, feed):
     assert rows_of(windows) == [(0, 2, 1), (6, 1, 0), (900, 1, 1)]
 
 
-def test_flood_of_one_message_is_thinned_before_the_shuffle(warehouse, feed):
+def test_flood_of_one_message_is_counted_and_stored_once(warehouse, feed):
     land = feed("observation_changes", monitoring.keep_feed_windows)
-    query = land(*[insert_at(1, 0)] * 25_000, insert_at(2, 1), insert_at(3, 7))
+    land(*[insert_at(1, 0)] * 25_000, insert_at(2, 1), insert_at(3, 7))
     windows = monitoring.feed_windows(warehouse).selectExpr(in_hours("window_start"), "changes")
     assert rows_of(windows) == [(0, 2), (6, 1)]
-    (store,) = (one for one in query.lastProgress.stateOperators if one.operatorName == "dedupe")
-    assert 0 < store.customMetrics["numDroppedDuplicateRows"] < 10
+    assert warehouse.read(monitoring.COUNTED_MESSAGES.spec).count() == 3
 
 
-def test_lateness_bound_ignores_what_comes_after_it(warehouse, feed):
-    land = feed("observation_changes", monitoring.keep_feed_windows, lateness="2 days")
-    land(insert_at(1, 900))
-    land(insert_at(2, 0), insert_at(3, 880))
-    windows = monitoring.feed_windows(warehouse).selectExpr(in_hours("window_start"), "changes")
-    assert rows_of(windows) == [(876, 1), (900, 1)]
+def sessions_of(warehouse):
+    bounds = in_hours("session_start"), in_hours("session_end")
+    return rows_of(monitoring.station_sessions(warehouse).selectExpr(*bounds, "changes", "days"))
 
 
 def test_late_insert_joins_two_sessions(warehouse, feed):
-    def sessions():
-        stored = warehouse.read(monitoring.STATION_SESSIONS)
-        bounds = in_hours("session_start"), in_hours("session_end")
-        return rows_of(stored.selectExpr(*bounds, "changes", "days"))
-
     land = feed("observation_changes", monitoring.keep_station_sessions)
     land(insert_at(1, 0), insert_at(2, 48), insert_at(3, 96.5, None), insert_at(4, 500))
-    assert sessions() == [(0, 48, 2, 1), (96.5, 96.5, 1, 0), (500, 500, 1, 1)]
-    with stopping_at(Table, "rewrite", call=2):
+    assert sessions_of(warehouse) == [(0, 48, 2, 1), (96.5, 96.5, 1, 0), (500, 500, 1, 1)]
+    with stopping_at(Table, "append", call=2):
         land(insert_at(1, 0), insert_at(5, 70, date(2021, 12, 2)))
     land()
-    assert sessions() == [(0, 96.5, 4, 2), (500, 500, 1, 1)]
+    assert sessions_of(warehouse) == [(0, 96.5, 4, 2), (500, 500, 1, 1)]
+
+
+def test_batch_does_not_read_the_distant_past(warehouse, feed):
+    land = feed("observation_changes", monitoring.keep_station_sessions)
+    land(insert_at(1, 0))
+    # The old files are corrupted on purpose, so that reading one would fail.
+    past = {file: file.read_bytes() for file in data_files(warehouse.root)}
+    for file, content in past.items():
+        file.write_bytes(bytes(len(content)))
+    land(insert_at(2, 900))
+    for file, content in past.items():
+        file.write_bytes(content)
+    assert sessions_of(warehouse) == [(0, 0, 1, 1), (900, 900, 1, 1)]
+
+
+def test_compaction_survives_stops_and_repeated_batches(warehouse, feed, configure):
+    configure(COMPACTION_SETTING, "2")
+    land = feed("observation_changes", monitoring.keep_feed_windows)
+    land(insert_at(1, 0))
+    land(insert_at(2, 0))
+    with stopping_at(Table, "replace", call=2):
+        land(insert_at(1, 0), insert_at(3, 0))
+    with stopping_at(Table, "append", call=2, after=True):
+        land()
+    land()
+    assert rows_of(monitoring.feed_windows(warehouse), "changes") == [(3,)]
+    stored = rows_of(warehouse.read(monitoring.FEED_WINDOWS.spec), "batch", "changes")
+    assert stored == [(1, 2), (2, 1), (2, 1)]
