@@ -15,14 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.dates import LAST_DAY_SETTING
 from skyledger.operators.checks import IntegrityError
 from skyledger.operators.keys import group_sizes
-from skyledger.plans.warehouse import corrections, integrity, loads, mart, model
+from skyledger.plans.quality.screening import publish_screened
+from skyledger.plans.warehouse import corrections, editions, integrity, loads, mart, model
 from skyledger.plans.warehouse.model import Warehouse
 from skyledger.plans.warehouse.staging import METADATA_FILES
 from skyledger.plans.warehouse.view import create_view
 from skyledger.reports import all_reports
 from skyledger.session import build_session, local_session
 from skyledger.sources.csv_files import Delivery, csv_export
-from skyledger.sources.inputs import read_table
+from skyledger.sources.inputs import read_table, read_tables
 from skyledger.sources.jdbc import Database
 from skyledger.streaming import changes, files, monitoring, temperatures
 from skyledger.streaming.landing import watch_delivery, watch_table
@@ -72,6 +73,20 @@ def admit(spark: SparkSession, options: Options) -> None:
     logger.info("facts added, by the year to publish: %s", group_sizes(added, "year"))
 
 
+def refresh(spark: SparkSession, options: Options) -> None:
+    """Merge new editions of the country and station lists, and reload the facts against them."""
+    warehouse = _warehouse(spark, options)
+    lists = read_tables(spark, options.tables, "code_lines", "station_changes")
+    editions.refresh(warehouse, warehouse.read(model.STAGED_OBSERVATIONS), *lists)
+
+
+def screen(spark: SparkSession, options: Options) -> None:
+    """Publish the staged temperatures that pass all quality checks, and quarantine the others."""
+    warehouse = _warehouse(spark, options)
+    staged = (model.STAGED_OBSERVATIONS, model.STAGED_METADATA["stations"])
+    publish_screened(warehouse, *map(warehouse.read, staged))
+
+
 def verify(spark: SparkSession, options: Options) -> None:
     """Check the keys, required columns and foreign keys of all stored dimensions and facts."""
     integrity.verify_warehouse(_warehouse(spark, options))
@@ -86,7 +101,8 @@ def transfer(spark: SparkSession, options: Options) -> None:
     """Fill the mart from a flat view in another database."""
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     database = Database(options.url, properties, options.connections)
-    mart.transfer_mart(_warehouse(spark, options), database, options.table, options.strict)
+    warehouse = _warehouse(spark, options)
+    mart.transfer_mart(warehouse, database, options.table, options.strict, options.split_by)
 
 
 def stream(spark: SparkSession, options: Options) -> None:
@@ -154,6 +170,7 @@ ARGUMENTS = {
     "--file": {"type": _file_name, "action": "append", "default": [], "metavar": "TABLE=NAME"},
     "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as the password"},
     "--connections": {"type": int, "default": Database.connections},
+    "--split-by": {"help": "integer column by whose ranges the connections share the reading"},
     "--every": {"help": 'keep running, with a batch every interval such as "1 minute"'},
     "--files-per-batch": {"type": int},
     "--output": {"help": "new folder for the result as Parquet; by default it is shown"},
@@ -179,9 +196,12 @@ def _parser() -> argparse.ArgumentParser:
     command(publish, "warehouse", "--years", "--strict")
     command(correct, "tables", "warehouse")
     command(admit, "tables", "warehouse")
+    command(refresh, "tables", "warehouse")
+    command(screen, "warehouse")
     command(verify, "warehouse")
     command(export, "warehouse", "target")
-    command(transfer, "url", "table", "warehouse", "--properties", "--connections", "--strict")
+    reading = ("--properties", "--connections", "--split-by")
+    command(transfer, "url", "table", "warehouse", *reading, "--strict")
     command(stream, "job", "landing", "warehouse", "--every", "--files-per-batch")
     reporting = command(report, "--output")
     reporting.add_argument("name", choices=all_reports(), metavar="name", help="see `reports`")

@@ -66,6 +66,11 @@ def quality_flag_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def temperature_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """List unflagged station-days that break a physical rule, once for each rule broken."""
+    return broken_rules(series.daily_readings(read_observations(spark, folder)))
+
+
+def broken_rules(reported: DataFrame) -> DataFrame:
+    """Return the days of `daily_readings` with each `rule` that they break."""
     in_time = Window.partitionBy("id").orderBy("date")
     enclosed = F.datediff(F.lead("date").over(in_time), F.lag("date").over(in_time)) == 2
 
@@ -85,15 +90,19 @@ def temperature_consistency(spark: SparkSession, folder: str) -> DataFrame:
     }
     broken = F.array_compact(F.array(*(F.when(F.col(rule), rule) for rule in rules)))
     return (
-        series.daily_readings(read_observations(spark, folder))
-        .withColumns(rules)
+        reported.withColumns(rules)
         .where(any_of(F.col(rule) for rule in rules))
         .select("id", "date", F.explode(broken).alias("rule"), *MEASURES)
     )
 
 
 def stuck_sensor_runs(spark: SparkSession, folder: str, days: int = STUCK_DAYS) -> DataFrame:
-    """Find thermometers that showed the same value for at least `days` days in a row.
+    """Find thermometers that showed the same value for at least `days` days in a row."""
+    return stuck_runs(series.daily_readings(read_observations(spark, folder)), days)
+
+
+def stuck_runs(reported: DataFrame, days: int = STUCK_DAYS) -> DataFrame:
+    """Return the runs of at least `days` equal temperatures among `daily_readings`.
 
     Few readings equal the one before or after them, and only these are examined for runs.
     """
@@ -105,7 +114,6 @@ def stuck_sensor_runs(spark: SparkSession, folder: str, days: int = STUCK_DAYS)
         adjacent = F.lag(name).over(in_time), F.lead(name).over(in_time)
         return F.when(F.col(name).isin(*adjacent), F.col(name))
 
-    reported = series.daily_readings(read_observations(spark, folder))
     repeats = reported.withColumns({name: if_repeated(name) for name in MEASURES})
     readings = unpivot(repeats, "element", "value", TEMPERATURES)
     runs = consecutive_runs(readings, ["value", "id", "element"], "date", days)
@@ -113,11 +121,15 @@ def stuck_sensor_runs(spark: SparkSession, folder: str, days: int = STUCK_DAYS)
 
 
 def copied_months(spark: SparkSession, folder: str) -> DataFrame:
-    """Find months of minima or maxima that recur, day for day, at another time or station.
+    """Find months of minima or maxima that recur, day for day, at another time or station."""
+    return twin_months(series.daily_readings(read_observations(spark, folder), EXTREMES))
+
+
+def twin_months(days: DataFrame) -> DataFrame:
+    """Return the months of minima or maxima among `daily_readings` that have a twin.
 
     Months are grouped by their whole content, so twins are exact and are never compared in pairs.
     """
-    days = series.daily_readings(read_observations(spark, folder), EXTREMES)
     # A value and its day of the month share one number, which sorts and compares quickly.
     contents = (
         F.sort_array(F.collect_list(F.col(name).cast("long") * 32 + F.day("date"))).alias(name)

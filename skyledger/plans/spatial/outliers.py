@@ -44,12 +44,23 @@ def neighbour_outliers(
 ) -> DataFrame:
     """Flag the minima and maxima more than `limit` from the median of their peers."""
     observations, stations = read_tables(spark, folder, "observations", "stations")
-    places = series.positions(stations)
+    reported = series.daily_readings(observations, EXTREMES)
+    return outlying_readings(reported, series.positions(stations), radius_m, limit, crowd)
+
+
+def outlying_readings(
+    reported: DataFrame,
+    places: DataFrame,
+    radius_m: int = PEER_RADIUS_M,
+    limit: int = LARGEST_DEVIATION,
+    crowd: int = CROWD,
+) -> DataFrame:
+    """Return the outliers among the minima and maxima of `daily_readings`, given `positions`."""
     sites = spatial.in_space(distinct_keys(places, POSITION))
     edge = 2 * radius_m
     days, reach, crowds = side_by_side(
-        spark,
-        lambda: materialize(series.daily_readings(observations, EXTREMES).join(places, "id")),
+        reported.sparkSession,
+        lambda: materialize(reported.select("id", "date", *COLUMNS).join(places, "id")),
         lambda: materialize(spatial.occupied_cells_in_reach(sites, edge, radius_m).drop(*AXES)),
         lambda: materialize(_around_crowds(sites, radius_m, crowd)),
     )
@@ -73,11 +84,11 @@ def neighbour_outliers(
     suspects = unpivot(verdicts, "element", "suspect", EXTREMES).where("suspect")
     value = F.when(F.col("element") == "TMIN", F.col("tmin")).otherwise(F.col("tmax"))
     pools = with_surroundings(materialize(suspects.join(reach, POSITION)))
-    middles = materialize(_middle_values(pools.withColumn("value", value).dropna(subset="value")))
+    middles = materialize(middle_values(pools.withColumn("value", value).dropna(subset="value")))
     return (
         unpivot(days, "element", "value", EXTREMES)
         .join(middles, SITE_READING)
-        .select("id", "date", "element", "value", "peers", _peer_median().alias("peer_median"))
+        .select("id", "date", "element", "value", "peers", peer_median().alias("peer_median"))
         .withColumn("deviation", F.col("value") - F.col("peer_median"))
         .where(F.abs("deviation") > limit)
     )
@@ -91,7 +102,7 @@ def _could_deviate(name: str, limit: int) -> Column:
     return (peers >= FEWEST_PEERS) & (2 * F.greatest(far_above, far_below) >= peers)
 
 
-def _middle_values(pools: DataFrame) -> DataFrame:
+def middle_values(pools: DataFrame) -> DataFrame:
     """Return the three values from the middle of each pool up; it includes the site's own."""
     ascending = Window.partitionBy(*SITE_READING).orderBy("value")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -107,8 +118,8 @@ def _middle_values(pools: DataFrame) -> DataFrame:
     )
 
 
-def _peer_median() -> Column:
-    """Take a reading out of its pool: every value from its own up moves down one place."""
+def peer_median() -> Column:
+    """Take a `value` out of its pool's `middle_values`: all from its own up move down one place."""
     first, second, third = (F.col("middle")[step].cast("double") for step in range(3))
     lower = F.when(first < F.col("value"), first).otherwise(second)
     upper = F.when(second < F.col("value"), second).otherwise(third)

@@ -5,8 +5,11 @@ from datetime import date
 
 import pytest
 
-from skyledger.plans.warehouse import corrections, history, model
-from skyledger.plans.warehouse.corrections import REFUSED_CHANGES, admit_stations, apply_feed
+from skyledger.plans.warehouse import corrections, editions, history, model
+from skyledger.plans.warehouse.corrections import admit_stations, apply_feed
+from skyledger.plans.warehouse.journal import REFUSED_CHANGES
+from skyledger.plans.warehouse.loads import backfill, full_load
+from skyledger.plans.warehouse.mart import publish_mart
 from skyledger.sources.inputs import read_tables
 from skyledger.sources.tables import Table
 from tests import golden
@@ -40,6 +43,53 @@ def test_feed_redoes_only_the_years_that_it_touches(spark, loaded):
     assert len(old_year) == 3 and old_year <= data_files(loaded.root)
 
 
+def test_corrections_outlast_loading_their_year_again(spark, loaded, deliver):
+    feed = [
+        change(1, 0, "update", reading(HILL, date(2020, 1, 4), "TMAX", 11)),
+        change(2, 0, "delete", reading(HILL, date(2020, 1, 5), "TAVG", None)),
+    ]
+    apply_feed(loaded, frame(spark, "observation_changes", feed))
+    for reload in (backfill, full_load):
+        reload(loaded, deliver(golden.FILES), [2020])
+        publish_mart(loaded)
+        facts = loaded.read(model.FACTS).where("date IN (20200104, 20200105)")
+        mart = loaded.read(model.MART).where("date IN ('2020-01-04', '2020-01-05')")
+        assert rows_of(facts, "tmax") == rows_of(mart, "tmax") == [(11,)]
+
+
+def test_editions_revise_and_add_members_once_and_move_no_key(spark, loaded):
+    # The last line is broken on purpose.
+    lines = ["AA,Zeta", "AA,Alpha", "AA,", "ZZ,Newland", ",Nowhere", "QQ"]
+    changes = [
+        station(one, name=name, change_id=number, effective_date=date(2000, 1, 1))
+        for number, (one, name) in enumerate(
+            [(HILL, "OLD"), (HILL, None), ("ZZ000000009", "NEW"), ("QQ1", "LOST"), (None, "X")]
+        )
+    ]
+    inputs = (
+        loaded.read(model.STAGED_OBSERVATIONS),
+        frame(spark, "code_lines", [{"file_name": "countries.csv", "line": one} for one in lines]),
+        frame(spark, "station_changes", changes),
+    )
+    with stopping_at(editions, "load_facts"):
+        editions.refresh(loaded, *inputs)
+    assert rows_of(loaded.read(model.FACTS)) == golden.FACTS
+    editions.refresh(loaded, *inputs)
+    assert rows_of(loaded.read(model.DIM_COUNTRIES), "id", "name")[1::3] == [
+        (1, "Alpha"),
+        (4, "Newland"),
+    ]
+    assert rows_of(loaded.read(model.DIM_STATIONS), "id", "country_id", "name")[1:] == [
+        (1, 1, None),
+        (2, 1, 'BAY "EAST"'),
+        (3, 2, "LAKE"),
+        (4, 4, "NEW"),
+    ]
+    assert rows_of(loaded.read(model.FACTS).where("station_id = 4"), "tmax") == [(1,)]
+    assert rows_of(loaded.read(model.REFUSED_STATIONS), "station_id") == [("QQ1",)]
+    assert rows_of(loaded.read(editions.REFUSED_EDITION), "line") == [("QQ",)]
+
+
 def test_older_feed_neither_overwrites_nor_revives(spark, warehouse):
     def merge(*feed):
         corrections.merge_changes(warehouse, frame(spark, "observation_changes", feed))
