@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.logic import any_of
 from skyledger.operators.reshape import union_all, unpivot
 from skyledger.plans import series
 from skyledger.plans.quality.faults import broken_rules, stuck_runs, twin_months

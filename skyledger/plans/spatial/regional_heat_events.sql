@@ -10,7 +10,8 @@ WITH RECURSIVE waves AS MATERIALIZED (
     UNION
     SELECT reached.wave, links.other FROM reached JOIN links ON links.wave = reached.other
 ), grouped AS (
-    SELECT * FROM waves JOIN (SELECT wave, min(other) AS event FROM reached GROUP BY wave) USING (wave)
+    SELECT *
+    FROM waves JOIN (SELECT wave, min(other) AS event FROM reached GROUP BY wave) USING (wave)
 ), widest AS (
     SELECT event, start_date + step::INT AS widest_date, count(*) AS widest_stations
     FROM (SELECT event, start_date, unnest(range(days)) AS step FROM grouped)

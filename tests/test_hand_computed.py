@@ -32,7 +32,9 @@ def summers_with(station_id, first, hot_days):
 
 def test_heat_wave_crosses_a_month_and_needs_three_days_above_the_threshold(report):
     readings = summers_with("A", date(2020, 6, 29), [201, 230, 210, 200, 250, 250])
-    assert report("heat_waves", readings) == [("A", date(2020, 6, 29), date(2020, 7, 1), 3, 230, 41)]
+    assert report("heat_waves", readings) == [
+        ("A", date(2020, 6, 29), date(2020, 7, 1), 3, 230, 41)
+    ]
 
 
 def test_heat_event_is_a_chain_of_waves_that_share_a_day(report):
@@ -93,9 +95,9 @@ def test_every_staged_row_has_one_fate(report):
     others = [{"value": 4}, {"q_flag": ""}, {"element": "PRCP"}, {"id": "AA2"}, {"id": "ZZ1"}]
     others += [{"date": 20200230}, {"date": 20200102, "value": None}]
     lists = {"stations": [station("AA1"), station("ZZ1")], "countries": [{"code": "AA"}]}
-    fates = "bad_date flagged null_value other_element superseded unknown_country unknown_station used"
+    fates = "bad_date flagged null_value other_element superseded unknown_country unknown_station"
     assert report("load_attrition", [used, *(used | one for one in others)], **lists) == [
-        (2020, fate, 1, 0.125) for fate in fates.split()
+        (2020, fate, 1, 0.125) for fate in [*fates.split(), "used"]
     ]
 
 
@@ -117,7 +119,8 @@ def test_tied_years_share_the_middle_of_their_drought_ranks(report):
 
 
 def test_northern_winter_ends_with_june(report):
-    readings = daily("SNWD", date(2020, 6, 29), [0, 7, 3]) + daily("SNOW", date(2020, 6, 30), [8, 0])
+    readings = daily("SNWD", date(2020, 6, 29), [0, 7, 3])
+    readings += daily("SNOW", date(2020, 6, 30), [8, 0])
     assert report("snow_seasons", readings, stations=[station("A")]) == [
         ("A", 2019, 2, 8, 1, 7, 1, date(2020, 6, 30), date(2020, 6, 30)),
         ("A", 2020, 1, 0, 0, 3, 1, date(2020, 7, 1), date(2020, 7, 1)),

@@ -18,7 +18,8 @@ WITH sound AS (
     GROUP BY ALL
 )
 SELECT id, element, date, value, peers, peer_median,
-       CASE WHEN value IS NULL THEN 'fill' WHEN day(date) >= 25 THEN 'test' ELSE 'train' END AS split
+       CASE WHEN value IS NULL THEN 'fill' WHEN day(date) >= 25 THEN 'test'
+            ELSE 'train' END AS split
 FROM pooled LEFT JOIN sound USING (id, element, date)
 """
 
