@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import quotient
+from skyledger.llm.corpus import edition
 from skyledger.llm.quote_parsing import parse_quotes
 from skyledger.operators.joins import measured, never_broadcast
 from skyledger.operators.keys import ordered_ids
@@ -30,12 +31,13 @@ def link_replies(messages: DataFrame) -> DataFrame:
     `quote_depth` is that depth. If it is null, no quote has a source, and the parent is the
     message before.
 
-    Repeated rows count once. Equal turns are ordered by role and text, with nulls first. Null
-    `conv_id`s form one conversation, a null text is empty, and an empty table gives no rows.
-    A conversation can have any length, since no step gathers one.
+    Repeated rows count once. Equal turns are ordered by role and then by a hash of the text, with
+    nulls first. Null `conv_id`s form one conversation, a null text is empty, and an empty table
+    gives no rows. A conversation can have any length, since no step gathers one.
     """
-    numbered = ordered_ids(messages.select(*MESSAGE).distinct(), MESSAGE, "message")
-    parsed = materialize(parse_quotes(numbered))
+    distinct = messages.select(*MESSAGE).distinct().select("*", edition())
+    numbered = ordered_ids(distinct, ["conv_id", "turn", "role", "edition"], "message")
+    parsed = materialize(parse_quotes(numbered.drop("edition")))
     openers = parsed.groupBy("conv_id").agg(F.min("message").alias("message"))
     before = F.when(F.isnull("opens"), F.col("message") - 1)
     parents = materialize(

@@ -87,7 +87,8 @@ def test_deep_tree_is_recovered_and_long_threads_go_on_in_parts(spark):
 
 def test_nulls_ties_and_repeated_rows(spark):
     long = "\n".join(prose(line, 5) for line in range(20_000))
-    rows = [(None, None, None, None), (None, 1, "a", long), *[(None, 1, "b", f"> {prose(7, 5)}")] * 2]
+    reply = (None, 1, "b", f"> {prose(7, 5)}")
+    rows = [(None, None, None, None), (None, 1, "a", long), reply, reply]
     (chat,) = format_chats(link_replies(messages(spark, rows)), "%s:%s|").collect()
     assert (chat.conv_id, chat.turns, chat.n_quoting) == (None, [None, 1, 1], 1)
     assert chat.text == f"unknown:|a:{long}|b:|"
