@@ -6,5 +6,6 @@ WITH payloads AS (
     FROM pages
     WINDOW equal AS (PARTITION BY coalesce(html, '') ORDER BY page_id NULLS LAST))
 SELECT page_id, payload_bytes, payload_digest,
-    if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, original, NULL) AS refers_to
+    if(is_revisit, 'revisit', 'response') AS record_type,
+    if(is_revisit, original, NULL) AS refers_to
 FROM payloads

@@ -147,7 +147,7 @@ def secret_spans(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
 
 def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
-    """Return every match with the size of the gap before it; one that is too short has no digest."""
+    """Return every match with the size of the gap before it; a too short one has no digest."""
 
     def matches(rank: int, kind: Kind) -> Column:
         def describe(whole: Column, gap: Column) -> Column:
@@ -198,8 +198,8 @@ def _looks_generated(value: Column) -> Column:
 
 def _verdicts(candidates: DataFrame, ownership: Ownership) -> DataFrame:
     """Count who holds each value, and judge it. Each step combines before its shuffle."""
-    holders = candidates.dropna(subset="digest").select("digest", "generated", "owner", "repository")
-    per_owner = holders.distinct().groupBy("digest", "generated", "owner").count()
+    holders = candidates.select("digest", "generated", "owner", "repository").distinct()
+    per_owner = holders.dropna(subset="digest").groupBy("digest", "generated", "owner").count()
     spread = per_owner.groupBy("digest", "generated").agg(
         F.count("*").alias("n_owners"), F.sum("count").alias("n_repositories")
     )

@@ -11,7 +11,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.numbering import number_in_groups
+from skyledger.operators.keys import ordered_ids
 
 # A number of equal shards, counted from 0, or the weight of each shard by its number.
 Shards = int | Mapping[int, float]
@@ -51,10 +51,15 @@ def assign_shards(
         F.struct("*").alias("row"),
         rendezvous_shard(F.struct(*key), shards, seed).alias("shard"),
         F.xxhash64(*key, F.lit(seed)).alias("draw"),
+        F.spark_partition_id().alias("origin"),
     )
-    placed = number_in_groups(drawn, "shard", ["draw"])
+    # Rows are sorted in ranges of equal size, so a shard has many tasks. Ties fall in the order of
+    # the input partitions, which lets a flood of one key be cut too.
+    placed = ordered_ids(drawn, ["shard", "draw", "origin"], "position")
+    firsts = placed.groupBy("shard").agg(F.min("position").alias("first"))
+    slot = (F.col("position") - F.col("first")).alias("slot")
     carried = (F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns)
-    return placed.select(*carried, "shard", "slot")
+    return placed.join(F.broadcast(firsts), "shard").select(*carried, "shard", slot)
 
 
 def plan_moves(

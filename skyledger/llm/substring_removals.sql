@@ -3,7 +3,8 @@ WITH texts AS MATERIALIZED (
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 each_word AS (
-    SELECT row_id, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+    SELECT row_id, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts),
 spelled AS (
     SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM each_word
@@ -13,7 +14,8 @@ compared AS (
     FROM spelled),
 covered AS (
     SELECT row_id, place, word,
-        bool_or(repeated IS TRUE) OVER (PARTITION BY row_id ORDER BY place ROWS 49 PRECEDING) AS gone
+        bool_or(repeated IS TRUE) OVER (PARTITION BY row_id ORDER BY place ROWS 49 PRECEDING)
+            AS gone
     FROM compared)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256

@@ -139,7 +139,7 @@ def _stretches(texts: DataFrame, ranges: DataFrame, window: int) -> DataFrame:
 
 
 def _with_first_copy(stretches: DataFrame) -> DataFrame:
-    """Add as `source` the first place of each stretch's words, and let only its document keep them."""
+    """Add as `source` the first place of each stretch's words; only that document keeps them."""
     place = F.struct("doc_id", F.col("start").alias("position"))
     firsts = stretches.groupBy("digest").agg(F.min(place).alias("source"))
     needed = F.when(F.col("doc_id") == F.col("source.doc_id"), F.col("words"))

@@ -1,4 +1,4 @@
-"""Counts of words, symbols and repetition in a text, by built-in functions and without a shuffle."""
+"""Counts of words, symbols and repetition in a text, by built-in functions without a shuffle."""
 
 from collections.abc import Callable
 

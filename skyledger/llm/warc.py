@@ -13,7 +13,9 @@ from skyledger.sources.folders import qualified
 # Below this size, a reference would be longer than the payload that it saves.
 SMALLEST_REVISITED = 100
 PAGE_ID = "Page-ID"
-HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URI = "about:blank"
 

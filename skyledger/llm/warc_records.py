@@ -103,7 +103,7 @@ def _peek(file: BinaryIO, offset: int, size: int) -> bytes:
 
 
 class _Member(io.RawIOBase):
-    """The contents of the gzip member at a file's position, inflated only as far as they are read."""
+    """The gzip member at a file's position, inflated only as far as it is read."""
 
     def __init__(self, file: BinaryIO):
         self._file = file

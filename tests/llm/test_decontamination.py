@@ -77,7 +77,8 @@ def test_edited_items_match_up_to_their_budget(spark, block_chars):
 def test_leaks_of_the_sample_are_those_that_a_search_finds(spark, corpus, documents, sample):
     items = [text.casefold() for _, text in sample("benchmark")]
     expected = [
-        (doc_id, any(item in (text or "").casefold() for item in items)) for doc_id, text in documents
+        (doc_id, any(item in (text or "").casefold() for item in items))
+        for doc_id, text in documents
     ]
     found = queries.benchmark_leaks(spark, corpus).select("doc_id", "contaminated").collect()
     assert in_any_order(found) == in_any_order(expected) and any(leak for _, leak in found)

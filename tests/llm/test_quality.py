@@ -83,7 +83,8 @@ def test_true_false_rejection_stays_within_the_risk_in_every_stratum(spark):
 
 
 def test_junk_goes_and_good_texts_stay_among_unseen_labels(spark, data_dir):
-    docs, labels = (read_corpus(spark, f"{data_dir}/sf0.01", one) for one in ("documents", "labels"))
+    folder = f"{data_dir}/sf0.01"
+    docs, labels = (read_corpus(spark, folder, one) for one in ("documents", "labels"))
     judged = judge_quality(docs, labels.where("doc_id % 8 > 0"), Policy(risk=0.08))
     unseen = judged.where("NOT base_failed").select("key.doc_id", "kept").where("doc_id % 8 = 0")
     outcomes = Counter(unseen.join(labels, "doc_id").select("quality", "kept").collect())

@@ -49,7 +49,8 @@ def assert_plain_result(spark, documents, window):
 def test_query_equals_looking_up_every_window_and_its_sql(spark, corpus, documents):
     found = queries.substring_removals(spark, corpus).toArrow()
     expected = [
-        (*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in plain_removal(documents, 50)
+        (*counts, sha256(kept.encode()).hexdigest())
+        for *counts, kept in plain_removal(documents, 50)
     ]
     assert in_any_order(row.values() for row in found.to_pylist()) == in_any_order(expected)
     with duckdb.connect() as database:
