@@ -1,5 +1,6 @@
 """Starting a Spark session, and keeping its executors busy with independent steps."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -39,10 +40,14 @@ def local_session(
     cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session sized for one machine."""
+    java_options = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m"]
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts a `chmod` process for every local file.
+        java_options.append("-Djdk.lang.Process.launchMechanism=vfork")
     sizing = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.defaultJavaOptions": " ".join(java_options),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         # Listing a local folder is quicker than scheduling a task to list it.
