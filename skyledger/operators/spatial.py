@@ -28,6 +28,7 @@ SLACK_M = 2
 # Nested grids, with edges of 2**level metres. One cube of the coarsest holds the whole Earth.
 FINEST_LEVEL, COARSEST_LEVEL = 4, 24
 POINTS_PER_TILE = 256
+PROBES_PER_TILE = 1024
 
 
 def tight_edge(radius_m: float) -> float:
@@ -60,6 +61,23 @@ def occupied_cells_in_reach(points: DataFrame, edge: float, radius_m: float) ->
     return cells_in_reach(points, edge, radius_m).join(measured(occupied), CELL, "left_semi")
 
 
+def split_crowds(
+    probes: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join on `keys` a `tile` to join on as well.
+
+    The probes of a crowded key are dealt into tiles by their position, and its others are repeated
+    for each tile, so that many tasks share the comparisons.
+    """
+    tiles = probes.groupBy(*keys).agg(F.ceil(F.count("*") / PROBES_PER_TILE).alias("tiles"))
+    own = F.pmod(F.xxhash64(*POSITION), "tiles")
+    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    return tuple(
+        never_broadcast(side.join(measured(tiles), keys).withColumn("tile", tile).drop("tiles"))
+        for side, tile in ((probes, own), (others, every))
+    )
+
+
 def as_other(rows: DataFrame, *columns: str) -> DataFrame:
     """Prefix columns with `other_`, for the far side of a join."""
     return rows.withColumnsRenamed({name: f"other_{name}" for name in columns})
@@ -76,6 +94,16 @@ def might_be_within(radius_m: float | Column) -> Column:
     return chord <= radius_m + SLACK_M
 
 
+def join_in_range(
+    probes: DataFrame, others: DataFrame, by: Sequence[str], radius_m: int
+) -> DataFrame:
+    """Join probes in their `cells_in_reach` with the others, in their `home_cell`, that have equal
+    `by` and lie within `radius_m`."""
+    probes, others = split_crowds(probes, others, [*by, *CELL])
+    matches = probes.join(as_other(others, *POSITION), [*by, *CELL, "tile"])
+    return matches.where(distance_to_other() <= radius_m)
+
+
 def nearest_neighbours(points: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:
     """Return each `id`'s `count` nearest others with equal `by`, ties going to the smaller id.
 
@@ -137,8 +165,9 @@ def proximity_links(points: DataFrame, radius_m: int, by: Sequence[str] = ()) ->
         .join(cells, cell)
         .where(_nearest_in_box() <= radius_m + SLACK_M)
     )
-    others = as_other(sites.select(*POSITION, *cell), *POSITION, *cell)
-    same_cell = [F.col(name) == F.col(f"other_{name}") for name in cell]
+    nearby, others = split_crowds(nearby, sites.select(*POSITION, *cell), cell)
+    others = as_other(others, *others.columns)
+    same_cell = [F.col(name) == F.col(f"other_{name}") for name in (*cell, "tile")]
     across = nearby.join(others, [*same_cell, distance_to_other() <= radius_m], "left_semi")
     return placed.join(cells, cell).select("id", "hub").union(across.select("id", "hub"))
 

@@ -39,7 +39,7 @@ def infill(
     reported = unpivot(series.plausible_readings(observations), "element", "value", EXTREMES)
     with Workspace() as work:
         readings = work.store(reported.drop("tavg").join(series.positions(stations), "id"))
-        return materialize(_predicted(_with_peers(readings, radius_m)))
+        return materialize(_predicted(_with_peers(readings, radius_m, work)))
 
 
 def neighbour_infill(spark: SparkSession, folder: str, radius_m: int = PEER_RADIUS_M) -> DataFrame:
@@ -51,7 +51,7 @@ def neighbour_infill(spark: SparkSession, folder: str, radius_m: int = PEER_RADI
     return days
 
 
-def _with_peers(readings: DataFrame, radius_m: int) -> DataFrame:
+def _with_peers(readings: DataFrame, radius_m: int, work: Workspace) -> DataFrame:
     """Return each series' days with their `peers` and `peer_median`.
 
     Stations at one position share their pool of readings, which is a histogram and not a list.
@@ -64,11 +64,8 @@ def _with_peers(readings: DataFrame, radius_m: int) -> DataFrame:
     sites = spatial.in_space(distinct_keys(readings, POSITION))
     reach = spatial.occupied_cells_in_reach(sites, edge, radius_m).drop(*AXES)
     homed = spatial.home_cell(spatial.in_space(readings), edge).drop("id", *AXES)
-    pools = (
-        never_broadcast(distinct_keys(spans, SITE_READING).join(reach, POSITION))
-        .join(spatial.as_other(homed, *POSITION), ["date", "element", *CELL])
-        .where(spatial.distance_to_other() <= radius_m)
-    )
+    probes = distinct_keys(spans, SITE_READING).join(reach, POSITION)
+    pools = spatial.join_in_range(work.store(probes), homed, ["date", "element"], radius_m)
     missing = F.isnull("value")
     lower, upper = (F.col("middle")[step].cast("double") for step in range(2))
     whole_pool = F.when(F.col("peers") % 2 == 0, upper).otherwise((lower + upper) / 2)

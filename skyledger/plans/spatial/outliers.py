@@ -6,7 +6,7 @@ Three exact shortcuts keep the work near linear even where stations crowd:
 2. In a crowded cell, histograms bound every site's median, which clears most sites in bulk.
 3. The rest count their far-off peers, and a median is found only where these could be half.
 
-Days meet on a cell and a date, and matches are aggregated in the task that finds them.
+Days meet on a date and a tile of a cell, and matches are aggregated in the task that finds them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import all_of
 from skyledger.functions.numbers import difference
 from skyledger.operators import spatial
-from skyledger.operators.joins import measured, never_broadcast
+from skyledger.operators.joins import measured
 from skyledger.operators.reshape import distinct_keys, unpivot
 from skyledger.operators.spatial import AXES, CELL, POSITION
 from skyledger.plans import series
@@ -67,8 +67,7 @@ def outlying_readings(
     homed = spatial.home_cell(spatial.in_space(days), edge).select(*SITE_DAY, *CELL, *COLUMNS)
 
     def with_surroundings(probes: DataFrame) -> DataFrame:
-        matches = probes.join(spatial.as_other(homed, *POSITION), ["date", *CELL])
-        return matches.where(spatial.distance_to_other() <= radius_m)
+        return spatial.join_in_range(materialize(probes), homed, ["date"], radius_m)
 
     site_days = days.groupBy(*SITE_DAY).agg(
         *(F.min(name).alias(f"low_{name}") for name in COLUMNS),
@@ -77,13 +76,13 @@ def outlying_readings(
     if not crowds.isEmpty():
         site_days = _without_cleared(site_days, days, crowds, radius_m, limit)
     verdicts = (
-        with_surroundings(never_broadcast(site_days.join(reach, POSITION)))
+        with_surroundings(site_days.join(reach, POSITION))
         .groupBy(*SITE_DAY)
         .agg(*(_could_deviate(name, limit).alias(name) for name in COLUMNS))
     )
     suspects = unpivot(verdicts, "element", "suspect", EXTREMES).where("suspect")
     value = F.when(F.col("element") == "TMIN", F.col("tmin")).otherwise(F.col("tmax"))
-    pools = with_surroundings(materialize(suspects.join(reach, POSITION)))
+    pools = with_surroundings(suspects.join(reach, POSITION))
     middles = materialize(middle_values(pools.withColumn("value", value).dropna(subset="value")))
     return (
         unpivot(days, "element", "value", EXTREMES)

@@ -35,7 +35,8 @@ def assert_equals_sql(spark, report, folder, **options):
 
 
 @pytest.mark.parametrize("report", [sites.nearest_stations, sites.colocated_station_groups])
-def test_crowded_and_empty_regions(spark, inputs, report):
+def test_crowded_and_empty_regions(spark, inputs, monkeypatch, report):
+    monkeypatch.setattr(spatial, "PROBES_PER_TILE", 5)
     rng = random.Random(3)
     stations = [
         *cluster(rng, "same", 150, 0, 0, 0),
@@ -61,7 +62,17 @@ def test_links_grow_with_the_points_and_not_with_their_pairs(spark):
     assert spatial.proximity_links(positions(crowd), 1000).count() < 20_000
 
 
-def test_outliers_in_a_crowd_survive_the_bulk_clearing(spark, inputs):
+def test_crowded_cell_is_split_and_every_pair_still_meets_once(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "PROBES_PER_TILE", 10)
+    crowd = positions(frame(spark, "stations", cluster(random.Random(8), "S", 100, 30, 30, 0.01)))
+    probes, others = spatial.split_crowds(*[crowd.selectExpr("*", "0 AS cell")] * 2, ["cell"])
+    per_tile = dict(probes.join(others, ["cell", "tile"]).groupBy("tile").count().collect())
+    assert len(per_tile) == 10 and sum(per_tile.values()) == 100 * 100
+
+
+@pytest.mark.parametrize("probes_per_tile", [20, 1000])
+def test_outliers_in_a_crowd_survive_the_bulk_clearing(spark, inputs, monkeypatch, probes_per_tile):
+    monkeypatch.setattr(spatial, "PROBES_PER_TILE", probes_per_tile)
     rng = random.Random(5)
     stations = [
         *cluster(rng, "same", 30, 0, 180, 0),
