@@ -20,10 +20,6 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": str(64 * 1024),
     # Early years hold few rows but cost a file each, which should not fall to a single writer.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loads and micro-batches repeat their plans, and a cached class stays compiled by the JVM.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
