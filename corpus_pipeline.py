@@ -4,7 +4,7 @@
 
 A stage takes the session, all that the stage before it kept, and the folder that holds `labels`
 and `benchmark`. All but the last return the columns that they are given, whatever those are
-called. Nulls, repeated rows and empty tables fare as each stage's operator describes.
+called. Every stage takes whole texts of any length, and turns an empty table into an empty one.
 """
 
 import sys
@@ -23,27 +23,42 @@ from skyledger.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts among it."""
+    """Drop what the quality rules reject, null and empty texts among it.
+
+    Repeats of a row share its verdict. A null language is a language, and a null id has no label.
+    """
     return keep_good(docs, read_corpus(spark, sf_dir, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, from each group of copies and near copies."""
+    """Keep one row, that of the smallest id, from each group of copies and near copies.
+
+    Repeats of a row are copies, null and empty texts form one group, and a null id comes last.
+    """
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, even a slightly edited one."""
+    """Drop the documents that hold a benchmark item, even a slightly edited one.
+
+    Only the text decides, so repeats of a row go or stay together. Null and empty texts stay.
+    """
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and bring `n_chars` up to date. Every row stays."""
+    """Mask credentials and bring `n_chars` up to date.
+
+    Every row stays, repeats and null texts too. A null source is one unknown owner.
+    """
     return redact_secrets(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into sequences of power-of-two lengths, and return them with their `ids`."""
+    """Cut every row into sequences of power-of-two lengths, and return them with their `ids`.
+
+    Each repeat of a row is packed. A null or empty text gives one sequence, the end id.
+    """
     return as_manifest(bucket_pieces(with_checksum(decompose(docs))))
 
 
