@@ -50,7 +50,8 @@ def match_benchmark(
     The items go to the executors in blocks of at most `block_chars`, or of one longer item. The
     documents are never shuffled; each further block costs a stored copy and a scan of them.
     Null and empty texts match nothing, long ones are searched whole, and repeated items count
-    once. Every row gets a row, also with a null id or against an empty benchmark.
+    once. Every row gets a row, also with a null id or against an empty benchmark, and an empty
+    table gives none. Other columns travel inside `row`, so no name can clash.
     """
     if not 0 <= error_percent < 100 or fewest_words < 1:
         raise ValueError("the error must be below 100 percent, and an item needs a word")

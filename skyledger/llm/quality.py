@@ -67,7 +67,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: Policy = Policy())
 
     Null and empty texts fail the base rules, and long ones are measured whole. A null stratum is
     the stratum with the empty name. A share equal to its cutoff passes. Repeated rows and null
-    ids are judged like any other, and an empty table gives no rows.
+    ids are judged like any other, and an empty table gives no rows. Other columns are ignored,
+    whatever their names.
     """
     scored = materialize(score_documents(docs, policy))
     cutoffs = calibrate(scored, labels, policy).select("stratum", "cutoffs", "risk_bound")

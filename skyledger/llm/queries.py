@@ -60,15 +60,16 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Say of every document whether it holds benchmark items, and which one most exactly."""
+    """Say of every document whether it holds benchmark items, and list these, closest first."""
     docs, benchmark = (read_corpus(spark, folder, name) for name in ("documents", "benchmark"))
-    closest = F.get("matches", 0)
+    described = F.transform(
+        "matches", lambda one: F.format_string("item %s, %s edits", one.item_id, one.distance)
+    )
     return match_benchmark(docs, benchmark).select(
         "row.doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.size("matches").cast("long").alias("n_items"),
-        closest.item_id.alias("item_id"),
-        closest.distance.alias("edit_distance"),
+        F.array_join(described, "; ").alias("matches"),
     )
 
 

@@ -78,6 +78,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
     Null and empty texts have no findings, and long ones are scanned whole. Repeats of a row each
     get the same findings and add no owners. Null ids are scanned; an empty table gives no rows.
+    Columns that `ownership` does not name are ignored, whatever they are called.
     """
     finding = F.struct("kind", "start", "end", "verdict", "n_owners", "n_repositories")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", finding.alias("finding"))))

@@ -34,7 +34,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     document with a smaller id also has in the input. Repeats within a document, or between rows
     of equal id, therefore stay. A row with a null id neither loses words nor takes them from
     others. Null, empty and short texts are returned as they are, and long ones are judged whole.
-    Every repeat of a row gets a row, and an empty table gives none.
+    Every repeat of a row gets a row, and an empty table gives none. Other columns are ignored,
+    whatever their names.
     """
 
     def cut(rows: Rows) -> Rows:

@@ -33,7 +33,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     Repeated rows count once. Equal turns are ordered by role and then by a hash of the text, with
     nulls first. Null `conv_id`s form one conversation, a null text is empty, and an empty table
-    gives no rows. A conversation can have any length, since no step gathers one.
+    gives no rows. Texts are parsed whole, and a conversation can have any length, since no step
+    gathers one. Other columns are ignored, whatever their names.
     """
     distinct = messages.select(*MESSAGE).distinct().select("*", edition())
     numbered = ordered_ids(distinct, ["conv_id", "turn", "role", "edition"], "message")

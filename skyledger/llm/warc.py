@@ -55,7 +55,8 @@ def archive_pages(
     at least `smallest_revisited` bytes, exactly one is a response and the others are revisits of
     it. That one has the smallest `page_id`, null last, and then the smallest url. The id goes into
     the header `Page-ID` unless it is null, and a null url becomes `about:blank`. An empty table
-    leaves a folder without files. `options` are those of `WarcSource`.
+    leaves a folder without files. Other columns are ignored, whatever their names. `options` are
+    those of `WarcSource`.
     """
     spark = pages.sparkSession
     _register(spark)
