@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import spatial
 from skyledger.operators.joins import never_broadcast
 from skyledger.operators.reshape import distinct_keys, unpivot
-from skyledger.operators.spatial import AXES, CELL, POSITION
+from skyledger.operators.spatial import AXES, POSITION
 from skyledger.plans import series
 from skyledger.plans.series import EXTREMES
 from skyledger.plans.spatial.outliers import PEER_RADIUS_M, SITE_READING, middle_values, peer_median
