@@ -5,9 +5,11 @@ its own. Pieces of equal length share a bucket, so nothing is padded and no sequ
 one document into another.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from struct import pack
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from skyledger.functions.numbers import quotient
 from skyledger.llm.batches import Rows, map_rows
 from skyledger.llm.corpus import text_or_empty
 from skyledger.llm.numbering import number_in_groups
-from skyledger.llm.vocabulary import ChunkMemo, Vocabulary, share_vocabulary
+from skyledger.llm.vocabulary import ChunkMemo, Vocabulary, once_per_worker, text_groups
 from skyledger.scratch import materialized
 
 LONGEST_SEQUENCE = 2048
@@ -39,18 +41,18 @@ def decompose(
     """
     if longest < 1 or longest.bit_count() != 1:
         raise ValueError(f"the longest sequence must be a power of two, not {longest}")
-    definition = share_vocabulary(docs.sparkSession, tokenizer_file)
+    encoder = once_per_worker(docs.sparkSession, tokenizer_file, token_encoder)
 
     def pieces(rows: Rows) -> Rows:
-        encode = _encoder(definition.value)
-        for doc_id, text in rows:
-            ids = encode(text) + pack("<I", end_id)
-            total = len(ids) // BYTES_PER_ID
-            for start, length in binary_pieces(total, longest):
-                cut = ids[start * BYTES_PER_ID : (start + length) * BYTES_PER_ID]
-                yield doc_id, start, length, total, cut
-
-    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()))
+        for doc_ids, texts in text_groups(rows):
+            for doc_id, own_ids in zip(doc_ids, encoder()(texts)):
+                ids = own_ids + pack("<I", end_id)
+                total = len(ids) // BYTES_PER_ID
+                for start, length in binary_pieces(total, longest):
+                    cut = ids[start * BYTES_PER_ID : (start + length) * BYTES_PER_ID]
+                    yield doc_id, start, length, total, cut
+
+    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).cast("binary"))
     columns = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return map_rows(texts, pieces, columns)
 
@@ -89,15 +91,16 @@ def write_buckets(sequences: DataFrame, folder: str) -> None:
     in_order.write.partitionBy("length").parquet(folder, compression="zstd")
 
 
-def _encoder(definition: str) -> Callable[[str], bytes]:
+def token_encoder(definition: str) -> Callable[[Sequence[bytes]], list[bytes]]:
+    """Return a function that gives the packed ids of texts in UTF-8, given a tokenizer's JSON."""
     vocabulary = Vocabulary(definition)
     tokenize = vocabulary.tokenizer.model.tokenize
 
     def encode_chunk(chunk: str) -> bytes:
-        if chunk in vocabulary.special_ids:
-            return pack("<I", vocabulary.special_ids[chunk])
-        ids = [token.id for word in vocabulary.pre_tokens(chunk) for token in tokenize(word)]
+        ids = []
+        for word in vocabulary.pre_tokens(chunk):
+            ids += [word] if isinstance(word, int) else [token.id for token in tokenize(word)]
         return pack(f"<{len(ids)}I", *ids)
 
-    known = ChunkMemo(encode_chunk)
-    return lambda text: b"".join(map(known.__getitem__, vocabulary.chunks(text)))
+    known = ChunkMemo(encode_chunk, pa.binary())
+    return lambda texts: pc.binary_join(known.per_text(texts), b"").to_pylist()

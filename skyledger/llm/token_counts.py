@@ -1,16 +1,18 @@
 """Exact token counts by byte-pair merging on a heap and a linked list, without making any ids."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Rows, map_rows
 from skyledger.llm.corpus import text_or_empty
-from skyledger.llm.vocabulary import ChunkMemo, Vocabulary, share_vocabulary
+from skyledger.llm.vocabulary import ChunkMemo, Vocabulary, once_per_worker, text_groups
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -20,32 +22,37 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     empty text has no bytes and no tokens. Repeated rows and null ids are counted like any other,
     and an empty table gives no rows. A word of n bytes takes time n log n, however long it is.
     """
-    definition = share_vocabulary(docs.sparkSession, tokenizer_file)
+    counter = once_per_worker(docs.sparkSession, tokenizer_file, token_counter)
 
     def counts(rows: Rows) -> Rows:
-        count = token_counter(definition.value)
-        for doc_id, n_bytes, text in rows:
-            yield doc_id, n_bytes, count(text)
+        for doc_ids, texts in text_groups(rows):
+            yield from zip(doc_ids, map(len, texts), counter()(texts))
 
-    text = text_or_empty()
-    texts = docs.select("doc_id", F.octet_length(text), F.make_valid_utf8(text))
+    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).cast("binary"))
     return map_rows(texts, counts, "doc_id long, n_bytes long, n_tokens long")
 
 
-def token_counter(definition: str) -> Callable[[str], int]:
-    """Return a function that counts the tokens of a text, given a tokenizer's JSON."""
+def token_counter(definition: str) -> Callable[[Sequence[bytes]], list[int]]:
+    """Return a function that counts the tokens of texts in UTF-8, given a tokenizer's JSON."""
     vocabulary = Vocabulary(definition)
     merges = json.loads(definition)["model"]["merges"]
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
     ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
 
     def count_chunk(chunk: str) -> int:
-        if chunk in vocabulary.special_ids:
-            return 1
-        return sum(len(word) - count_merges(word, ranks) for word in vocabulary.pre_tokens(chunk))
+        return sum(
+            1 if isinstance(word, int) else len(word) - count_merges(word, ranks)
+            for word in vocabulary.pre_tokens(chunk)
+        )
 
-    known = ChunkMemo(count_chunk)
-    return lambda text: sum(map(known.__getitem__, vocabulary.chunks(text)))
+    known = ChunkMemo(count_chunk, pa.int64())
+
+    def count(texts: Sequence[bytes]) -> list[int]:
+        counts = known.per_text(texts)
+        running = np.concatenate([[0], np.cumsum(counts.values)])
+        return np.diff(running[counts.offsets.to_numpy()]).tolist()
+
+    return count
 
 
 def count_merges(word: str, ranks: Mapping[tuple[str, str], int]) -> int:

@@ -1,26 +1,27 @@
 """A byte-level BPE vocabulary, and a text cut into the stretches that it merges separately.
 
-Words repeat, so a text is first cut into chunks at places where the tokenizer is sure to cut as
-well, and each task works out a chunk only once.
+Words repeat. So texts are first cut into chunks, many texts at a time, at places where the
+tokenizer is sure to cut as well, and a Python worker works out each chunk only once.
 """
 
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
-from pyspark import Broadcast
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from skyledger.llm.batches import Rows
+
 DEFAULT_FILE = "byte_bpe_50k.json"
-# No token joins a word to the white space after it, or a letter or digit to a period or comma.
-CHUNK = re.compile(r" ?\w++(?<!_)(?=[\s.,])|\s*+\S++|\s+")
-# A task remembers at most this many chunks, of at most this many characters.
-REMEMBERED_CHUNKS = 2**19
-LONGEST_REMEMBERED = 48
+GROUP_BYTES, GROUP_ROWS = 4 * 2**20, 10_000
+# A worker remembers at most this many chunks, of at most this many characters: about 200 MB.
+REMEMBERED_CHUNKS = 2**20
+LONGEST_REMEMBERED = 32
 
 # Byte-level vocabularies write a visible byte as itself and the others as U+0100 and upward.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -28,8 +29,10 @@ _STAND_INS = iter(range(0x100, 0x200))
 BYTE_SYMBOLS = "".join(chr(byte if byte in _VISIBLE else next(_STAND_INS)) for byte in range(256))
 
 
-def share_vocabulary(spark: SparkSession, file: str | None = None) -> Broadcast:
-    """Send a tokenizer's JSON file to the executors, which need no copy of it.
+def once_per_worker[Tool](
+    spark: SparkSession, file: str | None, build: Callable[[str], Tool]
+) -> Callable[[], Tool]:
+    """Send a tokenizer's JSON file to the executors, and let each worker `build` on it once.
 
     Without a `file`, it is `DEFAULT_FILE` in the folder that `TOKENIZER_DIR` names. Anything but
     plain byte-level BPE is refused.
@@ -38,7 +41,15 @@ def share_vocabulary(spark: SparkSession, file: str | None = None) -> Broadcast:
     definition = path.read_text(encoding="utf-8")
     if not _is_plain_byte_level(json.loads(definition)):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def tool() -> Tool:
+        # A worker keeps its copy of a broadcast from task to task, and so what is put into it.
+        if "tool" not in shared.value:
+            shared.value["tool"] = build(shared.value["definition"])
+        return shared.value["tool"]
+
+    return tool
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -54,41 +65,44 @@ def _is_plain_byte_level(definition: dict) -> bool:
             for token in definition["added_tokens"]
             for option in ("single_word", "lstrip", "rstrip")
         ),
+        *(re.search(r"[\s.,]", token["content"]) for token in definition["added_tokens"]),
     ]
     return model["type"] == "BPE" and splitter.get("type") == "ByteLevel" and not any(variations)
 
 
 class Vocabulary:
-    """A tokenizer inside a task."""
+    """A tokenizer inside a worker."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         added = self.tokenizer.get_added_tokens_decoder()
-        self.special_ids = {token.content: number for number, token in added.items()}
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
+        self._special_ids = {token.content: number for number, token in added.items()}
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._pre_tokenize = self.tokenizer.pre_tokenizer.pre_tokenize_str
 
-    def chunks(self, text: str) -> Iterator[str]:
-        """Cut a text into special strings and chunks whose tokens, in a row, are the text's."""
-        return chain.from_iterable(
-            [part] if part in self.special_ids else CHUNK.findall(part)
-            for part in self._special.split(text)
-        )
+    def pre_tokens(self, chunk: str) -> list[str | int]:
+        """Return the stretches of a chunk within which merges happen, with a symbol for each byte.
 
-    def pre_tokens(self, chunk: str) -> list[str]:
-        """Return the stretches of a chunk within which merges happen, a symbol for each byte."""
+        A special string is one token whatever the merges, and is given as its id.
+        """
         if chunk.removeprefix(" ").isalpha():
             return [chunk.encode().decode("latin-1").translate(BYTE_SYMBOLS)]
-        return [symbols for symbols, _ in self._pre_tokenize(chunk)]
+        found = []
+        for part in self._special.split(chunk):
+            if part in self._special_ids:
+                found.append(self._special_ids[part])
+            else:
+                found += [symbols for symbols, _ in self._pre_tokenize(part)]
+        return found
 
 
 class ChunkMemo(dict):
-    """The results of a function of chunks, in bounded memory."""
+    """The results of a function of chunks, which have the Arrow type `kind`, in bounded memory."""
 
-    def __init__(self, compute: Callable[[str], object]):
+    def __init__(self, compute: Callable[[str], object], kind: pa.DataType):
         super().__init__()
-        self._compute = compute
+        self._compute, self._kind = compute, kind
 
     def __missing__(self, chunk: str) -> object:
         result = self._compute(chunk)
@@ -97,3 +111,45 @@ class ChunkMemo(dict):
         if len(chunk) <= LONGEST_REMEMBERED:
             self[chunk] = result
         return result
+
+    def per_text(self, texts: Sequence[bytes]) -> pa.LargeListArray:
+        """Return, for each text in UTF-8, the results of its chunks in order."""
+        data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        cuts = _sure_cuts(np.frombuffer(data, np.uint8), bounds)
+        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        coded = chunks.dictionary_encode()
+        results = [self[chunk] for chunk in coded.dictionary.to_numpy(zero_copy_only=False)]
+        in_order = pa.array(results, self._kind).take(coded.indices)
+        return pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds), in_order)
+
+
+def text_groups(rows: Rows) -> Iterator[tuple[list, list[bytes]]]:
+    """Gather rows of an id and a text into lists of a few megabytes."""
+    ids, texts, size = [], [], 0
+    for doc_id, text in rows:
+        if size >= GROUP_BYTES or len(ids) >= GROUP_ROWS:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+        ids.append(doc_id)
+        texts.append(text)
+        size += len(text)
+    yield ids, texts
+
+
+def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """No token joins a visible character to a blank or line feed after it, nor a letter to a
+    period or comma."""
+
+    def between(first: int, last: int) -> np.ndarray:
+        return (data >= first) & (data <= last)
+
+    visible = between(ord("!"), ord("~"))
+    # These first bytes start two-byte characters, none of which is white space.
+    visible[1:] |= between(0xC3, 0xDF)[:-1]
+    letter = between(ord("a"), ord("z"))
+    space = (data == ord(" ")) | (data == ord("\n"))
+    stop = (data == ord(".")) | (data == ord(","))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = (visible[:-1] & space[1:]) | (letter[:-1] & stop[1:])
+    cut[bounds] = True
+    return np.flatnonzero(cut)

@@ -6,18 +6,26 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm import queries
-from skyledger.llm.packing import binary_pieces, bucket_pieces, decompose, write_buckets
+from skyledger.llm.packing import (
+    binary_pieces,
+    bucket_pieces,
+    decompose,
+    token_encoder,
+    write_buckets,
+)
 from skyledger.llm.token_counts import count_merges, count_tokens, token_counter
 from skyledger.llm.vocabulary import ChunkMemo, Vocabulary
 from tests.llm.corpora import NO_BREAK_SPACE, in_any_order, prose, table, with_clashing_columns
 
 TRICKY = [" ", "  ", "\n", "\t", NO_BREAK_SPACE, "\x1c", "\x85", "'s", "'", ".", ",", "_", "7", "½"]
-FRAGMENTS = st.sampled_from([*TRICKY, "the", "é", "語", "<|endoftext|>", "<|end"]) | st.text(max_size=3)
+WORDS = ["the", "é", "語", "<|endoftext|>", "<|end"]
+FRAGMENTS = st.sampled_from([*TRICKY, *WORDS]) | st.text(max_size=3)
 
 
 @pytest.fixture(scope="module")
@@ -30,17 +38,23 @@ def count(tokenizer_file):
     return token_counter(tokenizer_file.read_text(encoding="utf-8"))
 
 
+@pytest.fixture(scope="module")
+def encode(tokenizer_file):
+    return token_encoder(tokenizer_file.read_text(encoding="utf-8"))
+
+
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(FRAGMENTS, max_size=12).map("".join))
-def test_count_equals_the_library(count, library_ids, text):
-    assert count(text) == len(library_ids(text))
+@given(st.lists(st.lists(FRAGMENTS, max_size=12).map("".join), max_size=3))
+def test_counts_and_ids_equal_the_library(count, encode, library_ids, texts):
+    expected, raw = list(map(library_ids, texts)), [text.encode() for text in texts]
+    assert count(raw) == list(map(len, expected))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(raw)] == expected
 
 
-def test_python_and_the_library_agree_on_letters_and_digits(vocabulary):
+def test_python_and_the_library_agree_on_letters_and_white_space(vocabulary):
     split = vocabulary.tokenizer.pre_tokenizer.pre_tokenize_str
-    known = [one for one in map(chr, range(sys.maxunicode)) if one.isalnum()]
-    assert len(split("a" + "".join(filter(str.isalpha, known)))) == 1
-    assert all(len(split(f"{one}.")) == 2 for one in known if not one.isalpha())
+    assert len(split("".join(filter(str.isalpha, map(chr, range(sys.maxunicode)))))) == 1
+    assert all(len(split(f"{chr(code)} ")) == 2 for code in range(0xC0, 0x800))
 
 
 def test_lowest_rank_merges_first_and_then_the_leftmost():
@@ -52,12 +66,12 @@ def test_lowest_rank_merges_first_and_then_the_leftmost():
 
 def test_one_endless_word_is_counted(count, library_ids):
     word = prose(1, 30_000).replace(" ", "") + "a" * 50_001
-    assert count(word) == len(library_ids(word))
+    assert count([word.encode()]) == [len(library_ids(word))]
 
 
 def test_memo_stays_bounded(monkeypatch):
     monkeypatch.setattr("skyledger.llm.vocabulary.REMEMBERED_CHUNKS", 3)
-    memo = ChunkMemo(len)
+    memo = ChunkMemo(len, pa.int64())
     assert [memo["x" * size] for size in range(100)] == list(range(100)) and len(memo) <= 3
 
 
