@@ -60,7 +60,10 @@ HTTP_HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
 
 class WarcSource(api.DataSource):
     """Reading takes the options `partitionBytes` and `minPartitions`; writing takes `fileBytes`
-    and `compression`, which is `gzip` or `none`. Paths are those that pyarrow can open."""
+    and `compression`, which is `gzip` or `none`. Paths are those that pyarrow can open.
+
+    Read through `read_warc`, which keeps the filters of one query out of the next.
+    """
 
     @classmethod
     def name(cls) -> str:
