@@ -74,7 +74,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
     A finding has the `kind`, `start` and `end` of a whole match, in code points with the end
     exclusive, and its `verdict`, `n_owners` and `n_repositories`. Matches of one kind are leftmost
-    and do not overlap. A loose match inside another finding is left out.
+    and do not overlap, while those of different kinds can.
 
     Null and empty texts have no findings, and long ones are scanned whole. Repeats of a row each
     get the same findings and add no owners. Null ids are scanned; an empty table gives no rows.
@@ -139,12 +139,8 @@ def secret_spans(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
         judged = _located(candidates).join(measured(_verdicts(candidates, ownership)), "digest")
         is_base = F.col("rank") < len(BASE_KINDS)
         reported = judged.where(is_base | (F.col("verdict") == "live"))
-        earlier = Window.partitionBy("key").orderBy("start", "rank")
-        reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        reaching = reported.withColumn("reach", F.coalesce(reach, F.lit(0)))
         kind = F.get(F.lit([kind.name for kind in KINDS]), F.col("rank"))
-        distinct = reaching.where(is_base | (F.col("end") > F.col("reach")))
-        return materialize(distinct.withColumn("kind", kind).drop("reach"))
+        return materialize(reported.withColumn("kind", kind))
 
 
 def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:

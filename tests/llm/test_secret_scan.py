@@ -60,7 +60,7 @@ def test_ownership_tells_examples_from_live_values(spark):
     assert found[60] == [("hex", 0, 20, "example", 2, 25)]
     assert found[90] == [("assign", 0, 29, "inert", 1, 1)]
     assert found[91] == [("url_password", 2, 19, "live", 1, 1)]
-    assert found[92] == [("assign", 0, 32, "live", 1, 1)]
+    assert found[92] == [("assign", 0, 32, "live", 1, 1), ("opaque", 6, 32, "live", 1, 1)]
 
 
 @pytest.mark.parametrize("keep_examples, example", [(False, "<EXAMPLE>"), (True, ACCESS)])
