@@ -65,7 +65,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     described = F.transform(
         "matches", lambda one: F.format_string("item %s, %s edits", one.item_id, one.distance)
     )
-    return match_benchmark(docs, benchmark).select(
+    return match_benchmark(docs.select("doc_id", "text"), benchmark).select(
         "row.doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.size("matches").cast("long").alias("n_items"),
