@@ -10,15 +10,13 @@ from struct import pack
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import quotient
 from skyledger.llm.batches import Rows, map_rows
 from skyledger.llm.corpus import text_or_empty
-from skyledger.llm.numbering import number_in_groups
 from skyledger.llm.vocabulary import ChunkMemo, Vocabulary, once_per_worker, text_groups
-from skyledger.scratch import materialized
+from skyledger.scratch import materialize
 
 LONGEST_SEQUENCE = 2048
 TOKENS_PER_BATCH = 2**19
@@ -31,6 +29,7 @@ def decompose(
     tokenizer_file: str | None = None,
     longest: int = LONGEST_SEQUENCE,
     end_id: int = END_ID,
+    seed: int | None = 0,
 ) -> DataFrame:
     """Tokenize each row, add `end_id`, and cut it into pieces whose lengths are powers of two.
 
@@ -38,6 +37,9 @@ def decompose(
     `doc_tokens`, and its `ids` as little-endian unsigned 32-bit numbers. Every id lies in exactly
     one piece, however long the text. A null or empty text is one piece, the end id. Repeated rows
     and null ids are packed like any other, and an empty table gives no pieces.
+
+    Documents are first put into the random order of `seed`, while they are still text and smaller
+    than their ids. Without a seed they keep the order of the input, and nothing is shuffled.
     """
     if longest < 1 or longest.bit_count() != 1:
         raise ValueError(f"the longest sequence must be a power of two, not {longest}")
@@ -52,7 +54,11 @@ def decompose(
                     cut = ids[start * BYTES_PER_ID : (start + length) * BYTES_PER_ID]
                     yield doc_id, start, length, total, cut
 
-    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).cast("binary"))
+    texts = docs.select("doc_id", "text")
+    if seed is not None:
+        draw = F.xxhash64(F.lit(seed), "doc_id")
+        texts = texts.repartitionByRange(draw, F.spark_partition_id()).sortWithinPartitions(draw)
+    texts = texts.select("doc_id", F.make_valid_utf8(text_or_empty()).cast("binary"))
     columns = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return map_rows(texts, pieces, columns)
 
@@ -66,22 +72,29 @@ def binary_pieces(total: int, longest: int) -> Iterator[tuple[int, int]]:
         start += length
 
 
-def bucket_pieces(
-    pieces: DataFrame, tokens_per_batch: int = TOKENS_PER_BATCH, seed: int = 0
-) -> DataFrame:
-    """Shuffle the pieces within their buckets, and add a `sequence_id` and a `batch`.
+def bucket_pieces(pieces: DataFrame, tokens_per_batch: int = TOKENS_PER_BATCH) -> DataFrame:
+    """Number the pieces of each `length` in their order, adding a `sequence_id` and a `batch`.
 
     Sequence ids are gapless from 0 and run through the buckets from short to long. Batches count
     from 0 in each bucket, and all but its last hold `tokens_per_batch`, a multiple of every
-    length. Only `doc_id`, `start` and `length` are read; other columns are carried along.
+    length. The pieces are stored once and stay where they are; only their counts are shuffled.
     """
-    drawn = pieces.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id", "start"))
-    # Sorting reads its input twice, which must not mean tokenizing twice.
-    with materialized(drawn) as stored:
-        placed = number_in_groups(stored, "length", ["_draw"])
-    batch = quotient(F.col("slot") * F.col("length"), tokens_per_batch)
-    return placed.select(
-        *pieces.columns, F.col("position").alias("sequence_id"), batch.cast("long").alias("batch")
+    arrived = pieces.withColumn("_row", F.monotonically_increasing_id())
+    place = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    stored = materialize(arrived.sortWithinPartitions("length", "_row").withColumns(place))
+
+    # A bucket has one run of pieces from each task that wrote some.
+    runs = stored.groupBy("length", "_part").agg(F.min("_row"), F.count("*"))
+    earlier = Window.partitionBy("length").orderBy("_part")
+    shift = F.sum("pieces").over(earlier) - F.col("pieces") - F.col("first")
+    runs = materialize(runs.toDF("length", "_part", "first", "pieces").withColumn("_shift", shift))
+    buckets = runs.groupBy("length").sum("pieces").collect()
+
+    slot, length = F.col("_row") + F.col("_shift"), F.col("length")
+    shorter = (F.when(length > other, size).otherwise(0) for other, size in buckets)
+    batch = F.call_function("div", slot * length, F.lit(tokens_per_batch))
+    return stored.join(runs.drop("first", "pieces"), ["length", "_part"]).select(
+        *pieces.columns, sum(shorter, slot).alias("sequence_id"), batch.alias("batch")
     )
 
 
