@@ -10,6 +10,8 @@ TABLES = {
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
+# Stored and computed keys have one type, or a join of them would shuffle again to convert it.
+KEY = "struct<doc_id: long, edition: long>"
 # A word is a run of anything but ASCII white space, just as `bytes.split` sees it.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -31,7 +33,7 @@ def edition() -> Column:
 
 def row_key() -> Column:
     """Identify a row by its id and text. Being a struct, it also joins where the id is null."""
-    return F.struct("doc_id", edition()).alias("key")
+    return F.struct("doc_id", edition()).cast(KEY).alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

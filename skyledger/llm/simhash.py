@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skyledger.llm.batches import Rows, map_rows
-from skyledger.llm.corpus import edition, keyed, text_or_empty
+from skyledger.llm.corpus import KEY, edition, keyed, text_or_empty
 from skyledger.llm.gray_index import BITS, hamming_links
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import measured
@@ -68,7 +68,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield (doc_id, text_hash), fingerprint(text, shingle_words)
 
     texts = docs.select("doc_id", edition(), text_or_empty().cast("binary"))
-    return map_rows(texts, hashed, "key struct<doc_id: long, edition: long>, fingerprint long")
+    return map_rows(texts, hashed, f"key {KEY}, fingerprint long")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
