@@ -9,8 +9,8 @@ QUOTE_MARKS = r"^[ \t]*>[> \t]*"
 CODE_FENCE = r"^[ \t]*```"
 # How mail programs end the line that introduces a quote, in English, German, French and Spanish.
 ATTRIBUTION = r"(?i)(\bwrote|\bwrites|\bschrieb\b[^:]{0,200}|a écrit|escribió) ?:\s*$"
-SENTENCE_BREAK = r"(?<=[.!?])\s+|\n[ \t]*\n"
-INSIGNIFICANT = r"[^\p{L}\p{N}]+"
+INSIGNIFICANT = r"[^\p{L}\p{N}.!?\n]+"
+SENTENCE_BREAK = r"[.!?]+|\n(?=\n)"
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
@@ -70,11 +70,16 @@ def _block(first: Column, number: Column) -> Column:
 
 
 def _passages(block: Column) -> Column:
-    whole = F.array_join(block.lines, "\n")
-    parts = F.concat(F.array(whole), F.split(whole, SENTENCE_BREAK), block.lines)
-    plain = F.transform(parts, lambda part: F.regexp_replace(F.lower(part), INSIGNIFICANT, ""))
+    def cut_three_ways(sentences: Column) -> Column:
+        unwrapped = F.transform(sentences, lambda sentence: F.replace(sentence, F.lit("\n")))
+        lines = F.split(F.array_join(sentences, ""), "\n")
+        return F.concat(F.array(F.array_join(unwrapped, "")), unwrapped, lines)
+
+    plain = F.regexp_replace(F.lower(F.array_join(block.lines, "\n")), INSIGNIFICANT, "")
+    # As the argument of a lambda, the block is normalized only once.
+    parts = F.flatten(F.transform(F.array(F.split(plain, SENTENCE_BREAK)), cut_three_ways))
     return F.transform(
-        F.array_distinct(F.array_remove(plain, "")),
+        F.array_distinct(F.array_remove(parts, "")),
         lambda part: F.struct(
             block.depth.alias("depth"), F.xxhash64(part).alias("hash"), F.length(part).alias("size")
         ),

@@ -5,7 +5,7 @@ replies. A message's first reply continues its thread, and each later one opens
 thread every turn therefore answers the one before it, and each message appears just once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import quotient
@@ -13,12 +13,14 @@ from skyledger.llm.corpus import edition
 from skyledger.llm.quote_parsing import parse_quotes
 from skyledger.operators.joins import measured, never_broadcast
 from skyledger.operators.keys import ordered_ids
+from skyledger.operators.reshape import union_all
 from skyledger.scratch import Workspace, materialize
 
 MESSAGE = ["conv_id", "turn", "role", "text"]
 CHAT_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
 TURNS_PER_CHAT = 256
+BLOCK_BITS = 7
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -39,15 +41,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     distinct = messages.select(*MESSAGE).distinct().select("*", edition())
     numbered = ordered_ids(distinct, ["conv_id", "turn", "role", "edition"], "message")
     parsed = materialize(parse_quotes(numbered.drop("edition")))
-    openers = parsed.groupBy("conv_id").agg(F.min("message").alias("message"))
-    before = F.when(F.isnull("opens"), F.col("message") - 1)
-    parents = materialize(
-        parsed.select("message")
-        .join(_quoted_parents(parsed), "message", "left")
-        .join(openers.select("message", F.lit(True).alias("opens")), "message", "left")
-        .select("message", F.coalesce("parent", before).alias("parent"), "quote_depth")
-    )
-    return parsed.drop("passages").join(parents, "message").join(_threads(parents), "message")
+    parents = materialize(_parents(parsed))
+    return parsed.drop("passages").join(_with_threads(parents), "message")
 
 
 def format_chats(
@@ -68,40 +63,49 @@ def format_chats(
     return chats.withColumns(shown).drop("said")
 
 
-def _quoted_parents(parsed: DataFrame) -> DataFrame:
+def _parents(parsed: DataFrame) -> DataFrame:
+    """Give each message the one before it, or none if it opens its conversation, unless its
+    quoted passages vote for a parent."""
     passages = parsed.select("message", F.struct("conv_id").alias("scope"), F.inline("passages"))
     own = passages.where("depth = 0").groupBy("scope", "hash")
     originals = own.agg(F.min("message").alias("parent"))
-    votes = (
-        never_broadcast(passages.where("depth > 0"))
-        .join(measured(originals), ["scope", "hash"])
-        .where("parent < message")
-        .groupBy("message", "depth", "parent")
-        .agg(F.sum("size").alias("size"))
-    )
-    best = F.max(F.struct(-F.col("depth"), "size", "parent", "depth")).alias("best")
-    chosen = votes.groupBy("message").agg(best)
+    quotes = never_broadcast(passages.where("depth > 0"))
+    sourced = quotes.join(measured(originals), ["scope", "hash"]).where("parent < message")
+    votes = sourced.groupBy("message", "depth", "parent").agg(F.sum("size").alias("size"))
+    claims = [
+        parsed.select("message", (F.col("message") - 1).alias("parent")),
+        parsed.groupBy("conv_id").agg(F.min("message").alias("message")),
+        votes,
+    ]
+    ranked = union_all(rows.withColumn("rank", F.lit(rank)) for rank, rows in enumerate(claims))
+    best = F.max(F.struct("rank", -F.col("depth"), "size", "parent", "depth")).alias("best")
+    chosen = ranked.groupBy("message").agg(best)
     return chosen.select("message", "best.parent", F.col("best.depth").alias("quote_depth"))
 
 
-def _threads(parents: DataFrame) -> DataFrame:
-    """Find each message's thread and position by pointer doubling, in log(length) passes."""
-    first_replies = parents.dropna(subset="parent").groupBy("parent")
-    follows = first_replies.agg(F.min("message").alias("message"))
-    start = parents.select("message").join(follows, "message", "left")
+def _with_threads(parents: DataFrame) -> DataFrame:
+    """Add each message's `thread` and `position`.
+
+    Most messages follow the one just before them, and a window over a block of fixed size skips
+    such runs at once. The remaining links are followed by pointer doubling, in log(length) passes.
+    """
+    first_replies = parents.dropna(subset="parent").groupBy("parent").agg(F.min("message"))
+    message, follows = F.col("message"), F.col("follows")
+    in_block = Window.partitionBy(F.shiftright(message, BLOCK_BITS)).orderBy(message)
+    runs_on = (follows == message - 1) & (message % 2**BLOCK_BITS > 0)
+    run = F.max(F.when(runs_on, None).otherwise(F.struct(message, follows))).over(in_block)
+    skipped = parents.join(first_replies.toDF("follows", "message"), "message", "left")
+    skipped = skipped.withColumn("run", run).selectExpr(
+        *parents.columns,
+        "coalesce(run.follows, run.message) AS thread",
+        "message - run.message + int(run.follows IS NOT NULL) AS position",
+        "run.follows IS NULL AS settled",
+    )
     with Workspace() as work:
-        pointers = work.store(
-            start.select(
-                "message",
-                F.coalesce("parent", "message").alias("thread"),
-                F.isnotnull("parent").cast("long").alias("position"),
-                F.isnull("parent").alias("settled"),
-            )
-        )
+        pointers = work.store(skipped)
         while not (searching := pointers.where(~F.col("settled"))).isEmpty():
-            targets = pointers.toDF("thread", "onward", "distance", "arrived")
-            jumped = searching.join(targets, "thread").selectExpr(
-                "message", "onward", "position + distance", "arrived"
-            )
+            targets = pointers.select("message", "thread", "position", "settled")
+            met = searching.join(targets.toDF("thread", "onward", "distance", "arrived"), "thread")
+            jumped = met.selectExpr(*parents.columns, "onward", "position + distance", "arrived")
             pointers = work.store(pointers.where("settled").union(jumped), replacing=pointers)
         return work.keep(pointers).drop("settled")
