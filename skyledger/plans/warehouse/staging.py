@@ -20,7 +20,7 @@ from skyledger.session import side_by_side
 from skyledger.sources.csv_files import Delivery, Loaded, csv_load, csv_load_yearly
 from skyledger.sources.csv_lines import LineFormat
 from skyledger.sources.inputs import read_table
-from skyledger.sources.tables import write_partitioned, write_sorted
+from skyledger.sources.tables import write_sorted
 
 METADATA_FILES = {table: f"{table}.csv" for table in model.STAGED_METADATA}
 
@@ -75,7 +75,7 @@ def stage_years(
             warehouse.spark,
             partial(group_sizes, rows, "file_year"),
             partial(staged.replace, rows, scope),
-            partial(write_partitioned, files.refused, quarantine, scope),
+            partial(quarantine.replace, files.refused, scope),
         )
     return dict.fromkeys(years, 0) | sizes
 
