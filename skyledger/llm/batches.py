@@ -23,6 +23,8 @@ def map_rows(rows: DataFrame, produce: Callable[[Rows], Rows], columns: str) ->
         for made in batched(produce(_tuples(batches)), ROWS_AT_ONCE):
             arrays = [pa.array(values, field.type) for values, field in zip(zip(*made), layout)]
             yield pa.record_batch(arrays, schema=layout)
+        # The worker lives on, and may stand idle while the executor needs the memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

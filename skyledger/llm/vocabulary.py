@@ -8,6 +8,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +20,8 @@ from skyledger.llm.batches import Rows
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 GROUP_BYTES, GROUP_ROWS = 4 * 2**20, 10_000
-# A worker remembers at most this many chunks, of at most this many characters: about 200 MB.
-REMEMBERED_CHUNKS = 2**20
+# A worker remembers at most this many chunks, of at most this many characters: about 100 MB.
+REMEMBERED_CHUNKS = 600_000
 LONGEST_REMEMBERED = 32
 
 # Byte-level vocabularies write a visible byte as itself and the others as U+0100 and upward.
@@ -107,7 +108,10 @@ class ChunkMemo(dict):
     def __missing__(self, chunk: str) -> object:
         result = self._compute(chunk)
         if len(self) >= REMEMBERED_CHUNKS:
+            # Common chunks turn up early, so it is the later half that makes room.
+            earlier = dict(islice(self.items(), REMEMBERED_CHUNKS // 2))
             self.clear()
+            self.update(earlier)
         if len(chunk) <= LONGEST_REMEMBERED:
             self[chunk] = result
         return result
