@@ -66,7 +66,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
             for token in definition["added_tokens"]
             for option in ("single_word", "lstrip", "rstrip")
         ),
-        *(re.search(r"[\s.,]", token["content"]) for token in definition["added_tokens"]),
+        *(re.search(r"[\s!-/]", token["content"]) for token in definition["added_tokens"]),
     ]
     return model["type"] == "BPE" and splitter.get("type") == "ByteLevel" and not any(variations)
 
@@ -142,7 +142,7 @@ def text_groups(rows: Rows) -> Iterator[tuple[list, list[bytes]]]:
 
 def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """No token joins a visible character to a blank or line feed after it, nor a letter to a
-    period or comma."""
+    mark from "!" to "/" after it or to a lone line feed before it."""
 
     def between(first: int, last: int) -> np.ndarray:
         return (data >= first) & (data <= last)
@@ -150,10 +150,12 @@ def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     visible = between(ord("!"), ord("~"))
     # These first bytes start two-byte characters, none of which is white space.
     visible[1:] |= between(0xC3, 0xDF)[:-1]
-    letter = between(ord("a"), ord("z"))
-    space = (data == ord(" ")) | (data == ord("\n"))
-    stop = (data == ord(".")) | (data == ord(","))
+    letter = between(ord("a"), ord("z")) | between(ord("A"), ord("Z"))
+    line_feed = data == ord("\n")
+    space = (data == ord(" ")) | line_feed
+    mark = between(ord("!"), ord("/"))
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (visible[:-1] & space[1:]) | (letter[:-1] & stop[1:])
+    cut[1:-1] = (visible[:-1] & space[1:]) | (letter[:-1] & mark[1:])
+    cut[2:-1] |= visible[:-2] & line_feed[1:-1] & letter[2:]
     cut[bounds] = True
     return np.flatnonzero(cut)

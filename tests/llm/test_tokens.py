@@ -24,7 +24,7 @@ from skyledger.llm.vocabulary import ChunkMemo, Vocabulary
 from tests.llm.corpora import NO_BREAK_SPACE, in_any_order, prose, table, with_clashing_columns
 
 TRICKY = [" ", "  ", "\n", "\t", NO_BREAK_SPACE, "\x1c", "\x85", "'s", "'", ".", ",", "_", "7", "½"]
-WORDS = ["the", "é", "語", "<|endoftext|>", "<|end"]
+WORDS = ["the", "A", "!!", "-", "é", "語", "<|endoftext|>", "<|end"]
 FRAGMENTS = st.sampled_from([*TRICKY, *WORDS]) | st.text(max_size=3)
 
 
