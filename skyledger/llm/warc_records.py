@@ -1,14 +1,18 @@
 """The bytes of WARC records (ISO 28500), plain or with a gzip member each."""
 
 import io
+import re
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from math import inf
 from struct import calcsize, pack, unpack
 from typing import BinaryIO
 
 VERSION = b"WARC/1.1\r\n"
 RECORD_END = b"\r\n\r\n"
-GZIP_MAGIC = b"\x1f\x8b"
+GZIP_MAGIC = b"\x1f\x8b\x08"
+# Deflate copies at most this many bytes in a row unchanged.
+LONGEST_STORED = 2**16 - 1
 # A gzip header up to the contents of its extra field `sl`, in which the standard suggests putting
 # the member's length, packed and unpacked, so that a reader can skip it without inflating it.
 SKIPPABLE_HEADER = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
@@ -21,6 +25,7 @@ SKIPPED_BYTES = 2**20
 LINE_BREAKS = {ord("\r"): "%0D", ord("\n"): "%0A"}
 
 Headers = dict[str, str]
+Record = tuple[int, Headers, bytes | None]
 
 
 def encode_record(headers: Mapping[str, str], block: bytes, compress: bool) -> bytes:
@@ -37,14 +42,15 @@ def encode_record(headers: Mapping[str, str], block: bytes, compress: bool) -> b
 
 
 def read_records(
-    file: BinaryIO, needs_block: Callable[[Headers], bool]
-) -> Iterator[tuple[int, Headers, bytes | None]]:
+    file: BinaryIO, needs_block: Callable[[Headers], bool], stop: float = inf
+) -> Iterator[Record]:
     """Give each record's offset, its headers by lower-case name, and its block if that is needed.
 
     The offset in a gzip file is that of the member. Other blocks are jumped over, or, where a
     member does not state its length, inflated and thrown away. A damaged file raises.
     """
-    while start := _peek(file, file.tell(), len(SKIPPABLE_HEADER) + calcsize(TWO_NUMBERS)):
+    opening = len(SKIPPABLE_HEADER) + calcsize(TWO_NUMBERS)
+    while file.tell() < stop and (start := _peek(file, file.tell(), opening)):
         offset, packed = file.tell(), start.startswith(GZIP_MAGIC)
         stream = io.BufferedReader(_Member(file), HEADER_BYTES) if packed else file
         while headers := _read_headers(stream):
@@ -66,6 +72,49 @@ def read_records(
             offset = offset if packed else file.tell()
 
 
+def read_range(
+    file: BinaryIO, needs_block: Callable[[Headers], bool], start: int, stop: int
+) -> Iterator[Record]:
+    """Like `read_records`, for the gzip members that begin from `start` to before `stop`.
+
+    Ranges that tile a file give each record once: a range must end just where the next one finds
+    its first member, or it raises. A plain file, or one of a single member, goes to its first.
+    """
+    size = file.seek(0, io.SEEK_END)
+    first = _next_member(file, start, stop) if start else 0
+    if first < stop:
+        end = _next_member(file, stop, size)
+        file.seek(first)
+        yield from read_records(file, needs_block, end)
+        if file.tell() != end:
+            raise ValueError(f"what looks like a member at {end} lies inside a record")
+
+
+def _next_member(file: BinaryIO, start: int, stop: int) -> int:
+    """Return where the first member in a range begins, or `stop` if none does."""
+    if _peek(file, 0, len(GZIP_MAGIC)) != GZIP_MAGIC:
+        return stop
+    for offset in range(start, stop, SKIPPED_BYTES):
+        window = _peek(file, offset, min(SKIPPED_BYTES, stop - offset) + len(GZIP_MAGIC) - 1)
+        for magic in re.finditer(GZIP_MAGIC, window):
+            if _opens_members(file, offset + magic.start()):
+                return offset + magic.start()
+    return stop
+
+
+def _opens_members(file: BinaryIO, offset: int) -> bool:
+    """Say whether sound members follow for longer than gzip data in a payload can show through."""
+    file.seek(offset)
+    try:
+        while file.tell() <= offset + LONGEST_STORED and _peek(file, file.tell(), 1):
+            member = _Member(file)
+            while member.read(LONGEST_STORED):
+                pass
+    except (ValueError, zlib.error):
+        return False
+    return True
+
+
 def _read_headers(stream: BinaryIO) -> Headers | None:
     first = next((line for line in iter(stream.readline, b"") if line.strip()), None)
     if first is None:

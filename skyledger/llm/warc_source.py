@@ -1,8 +1,9 @@
 """The Python data source `warc`, which reads and writes folders of web archives.
 
-The reader lists the files and packs them into partitions. Spark hands it the predicates on header
-columns, and it answers them from a record's headers alone. The block of a record that fails them
-is never decoded, and no block is if the schema lacks `payload`.
+The reader cuts large gzip files into ranges, and packs ranges and small files into partitions.
+Spark hands it the predicates on header columns, and it answers them from a record's headers alone.
+The block of a record that fails them is not decoded, and no block is if the schema lacks
+`payload`. Only at a cut are a few members inflated unasked, to prove where a record begins.
 """
 
 import io
@@ -11,7 +12,9 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
+from math import ceil
+from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.llm.warc_records import Headers, encode_record, read_records
+from skyledger.llm.warc_records import Headers, encode_record, read_range
 
 # The columns that come from a single header, on which predicates can be pushed down.
 HEADER_COLUMNS = {
@@ -52,6 +55,8 @@ COMPARISONS = {
 }
 SUFFIXES = (".warc", ".warc.gz")
 FILE_BYTES = 128 * 2**20
+# A file of up to this size is not cut just to keep idle cores busy.
+SMALL_FILE_BYTES = 16 * 2**20
 BUFFER_BYTES = 2**16
 BATCH_BYTES = 8 * 2**20
 BATCH_ROWS = 2048
@@ -81,6 +86,18 @@ class WarcSource(api.DataSource):
         return WarcWriter(self.options)
 
 
+class FileRange(NamedTuple):
+    """The records of a file that begin from the byte `start` to before `stop`."""
+
+    path: str
+    start: int
+    stop: int
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.start
+
+
 class WarcReader(api.DataSourceReader):
     """Reads any subset of the source's columns."""
 
@@ -96,7 +113,7 @@ class WarcReader(api.DataSourceReader):
         return [one for one in filters if not _is_about_headers(one)]
 
     def partitions(self) -> Sequence[api.InputPartition]:
-        """Pack whole files, the largest first, since a record's start cannot be found midway."""
+        """Cut the files that are too large for a partition, and pack all, the largest first."""
         system, root = _locate(self._path)
         found = system.get_file_info(root)
         if found.is_file:
@@ -105,13 +122,15 @@ class WarcReader(api.DataSourceReader):
             listed = system.get_file_info(fs.FileSelector(root, recursive=True))
             files = [file for file in listed if file.is_file and file.path.endswith(SUFFIXES)]
         even_share = sum(file.size for file in files) / self._fewest_partitions
+        longest = min(self._partition_bytes, max(even_share, SMALL_FILE_BYTES))
+        ranges = chain.from_iterable(_ranges(file, longest) for file in files)
         groups, filled = [[]], 0
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if filled and filled + file.size > min(self._partition_bytes, even_share):
+        for part in sorted(ranges, key=lambda part: (-part.size, part)):
+            if filled and filled + part.size > min(self._partition_bytes, even_share):
                 groups.append([])
                 filled = 0
-            groups[-1].append(file.path)
-            filled += file.size
+            groups[-1].append(part)
+            filled += part.size
         return [api.InputPartition(group) for group in groups]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
@@ -125,12 +144,13 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._layout)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, part: FileRange) -> Iterator[dict]:
+        path, start, stop = part
         needs_block = self._wanted if "payload" in self._layout.names else lambda _: False
         system, _ = _locate(self._path)
         with io.BufferedReader(system.open_input_file(path), BUFFER_BYTES) as file:
             try:
-                for offset, headers, block in read_records(file, needs_block):
+                for offset, headers, block in read_range(file, needs_block, start, stop):
                     if block is not None or self._wanted(headers):
                         place = {"file": path, "offset": offset, "headers": headers}
                         yield {**place, **_fields(headers), "payload": _payload(headers, block)}
@@ -191,6 +211,13 @@ class WarcWriter(api.DataSourceArrowWriter):
                 yield encode_record(headers, block.as_py() or b"", self._compress)
 
 
+def _ranges(file: fs.FileInfo, longest: float) -> Iterator[FileRange]:
+    """Cut a gzip file evenly. In a plain one, nothing tells a record from one quoted in a block."""
+    parts = max(ceil(file.size / longest), 1) if file.extension == "gz" else 1
+    cuts = (file.size * part // parts for part in range(parts + 1))
+    return (FileRange(file.path, start, stop) for start, stop in pairwise(cuts))
+
+
 def _fields(headers: Headers) -> dict[str, str | int | None]:
     fields = {column: headers.get(name) for column, name in HEADER_COLUMNS.items()}
     return {**fields, "content_length": int(headers["content-length"])}

@@ -2,6 +2,9 @@
 
 import gzip
 import io
+import random
+import zlib
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import queries
 from skyledger.llm.corpus import TABLES
 from skyledger.llm.warc import archive_pages, read_warc
-from skyledger.llm.warc_records import encode_record, read_records
+from skyledger.llm.warc_records import encode_record, read_range, read_records
 from skyledger.plans.definitions import sql_definition
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import in_any_order, prose, table, with_clashing_columns, write_corpus
@@ -46,6 +49,21 @@ def blocks_of(data, *kinds):
     return {headers["warc-type"]: block for _, headers, block in found}
 
 
+def in_ranges(data, cuts, wanted=True):
+    bounds = pairwise([0, *cuts, len(data)])
+    return [one for at in bounds for one in read_range(io.BytesIO(data), lambda _: wanted, *at)]
+
+
+def archive_of_archives(inner_records):
+    """Return two records around one whose block, a gzip archive, shows through unchanged."""
+    draw = random.Random(inner_records)
+    blocks = (draw.randbytes(500) for _ in range(inner_records))
+    inner = b"".join(encode_record({"WARC-Type": "inner"}, block, True) for block in blocks)
+    outer = gzip.compress(encode_record({"WARC-Type": "resource"}, inner, False), compresslevel=0)
+    assert inner[:1000] in outer
+    return records(True)[0] + outer + records(True)[2]
+
+
 @pytest.fixture(scope="module")
 def archives(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("warc") / "with space")
@@ -69,6 +87,37 @@ def test_file_that_is_cut_off_raises(layout, wanted, lost):
         blocks_of(LAYOUTS[layout][:-lost], *wanted)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("wanted", [False, True])
+def test_ranges_give_every_record_once_wherever_they_are_cut(layout, wanted):
+    data = LAYOUTS[layout] * 2
+    whole = list(read_records(io.BytesIO(data), lambda _: wanted))
+    near_starts = sorted({at + step for at, *_ in whole if at for step in range(-3, 4)})
+    assert in_ranges(data, near_starts, wanted) == whole
+    assert in_ranges(data, range(997, len(data), 997), wanted) == whole
+
+
+@pytest.mark.parametrize("inner_records", [3, 400])
+def test_archive_inside_a_payload_is_not_taken_for_records(inner_records):
+    data = archive_of_archives(inner_records)
+    found = in_ranges(data, range(100, len(data), len(data) // 7))
+    assert [headers["warc-type"] for _, headers, _ in found] == ["request", "resource", "resource"]
+
+
+def test_ranges_that_do_not_meet_raise(monkeypatch):
+    monkeypatch.setattr("skyledger.llm.warc_records._opens_members", lambda *_: True)
+    with pytest.raises(ValueError, match="inside a record"):
+        in_ranges(archive_of_archives(3), [500])
+
+
+def test_damage_at_a_cut_is_not_passed_over():
+    # The second record is corrupted on purpose, for the test.
+    damaged = bytearray(LAYOUTS["ordinary members"])
+    damaged[30_000:30_100] = bytes(100)
+    with pytest.raises((ValueError, zlib.error)):
+        in_ranges(bytes(damaged), [10])
+
+
 def test_folded_and_repeated_headers():
     record = b"WARC/1.0\r\nA: 1\r\n\tand 2\r\na: 3\r\ncontent-length: 0\r\n\r\n\r\n\r\n"
     ((_, headers, _),) = read_records(io.BytesIO(record), lambda _: True)
@@ -135,6 +184,17 @@ def test_files_are_packed_into_partitions(spark, archives):
     assert tasks(partitionBytes=1) == len(list(Path(archives).iterdir())) > 4
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    blocks = [prose(number, 300).encode() for number in range(400)]
+    members = (encode_record({"WARC-Type": "resource"}, block, False) for block in blocks)
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    (tmp_path / "empty.warc.gz").touch()
+    found = read_warc(spark, str(tmp_path), "record_type = 'resource'", partitionBytes=50_000)
+    found = sorted(found.select("offset", "payload", F.spark_partition_id()).collect())
+    assert [payload for _, payload, _ in found] == blocks
+    assert len({task for *_, task in found}) >= 8
+
+
 def test_files_of_a_lost_task_are_not_read(spark, tmp_path):
     (tmp_path / "lost.warc.open").write_bytes(LAYOUTS["plain"])
     assert read_warc(spark, str(tmp_path)).collect() == []
