@@ -12,12 +12,11 @@ compared with the source, and whatever a hash collision has mixed up is settled
 
 from hashlib import sha256
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from skyledger.llm.batches import Rows, map_rows
+from skyledger.llm.word_runs import odd_multipliers, run_hashes, word_hashes
 from skyledger.operators.joins import measured, never_broadcast
 from skyledger.scratch import Workspace
 
@@ -25,21 +24,6 @@ EDGE = ["tail", "head"]
 PLACE = ["doc_id", "position", "stretch"]
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """Hash each word of a text to 64 bits."""
-    return np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
-
-
-def run_hashes(words: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """Hash each run of as many word hashes as there are multipliers; there must be such a run."""
-    return np.correlate(words, multipliers).view(np.int64)
-
-
-def odd_multipliers(length: int) -> np.ndarray:
-    """Return the fixed, random-looking weights of the words in a run."""
-    return np.array([xxh3_64_intdigest(b"%d" % place) | 1 for place in range(length)], np.uint64)
-
-
 def verified_repeats(stretches: DataFrame, window: int, work: Workspace) -> DataFrame:
     """Cover every window that also occurs under a smaller `doc_id` with spans.
 

@@ -3,6 +3,9 @@
 An item that may have k words inserted, deleted or replaced is cut into k + 1 pieces, of which any
 such copy must leave one intact. One automaton finds the exact pieces of all items, and only the
 surroundings of a hit are compared with the item, by Myers' bit-parallel edit distance (1999).
+
+A small benchmark goes to the executors whole. A large one is joined with the documents on the
+hashes of its pieces, so that a document meets only the items of which it may hold a piece.
 """
 
 import re
@@ -10,15 +13,19 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
+from math import ceil
 
 import pyarrow as pa
 from ahocorasick import Automaton
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from skyledger.scratch import Workspace
+from skyledger.llm.batches import Rows, map_rows
+from skyledger.llm.corpus import KEY, keyed, row_key
+from skyledger.llm.phrase_join import phrase_candidates
+from skyledger.operators.joins import measured
+from skyledger.scratch import Workspace, materialize
 
 ERROR_PERCENT = 20
 FEWEST_WORDS = 5
@@ -47,27 +54,22 @@ def match_benchmark(
     `end_word`, the words of the document up to where the first best copy ends. An item with fewer
     than `fewest_words`, such as a null or a bare "yes", is no sign of a leak and matches nothing.
 
-    The items go to the executors in blocks of at most `block_chars`, or of one longer item. The
-    documents are never shuffled; each further block costs a stored copy and a scan of them.
+    A benchmark that measures at most `block_chars` is broadcast, and the documents are scanned
+    once without a shuffle. A larger one is joined with them, to the same result, and no document
+    is then compared with much more than `block_chars` of items at a time.
+
     Null and empty texts match nothing, long ones are searched whole, and repeated items count
     once. Every row gets a row, also with a null id or against an empty benchmark, and an empty
     table gives none. Other columns travel inside `row`, so no name can clash.
     """
     if not 0 <= error_percent < 100 or fewest_words < 1:
         raise ValueError("the error must be below 100 percent, and an item needs a word")
-    context = docs.sparkSession.sparkContext
-    nothing = F.array().cast(from_arrow_type(MATCHES))
-    rows = docs.select(F.struct("*").alias("row"), nothing.alias("matches"))
-    with Workspace() as work:
-        stored = None
-        for number, block in enumerate(_blocks(benchmark, fewest_words, block_chars)):
-            if number:
-                rows = stored = work.store(rows, replacing=stored)
-            found = _search(F.make_valid_utf8("row.text"), context.broadcast(block), error_percent)
-            rows = rows.withColumn("matches", F.sort_array(F.concat("matches", found)))
-        if stored is not None:
-            work.keep(stored)
-    return rows
+    items = benchmark.where("text != ''").select("item_id", F.make_valid_utf8("text").alias("text"))
+    (size,) = items.select(F.sum(F.length("text"))).first()
+    if (blocks := ceil((size or 0) / block_chars)) > 1:
+        return _match_by_join(docs, items.distinct(), error_percent, fewest_words, blocks)
+    block = list(_plain_items(items.distinct().collect(), fewest_words))
+    return _match_by_broadcast(docs, block, error_percent)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -80,30 +82,74 @@ def plain_words(text: str | None) -> list[str]:
     return PLAIN_WORD.findall(unicodedata.normalize("NFKC", text or "").casefold())
 
 
-def _blocks(benchmark: DataFrame, fewest_words: int, block_chars: int) -> Iterator[list[Item]]:
-    block, size = [], 0
-    for item_id, text in benchmark.select("item_id", "text").distinct().toLocalIterator():
-        words = plain_words(text)
-        if len(words) < fewest_words:
-            continue
-        plain = " ".join(words)
-        if block and size + len(plain) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, plain))
-        size += len(plain)
-    if block:
-        yield block
+def _plain_text(text: str | None) -> str:
+    return " ".join(plain_words(text))
+
 
+def _plain_items(items: Iterable[Item], fewest_words: int) -> Iterator[Item]:
+    for item_id, text in items:
+        if len(words := plain_words(text)) >= fewest_words:
+            yield item_id, " ".join(words)
+
+
+def _match_by_broadcast(docs: DataFrame, block: list[Item], error_percent: int) -> DataFrame:
+    row = F.struct("*").alias("row")
+    if not block:
+        return docs.select(row, F.array().cast(from_arrow_type(MATCHES)).alias("matches"))
+    shared = docs.sparkSession.sparkContext.broadcast(block)
 
-def _search(text: Column, block: Broadcast, error_percent: int) -> Column:
     @F.arrow_udf(from_arrow_type(MATCHES))
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = PieceIndex(block.value, error_percent)
+        index = PieceIndex(shared.value, error_percent)
         for texts in batches:
             yield pa.array([index.matches(plain_words(one.as_py())) for one in texts], MATCHES)
 
-    return search(text)
+    found = F.array_distinct(search(F.make_valid_utf8("text")))
+    return docs.select(row, F.sort_array(found).alias("matches"))
+
+
+def _match_by_join(
+    docs: DataFrame, items: DataFrame, error_percent: int, fewest_words: int, blocks: int
+) -> DataFrame:
+    def cut(rows: Rows) -> Rows:
+        for item_id, text in _plain_items(rows, fewest_words):
+            yield item_id, text, [piece for piece, _ in _pieces(text, error_percent)]
+
+    def verify(rows: Rows) -> Rows:
+        for key, text, *suspects in rows:
+            index = PieceIndex(list(zip(*suspects)), error_percent)
+            yield from ((key, match) for match in index.matches(plain_words(text)))
+
+    texts = docs.select(row_key(), F.make_valid_utf8("text").alias("text"))
+    with Workspace() as work:
+        items = map_rows(items, cut, "item_id long, words string, pieces array<string>")
+        items = work.store(items.withColumn("item", F.monotonically_increasing_id()))
+        pieces = items.select("item", F.explode("pieces").alias("phrase"))
+        suspects = (
+            phrase_candidates(texts, pieces, _plain_text, work)
+            .join(items, "item")
+            .groupBy("key", F.pmod(F.xxhash64("item"), F.lit(blocks)))
+            .agg(F.collect_list(F.struct("item_id", "words")).alias("items"))
+            .select("key", "items.item_id", "items.words")
+        )
+        match = from_arrow_type(MATCHES.value_type).simpleString()
+        found = map_rows(texts.join(measured(suspects), "key"), verify, f"key {KEY}, match {match}")
+        matches = F.sort_array(F.collect_set("match")).alias("matches")
+        per_row = materialize(found.groupBy("key").agg(matches))
+    matched = keyed(docs).join(per_row, "key", "left")
+    return matched.select("row", F.coalesce("matches", F.array()).alias("matches"))
+
+
+def _budget(item: Sequence[str], error_percent: int) -> int:
+    return len(item) * error_percent // 100
+
+
+def _pieces(text: str, error_percent: int) -> Iterator[tuple[str, int]]:
+    """Cut an item into one piece more than it may have edits, each with the word it ends at."""
+    words = text.split(" ")
+    pieces = _budget(words, error_percent) + 1
+    for start, end in pairwise(len(words) * cut // pieces for cut in range(pieces + 1)):
+        yield " ".join(words[start:end]), end
 
 
 class PieceIndex:
@@ -114,10 +160,8 @@ class PieceIndex:
         self._error_percent = error_percent
         places = defaultdict(list)
         for number, (_, text) in enumerate(items):
-            words = text.split(" ")
-            pieces = self._budget(words) + 1
-            for start, end in pairwise(len(words) * cut // pieces for cut in range(pieces + 1)):
-                places[f" {' '.join(words[start:end])} "].append((number, end))
+            for piece, end in _pieces(text, error_percent):
+                places[f" {piece} "].append((number, end))
         self._automaton = Automaton()
         for piece, found_in in places.items():
             self._automaton.add_word(piece, found_in)
@@ -129,7 +173,7 @@ class PieceIndex:
         for number, starts in self._suggested_starts(words).items():
             item_id, text = self._items[number]
             item = text.split(" ")
-            budget = self._budget(item)
+            budget = _budget(item, self._error_percent)
             distance, end = min(
                 best_alignment(item, words, *stretch)
                 for stretch in _merged((at - budget, at + len(item) + budget) for at in starts)
@@ -150,9 +194,6 @@ class PieceIndex:
                 starts[number].add(words_passed - piece_end)
         return starts
 
-    def _budget(self, item: Sequence[str]) -> int:
-        return len(item) * self._error_percent // 100
-
 
 def best_alignment(
     pattern: Sequence[str], words: Sequence[str], start: int, stop: int

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Rows, map_rows
 from skyledger.llm.corpus import edition, text_or_empty
-from skyledger.llm.de_bruijn import odd_multipliers, run_hashes, verified_repeats, word_hashes
+from skyledger.llm.de_bruijn import verified_repeats
+from skyledger.llm.word_runs import odd_multipliers, run_hashes, word_hashes
 from skyledger.operators.joins import measured
 from skyledger.scratch import Workspace, materialize
 from skyledger.session import setting

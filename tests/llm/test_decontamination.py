@@ -1,5 +1,9 @@
 """Pigeonhole matching against the full edit-distance table."""
 
+import random
+from bisect import insort
+from itertools import product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,6 +78,25 @@ def test_edited_items_match_up_to_their_budget(spark, block_chars):
     }
 
 
+@pytest.mark.parametrize("percent, slots", [(0, 2**22), (30, 2**22), (20, 1)])
+def test_joined_benchmark_equals_the_table(spark, monkeypatch, percent, slots):
+    monkeypatch.setattr("skyledger.llm.phrase_join.MOST_SLOTS", slots)
+    draw = random.Random(percent)
+    texts = [draw.choices("abcde", k=draw.randint(0, 60)) for _ in range(40)]
+    items = [draw.choices("abcde", k=draw.randint(5, 12)) for _ in range(30)]
+    items += [words[3:25] for words in texts if len(words) > 40]
+    expected = {doc_id: [] for doc_id in range(len(texts))}
+    for (doc_id, words), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        distance, end = plain_alignment(item, words)
+        if 100 * distance <= percent * len(item):
+            insort(expected[doc_id], (distance, item_id, end))
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = match_benchmark(docs, benchmark, percent, block_chars=200)
+    assert dict(found.select("row.doc_id", "matches").collect()) == expected
+    assert any(expected.values())
+
+
 def test_leaks_of_the_sample_are_those_that_a_search_finds(spark, corpus, documents, sample):
     items = [text.casefold() for _, text in sample("benchmark")]
     expected = [
@@ -84,11 +107,12 @@ def test_leaks_of_the_sample_are_those_that_a_search_finds(spark, corpus, docume
     assert in_any_order(found) == in_any_order(expected) and any(leak for _, leak in found)
 
 
-@pytest.mark.parametrize("items", [[], [(1, prose("shared", 30))]])
-def test_clean_rows_stay_as_they_are(spark, items):
+@pytest.mark.parametrize("block_chars", [10**6, 1])
+@pytest.mark.parametrize("items", [[], [(1, "far too short")], [(1, prose("shared", 30))]])
+def test_clean_rows_stay_as_they_are(spark, items, block_chars):
     docs = with_clashing_columns(table(spark, awkward_documents()))
     clean = [row for row in docs.collect() if all(one not in (row.text or "") for _, one in items)]
-    left = decontaminate(docs, table(spark, items, ITEMS))
+    left = decontaminate(docs, table(spark, items, ITEMS), block_chars=block_chars)
     assert left.columns == docs.columns and in_any_order(left.collect()) == in_any_order(clean)
 
 
