@@ -22,6 +22,8 @@ from skyledger.streaming.upserts import LiveTable, follow
 
 READING = ["id", "date", "element", "value"]
 COUNTRY_DAY = ["year", "country_code", "date"]
+# A batch of more days is a backfill, for which skipping pages no longer pays.
+MOST_SOUGHT_DAYS = 2000
 
 
 def _largest(revisions: DataFrame, keys: list[str]) -> DataFrame:
@@ -46,6 +48,7 @@ STATION_EXTREMES = LiveTable(
         ("year",),
     ),
     partial(_largest, keys=[*COUNTRY_DAY, "id"]),
+    order_by=("date",),
 )
 COUNTRY_EXTREMES = LiveTable(
     Spec(
@@ -111,8 +114,8 @@ def keep_country_extremes(
     def revise(days: DataFrame, batch: int) -> None:
         revisions = days.join(listed, "id", "left_semi").withColumns(country_day)
         STATION_EXTREMES.upsert(warehouse, revisions, batch)
-        years = warehouse.table(STATION_EXTREMES.spec).read_around(revisions)
-        touched = years.join(distinct_keys(revisions, COUNTRY_DAY), COUNTRY_DAY, "left_semi")
+        stored = station_extremes_around(warehouse, revisions)
+        touched = stored.join(distinct_keys(revisions, COUNTRY_DAY), COUNTRY_DAY, "left_semi")
         per_day = STATION_EXTREMES.merge(touched).groupBy(*COUNTRY_DAY)
         summary = per_day.agg(
             F.count("*").alias("stations"),
@@ -125,6 +128,16 @@ def keep_country_extremes(
     return follow(warehouse, COUNTRY_EXTREMES.spec.name, readings, revise, every, station_days)
 
 
+def station_extremes_around(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
+    """Return stored revisions that include all on the days of these; the calendar bounds the days.
+
+    The days are pushed into the scan, so a live batch reads its own pages and not whole years.
+    """
+    days = [day for (day,) in distinct_keys(revisions, ["date"]).collect()]
+    years = warehouse.table(STATION_EXTREMES.spec).read({day // 10_000 for day in days})
+    return years if len(days) > MOST_SOUGHT_DAYS else years.where(F.col("date").isin(days))
+
+
 def country_extremes(warehouse: Warehouse) -> DataFrame:
     """Return the live table of each country's daily extremes."""
     return COUNTRY_EXTREMES.read(warehouse).drop("year")

@@ -53,11 +53,13 @@ class LiveTable:
     """A table of revisions, each with the `batch` that made it.
 
     `merge` reduces revisions to the rows that stand, in the same columns. All revisions of a key
-    must lie in one partition.
+    must lie in one partition. Files are sorted by `order_by`, so that a filter on those columns
+    skips most of their pages.
     """
 
     spec: Spec
     merge: Callable[[DataFrame], DataFrame]
+    order_by: tuple[str, ...] = ()
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """Return the rows that stand after all revisions so far."""
@@ -69,7 +71,7 @@ class LiveTable:
         if batch and batch % writes == 0:
             self._compact(warehouse, batch, writes)
         numbered = revisions.withColumn("batch", F.lit(batch))
-        warehouse.table(self.spec).append(clustered(numbered, *self.spec.partition_by))
+        warehouse.table(self.spec).append(self._arranged(numbered))
 
     def _compact(self, warehouse: Warehouse, batch: int, writes: int) -> None:
         """Merge finished batches only: a repeat of this one must find the state before it."""
@@ -77,4 +79,11 @@ class LiveTable:
         if crowded := [name for name, count in table.writes().items() if count >= writes]:
             stored, finished = table.read(crowded), F.col("batch") < batch
             merged = self.merge(stored.where(finished)).unionByName(stored.where(~finished))
-            table.rewrite(clustered(merged, *table.partition_by), crowded)
+            table.rewrite(self._arranged(merged), crowded)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        partition_by = self.spec.partition_by
+        placed = clustered(rows, *partition_by)
+        if not self.order_by:
+            return placed
+        return placed.sortWithinPartitions(*partition_by, *self.order_by)

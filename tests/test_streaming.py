@@ -123,6 +123,23 @@ def test_lowest_of_a_country_can_rise(spark, warehouse, feed):
     assert rows_of(temperatures.country_extremes(warehouse)) == [("AA", DAY, 2, 9, -5)]
 
 
+def test_live_batch_seeks_its_own_days_in_sorted_files(spark, warehouse, feed, configure, capsys):
+    configure(COMPACTION_SETTING, "2")
+    stations = frame(spark, "stations", [station("AA1")])
+    countries = frame(spark, "countries", [{"code": "AA"}])
+    land = feed("observations", temperatures.keep_country_extremes, stations, countries)
+    for day in (1, 2, 3):
+        land(*(reading("AA1", date(2020, month, day), "TMAX", month) for month in range(1, 13)))
+    files = warehouse.read(temperatures.STATION_EXTREMES.spec).inputFiles()
+    stored = [[row.date for row in spark.read.parquet(file).collect()] for file in files]
+    assert sorted(map(len, stored)) == [12, 24] and stored == list(map(sorted, stored))
+
+    sought = temperatures.station_extremes_around(warehouse, spark.sql("SELECT 20200502 AS date"))
+    sought.explain("formatted")
+    assert "EqualTo(date,20200502)" in capsys.readouterr().out
+    assert rows_of(sought, "id", "tmax") == [("AA1", 5)]
+
+
 def test_older_changes_neither_overwrite_nor_revive(warehouse, feed):
     land = feed("observation_changes", changes.keep_current_readings)
     keyless = change(9, 0, "insert", reading("C", None, "TMAX", 0))
