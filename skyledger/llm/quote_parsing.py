@@ -23,7 +23,9 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     """
     split = messages.withColumn("lines", F.split(text_or_empty(), r"\r\n|[\r\n]"))
     fences = F.filter(_places("lines"), lambda at: F.get("lines", at).rlike(CODE_FENCE))
-    marked = split.withColumn("fences", fences).withColumn("lines", F.transform("lines", _marked))
+    marks = F.zip_with("lines", _inside_code(), _quote_marks)
+    marked = split.withColumn("fences", fences)
+    marked = marked.withColumn("lines", F.zip_with("lines", marks, _marked))
     spoken = marked.withColumn("lines", F.filter("lines", lambda line, at: ~_introduces(line, at)))
     opens_block = F.filter(
         _places("lines"),
@@ -44,16 +46,26 @@ def _places(array: str) -> Column:
     return F.transform(array, lambda _, at: at)
 
 
-def _marked(line: Column, at: Column) -> Column:
-    marks = F.regexp_extract(line, QUOTE_MARKS, 0)
-    fences_before = F.size(F.filter("fences", lambda fence: fence < at))
-    in_code = (fences_before % 2 == 1) & (fences_before < F.size("fences"))
-    quoted = F.struct(
-        F.regexp_count(marks, F.lit(">")).alias("depth"),
-        F.regexp_replace(line, QUOTE_MARKS, "").alias("content"),
+def _inside_code() -> Column:
+    """Say of each line whether it follows an opening fence that is closed again."""
+
+    def up_to(last: Column, fences_before: Column) -> Column:
+        inside = (fences_before % 2 == 1) & (fences_before < F.size("fences"))
+        previous = F.coalesce(F.get("fences", fences_before - 1), F.lit(-1))
+        return F.array_repeat(inside, last - previous)
+
+    return F.flatten(F.transform(F.array_append("fences", F.size("lines") - 1), up_to))
+
+
+def _quote_marks(line: Column, inside_code: Column) -> Column:
+    return F.when(inside_code, "").otherwise(F.regexp_extract(line, QUOTE_MARKS, 0))
+
+
+def _marked(line: Column, marks: Column) -> Column:
+    return F.struct(
+        (F.length(marks) - F.length(F.replace(marks, F.lit(">")))).alias("depth"),
+        F.substr(line, F.length(marks) + 1).alias("content"),
     )
-    plain = F.struct(F.lit(0).alias("depth"), line.alias("content"))
-    return F.when((marks != "") & ~in_code, quoted).otherwise(plain)
 
 
 def _introduces(line: Column, at: Column) -> Column:

@@ -51,6 +51,12 @@ def test_own_words_are_parted_from_quotes(spark):
     assert dict(parse_quotes(texts).drop("passages").collect()) == own_words
 
 
+def test_text_of_very_many_code_blocks_is_parsed_whole(spark):
+    code = "```\n>>> 1 + 1\n```"
+    texts = table(spark, [(f"{code}\n> a quote\n" * 30_000,)], "text string")
+    assert parse_quotes(texts).first().text == "\n".join([code] * 30_000)
+
+
 def test_replies_link_to_what_they_quote(discussion):
     assert parent_turns(discussion) == {
         (1, 0): (None, None),
