@@ -1,12 +1,14 @@
 """Archiving web pages as WARC files, each payload once, and reading archives."""
 
+import json
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import text_or_empty
-from skyledger.llm.warc_source import HEADER_SCHEMA, WarcSource
+from skyledger.llm.warc_source import WarcSource
 from skyledger.scratch import Workspace
 from skyledger.sources.folders import qualified
 
@@ -25,18 +27,24 @@ def read_warc(
     path: str,
     where: Column | str = "true",
     payloads: bool = True,
+    header_columns: Mapping[str, str] | None = None,
     **options: str | int,
 ) -> DataFrame:
     """Read the records of a file, or of all archives under a folder, that satisfy `where`.
 
-    Conditions on the header columns are answered before a record's block is touched. Without
-    `payloads` no block is decoded at all. A missing header is null, and a folder without archives
-    gives no rows. `options` are those of `WarcSource`.
+    Conditions on the header columns are answered before a record's block is touched, and
+    `header_columns` adds more of them, as in `{"address": "WARC-IP-Address"}`. Without `payloads`
+    no block is decoded. A missing header is null, and a folder without archives gives no rows.
+    `options` are those of `WarcSource`.
     """
     _register(spark)
-    options = {"minPartitions": spark.sparkContext.defaultParallelism, **options}
-    reader = spark.read.format(WarcSource.name()).options(**options)
-    records = (reader if payloads else reader.schema(HEADER_SCHEMA)).load(qualified(spark, path))
+    options = {
+        "minPartitions": spark.sparkContext.defaultParallelism,
+        "payloads": payloads,
+        "headerColumns": json.dumps(dict(header_columns or {})),
+        **options,
+    }
+    records = spark.read.format(WarcSource.name()).options(**options).load(qualified(spark, path))
     # A loaded Python source remembers the filters last pushed to it, and would apply one query's
     # to the next. No filter moves past the nondeterministic one, so it only ever sees `where`.
     return records.where(where).where(F.spark_partition_id() >= 0)

@@ -7,6 +7,7 @@ The block of a record that fails them is not decoded, and no block is if the sch
 """
 
 import io
+import json
 import operator
 import re
 import zlib
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.llm.warc_records import Headers, encode_record, read_range
 
-# The columns that come from a single header, on which predicates can be pushed down.
+# The standard columns that come from a single header, on which predicates can be pushed down.
 HEADER_COLUMNS = {
     "record_type": "warc-type",
     "record_id": "warc-record-id",
@@ -35,13 +36,6 @@ HEADER_COLUMNS = {
     "refers_to": "warc-refers-to",
     "content_type": "content-type",
 }
-HEADER_SCHEMA = ", ".join(
-    [
-        "file string, offset long",
-        *(f"{name} string" for name in HEADER_COLUMNS),
-        "content_length long, headers map<string, string>",
-    ]
-)
 COMPARISONS = {
     api.EqualTo: operator.eq,
     api.GreaterThan: operator.gt,
@@ -64,7 +58,8 @@ HTTP_HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
 
 
 class WarcSource(api.DataSource):
-    """Reading takes the options `partitionBytes` and `minPartitions`; writing takes `fileBytes`
+    """Reading takes the options `partitionBytes`, `minPartitions`, `payloads` and
+    `headerColumns`, a JSON object of further columns and their headers. Writing takes `fileBytes`
     and `compression`, which is `gzip` or `none`. Paths are those that pyarrow can open.
 
     Read through `read_warc`, which keeps the filters of one query out of the next.
@@ -75,7 +70,14 @@ class WarcSource(api.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        return f"{HEADER_SCHEMA}, payload binary"
+        columns = [
+            "file string, offset long",
+            *(f"`{name}` string" for name in _header_columns(self.options)),
+            "content_length long, headers map<string, string>",
+        ]
+        if self.options.get("payloads", "true") == "true":
+            columns.append("payload binary")
+        return ", ".join(columns)
 
     def reader(self, schema: StructType) -> "WarcReader":
         return WarcReader(self.options, schema)
@@ -106,11 +108,13 @@ class WarcReader(api.DataSourceReader):
         self._partition_bytes = int(options.get("partitionBytes", FILE_BYTES))
         self._fewest_partitions = int(options.get("minPartitions", 1))
         self._layout = to_arrow_schema(schema)
+        self._header_columns = _header_columns(options)
         self._filters: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self._filters = [one for one in filters if _is_about_headers(one)]
-        return [one for one in filters if not _is_about_headers(one)]
+        columns = {*self._header_columns, "content_length"}
+        self._filters = [one for one in filters if _is_about(one, columns)]
+        return [one for one in filters if not _is_about(one, columns)]
 
     def partitions(self) -> Sequence[api.InputPartition]:
         """Cut the files that are too large for a partition, and pack all, the largest first."""
@@ -153,14 +157,18 @@ class WarcReader(api.DataSourceReader):
                 for offset, headers, block in read_range(file, needs_block, start, stop):
                     if block is not None or self._wanted(headers):
                         place = {"file": path, "offset": offset, "headers": headers}
-                        yield {**place, **_fields(headers), "payload": _payload(headers, block)}
+                        yield place | self._fields(headers) | {"payload": _payload(headers, block)}
             except (ValueError, zlib.error) as damage:
                 raise ValueError(f"{path} is damaged: {damage}") from damage
 
     def _wanted(self, headers: Headers) -> bool:
-        fields = _fields(headers)
+        fields = self._fields(headers)
         return all(_holds(one, fields) for one in self._filters)
 
+    def _fields(self, headers: Headers) -> dict[str, str | int | None]:
+        fields = {column: headers.get(name) for column, name in self._header_columns.items()}
+        return fields | {"content_length": int(headers["content-length"])}
+
 
 @dataclass
 class WrittenFiles(api.WriterCommitMessage):
@@ -218,9 +226,9 @@ def _ranges(file: fs.FileInfo, longest: float) -> Iterator[FileRange]:
     return (FileRange(file.path, start, stop) for start, stop in pairwise(cuts))
 
 
-def _fields(headers: Headers) -> dict[str, str | int | None]:
-    fields = {column: headers.get(name) for column, name in HEADER_COLUMNS.items()}
-    return {**fields, "content_length": int(headers["content-length"])}
+def _header_columns(options: dict[str, str]) -> dict[str, str]:
+    further = json.loads(options.get("headerColumns", "{}"))
+    return HEADER_COLUMNS | {column: name.lower() for column, name in further.items()}
 
 
 def _payload(headers: Headers, block: bytes | None) -> bytes | None:
@@ -230,11 +238,11 @@ def _payload(headers: Headers, block: bytes | None) -> bytes | None:
     return block
 
 
-def _is_about_headers(predicate: api.Filter) -> bool:
+def _is_about(predicate: api.Filter, columns: set[str]) -> bool:
     if isinstance(predicate, api.Not):
-        return _is_about_headers(predicate.child)
+        return _is_about(predicate.child, columns)
     known = isinstance(predicate, (*COMPARISONS, api.EqualNullSafe, api.IsNull, api.IsNotNull))
-    return known and ".".join(predicate.attribute) in (*HEADER_COLUMNS, "content_length")
+    return known and ".".join(predicate.attribute) in columns
 
 
 def _holds(predicate: api.Filter, fields: dict) -> bool | None:

@@ -136,6 +136,17 @@ def test_unwanted_payload_is_never_inflated(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_predicate_on_any_header_spares_the_other_payloads(spark, tmp_path):
+    page = encode_record({"WARC-Identified-Payload-Type": "text/html"}, b"<p>", True)
+    # The large record, which lacks the header, is corrupted on purpose, for the test.
+    damaged = bytearray(records(True)[1] + page)
+    damaged[30_000:30_100] = bytes(100)
+    (tmp_path / "damaged.warc.gz").write_bytes(damaged)
+    media = {"media": "WARC-Identified-Payload-Type"}
+    pages = read_warc(spark, str(tmp_path), "media LIKE 'text/%'", header_columns=media)
+    assert pages.select("media", "payload").collect() == [("text/html", b"<p>")]
+
+
 def test_query_equals_its_sql(spark, sample, tmp_path):
     folder = write_corpus(tmp_path, pages=[*PAGES, *sample("pages")])
     with duckdb.connect() as database:
