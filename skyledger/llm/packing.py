@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Rows, map_rows
 from skyledger.llm.corpus import text_or_empty
-from skyledger.llm.vocabulary import ChunkMemo, Vocabulary, once_per_worker, text_groups
+from skyledger.llm.vocabulary import (
+    ChunkMemo,
+    Vocabulary,
+    byte_level_definition,
+    once_per_worker,
+    text_groups,
+    tokenizer_path,
+)
 from skyledger.scratch import materialize
 
 LONGEST_SEQUENCE = 2048
@@ -43,7 +50,8 @@ def decompose(
     """
     if longest < 1 or longest.bit_count() != 1:
         raise ValueError(f"the longest sequence must be a power of two, not {longest}")
-    encoder = once_per_worker(docs.sparkSession, tokenizer_file, token_encoder)
+    definition = byte_level_definition(tokenizer_path(tokenizer_file))
+    encoder = once_per_worker(docs.sparkSession, definition, token_encoder)
 
     def pieces(rows: Rows) -> Rows:
         for doc_ids, texts in text_groups(rows):

@@ -1,28 +1,59 @@
 """Exact token counts by byte-pair merging on a heap and a linked list, without making any ids."""
 
 import json
+from base64 import b64decode
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm.batches import Rows, map_rows
 from skyledger.llm.corpus import text_or_empty
-from skyledger.llm.vocabulary import ChunkMemo, Vocabulary, once_per_worker, text_groups
-
-
-def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+from skyledger.llm.vocabulary import (
+    ChunkMemo,
+    Vocabulary,
+    byte_level_definition,
+    once_per_worker,
+    text_groups,
+    tokenizer_path,
+)
+
+# How byte-level BPE usually splits a text before merging, which a file of ranks does not state.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A word with the blanks before it, in the sign that SentencePiece writes them with.
+SPACED_WORD = regex.compile("▁+[^▁]*|[^▁]+")
+
+TokenCounter = Callable[[Sequence[bytes]], list[int]]
+
+
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str | None = None, split_pattern: str = SPLIT_PATTERN
+) -> DataFrame:
     """Return `doc_id`, `n_bytes` and `n_tokens` for every row, in one scan without a shuffle.
 
-    No begin or end token is added, and a special string inside a text is one token. A null or
-    empty text has no bytes and no tokens. Repeated rows and null ids are counted like any other,
-    and an empty table gives no rows. A word of n bytes takes time n log n, however long it is.
+    The file is a byte-level `.json`, a SentencePiece `.model` of the BPE kind with byte fallback,
+    or a `.tiktoken` file of ranks, for which texts are split by `split_pattern`.
+
+    No begin or end token is added. A special string inside a text is one token of a `.json` file
+    and ordinary text for the others. A null or empty text has no bytes and no tokens. Repeated
+    rows and null ids are counted like any other, and an empty table gives no rows. Other columns
+    are ignored, whatever their names. A word of n bytes takes time n log n, however long it is.
     """
-    counter = once_per_worker(docs.sparkSession, tokenizer_file, token_counter)
+    path = tokenizer_path(tokenizer_file)
+    if path.suffix == ".tiktoken":
+        definition, build = path.read_bytes(), partial(rank_file_counter, pattern=split_pattern)
+    elif path.suffix == ".model":
+        definition, build = path.read_bytes(), piece_counter
+    else:
+        definition, build = byte_level_definition(path), token_counter
+    counter = once_per_worker(docs.sparkSession, definition, build)
 
     def counts(rows: Rows) -> Rows:
         for doc_ids, texts in text_groups(rows):
@@ -32,7 +63,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     return map_rows(texts, counts, "doc_id long, n_bytes long, n_tokens long")
 
 
-def token_counter(definition: str) -> Callable[[Sequence[bytes]], list[int]]:
+def token_counter(definition: str) -> TokenCounter:
     """Return a function that counts the tokens of texts in UTF-8, given a tokenizer's JSON."""
     vocabulary = Vocabulary(definition)
     merges = json.loads(definition)["model"]["merges"]
@@ -55,7 +86,60 @@ def token_counter(definition: str) -> Callable[[Sequence[bytes]], list[int]]:
     return count
 
 
-def count_merges(word: str, ranks: Mapping[tuple[str, str], int]) -> int:
+def rank_file_counter(definition: bytes, pattern: str = SPLIT_PATTERN) -> TokenCounter:
+    """Like `token_counter`, given lines of a token in base 64 and its rank."""
+    lines = map(bytes.split, definition.splitlines())
+    tokens = {b64decode(token).decode("latin-1"): int(rank) for token, rank in filter(None, lines)}
+    ranks, split = _pair_ranks(tokens), regex.compile(pattern).finditer
+
+    def count_word(word: str) -> int:
+        symbols = word.encode().decode("latin-1")
+        return 1 if symbols in tokens else len(symbols) - count_merges(symbols, ranks)
+
+    known = ChunkMemo(count_word, pa.int64())
+    return lambda texts: [sum(known[word[0]] for word in split(text.decode())) for text in texts]
+
+
+def piece_counter(definition: bytes) -> TokenCounter:
+    """Like `token_counter`, given a SentencePiece model, of which only the normalizer is run.
+
+    A character starts as one symbol, or as its bytes if the vocabulary lacks it.
+    """
+    model = SentencePieceProcessor(model_proto=definition)
+    ids, special = range(len(model)), (model.is_byte, model.is_control, model.is_unknown)
+    ordinary = (number for number in ids if not any(test(number) for test in special))
+    tokens = {model.id_to_piece(number): -model.get_score(number) for number in ordinary}
+    # BPE scores are negated ranks. Those of other models are log probabilities, and so not whole.
+    mergeable = (rank.is_integer() and SPACED_WORD.fullmatch(one) for one, rank in tokens.items())
+    if not all(mergeable) or not any(map(model.is_byte, ids)) or any(map(model.is_unused, ids)):
+        raise ValueError("the model is not BPE within words with byte fallback")
+    ranks = _pair_ranks(tokens)
+    # A symbol that the user defined has the score zero, and is taken whole without any merge.
+    if any(len(one) - count_merges(one, ranks) > 1 for one, rank in tokens.items() if rank == 0):
+        raise ValueError("the model has symbols that BPE does not make")
+
+    def count_word(word: str) -> int:
+        symbols = sum(1 if one in tokens else len(one.encode()) for one in word)
+        return symbols - count_merges(word, ranks)
+
+    def count(text: bytes) -> int:
+        return sum(known[word] for word in SPACED_WORD.findall(model.normalize(text.decode())))
+
+    known = ChunkMemo(count_word, pa.int64())
+    return lambda texts: list(map(count, texts))
+
+
+def _pair_ranks(tokens: Mapping[str, float]) -> dict[tuple[str, str], float]:
+    """Rank each pair of tokens as the token that they spell together."""
+    return {
+        (token[:cut], token[cut:]): rank
+        for token, rank in tokens.items()
+        for cut in range(1, len(token))
+        if token[:cut] in tokens and token[cut:] in tokens
+    }
+
+
+def count_merges(word: str, ranks: Mapping[tuple[str, str], float]) -> int:
     """Merge the adjacent pair of lowest rank, leftmost first, until none is left; say how often.
 
     The heap holds (rank, position of the left symbol). A merge leaves the entries of its

@@ -30,18 +30,23 @@ _STAND_INS = iter(range(0x100, 0x200))
 BYTE_SYMBOLS = "".join(chr(byte if byte in _VISIBLE else next(_STAND_INS)) for byte in range(256))
 
 
-def once_per_worker[Tool](
-    spark: SparkSession, file: str | None, build: Callable[[str], Tool]
-) -> Callable[[], Tool]:
-    """Send a tokenizer's JSON file to the executors, and let each worker `build` on it once.
+def tokenizer_path(file: str | None) -> Path:
+    """Return `file`, or else `DEFAULT_FILE` in the folder that `TOKENIZER_DIR` names."""
+    return Path(file) if file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+
 
-    Without a `file`, it is `DEFAULT_FILE` in the folder that `TOKENIZER_DIR` names. Anything but
-    plain byte-level BPE is refused.
-    """
-    path = Path(file) if file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+def byte_level_definition(path: Path) -> str:
+    """Return the text of a tokenizer's JSON file, refusing anything but plain byte-level BPE."""
     definition = path.read_text(encoding="utf-8")
     if not _is_plain_byte_level(json.loads(definition)):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+    return definition
+
+
+def once_per_worker[Definition, Tool](
+    spark: SparkSession, definition: Definition, build: Callable[[Definition], Tool]
+) -> Callable[[], Tool]:
+    """Send the contents of a tokenizer's file to the executors, for each worker to `build` on."""
     shared = spark.sparkContext.broadcast({"definition": definition})
 
     def tool() -> Tool:

@@ -3,13 +3,16 @@
 import json
 import sys
 import zlib
+from base64 import b64decode
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm import queries
 from skyledger.llm.packing import (
@@ -19,12 +22,19 @@ from skyledger.llm.packing import (
     token_encoder,
     write_buckets,
 )
-from skyledger.llm.token_counts import count_merges, count_tokens, token_counter
+from skyledger.llm.token_counts import (
+    SPLIT_PATTERN,
+    count_merges,
+    count_tokens,
+    piece_counter,
+    rank_file_counter,
+    token_counter,
+)
 from skyledger.llm.vocabulary import ChunkMemo, Vocabulary
 from tests.llm.corpora import NO_BREAK_SPACE, in_any_order, prose, table, with_clashing_columns
 
 TRICKY = [" ", "  ", "\n", "\t", NO_BREAK_SPACE, "\x1c", "\x85", "'s", "'", ".", ",", "_", "7", "½"]
-WORDS = ["the", "A", "!!", "-", "é", "語", "<|endoftext|>", "<|end"]
+WORDS = ["the", "A", "!!", "-", "é", "語", "<|endoftext|>", "<|end", "<s>", "▁", " " * 17]
 FRAGMENTS = st.sampled_from([*TRICKY, *WORDS]) | st.text(max_size=3)
 
 
@@ -43,6 +53,21 @@ def encode(tokenizer_file):
     return token_encoder(tokenizer_file.read_text(encoding="utf-8"))
 
 
+@pytest.fixture(
+    scope="module",
+    params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"],
+)
+def other_format(request, tokenizer_file):
+    """The path of a file in another format, its counter, and the encoder of its own library."""
+    path = tokenizer_file.with_name(request.param)
+    if path.suffix == ".model":
+        return path, piece_counter(path.read_bytes()), SentencePieceProcessor(str(path)).encode
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    own = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return path, rank_file_counter(path.read_bytes()), own.encode_ordinary
+
+
 @settings(max_examples=1500, deadline=None)
 @given(st.lists(st.lists(FRAGMENTS, max_size=12).map("".join), max_size=3))
 def test_counts_and_ids_equal_the_library(count, encode, library_ids, texts):
@@ -51,6 +76,27 @@ def test_counts_and_ids_equal_the_library(count, encode, library_ids, texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(raw)] == expected
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(FRAGMENTS, max_size=12).map("".join))
+def test_counts_of_other_formats_equal_their_libraries(other_format, text):
+    _, count, library_ids = other_format
+    assert count([text.encode()]) == [len(library_ids(text))]
+
+
+def test_every_document_is_counted_in_other_formats(spark, documents, other_format):
+    path, _, library_ids = other_format
+    found = count_tokens(table(spark, documents), str(path)).select("doc_id", "n_tokens").collect()
+    expected = [(doc_id, len(library_ids(text or ""))) for doc_id, text in documents]
+    assert in_any_order(found) == in_any_order(expected)
+
+
+@pytest.mark.parametrize("trait, value", [("get_score", -2.5), ("is_byte", False)])
+def test_other_kinds_of_piece_model_are_refused(tokenizer_file, monkeypatch, trait, value):
+    monkeypatch.setattr(SentencePieceProcessor, trait, lambda *_: value)
+    with pytest.raises(ValueError, match="not BPE"):
+        piece_counter(tokenizer_file.with_name("piece_bpe_32k.model").read_bytes())
+
+
 def test_python_and_the_library_agree_on_letters_and_white_space(vocabulary):
     split = vocabulary.tokenizer.pre_tokenizer.pre_tokenize_str
     assert len(split("".join(filter(str.isalpha, map(chr, range(sys.maxunicode)))))) == 1
