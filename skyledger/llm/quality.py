@@ -9,12 +9,13 @@ of the text that must not exceed a cutoff, which is chosen per stratum from labe
    rejects, and the strictest rung whose bound is within the allowed risk is taken.
 
 The rungs are nested, so they are a fixed sequence of tests and cost no correction. The error
-probability is divided among the strata (Bonferroni), so that all guarantees hold at once.
-Everything here is built-in functions.
+probability is divided among the families of strata that are tested (Bonferroni), so that all
+guarantees hold at once. Everything here is built-in functions.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import count
 from math import log, log1p
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,8 +43,9 @@ FOLDS = 4
 class Policy:
     """What the filter rejects outright, and what it promises about the rest.
 
-    With probability `confidence`, the rules reject in no stratum more than the share `risk` of
-    the good texts that pass the base rules, provided that the labelled texts are typical.
+    With probability `confidence`, the rules reject in no family more than the share `risk` of
+    the good texts that pass the base rules, provided that the labelled texts are typical. A
+    family is one stratum if that has enough labels, and else several together: see `calibrate`.
     """
 
     stratum: str = "lang"
@@ -62,8 +64,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: Policy = Policy())
     """Return each row's `key`, `text_statistics`, `base_failed`, `broken_rules` and `kept`.
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. `risk_bound` is what the holdout
-    certifies for the row's stratum. Where it is null nothing could be certified, for lack of
-    labels, and only the base rules apply.
+    certifies for the family of the row's stratum. Where it is null, even all labels together are
+    too few to certify anything, and only the base rules apply.
 
     Null and empty texts fail the base rules, and long ones are measured whole. A null stratum is
     the stratum with the empty name. A share equal to its cutoff passes. Repeated rows and null
@@ -105,20 +107,28 @@ def score_documents(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def calibrate(scored: DataFrame, labels: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Return the certified `cutoffs` of each stratum, in percent, with the evidence for them.
 
-    Strata with too few good labels to certify anything are `pooled`, and the guarantee then holds
-    for their pool as a whole. Null labels are ignored. Copies of a text count once, since they
-    are no independent evidence, and a text with conflicting labels counts as good.
+    Strata with too few good labels to certify anything, or with none, are `pooled`. A pool that
+    is still too small is calibrated on `all_labels` instead. The guarantee then holds for the
+    labelled strata of the pool, or of the corpus, as a whole, and not for each of them.
+
+    Null labels are ignored. Copies of a text count once, since they are no independent evidence,
+    and a text with conflicting labels counts as good.
     """
     with Workspace() as work:
         examples = work.store(_examples(scored, labels))
-        evidence = F.count_if(F.col("good") & F.col("holdout")).alias("evidence")
-        strata = work.store(examples.groupBy("stratum").agg(evidence))
-        error = (1 - policy.confidence) / max(strata.count(), 1)
-        pooled = F.col("evidence") < log(error) / log1p(-policy.risk)
+        strata = work.store(_strata(scored, examples))
+        pooled, all_labels, error = _plan_tests(strata, policy)
         family = F.struct(F.when(~pooled, F.col("stratum")).alias("alone")).alias("family")
-        families = strata.select("stratum", pooled.alias("pooled"), family)
+        families = strata.select(
+            "stratum", pooled.alias("pooled"), (pooled & all_labels).alias("all_labels"), family
+        )
 
         examples = examples.join(families, "stratum")
+        if all_labels:
+            pool = F.struct(F.lit(None).cast("string").alias("alone"))
+            examples = examples.withColumn(
+                "family", F.explode(F.array_distinct(F.array("family", pool)))
+            )
         proposed = work.store(_propose(examples.where(~F.col("holdout")), 1 / policy.risk))
         ladder = _ladder(examples.where(F.col("holdout") & F.col("good")), proposed)
         bound = upper_bound(F.col("false_rejections"), F.col("n_holdout"), error)
@@ -128,8 +138,8 @@ def calibrate(scored: DataFrame, labels: DataFrame, policy: Policy = Policy()) -
         certified = bounded.where(F.col("risk_bound") <= policy.risk)
         chosen = certified.groupBy("family").agg(strictest.alias("rung")).join(proposed, "family")
         cutoffs = F.transform("proposed", lambda percent: percent + F.col("rung.relaxed_by"))
-        table = families.join(chosen, "family")
-        return materialize(table.select("stratum", "pooled", cutoffs.alias("cutoffs"), "rung.*"))
+        table = families.join(chosen, "family").withColumn("cutoffs", cutoffs)
+        return materialize(table.select("stratum", "pooled", "all_labels", "cutoffs", "rung.*"))
 
 
 def _examples(scored: DataFrame, labels: DataFrame) -> DataFrame:
@@ -144,6 +154,43 @@ def _examples(scored: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _strata(scored: DataFrame, examples: DataFrame) -> DataFrame:
+    """Count the good holdout texts of every stratum, and say whether it has one to tune on."""
+    unlabelled = scored.select("stratum")
+    return (
+        examples.unionByName(unlabelled, allowMissingColumns=True)
+        .groupBy("stratum")
+        .agg(
+            F.count_if(F.col("good") & F.col("holdout")).alias("evidence"),
+            (F.count_if(F.col("good") & ~F.col("holdout")) > 0).alias("tunable"),
+        )
+    )
+
+
+def _plan_tests(strata: DataFrame, policy: Policy) -> tuple[Column, bool, float]:
+    """Say which strata are pooled, whether their pool needs all labels, and each test's error.
+
+    More tests need more evidence each, which fewer strata have, so the fewest that suffice are
+    taken. Only numbers of labels decide, never what a rule rejects, so the choice costs no error.
+    """
+
+    def needed(tests: int) -> float:
+        return log((1 - policy.confidence) / tests) / log1p(-policy.risk)
+
+    # Distinct counts grow only with the root of the number of labels.
+    sizes = strata.groupBy("evidence", "tunable").agg(F.count("*").alias("strata")).collect()
+    total = sum(size.strata for size in sizes)
+    for allowed in count(1):
+        pool = [size for size in sizes if size.evidence < needed(allowed) or not size.tunable]
+        tests = max(total - sum(size.strata for size in pool) + bool(pool), 1)
+        if tests <= allowed:
+            break
+    pooled = (F.col("evidence") < needed(allowed)) | ~F.col("tunable")
+    evidence = sum(size.evidence * size.strata for size in pool)
+    suffices = evidence >= needed(tests) and any(size.tunable for size in pool)
+    return pooled, bool(pool) and not suffices, (1 - policy.confidence) / tests
+
+
 def _propose(tuning: DataFrame, cost: float) -> DataFrame:
     """Propose a cutoff per family and rule; losing a good text costs as much as `cost` bad ones.
 

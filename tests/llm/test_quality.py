@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from skyledger.llm import queries
 from skyledger.llm.binomial import upper_bound
 from skyledger.llm.corpus import read_corpus
-from skyledger.llm.quality import Policy, calibrate, judge_quality, keep_good, score_documents
+from skyledger.llm.quality import (
+    FOLDS,
+    Policy,
+    calibrate,
+    judge_quality,
+    keep_good,
+    score_documents,
+)
 from tests.llm.corpora import in_any_order, prose, table, with_clashing_columns, words_of
 
 LABELS = "doc_id long, quality int"
@@ -91,6 +98,39 @@ def test_junk_goes_and_good_texts_stay_among_unseen_labels(spark, data_dir):
     assert set(outcomes) == {(0, False), (1, True)}
 
 
+def test_junk_goes_in_small_languages_at_the_default_risk(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    docs, labels = (read_corpus(spark, folder, one) for one in ("documents", "labels"))
+    judged = judge_quality(docs, labels).where("NOT base_failed").collect()
+    junk = [row for row in judged if 10 * row.n_symbols > row.word_chars]
+    assert {row.stratum for row in junk} == {"de", "en", "es", "fr"}
+    assert not any(row.kept for row in junk)
+    assert all(row.risk_bound <= Policy().risk for row in judged)
+
+
+@pytest.mark.parametrize(
+    "holdouts, tests, expected",
+    [
+        ([80, 40, 32, 0], 2, [(False, False, 80), *[(True, False, 72)] * 3]),
+        ([80, 40, 31, 0], 2, [(False, False, 80), *[(True, True, 151)] * 3]),
+        ([60, 5], 1, [(True, False, 65)] * 2),
+    ],
+)
+def test_every_stratum_gets_cutoffs_from_the_families_tested(spark, holdouts, tests, expected):
+    rows, labels = [], []
+    for stratum, holdout in enumerate(holdouts):
+        cases = [(1, 1, 2)] * holdout + [(1, 0, 2), (0, 0, 30)] if holdout else [(None, 0, 30)]
+        for good, fold, percent in cases:
+            rows.append(((len(rows), FOLDS * len(rows) + fold), str(stratum), False, [percent]))
+            labels.append((len(labels), good))
+    policy = Policy(rules={"symbols": ("n_symbols", "word_chars")})
+    found = calibrate(table(spark, rows, SCORED), table(spark, labels, LABELS), policy).collect()
+    assert [(row.pooled, row.all_labels, row.n_holdout) for row in sorted(found)] == expected
+    for row in found:
+        assert 2 <= row.cutoffs[0] < 30 and row.risk_bound <= policy.risk
+        assert plain_tail(0, row.n_holdout, row.risk_bound) == pytest.approx(0.05 / tests)
+
+
 def test_without_enough_distinct_labels_only_base_rules_apply(spark):
     # The symbols make junk of the first text, for the test.
     junk = prose(1, 60).replace(" ", "### ")
