@@ -2,7 +2,8 @@
 
 Patterns propose candidates. Each candidate's hash is then counted over the whole corpus by
 distinct owners and repositories. A value that many owners hold is an `example` out of some manual.
-One that stays with its owner is `live` if it looks randomly generated, and else `inert`.
+One that stays with its owner is `live` if it is a URL's password or looks randomly generated.
+Placeholders and all other values are `inert`.
 
 Matches of the base patterns are reported whatever their verdict. The other patterns are too
 loose for that, and count only where the verdict is live. Everything here is built-in functions,
@@ -21,12 +22,16 @@ from skyledger.scratch import materialize, materialized
 
 
 class Kind(NamedTuple):
-    """A pattern of ASCII characters that ends with the secret, which is its group `value`."""
+    """A pattern of ASCII characters that ends with the secret, which is its group `value`.
+
+    It is `certain` if the value's place shows it to be a credential, however plain it looks.
+    """
 
     name: str
     pattern: str
     value: int = 0
     shortest: int = 1
+    certain: bool = False
 
 
 BASE_KINDS = (
@@ -41,16 +46,24 @@ BASE_KINDS = (
     Kind("hex", r"[0-9a-f]{16,}"),
 )
 LOOSE_KINDS = (
-    Kind("url_password", r"://[\w.%+-]++:([\w.%+~!$&*=-]{8,}+)(?=@)", value=1),
+    Kind("url_password", r"://[\w.%+-]++:([\w.%+~!$&*=-]++)(?=@)", value=1, certain=True),
     Kind("opaque", r"[A-Za-z0-9+_-]{24,}={0,2}"),
 )
 KINDS = (*BASE_KINDS, *LOOSE_KINDS)
 # What people type where a real value belongs.
 PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|xxxx|123456|abcdefg"
+# Whole values that only stand for a password: its name, a variable, or a row of blots.
+STAND_IN = r"^((?i:pass(word|wd)?|pwd?|secret|token|[x*.]+)|\$[A-Z_]+|\$[a-z_]+|%[A-Z_]+%|%s)$"
 # A generated value has this many bits per character, and turns between letters and digits.
 LEAST_ENTROPY = 3.0
 FEWEST_TURNS = 3
 TURN = r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"
+# With few digits, it has at least this many capitals and turns of either sort per character.
+LEAST_CASE_SHARE = 0.25
+CASE_TURN = r"[a-z](?=[A-Z])|[A-Z](?=[a-z])"
+# So can a name in camel case, but this share of that consists of words with an early vowel.
+NAME_SHARE = 2 / 3
+NAME_WORD = r"(?=[AEIOU]|[A-Z][a-z]{0,2}[aeiouy])[A-Z][a-z]{2,}"
 SECRET_MASK = "<SECRET>"
 EXAMPLE_MASK = "<EXAMPLE>"
 
@@ -178,32 +191,46 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
     traits = {
         "digest": F.sha2("value", 256),
         "value_length": F.length("value"),
-        "generated": _looks_generated(F.col("value")),
+        "credible": _is_credible(F.col("value"), F.col("rank")),
     }
     return each.withColumns(traits).drop("value")
 
 
+def _is_credible(value: Column, rank: Column) -> Column:
+    certain = F.get(F.lit([kind.certain for kind in KINDS]), rank)
+    credible = F.when(certain, ~value.rlike(STAND_IN)).otherwise(_looks_generated(value))
+    return credible & ~value.rlike(PLACEHOLDER)
+
+
 def _looks_generated(value: Column) -> Column:
     def add_surprise(entropy: Column, character: Column) -> Column:
         share = 1 - F.length(F.replace(value, character)) / F.length(value)
         return entropy - share * F.log2(share)
 
     entropy = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add_surprise)
-    mixed = F.regexp_count(value, F.lit(TURN)) >= FEWEST_TURNS
-    return mixed & ~value.rlike(PLACEHOLDER) & (entropy >= LEAST_ENTROPY)
+    turns, case_turns, capitals = (
+        F.regexp_count(value, F.lit(pattern)) for pattern in (TURN, CASE_TURN, "[A-Z]")
+    )
+    mixed_case = F.least(turns + case_turns, capitals) >= LEAST_CASE_SHARE * F.length(value)
+    in_words = F.length(value) - F.length(F.regexp_replace(value, NAME_WORD, ""))
+    is_name = in_words >= NAME_SHARE * F.length(value)
+    return ((turns >= FEWEST_TURNS) | (mixed_case & ~is_name)) & (entropy >= LEAST_ENTROPY)
 
 
 def _verdicts(candidates: DataFrame, ownership: Ownership) -> DataFrame:
     """Count who holds each value, and judge it. Each step combines before its shuffle."""
-    holders = candidates.select("digest", "generated", "owner", "repository").distinct()
-    per_owner = holders.dropna(subset="digest").groupBy("digest", "generated", "owner").count()
-    spread = per_owner.groupBy("digest", "generated").agg(
-        F.count("*").alias("n_owners"), F.sum("count").alias("n_repositories")
+    # A value has one verdict, so that it is credible everywhere if it is in one place.
+    credible = F.max("credible").alias("credible")
+    valued = candidates.dropna(subset="digest")
+    holders = valued.groupBy("digest", "owner", "repository").agg(credible)
+    per_owner = holders.groupBy("digest", "owner").agg(credible, F.count("*").alias("count"))
+    spread = per_owner.groupBy("digest").agg(
+        credible, F.count("*").alias("n_owners"), F.sum("count").alias("n_repositories")
     )
     copied = (F.col("n_owners") >= ownership.example_owners) | (
         (F.col("n_owners") > 1) & (F.col("n_repositories") >= ownership.example_repositories)
     )
-    verdict = F.when(copied, "example").when(F.col("generated"), "live").otherwise("inert")
+    verdict = F.when(copied, "example").when(F.col("credible"), "live").otherwise("inert")
     return spread.select("digest", verdict.alias("verdict"), "n_owners", "n_repositories")
 
 

@@ -3,6 +3,7 @@
 import random
 import re
 from hashlib import sha256
+from string import ascii_letters, digits
 
 import pytest
 
@@ -63,6 +64,36 @@ def test_ownership_tells_examples_from_live_values(spark):
     assert found[92] == [("assign", 0, 32, "live", 1, 1), ("opaque", 6, 32, "live", 1, 1)]
 
 
+def test_every_url_password_but_a_placeholder_is_masked(spark):
+    # These passwords are made up for the test.
+    draw = random.Random(0)
+    drawn = ["".join(draw.choices(ascii_letters + digits, k=n)) for n in [5, 8, 12, 16, 24] * 40]
+    stand_ins = ["password", "pass", "changeme", "your_password", "$DB_PASSWORD", "********", "%s"]
+    after = dict.fromkeys([*drawn, "tangerine"], "<SECRET>") | dict(zip(stand_ins, stand_ins))
+    docs = table(spark, [(at, f"db://app:{one}@host", "a") for at, one in enumerate(after)], DOCS)
+    masked = [row.text for row in sorted(redact_secrets(docs).collect())]
+    assert masked == [f"db://app:{one}@host" for one in after.values()]
+
+
+def test_value_of_several_kinds_has_one_verdict(spark):
+    # This password is made up for the test.
+    rows = [(1, "db://app:tangerinegrove@host", "a"), (2, "token=tangerinegrove", "b")]
+    assert dict(scan_secrets(table(spark, rows, DOCS)).collect()) == {
+        1: [("url_password", 2, 23, "live", 2, 2)],
+        2: [("assign", 0, 20, "live", 2, 2)],
+    }
+
+
+def test_opaque_values_need_no_digits_and_names_stay(spark):
+    # These keys are made up for the test.
+    keys = ["zQmKxPPvLnRwtTyBhJsDDfGa", "7kWRtpXqNvbHJmzLcYdfGsKe"]
+    names = ["getNumberOfRowsInThisTable", "MOST_CONNECTIONS_PER_HOST"]
+    names += ["a-long-name-of-some-web-page", "HttpClientTransportOverHTTP"]
+    docs = table(spark, [(*row, "a") for row in enumerate(keys + names)], DOCS)
+    masked = [row.text for row in sorted(redact_secrets(docs).collect())]
+    assert masked == ["<SECRET>"] * len(keys) + names
+
+
 @pytest.mark.parametrize("keep_examples, example", [(False, "<EXAMPLE>"), (True, ACCESS)])
 def test_redaction_masks_values_and_nothing_else(spark, keep_examples, example):
     cases = [
