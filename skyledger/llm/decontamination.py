@@ -8,6 +8,7 @@ A small benchmark goes to the executors whole. A large one is joined with the do
 hashes of its pieces, so that a document meets only the items of which it may hold a piece.
 """
 
+import logging
 import re
 import unicodedata
 from collections import defaultdict
@@ -27,8 +28,12 @@ from skyledger.llm.phrase_join import phrase_candidates
 from skyledger.operators.joins import measured
 from skyledger.scratch import Workspace, materialize
 
+logger = logging.getLogger(__name__)
+
 ERROR_PERCENT = 20
 FEWEST_WORDS = 5
+# An item of fewer words needs more letters and digits than a stock answer like "none of the above".
+FEWEST_CHARS = 15
 BLOCK_CHARS = 4 * 2**20
 # Kana and Han, which are written without spaces, so that each character counts as a word.
 UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
@@ -46,13 +51,17 @@ def match_benchmark(
     error_percent: int = ERROR_PERCENT,
     fewest_words: int = FEWEST_WORDS,
     block_chars: int = BLOCK_CHARS,
+    fewest_chars: int = FEWEST_CHARS,
 ) -> DataFrame:
     """Return each whole `row` with its `matches`: the items that it holds, the closest first.
 
     Case, punctuation and spacing are ignored. An item of n words matches within n *
     `error_percent` / 100 word edits, rounded down. A match gives its `distance`, `item_id` and
-    `end_word`, the words of the document up to where the first best copy ends. An item with fewer
-    than `fewest_words`, such as a null or a bare "yes", is no sign of a leak and matches nothing.
+    `end_word`, the words of the document up to where the first best copy ends.
+
+    An item with fewer than `fewest_words` matches only without edits. If its words also have fewer
+    than `fewest_chars` characters, as with a null or a bare "yes", it is no sign of a leak and
+    matches nothing. The number of such items is logged as a warning.
 
     A benchmark that measures at most `block_chars` is broadcast, and the documents are scanned
     once without a shuffle. A larger one is joined with them, to the same result, and no document
@@ -62,14 +71,16 @@ def match_benchmark(
     once. Every row gets a row, also with a null id or against an empty benchmark, and an empty
     table gives none. Other columns travel inside `row`, so no name can clash.
     """
-    if not 0 <= error_percent < 100 or fewest_words < 1:
+    if not 0 <= error_percent < 100 or min(fewest_words, fewest_chars) < 1:
         raise ValueError("the error must be below 100 percent, and an item needs a word")
-    items = benchmark.where("text != ''").select("item_id", F.make_valid_utf8("text").alias("text"))
-    (size,) = items.select(F.sum(F.length("text"))).first()
+    items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
+    size, given = items.select(F.sum(F.length("text")), F.count_distinct(F.struct("*"))).first()
+    items = items.where("text != ''").distinct()
     if (blocks := ceil((size or 0) / block_chars)) > 1:
-        return _match_by_join(docs, items.distinct(), error_percent, fewest_words, blocks)
-    block = list(_plain_items(items.distinct().collect(), fewest_words))
-    return _match_by_broadcast(docs, block, error_percent)
+        return _match_by_join(docs, items, given, error_percent, fewest_words, fewest_chars, blocks)
+    block = list(_plain_items(items.collect(), fewest_words, fewest_chars))
+    _log_ignored(given, len(block))
+    return _match_by_broadcast(docs, block, error_percent, fewest_words)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -86,13 +97,21 @@ def _plain_text(text: str | None) -> str:
     return " ".join(plain_words(text))
 
 
-def _plain_items(items: Iterable[Item], fewest_words: int) -> Iterator[Item]:
+def _plain_items(items: Iterable[Item], fewest_words: int, fewest_chars: int) -> Iterator[Item]:
     for item_id, text in items:
-        if len(words := plain_words(text)) >= fewest_words:
+        words = plain_words(text)
+        if len(words) >= fewest_words or sum(map(len, words)) >= fewest_chars:
             yield item_id, " ".join(words)
 
 
-def _match_by_broadcast(docs: DataFrame, block: list[Item], error_percent: int) -> DataFrame:
+def _log_ignored(given: int, searched: int) -> None:
+    if ignored := given - searched:
+        logger.warning("%d of %d benchmark items are ignored as too short", ignored, given)
+
+
+def _match_by_broadcast(
+    docs: DataFrame, block: list[Item], error_percent: int, fewest_words: int
+) -> DataFrame:
     row = F.struct("*").alias("row")
     if not block:
         return docs.select(row, F.array().cast(from_arrow_type(MATCHES)).alias("matches"))
@@ -100,7 +119,7 @@ def _match_by_broadcast(docs: DataFrame, block: list[Item], error_percent: int)
 
     @F.arrow_udf(from_arrow_type(MATCHES))
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = PieceIndex(shared.value, error_percent)
+        index = PieceIndex(shared.value, error_percent, fewest_words)
         for texts in batches:
             yield pa.array([index.matches(plain_words(one.as_py())) for one in texts], MATCHES)
 
@@ -109,21 +128,28 @@ def _match_by_broadcast(docs: DataFrame, block: list[Item], error_percent: int)
 
 
 def _match_by_join(
-    docs: DataFrame, items: DataFrame, error_percent: int, fewest_words: int, blocks: int
+    docs: DataFrame,
+    items: DataFrame,
+    given: int,
+    error_percent: int,
+    fewest_words: int,
+    fewest_chars: int,
+    blocks: int,
 ) -> DataFrame:
     def cut(rows: Rows) -> Rows:
-        for item_id, text in _plain_items(rows, fewest_words):
-            yield item_id, text, [piece for piece, _ in _pieces(text, error_percent)]
+        for item_id, text in _plain_items(rows, fewest_words, fewest_chars):
+            yield item_id, text, [piece for piece, _ in _pieces(text, error_percent, fewest_words)]
 
     def verify(rows: Rows) -> Rows:
         for key, text, *suspects in rows:
-            index = PieceIndex(list(zip(*suspects)), error_percent)
+            index = PieceIndex(list(zip(*suspects)), error_percent, fewest_words)
             yield from ((key, match) for match in index.matches(plain_words(text)))
 
     texts = docs.select(row_key(), F.make_valid_utf8("text").alias("text"))
     with Workspace() as work:
         items = map_rows(items, cut, "item_id long, words string, pieces array<string>")
         items = work.store(items.withColumn("item", F.monotonically_increasing_id()))
+        _log_ignored(given, items.count())
         pieces = items.select("item", F.explode("pieces").alias("phrase"))
         suspects = (
             phrase_candidates(texts, pieces, _plain_text, work)
@@ -140,14 +166,14 @@ def _match_by_join(
     return matched.select("row", F.coalesce("matches", F.array()).alias("matches"))
 
 
-def _budget(item: Sequence[str], error_percent: int) -> int:
-    return len(item) * error_percent // 100
+def _budget(item: Sequence[str], error_percent: int, fewest_words: int) -> int:
+    return len(item) * error_percent // 100 if len(item) >= fewest_words else 0
 
 
-def _pieces(text: str, error_percent: int) -> Iterator[tuple[str, int]]:
+def _pieces(text: str, error_percent: int, fewest_words: int) -> Iterator[tuple[str, int]]:
     """Cut an item into one piece more than it may have edits, each with the word it ends at."""
     words = text.split(" ")
-    pieces = _budget(words, error_percent) + 1
+    pieces = _budget(words, error_percent, fewest_words) + 1
     for start, end in pairwise(len(words) * cut // pieces for cut in range(pieces + 1)):
         yield " ".join(words[start:end]), end
 
@@ -155,12 +181,13 @@ def _pieces(text: str, error_percent: int) -> Iterator[tuple[str, int]]:
 class PieceIndex:
     """The pieces of a block of items, each of which is given as plain words joined by spaces."""
 
-    def __init__(self, items: Sequence[Item], error_percent: int):
+    def __init__(self, items: Sequence[Item], error_percent: int, fewest_words: int = 1):
         self._items = items
         self._error_percent = error_percent
+        self._fewest_words = fewest_words
         places = defaultdict(list)
         for number, (_, text) in enumerate(items):
-            for piece, end in _pieces(text, error_percent):
+            for piece, end in _pieces(text, error_percent, fewest_words):
                 places[f" {piece} "].append((number, end))
         self._automaton = Automaton()
         for piece, found_in in places.items():
@@ -173,7 +200,7 @@ class PieceIndex:
         for number, starts in self._suggested_starts(words).items():
             item_id, text = self._items[number]
             item = text.split(" ")
-            budget = _budget(item, self._error_percent)
+            budget = _budget(item, self._error_percent, self._fewest_words)
             distance, end = min(
                 best_alignment(item, words, *stretch)
                 for stretch in _merged((at - budget, at + len(item) + budget) for at in starts)

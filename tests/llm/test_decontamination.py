@@ -78,6 +78,23 @@ def test_edited_items_match_up_to_their_budget(spark, block_chars):
     }
 
 
+@pytest.mark.parametrize("block_chars", [10**6, 1])
+def test_short_distinctive_items_match_only_exactly(spark, caplog, block_chars):
+    items = ["Define mitochondrial membrane potential", "Hexafluoroplatinate"]
+    items += ["None of the above", "yes", "", None]
+    docs = [
+        (1, "Now DEFINE mitochondrial membrane-potential."),
+        (2, "Define mitochondrial action potential"),
+        (3, "Xenon hexafluoroplatinate"),
+        (4, "Hexafluoroplatinates? Yes, none of the above."),
+    ]
+    benchmark = table(spark, [*enumerate(items)] * 2, ITEMS)
+    found = match_benchmark(table(spark, docs), benchmark, 50, block_chars=block_chars)
+    matches = dict(found.select("row.doc_id", "matches").collect())
+    assert matches == {1: [(0, 0, 5)], 2: [], 3: [(0, 1, 2)], 4: []}
+    assert "4 of 6 benchmark items are ignored" in caplog.text
+
+
 @pytest.mark.parametrize("percent, slots", [(0, 2**22), (30, 2**22), (20, 1)])
 def test_joined_benchmark_equals_the_table(spark, monkeypatch, percent, slots):
     monkeypatch.setattr("skyledger.llm.phrase_join.MOST_SLOTS", slots)
