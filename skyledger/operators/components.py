@@ -8,7 +8,7 @@ multiply. A node's neighbours are only ever reduced by `min`, so no task has to
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import measured
+from skyledger.operators.joins import counted, measured
 from skyledger.scratch import Workspace
 
 
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Workspace() as work:
         links = work.store(links.where(F.col("node") != F.col("root")).distinct())
         while not _only_stars(links):
-            links = work.store(_small_star(_large_star(links)), replacing=links)
+            links = work.store(_small_star(_large_star(counted(links))), replacing=links)
         return work.keep(links)
 
 

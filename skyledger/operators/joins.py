@@ -16,6 +16,7 @@ from skyledger.operators.reshape import union_all
 
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 12
+BROADCAST_ROWS = 200_000
 
 
 class Link(NamedTuple):
@@ -107,3 +108,8 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     Its estimates go by size on disk, where readings shrink tenfold, and overlook `explode`.
     """
     return rows.hint("merge")
+
+
+def counted(stored: DataFrame) -> DataFrame:
+    """Count stored rows, and `never_broadcast` them if they are many, however small their files."""
+    return stored if stored.count() <= BROADCAST_ROWS else never_broadcast(stored)

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.geo import EARTH_RADIUS_M, cartesian, chord_m, distance_m
-from skyledger.operators.joins import measured, never_broadcast
+from skyledger.operators.joins import counted, measured, never_broadcast
 from skyledger.scratch import materialize
 
 POSITION = ["latitude", "longitude"]
 OTHER_POSITION = ["other_latitude", "other_longitude"]
 AXES = ["x", "y", "z"]
 CELL = ["cell_x", "cell_y", "cell_z"]
+BOX = [f"{side}_{axis}" for side in ("low", "high") for axis in AXES]
 
 # Distances are rounded to metres, so a search has to look slightly farther than it is asked to.
 SLACK_M = 2
@@ -48,11 +49,7 @@ def home_cell(points: DataFrame, edge: float | Column) -> DataFrame:
 
 def cells_in_reach(points: DataFrame, edge: float | Column, radius_m: float | Column) -> DataFrame:
     """Repeat each point for every cell that could hold a point within `radius_m` of it."""
-    reach = radius_m + SLACK_M
-    for axis, cell in zip(AXES, CELL):
-        span = F.sequence(_index(F.col(axis) - reach, edge), _index(F.col(axis) + reach, edge))
-        points = points.withColumn(cell, F.explode(span))
-    return points
+    return _cells_around(points, AXES, AXES, edge, radius_m)
 
 
 def occupied_cells_in_reach(points: DataFrame, edge: float, radius_m: float) -> DataFrame:
@@ -73,7 +70,7 @@ def split_crowds(
     own = F.pmod(F.xxhash64(*POSITION), "tiles")
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     return tuple(
-        never_broadcast(side.join(measured(tiles), keys).withColumn("tile", tile).drop("tiles"))
+        never_broadcast(side).join(measured(tiles), keys).withColumn("tile", tile).drop("tiles")
         for side, tile in ((probes, own), (others, every))
     )
 
@@ -100,7 +97,7 @@ def join_in_range(
     """Join probes in their `cells_in_reach` with the others, in their `home_cell`, that have equal
     `by` and lie within `radius_m`."""
     probes, others = split_crowds(probes, others, [*by, *CELL])
-    matches = probes.join(as_other(others, *POSITION), [*by, *CELL, "tile"])
+    matches = never_broadcast(probes).join(as_other(others, *POSITION), [*by, *CELL, "tile"])
     return matches.where(distance_to_other() <= radius_m)
 
 
@@ -151,25 +148,32 @@ def nearest_neighbours(points: DataFrame, count: int, by: Sequence[str] = ()) ->
 def proximity_links(points: DataFrame, radius_m: int, by: Sequence[str] = ()) -> DataFrame:
     """Return few edges (`id`, `hub`) that connect the same ids as all pairs within `radius_m`.
 
-    The points of a tight cell are all linked, so each is tied to the cell's hub. A point is also
-    tied to the hub of another cell if any point there is in range, which a semi-join settles at
-    the first match. Only points with equal `by` are linked.
+    The points of a tight cell are all linked, so each is tied to the cell's hub. Two hubs are tied
+    if any two points of their cells are in range. Cells, not points, look for each other, and
+    points are compared only where neither the hubs nor the bounding boxes settle it, up to the
+    first match. Only points with equal `by` are linked.
     """
     edge, cell = tight_edge(radius_m), [*by, *CELL]
     placed = materialize(home_cell(in_space(points), edge))
-    cells = measured(placed.groupBy(*cell).agg(F.min("id").alias("hub"), *_bounding_box()))
-    sites = placed.groupBy(*POSITION, *AXES, *cell).agg(F.min("id").alias("id"))
+    first = F.min(F.struct("id", *POSITION))
+    hub = first["id"].alias("hub"), *(first[name].alias(name) for name in POSITION)
+    cells = materialize(placed.groupBy(*cell).agg(*hub, *_bounding_box()))
+    pairs = materialize(_facing_cells(cells, by, edge, radius_m))
+
+    sites = placed.select(*POSITION, *AXES, *cell).distinct()
     nearby = (
-        cells_in_reach(sites.withColumn("home", F.array(*CELL)), edge, radius_m)
-        .where(F.array(*CELL) > F.col("home"))
-        .join(cells, cell)
+        never_broadcast(pairs.where(~F.col("linked")))
+        .join(sites.withColumn("home", F.struct(*CELL)).drop(*CELL), [*by, "home"])
         .where(_nearest_in_box() <= radius_m + SLACK_M)
+        .select("id", "hub", *sites.columns)
     )
-    nearby, others = split_crowds(nearby, sites.select(*POSITION, *cell), cell)
-    others = as_other(others, *others.columns)
+    nearby, others = split_crowds(materialize(nearby), sites, cell)
+    others = never_broadcast(as_other(others, *others.columns))
     same_cell = [F.col(name) == F.col(f"other_{name}") for name in (*cell, "tile")]
-    across = nearby.join(others, [*same_cell, distance_to_other() <= radius_m], "left_semi")
-    return placed.join(cells, cell).select("id", "hub").union(across.select("id", "hub"))
+    in_range = [might_be_within(radius_m), distance_to_other() <= radius_m]
+    across = nearby.join(others, [*same_cell, *in_range], "left_semi").select("id", "hub")
+    within = counted(placed).join(cells, cell).select("id", "hub")
+    return within.union(pairs.where("linked").select("id", "hub")).union(across.distinct())
 
 
 def compare_in_tiles(
@@ -245,6 +249,50 @@ def grid_points_within(points: DataFrame, radius_m: int) -> DataFrame:
     )
 
 
+def _cells_around(
+    rows: DataFrame,
+    lows: Sequence[str],
+    highs: Sequence[str],
+    edge: float | Column,
+    radius_m: float | Column,
+) -> DataFrame:
+    reach = radius_m + SLACK_M
+    for low, high, cell in zip(lows, highs, CELL):
+        span = F.sequence(_index(F.col(low) - reach, edge), _index(F.col(high) + reach, edge))
+        rows = rows.withColumn(cell, F.explode(span))
+    return rows
+
+
+def _facing_cells(cells: DataFrame, by: Sequence[str], edge: float, radius_m: int) -> DataFrame:
+    """Pair each `home` cell, whose hub is `id`, with the higher cells whose box is in range.
+
+    `linked` says whether the two hubs themselves are in range.
+    """
+    here = F.struct(*CELL)
+    from_centre = _length([(F.col(cell) + 0.5) * edge - EARTH_RADIUS_M for cell in CELL])
+    on_surface = F.abs(from_centre - EARTH_RADIUS_M) <= edge * math.sqrt(3) / 2 + SLACK_M
+    lows, highs = BOX[: len(AXES)], BOX[len(AXES) :]
+    visits = _cells_around(cells.withColumn("home", here), lows, highs, edge, radius_m)
+    gaps = [
+        F.greatest(F.col(low) - F.col(f"other_{high}"), F.col(f"other_{low}") - F.col(high))
+        for low, high in zip(lows, highs)
+    ]
+    return (
+        never_broadcast(visits.where((here > F.col("home")) & on_surface))
+        .join(as_other(cells, "hub", *POSITION, *BOX), [*by, *CELL])
+        .where(_length([F.greatest(gap, F.lit(0.0)) for gap in gaps]) <= radius_m + SLACK_M)
+        .select(
+            *by,
+            *CELL,
+            "home",
+            F.col("hub").alias("id"),
+            F.col("other_hub").alias("hub"),
+            *(F.col(f"other_{name}").alias(name) for name in BOX),
+            (distance_to_other() <= radius_m).alias("linked"),
+        )
+    )
+
+
 def _search_radii(placed: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
     """Give each position a `radius` that holds `count` others, and the `level` to search at."""
     cell = [*by, "level", *CELL]

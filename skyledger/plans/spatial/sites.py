@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import measured
+from skyledger.operators.joins import measured, never_broadcast
 from skyledger.operators.reshape import distinct_keys
 from skyledger.operators.spatial import nearest_neighbours, proximity_links
 from skyledger.plans.series import positions
@@ -26,16 +26,16 @@ def colocated_station_groups(
     stations = read_table(spark, folder, "stations").dropna(subset=["id"])
     numbered = distinct_keys(stations.where(F.col("wmo_id") != ""), ["id", "wmo_id"])
     hubs = measured(numbered.groupBy("wmo_id").agg(F.min("id").alias("hub")))
-    by_number = numbered.join(hubs, "wmo_id").select("id", "hub")
+    by_number = never_broadcast(numbered).join(hubs, "wmo_id").select("id", "hub")
     by_position = proximity_links(positions(stations), radius_m)
 
     followers = connected_components(by_number.union(by_position)).toDF("id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     return (
         distinct_keys(stations, ["id"])
-        .join(followers, "id", "left")
+        .join(never_broadcast(followers), "id", "left")
         .withColumn("group_id", F.coalesce("group_id", "id"))
-        .join(measured(sizes), "group_id", "left")
+        .join(never_broadcast(measured(sizes)), "group_id", "left")
         .select("id", "group_id", "group_size")
         .fillna({"group_size": 1})
     )
