@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components
+from skyledger.operators.joins import never_broadcast
 from skyledger.operators.spatial import POSITION, proximity_links
 from skyledger.plans import series
 from skyledger.plans.climate.extremes import heat_waves
@@ -21,10 +22,12 @@ def heat_events(waves: DataFrame, places: DataFrame, radius_m: int = EVENT_RADIU
     """
     each_day = F.explode(F.sequence("start_date", "end_date")).alias("date")
     with materialized(waves.withColumn("node", F.struct("start_date", "id"))) as named:
-        wave_days = named.join(places, "id").select(F.col("node").alias("id"), each_day, *POSITION)
+        placed = never_broadcast(named).join(places, "id")
+        wave_days = placed.select(F.col("node").alias("id"), each_day, *POSITION)
         roots = connected_components(proximity_links(wave_days, radius_m, by=["date"]))
-        joined = named.join(roots, "node", "left").withColumn("event", F.coalesce("root", "node"))
-        members = materialize(joined.drop("root", "node"))
+        joined = never_broadcast(named).join(roots, "node", "left")
+        event = F.coalesce("root", "node")
+        members = materialize(joined.withColumn("event", event).drop("root", "node"))
 
     totals = members.groupBy("event").agg(
         F.max("end_date").alias("end_date"),
@@ -40,7 +43,7 @@ def heat_events(waves: DataFrame, places: DataFrame, radius_m: int = EVENT_RADIU
         widest.alias("widest_date"), F.max("count").alias("widest_stations")
     )
     name = "event.start_date", F.col("event.id").alias("first_id")
-    return totals.join(peaks, "event").select(*name, "*").drop("event")
+    return never_broadcast(totals).join(peaks, "event").select(*name, "*").drop("event")
 
 
 def regional_heat_events(

@@ -53,3 +53,9 @@ def test_stations_repeated_for_their_cells_are_not_broadcast(spark, inputs, stor
 def test_two_cells_are_linked_once_however_many_points_they_hold(spark):
     crowd = frame(spark, "stations", cluster(random.Random(4), "S", 1000, 30, 30, 0.002))
     assert spatial.proximity_links(positions(crowd), 1000).count() < 1300
+
+
+def test_heat_waves_are_not_broadcast(spark, awkward, stored_plans):
+    assert_equals_sql(spark, REPORTS["regional_heat_events"], awkward)
+    assert "Generate" not in broadcast_steps(stored_plans)
+    assert not re.search(r"BroadcastHashJoin \[id#", "".join(stored_plans))
