@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +19,14 @@ def distance_m(latitude: str, longitude: str, other_latitude: str, other_longitu
     return F.floor(2 * EARTH_RADIUS_M * half_angle + 0.5)
 
 
+def distances_m(place: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Return `distance_m` inside a task, from a (latitude, longitude) to each row of `others`."""
+    north, east = np.sin(np.radians(others - place) / 2).T
+    shrink = np.cos(np.radians(place[0])) * np.cos(np.radians(others[:, 0]))
+    half_angle = np.arcsin(np.sqrt(np.minimum(north * north + shrink * east * east, 1)))
+    return np.floor(2 * EARTH_RADIUS_M * half_angle + 0.5)
+
+
 def cartesian(latitude: str, longitude: str) -> dict[str, Column]:
     """Return `x`, `y` and `z` in metres from the Earth's centre."""
     ring = EARTH_RADIUS_M * F.cos(F.radians(latitude))

@@ -10,14 +10,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators import spatial
-from skyledger.operators.joins import never_broadcast
-from skyledger.operators.reshape import distinct_keys, unpivot
-from skyledger.operators.spatial import AXES, POSITION
+from skyledger.operators.peers import SERIES, peer_medians, station_years, whole_spans
 from skyledger.plans import series
 from skyledger.plans.series import EXTREMES
-from skyledger.plans.spatial.outliers import PEER_RADIUS_M, SITE_READING, middle_values, peer_median
-from skyledger.scratch import Workspace, materialize
+from skyledger.plans.spatial.outliers import PEER_RADIUS_M
+from skyledger.scratch import materialize, materialized
 from skyledger.sources.inputs import read_tables
 
 logger = logging.getLogger(__name__)
@@ -25,7 +22,6 @@ logger = logging.getLogger(__name__)
 FIRST_TEST_DAY = 25
 # With this many training days, a month's own offset counts half.
 HALF_TRUST_DAYS = 3
-SERIES = ["id", "element"]
 
 
 def infill(
@@ -36,10 +32,10 @@ def infill(
     `split` is `fill` on the days without a reading. Readings from the 25th of a month on are held
     out as `test`, and only the `train` rows are fitted.
     """
-    reported = unpivot(series.plausible_readings(observations), "element", "value", EXTREMES)
-    with Workspace() as work:
-        readings = work.store(reported.drop("tavg").join(series.positions(stations), "id"))
-        return materialize(_predicted(_with_peers(readings, radius_m, work)))
+    reported = series.plausible_readings(observations)
+    years = station_years(reported, series.positions(stations), EXTREMES)
+    with materialized(whole_spans(years)) as spans:
+        return materialize(_predicted(peer_medians(spans, radius_m)))
 
 
 def neighbour_infill(spark: SparkSession, folder: str, radius_m: int = PEER_RADIUS_M) -> DataFrame:
@@ -51,34 +47,6 @@ def neighbour_infill(spark: SparkSession, folder: str, radius_m: int = PEER_RADI
     return days
 
 
-def _with_peers(readings: DataFrame, radius_m: int, work: Workspace) -> DataFrame:
-    """Return each series' days with their `peers` and `peer_median`.
-
-    Stations at one position share their pool of readings, which is a histogram and not a list.
-    """
-    spans = readings.groupBy(*SERIES, *POSITION).agg(F.sequence(F.min("date"), F.max("date")))
-    spans = spans.toDF(*SERIES, *POSITION, "date").withColumn("date", F.explode("date"))
-    days = never_broadcast(spans).join(readings.drop(*POSITION), [*SERIES, "date"], "left")
-
-    edge = 2 * radius_m
-    sites = spatial.in_space(distinct_keys(readings, POSITION))
-    reach = spatial.occupied_cells_in_reach(sites, edge, radius_m).drop(*AXES)
-    homed = spatial.home_cell(spatial.in_space(readings), edge).drop("id", *AXES)
-    probes = distinct_keys(spans, SITE_READING).join(reach, POSITION)
-    pools = spatial.join_in_range(work.store(probes), homed, ["date", "element"], radius_m)
-    missing = F.isnull("value")
-    lower, upper = (F.col("middle")[step].cast("double") for step in range(2))
-    whole_pool = F.when(F.col("peers") % 2 == 0, upper).otherwise((lower + upper) / 2)
-    compared = days.join(middle_values(pools), SITE_READING).select(
-        *SERIES,
-        "date",
-        "value",
-        (F.col("peers") + missing.cast("int")).alias("peers"),
-        F.when(missing, whole_pool).otherwise(peer_median()).alias("peer_median"),
-    )
-    return compared.where(F.col("peers") > 0)
-
-
 def _predicted(days: DataFrame) -> DataFrame:
     held_out = F.day("date") >= FIRST_TEST_DAY
     split = F.when(F.isnull("value"), "fill").when(held_out, "test").otherwise("train")

@@ -2,14 +2,18 @@
 
 import random
 import re
+from datetime import date
 
 import pytest
 
 from skyledger import scratch
 from skyledger.operators import spatial
+from skyledger.plans.definitions import with_shared_relations
 from skyledger.plans.series import positions
 from skyledger.reports import all_reports
-from tests.samples import frame
+from tests.comparison import assert_same_rows, run_sql
+from tests.samples import days_from, frame, reading, station
+from tests.test_infill import DAYS_WITH_PEERS
 from tests.test_spatial import assert_equals_sql, cluster
 
 REPORTS = all_reports()
@@ -59,3 +63,16 @@ def test_heat_waves_are_not_broadcast(spark, awkward, stored_plans):
     assert_equals_sql(spark, REPORTS["regional_heat_events"], awkward)
     assert "Generate" not in broadcast_steps(stored_plans)
     assert not re.search(r"BroadcastHashJoin \[id#", "".join(stored_plans))
+
+
+def test_silent_years_are_filled_without_a_join_of_pairs(spark, inputs, stored_plans):
+    days = days_from(date(1895, 12, 20), 1900)
+    observations = [reading("A", day, "TMIN", day.day - 20) for day in days]
+    observations += [reading(one, day, "TMIN", -3) for one in "BC" for day in (days[5], days[-5])]
+    stations = [station("A"), station("B"), station("C", 10.2)]
+    folder = inputs(stations=stations, observations=observations)
+    expected = run_sql(with_shared_relations(DAYS_WITH_PEERS), folder)
+    filled = REPORTS["neighbour_infill"](spark, folder)
+    assert_same_rows(filled.drop("predicted").toArrow(), expected)
+    assert expected.num_rows == 2 * 1891 + 2
+    assert not re.search("Join.*ASIN", "".join(stored_plans))
