@@ -52,12 +52,6 @@ def cells_in_reach(points: DataFrame, edge: float | Column, radius_m: float | Co
     return _cells_around(points, AXES, AXES, edge, radius_m)
 
 
-def occupied_cells_in_reach(points: DataFrame, edge: float, radius_m: float) -> DataFrame:
-    """Like `cells_in_reach`, without the cells in which none of the points lies."""
-    occupied = home_cell(points, edge).select(*CELL).distinct()
-    return cells_in_reach(points, edge, radius_m).join(measured(occupied), CELL, "left_semi")
-
-
 def split_crowds(
     probes: DataFrame, others: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -91,16 +85,6 @@ def might_be_within(radius_m: float | Column) -> Column:
     return chord <= radius_m + SLACK_M
 
 
-def join_in_range(
-    probes: DataFrame, others: DataFrame, by: Sequence[str], radius_m: int
-) -> DataFrame:
-    """Join probes in their `cells_in_reach` with the others, in their `home_cell`, that have equal
-    `by` and lie within `radius_m`."""
-    probes, others = split_crowds(probes, others, [*by, *CELL])
-    matches = never_broadcast(probes).join(as_other(others, *POSITION), [*by, *CELL, "tile"])
-    return matches.where(distance_to_other() <= radius_m)
-
-
 def nearest_neighbours(points: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:
     """Return each `id`'s `count` nearest others with equal `by`, ties going to the smaller id.
 

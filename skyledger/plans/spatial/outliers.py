@@ -1,38 +1,17 @@
-"""Readings that disagree with the median of their peers: the stations in range on the same day.
+"""Readings that disagree with the median of their peers: the stations in range on the same day."""
 
-Three exact shortcuts keep the work near linear even where stations crowd:
-
-1. All stations at one position share their surroundings, so a site is examined once a day.
-2. In a crowded cell, histograms bound every site's median, which clears most sites in bulk.
-3. The rest count their far-off peers, and a median is found only where these could be half.
-
-Days meet on a date and a tile of a cell, and matches are aggregated in the task that finds them.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.logic import all_of
-from skyledger.functions.numbers import difference
-from skyledger.operators import spatial
-from skyledger.operators.joins import measured
-from skyledger.operators.reshape import distinct_keys, unpivot
-from skyledger.operators.spatial import AXES, CELL, POSITION
+from skyledger.operators.peers import CROWD, peer_medians, station_years, whole_spans
 from skyledger.plans import series
 from skyledger.plans.series import EXTREMES
-from skyledger.scratch import materialize
-from skyledger.session import side_by_side
+from skyledger.scratch import materialize, materialized
 from skyledger.sources.inputs import read_tables
 
 PEER_RADIUS_M = 50_000
 LARGEST_DEVIATION = 100
 FEWEST_PEERS = 2
-# From this many sites in one tight cell on, clearing them in bulk beats examining each.
-CROWD = 32
-
-COLUMNS = [element.lower() for element in EXTREMES]
-SITE_DAY = [*POSITION, "date"]
-SITE_READING = [*SITE_DAY, "element"]
 
 
 def neighbour_outliers(
@@ -56,131 +35,10 @@ def outlying_readings(
     crowd: int = CROWD,
 ) -> DataFrame:
     """Return the outliers among the minima and maxima of `daily_readings`, given `positions`."""
-    sites = spatial.in_space(distinct_keys(places, POSITION))
-    edge = 2 * radius_m
-    days, reach, crowds = side_by_side(
-        reported.sparkSession,
-        lambda: materialize(reported.select("id", "date", *COLUMNS).join(places, "id")),
-        lambda: materialize(spatial.occupied_cells_in_reach(sites, edge, radius_m).drop(*AXES)),
-        lambda: materialize(_around_crowds(sites, radius_m, crowd)),
-    )
-    homed = spatial.home_cell(spatial.in_space(days), edge).select(*SITE_DAY, *CELL, *COLUMNS)
-
-    def with_surroundings(probes: DataFrame) -> DataFrame:
-        return spatial.join_in_range(materialize(probes), homed, ["date"], radius_m)
-
-    site_days = days.groupBy(*SITE_DAY).agg(
-        *(F.min(name).alias(f"low_{name}") for name in COLUMNS),
-        *(F.max(name).alias(f"high_{name}") for name in COLUMNS),
-    )
-    if not crowds.isEmpty():
-        site_days = _without_cleared(site_days, days, crowds, radius_m, limit)
-    verdicts = (
-        with_surroundings(site_days.join(reach, POSITION))
-        .groupBy(*SITE_DAY)
-        .agg(*(_could_deviate(name, limit).alias(name) for name in COLUMNS))
-    )
-    suspects = unpivot(verdicts, "element", "suspect", EXTREMES).where("suspect")
-    value = F.when(F.col("element") == "TMIN", F.col("tmin")).otherwise(F.col("tmax"))
-    pools = with_surroundings(suspects.join(reach, POSITION))
-    middles = materialize(middle_values(pools.withColumn("value", value).dropna(subset="value")))
-    return (
-        unpivot(days, "element", "value", EXTREMES)
-        .join(middles, SITE_READING)
-        .select("id", "date", "element", "value", "peers", peer_median().alias("peer_median"))
-        .withColumn("deviation", F.col("value") - F.col("peer_median"))
-        .where(F.abs("deviation") > limit)
-    )
-
-
-def _could_deviate(name: str, limit: int) -> Column:
-    """Say whether half of the peers lie far to one side of a site's highest or lowest reading."""
-    far_above = F.count_if(difference(F.col(name), F.col(f"low_{name}")) > limit)
-    far_below = F.count_if(difference(F.col(f"high_{name}"), F.col(name)) > limit)
-    peers = F.count(name) - 1
-    return (peers >= FEWEST_PEERS) & (2 * F.greatest(far_above, far_below) >= peers)
-
-
-def middle_values(pools: DataFrame) -> DataFrame:
-    """Return the three values from the middle of each pool up; it includes the site's own."""
-    ascending = Window.partitionBy(*SITE_READING).orderBy("value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = (
-        pools.groupBy(*SITE_READING, "value")
-        .count()
-        .withColumns({"rank": F.sum("count").over(ascending), "size": F.sum("count").over(whole)})
-    )
-    past_middle = F.col("rank") - F.shiftright("size", 1)
-    middle = (F.min(F.when(past_middle >= step, F.col("value"))) for step in range(3))
-    return ranked.groupBy(*SITE_READING).agg(
-        (F.max("size") - 1).alias("peers"), F.array(*middle).alias("middle")
-    )
-
-
-def peer_median() -> Column:
-    """Take a `value` out of its pool's `middle_values`: all from its own up move down one place."""
-    first, second, third = (F.col("middle")[step].cast("double") for step in range(3))
-    lower = F.when(first < F.col("value"), first).otherwise(second)
-    upper = F.when(second < F.col("value"), second).otherwise(third)
-    return F.when(F.col("peers") % 2 == 1, lower).otherwise((lower + upper) / 2)
-
-
-def _in_tight_cell(rows: DataFrame, radius_m: int) -> DataFrame:
-    placed = spatial.home_cell(spatial.in_space(rows), spatial.tight_edge(radius_m))
-    return placed.withColumn("home", F.array(*CELL))
-
-
-def _around_crowds(sites: DataFrame, radius_m: int, crowd: int) -> DataFrame:
-    """Pair each tight cell that holds a `crowd` with the tight cells in which its peers can be."""
-    placed = _in_tight_cell(sites, radius_m)
-    crowded = placed.groupBy("home").count().where(F.col("count") >= crowd)
-    residents = placed.join(measured(crowded), "home", "left_semi")
-    around = spatial.cells_in_reach(residents, spatial.tight_edge(radius_m), radius_m)
-    return distinct_keys(around.withColumnRenamed("home", "crowd"), ["crowd", *CELL])
-
-
-def _without_cleared(
-    site_days: DataFrame, days: DataFrame, crowds: DataFrame, radius_m: int, limit: int
-) -> DataFrame:
-    """Remove the site-days in crowded cells that are within `limit` of any possible median.
-
-    All others in a reading's tight cell are its peers, and all its peers are in the cells around.
-    So its median cannot be so low that the cell has more peers above it than the surroundings
-    have readings up to it, nor correspondingly high.
-    """
-    inside = F.when(F.array(*CELL) == F.col("crowd"), F.col("count")).otherwise(0)
-    histograms = (
-        unpivot(_in_tight_cell(days, radius_m), "element", "value", EXTREMES)
-        .groupBy(*CELL, "date", "element", "value")
-        .count()
-        .join(crowds, CELL)
-        .groupBy(F.col("crowd").alias("home"), "date", "element", "value")
-        .agg(F.sum(inside).alias("inside"), F.sum("count").alias("around"))
-    )
-    ascending = Window.partitionBy("home", "date", "element").orderBy("value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def below(name: str) -> Column:
-        return F.sum(name).over(ascending) - F.col(name)
-
-    def above(name: str) -> Column:
-        return F.sum(name).over(whole) - F.sum(name).over(ascending)
-
-    high_enough = below("around") + F.col("around") >= above("inside") - 1
-    low_enough = above("around") + F.col("around") >= below("inside") - 1
-    possible = histograms.withColumn("median", F.when(high_enough & low_enough, F.col("value")))
-    bounds = possible.groupBy("home", "date").agg(
-        *(
-            bound(F.when(F.col("element") == element, F.col("median"))).alias(f"{side}_{name}")
-            for element, name in zip(EXTREMES, COLUMNS)
-            for side, bound in (("floor", F.min), ("ceiling", F.max))
+    with materialized(whole_spans(station_years(reported, places, EXTREMES))) as spans:
+        return materialize(
+            peer_medians(spans, radius_m, limit, crowd)
+            .where(F.col("peers") >= FEWEST_PEERS)
+            .select("id", "date", "element", "value", "peers", "peer_median")
+            .withColumn("deviation", F.col("value") - F.col("peer_median"))
         )
-    )
-    cleared = all_of(
-        F.isnull(f"low_{name}")
-        | (difference(F.col(f"high_{name}"), F.col(f"floor_{name}")) <= limit)
-        & (difference(F.col(f"ceiling_{name}"), F.col(f"low_{name}")) <= limit)
-        for name in COLUMNS
-    )
-    compared = _in_tight_cell(site_days, radius_m).join(bounds, ["home", "date"], "left")
-    return compared.where(~F.coalesce(cleared, F.lit(False))).select(*site_days.columns)

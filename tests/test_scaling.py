@@ -65,6 +65,21 @@ def test_heat_waves_are_not_broadcast(spark, awkward, stored_plans):
     assert not re.search(r"BroadcastHashJoin \[id#", "".join(stored_plans))
 
 
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_outliers_of_a_crowd_need_no_join_of_pairs(spark, inputs, stored_plans, crowd):
+    rng = random.Random(2)
+    stations = [*cluster(rng, "line", 150, 0, 180, 0.12), *cluster(rng, "pole", 30, 90, 0, 0.3)]
+    values = [*range(-60, 60, 5), -130, 130, -(2**31), 2**31 - 1]
+    observations = [
+        reading(one["id"], day, rng.choice(["TMIN", "TMAX"]), rng.choice(values))
+        for day in days_from(date(2020, 12, 28), 8)
+        for one in stations
+    ]
+    folder = inputs(stations=stations, observations=observations)
+    assert assert_equals_sql(spark, REPORTS["neighbour_outliers"], folder, crowd=crowd).num_rows
+    assert not re.search("Join.*ASIN", "".join(stored_plans))
+
+
 def test_silent_years_are_filled_without_a_join_of_pairs(spark, inputs, stored_plans):
     days = days_from(date(1895, 12, 20), 1900)
     observations = [reading("A", day, "TMIN", day.day - 20) for day in days]
