@@ -65,6 +65,11 @@ def test_heat_waves_are_not_broadcast(spark, awkward, stored_plans):
     assert not re.search(r"BroadcastHashJoin \[id#", "".join(stored_plans))
 
 
+def test_screening_joins_days_and_not_pairs_of_readings(spark, awkward, stored_plans):
+    assert_equals_sql(spark, REPORTS["screened_temperatures"], awkward)
+    assert not re.search(r"Join.*ASIN|Join \[id#\d+, date#\d+, element", "".join(stored_plans))
+
+
 @pytest.mark.parametrize("crowd", [2, 1000])
 def test_outliers_of_a_crowd_need_no_join_of_pairs(spark, inputs, stored_plans, crowd):
     rng = random.Random(2)
