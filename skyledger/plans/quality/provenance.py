@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import quotient
 from skyledger.operators.reshape import filter_elements
 from skyledger.plans import series
 from skyledger.plans.series import EXTREMES, read_observations, usable
-from skyledger.scratch import materialize
 
 TIME_OF_DAY = r"\A(([01][0-9]|2[0-3])[0-5][0-9]|2400)\z"
 
@@ -32,17 +32,24 @@ def source_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how each source's values differ from those of the others that relay a reading.
 
     The load keeps the largest value, so a source that runs high wins more often than its share.
-    A source is compared with the mean of the others, which needs sums and no pairs.
+    A source is compared with the mean of the others, which needs sums and no pairs. The distinct
+    claims of a month cross the only large shuffle as one row, and are compared where they land.
     """
-    key = ["id", "date", "element"]
+    month, claim = ["id", "element", "month"], ["date", "s_flag", "value"]
     rows = usable(read_observations(spark, folder)).dropna(subset=["element", "s_flag"])
-    claims = materialize(rows.groupBy(*key, "s_flag").agg(F.max("value").alias("value")))
-    totals = claims.groupBy(*key).agg(
-        F.count("*").alias("sources"), F.sum("value").alias("total"), F.max("value").alias("top")
-    )
+    reading = Window.partitionBy(*month, "date")
+    totals = {"sources": F.count("*"), "total": F.sum("value"), "top": F.max("value")}
     excess = F.col("value") - (F.col("total") - F.col("value")) / (F.col("sources") - 1)
     return (
-        claims.join(materialize(totals.where(F.col("sources") > 1)), key)
+        rows.withColumn("month", quotient(F.col("date"), 100))
+        .groupBy(*month)
+        .agg(F.collect_set(F.struct(*claim)).alias("claims"))
+        .where(F.size(F.array_distinct("claims.date")) < F.size("claims"))
+        .select(*month, F.inline("claims"))
+        .groupBy(*month, "date", "s_flag")
+        .agg(F.max("value").alias("value"))
+        .withColumns({name: total.over(reading) for name, total in totals.items()})
+        .where(F.col("sources") > 1)
         .groupBy("s_flag", "element")
         .agg(
             F.count("*").alias("shared_readings"),

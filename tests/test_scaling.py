@@ -96,3 +96,9 @@ def test_silent_years_are_filled_without_a_join_of_pairs(spark, inputs, stored_p
     assert_same_rows(filled.drop("predicted").toArrow(), expected)
     assert expected.num_rows == 2 * 1891 + 2
     assert not re.search("Join.*ASIN", "".join(stored_plans))
+
+
+def test_sources_are_compared_without_a_join_or_a_stored_copy(spark, awkward, stored_plans):
+    plan = plan_of(REPORTS["source_bias"](spark, awkward))
+    assert not stored_plans and "Join" not in plan
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["s_flag", "id"]
