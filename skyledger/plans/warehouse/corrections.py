@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.checks import accepted, refused
+from skyledger.operators.joins import counted
 from skyledger.operators.keys import group_sizes, next_id, surrogate_keys
-from skyledger.operators.reshape import distinct_keys, latest_per_key
+from skyledger.operators.reshape import distinct_keys, filter_elements, latest_per_key
 from skyledger.operators.versions import current, stamp_validity
-from skyledger.plans.series import MEASURES
+from skyledger.plans.series import MEASURES, TEMPERATURES, usable
 from skyledger.plans.warehouse import model
 from skyledger.plans.warehouse.dimensions import link_countries, publish_members
 from skyledger.plans.warehouse.facts import (
@@ -174,13 +175,16 @@ def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
 def mart_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """List the station-days of the mart that the feed of corrections adds, removes or revises.
 
-    Only the days that a change names can differ, so both editions are computed for these alone.
+    Only the days on which a change names a temperature can differ, so both editions are computed
+    for these alone. Other years, and whatever cannot reach the mart, are left out at the scan.
     """
     observations, changes = read_tables(spark, folder, "observations", "observation_changes")
     places = station_places(*read_tables(spark, folder, "stations", "countries"))
-    winners = materialize(winning_changes(changes))
+    winners = materialize(winning_changes(filter_elements(changes, TEMPERATURES)))
     day = ["file_year", "id", "date"]
-    before = materialize(observations.join(distinct_keys(winners, day), day, "left_semi"))
+    touched = observations.where(F.col("file_year").isin(list(group_sizes(winners, "file_year"))))
+    temperatures = filter_elements(usable(touched), TEMPERATURES)
+    before = materialize(temperatures.join(distinct_keys(counted(winners), day), day, "left_semi"))
     after = apply_changes(before, winners)
     return compare_editions(
         *(mart_rows(flat_view(unkeyed_facts(readings), places)) for readings in (before, after))

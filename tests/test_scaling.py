@@ -102,3 +102,10 @@ def test_sources_are_compared_without_a_join_or_a_stored_copy(spark, awkward, st
     plan = plan_of(REPORTS["source_bias"](spark, awkward))
     assert not stored_plans and "Join" not in plan
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["s_flag", "id"]
+
+
+def test_revisions_scan_only_the_temperatures_of_touched_years(spark, awkward, stored_plans):
+    assert_equals_sql(spark, REPORTS["mart_revisions"], awkward)
+    (pushed,) = re.findall("observations.parquet.*PushedFilters: (.*)", "".join(stored_plans))
+    assert "IsNull(q_flag)" in pushed and "In(element" in pushed
+    assert re.search(r"(In|EqualTo)\(file_year", pushed)
