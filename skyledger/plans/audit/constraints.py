@@ -50,8 +50,11 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Count the rows and the distinct rows of each complete key that occurs more than once."""
-    variants = rows.dropna(subset=keys).groupBy(*rows.columns).count()
+    """Count the rows and the distinct rows of each complete key that occurs more than once.
+
+    Most keys occur once, so combining saves little. One shuffle by key serves both counts instead.
+    """
+    variants = rows.dropna(subset=keys).repartition(*keys).groupBy(*rows.columns).count()
     counts = variants.groupBy(*keys).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
     )

@@ -8,11 +8,12 @@ import pytest
 
 from skyledger import scratch
 from skyledger.operators import spatial
+from skyledger.plans.audit.constraints import repeated_keys
 from skyledger.plans.definitions import with_shared_relations
 from skyledger.plans.series import positions
 from skyledger.reports import all_reports
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import days_from, frame, reading, station
+from tests.samples import days_from, frame, reading, rows_of, station
 from tests.test_infill import DAYS_WITH_PEERS
 from tests.test_spatial import assert_equals_sql, cluster
 
@@ -109,3 +110,10 @@ def test_revisions_scan_only_the_temperatures_of_touched_years(spark, awkward, s
     (pushed,) = re.findall("observations.parquet.*PushedFilters: (.*)", "".join(stored_plans))
     assert "IsNull(q_flag)" in pushed and "In(element" in pushed
     assert re.search(r"(In|EqualTo)\(file_year", pushed)
+
+
+def test_repeated_keys_take_one_shuffle(spark):
+    rows = [reading(one, 20200101, "TMIN", value) for one, value in zip("AAAB", [1, 1, None, 1])]
+    repeated = repeated_keys(frame(spark, "observations", rows), ["id", "element", "date"])
+    assert plan_of(repeated).count("Exchange") == 1
+    assert rows_of(repeated) == [("A", "TMIN", 20200101, 3, 2)]
