@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,16 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark cuts work by compressed size, and readings take forty times as much room in memory.
+LARGE_ARCHIVE_BYTES = 128 * 2**20
+ARCHIVE_BYTES_PER_PARTITION = 4 * 2**20
+LARGE_ARCHIVE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's tuning; master and sizing come from spark-submit."""
@@ -52,6 +63,23 @@ def local_session(
     return build_session({**sizing, **(settings or {})})
 
 
+def size_tasks(spark: SparkSession, archive_bytes: int) -> None:
+    """Let a large archive of readings make more tasks, not larger ones, from now on.
+
+    Plans run after their job has returned them, so the settings stay with the session. Sizes that
+    were set explicitly are kept. Shuffles start out finer, and small partitions are merged again.
+    """
+    if archive_bytes <= LARGE_ARCHIVE_BYTES:
+        return
+    for name, value in LARGE_ARCHIVE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    needed = ceil(archive_bytes / ARCHIVE_BYTES_PER_PARTITION)
+    if needed > int(spark.conf.get(INITIAL_PARTITIONS, None) or usual):
+        spark.conf.set(INITIAL_PARTITIONS, needed)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the length of a block."""

@@ -48,6 +48,13 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """Return the bytes in the files and folders that a path or a glob names."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location) or []
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     system, location = _locate(spark, path)

@@ -8,6 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import SOURCE_TABLES
+from skyledger.session import size_tasks
+from skyledger.sources import folders
 
 CATALOG = "catalog:"
 
@@ -16,10 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`, a file or a dataset, with its declared schema.
 
     The folder `catalog:<namespace>` stands for the tables and views of that namespace instead.
+    Reading a large dataset of observations adjusts the session, as `size_tasks` describes.
     """
     if str(folder).startswith(CATALOG):
         return spark.table(f"{folder.removeprefix(CATALOG)}.{name}").to(SOURCE_TABLES[name])
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    if name == "observations":
+        size_tasks(spark, folders.size(spark, path))
+    return spark.read.schema(SOURCE_TABLES[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from skyledger import scratch
+from skyledger import scratch, session
 from skyledger.operators import spatial
 from skyledger.plans.audit.constraints import repeated_keys
 from skyledger.plans.definitions import with_shared_relations
@@ -99,6 +99,18 @@ def test_silent_years_are_filled_without_a_join_of_pairs(spark, inputs, stored_p
     assert not re.search("Join.*ASIN", "".join(stored_plans))
 
 
+def test_shuffles_grow_with_the_archive_and_chosen_sizes_stay(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "32m")
+    untouched = own.conf.getAll
+    session.size_tasks(own, 2**20)
+    assert own.conf.getAll == untouched
+    for gigabytes, partitions in [(1, "256"), (6, "1536"), (2, "1536")]:
+        session.size_tasks(own, gigabytes * 2**30)
+        assert own.conf.get(session.INITIAL_PARTITIONS) == partitions
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+
+
 def test_sources_are_compared_without_a_join_or_a_stored_copy(spark, awkward, stored_plans):
     plan = plan_of(REPORTS["source_bias"](spark, awkward))
     assert not stored_plans and "Join" not in plan
