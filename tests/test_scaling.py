@@ -99,6 +99,14 @@ def test_silent_years_are_filled_without_a_join_of_pairs(spark, inputs, stored_p
     assert not re.search("Join.*ASIN", "".join(stored_plans))
 
 
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """A session of its own, in which a few kilobytes of readings count as a large archive."""
+    monkeypatch.setattr(session, "LARGE_ARCHIVE_BYTES", 1000)
+    monkeypatch.setitem(session.LARGE_ARCHIVE_SETTINGS, "spark.sql.files.maxPartitionBytes", "16k")
+    return spark.newSession()
+
+
 def test_shuffles_grow_with_the_archive_and_chosen_sizes_stay(spark):
     own = spark.newSession()
     own.conf.set("spark.sql.files.maxPartitionBytes", "32m")
@@ -124,6 +132,16 @@ def test_revisions_scan_only_the_temperatures_of_touched_years(spark, awkward, s
     assert re.search(r"(In|EqualTo)\(file_year", pushed)
 
 
+def assert_same_in_small_tasks(name, spark, small_tasks, folder):
+    usual, cut = (REPORTS[name](one, folder).toArrow() for one in (spark, small_tasks))
+    assert_same_rows(cut, usual)
+    assert small_tasks.conf.get("spark.sql.files.maxPartitionBytes") == "16k"
+
+
+def test_flag_model_takes_a_large_archive_in_small_tasks(spark, small_tasks, awkward):
+    assert_same_in_small_tasks("quality_flag_model", spark, small_tasks, awkward)
+
+
 def test_repeated_keys_take_one_shuffle(spark):
     rows = [reading(one, 20200101, "TMIN", value) for one, value in zip("AAAB", [1, 1, None, 1])]
     repeated = repeated_keys(frame(spark, "observations", rows), ["id", "element", "date"])
