@@ -147,3 +147,7 @@ def test_repeated_keys_take_one_shuffle(spark):
     repeated = repeated_keys(frame(spark, "observations", rows), ["id", "element", "date"])
     assert plan_of(repeated).count("Exchange") == 1
     assert rows_of(repeated) == [("A", "TMIN", 20200101, 3, 2)]
+
+
+def test_mart_takes_a_large_archive_in_small_tasks(spark, small_tasks, awkward):
+    assert_same_in_small_tasks("mart_date_range", spark, small_tasks, awkward)
