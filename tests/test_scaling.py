@@ -151,3 +151,7 @@ def test_repeated_keys_take_one_shuffle(spark):
 
 def test_mart_takes_a_large_archive_in_small_tasks(spark, small_tasks, awkward):
     assert_same_in_small_tasks("mart_date_range", spark, small_tasks, awkward)
+
+
+def test_gaps_of_a_large_archive_are_filled_in_small_tasks(spark, small_tasks, awkward):
+    assert_same_in_small_tasks("fill_short_gaps", spark, small_tasks, awkward)
