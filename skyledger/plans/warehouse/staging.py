@@ -20,7 +20,7 @@ from skyledger.session import side_by_side
 from skyledger.sources.csv_files import Delivery, Loaded, csv_load, csv_load_yearly
 from skyledger.sources.csv_lines import LineFormat
 from skyledger.sources.inputs import read_table
-from skyledger.sources.tables import write_sorted
+from skyledger.sources.tables import write_sorted_files
 
 METADATA_FILES = {table: f"{table}.csv" for table in model.STAGED_METADATA}
 
@@ -83,7 +83,7 @@ def stage_years(
 def stage_columnar(warehouse: Warehouse, observations: DataFrame) -> None:
     """Replace the staged observations with rows that are typed already, in any order."""
     corrected = with_merged_changes(warehouse, observations)
-    write_sorted(corrected, warehouse.table(model.STAGED_OBSERVATIONS), ["id"])
+    write_sorted_files(corrected, warehouse.table(model.STAGED_OBSERVATIONS), ["id"])
 
 
 def validate_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

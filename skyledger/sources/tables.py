@@ -20,6 +20,8 @@ from skyledger.sources import folders
 
 Partitions = Iterable[str | int]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A task that holds this many rows of a partition has enough for a file of its own.
+ROWS_WORTH_A_FILE = 50_000
 # Spark names the files of one write alike, but for the numbers before and after this.
 WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}|$")
 
@@ -64,7 +66,7 @@ class Table:
         if partitions is None:
             return rows
         names = ", ".join(_literal(name) for name in partitions)
-        return rows.where(f"{self._partition_name} IN ({names})" if names else "false")
+        return rows.where(f"{self.partition_name} IN ({names})" if names else "false")
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Return the stored rows of the partitions in which `rows` belong."""
@@ -91,7 +93,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Name the partitions in which `rows` belong."""
         values = rows.select(*self.partition_by).distinct()
-        return sorted(row[0] for row in values.selectExpr(self._partition_name).collect())
+        return sorted(row[0] for row in values.selectExpr(self.partition_name).collect())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. A failed job adds none."""
@@ -161,7 +163,8 @@ class Table:
         return f"{self._pending}/note.json"
 
     @property
-    def _partition_name(self) -> str:
+    def partition_name(self) -> str:
+        """Return the SQL expression that names a row's partition."""
         values = ", ".join(
             f"coalesce(nullif(string(`{name}`), ''), '{NULL_PARTITION}')"
             for name in self.partition_by
@@ -245,6 +248,20 @@ def write_sorted(rows: DataFrame, table: Table, order_by: Sequence[str]) -> None
     table.replace(arranged.sortWithinPartitions(*table.partition_by, *order_by))
 
 
+def write_sorted_files(rows: DataFrame, table: Table, order_by: Sequence[str]) -> None:
+    """Like `write_sorted`, but the ranges that a large partition's files cover may overlap.
+
+    A partition that arrives in large pieces is sorted and written where it lies. Only those that
+    are thinly scattered over the tasks are shuffled together.
+    """
+    partition = F.expr(table.partition_name)
+    placed = rows.select(*table.partition_by, F.spark_partition_id().alias("_task"))
+    pieces = placed.groupBy(*placed.columns).count().groupBy(partition).agg(F.avg("count"))
+    large = partition.isin([name for name, size in pieces.collect() if size >= ROWS_WORTH_A_FILE])
+    arranged = rows.where(large).union(in_ranges(rows.where(~large), table.partition_by, order_by))
+    table.replace(arranged.sortWithinPartitions(*table.partition_by, *order_by))
+
+
 def _partition_of(levels: Iterable[str]) -> str:
     return "/".join(unquote(level.partition("=")[2]) for level in levels)
 

@@ -11,7 +11,11 @@ from skyledger.operators import spatial
 from skyledger.plans.audit.constraints import repeated_keys
 from skyledger.plans.definitions import with_shared_relations
 from skyledger.plans.series import positions
+from skyledger.plans.warehouse import model
+from skyledger.plans.warehouse.staging import stage_columnar
 from skyledger.reports import all_reports
+from skyledger.sources import tables
+from skyledger.sources.inputs import read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import days_from, frame, reading, rows_of, station
 from tests.test_infill import DAYS_WITH_PEERS
@@ -125,6 +129,25 @@ def test_sources_are_compared_without_a_join_or_a_stored_copy(spark, awkward, st
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["s_flag", "id"]
 
 
+def test_year_in_large_pieces_is_staged_where_it_lies(spark, warehouse, inputs, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_WORTH_A_FILE", 50)
+    shuffled, in_ranges = [], tables.in_ranges
+
+    def recording(rows, *order):
+        shuffled.extend(rows_of(rows, "file_year"))
+        return in_ranges(rows, *order)
+
+    monkeypatch.setattr(tables, "in_ranges", recording)
+    rows = [reading(f"S{-number % 97}", date(2020, 1, 1), "TMIN", number) for number in range(100)]
+    folder = inputs(observations=[*rows, reading("S", date(1900, 1, 1), "TMIN", 1)])
+    observations = read_table(spark, folder, "observations")
+    stage_columnar(warehouse, observations)
+    staged = warehouse.read(model.STAGED_OBSERVATIONS)
+    assert rows_of(staged) == rows_of(observations) and shuffled == [(1900,)]
+    ids = [row.id for row in staged.where("file_year = 2020").collect()]
+    assert ids == sorted(ids)
+
+
 def test_revisions_scan_only_the_temperatures_of_touched_years(spark, awkward, stored_plans):
     assert_equals_sql(spark, REPORTS["mart_revisions"], awkward)
     (pushed,) = re.findall("observations.parquet.*PushedFilters: (.*)", "".join(stored_plans))
