@@ -64,10 +64,11 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> list[int]:
     staged, journal = warehouse.table(model.STAGED_OBSERVATIONS), warehouse.table(MERGED_CHANGES)
     keyed = changes.dropna(subset=READING_KEY).select(*journal.schema.names)
     years = sorted(group_sizes(keyed, "file_year"))
-    recorded = journal.read().where(F.col("file_year").isin(years))
-    rivals = recorded.join(distinct_keys(keyed, READING_KEY), READING_KEY, "left_semi")
+    relevant = F.col("file_year").isin(years) & F.lit(journal.has_files())
+    recorded = journal.read().where(relevant)
+    rivals = recorded.join(distinct_keys(counted(keyed), READING_KEY), READING_KEY, "left_semi")
     with materialized(winning_changes(keyed.unionByName(rivals))) as winners:
-        unrecorded = winners.join(recorded, "change_id", "left_anti")
+        unrecorded = winners.join(counted(recorded), "change_id", "left_anti")
         side_by_side(
             warehouse.spark,
             partial(staged.rewrite, apply_changes(staged.read(years), winners), years),

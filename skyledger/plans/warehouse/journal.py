@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.checks import check_not_null
+from skyledger.operators.joins import counted
 from skyledger.operators.reshape import latest_per_key
 from skyledger.plans.warehouse.model import Spec, Warehouse
 from skyledger.schemas import OBSERVATION_COLUMNS, SOURCE_TABLES
@@ -30,7 +31,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(observations: DataFrame, winners: DataFrame) -> DataFrame:
     """Put each winning change in place of all rows of its key; a delete leaves none."""
-    untouched = observations.join(winners.select(*READING_KEY), READING_KEY, "left_anti")
+    untouched = observations.join(counted(winners.select(*READING_KEY)), READING_KEY, "left_anti")
     current = clustered(winners.where(F.col("change_type") != "delete"), "file_year")
     return untouched.select(*OBSERVATION_COLUMNS).union(current.select(*OBSERVATION_COLUMNS))
 

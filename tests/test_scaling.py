@@ -7,17 +7,18 @@ from datetime import date
 import pytest
 
 from skyledger import scratch, session
-from skyledger.operators import spatial
+from skyledger.operators import joins, spatial
 from skyledger.plans.audit.constraints import repeated_keys
 from skyledger.plans.definitions import with_shared_relations
 from skyledger.plans.series import positions
 from skyledger.plans.warehouse import model
+from skyledger.plans.warehouse.journal import apply_changes
 from skyledger.plans.warehouse.staging import stage_columnar
 from skyledger.reports import all_reports
 from skyledger.sources import tables
 from skyledger.sources.inputs import read_table
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import days_from, frame, reading, rows_of, station
+from tests.samples import change, days_from, frame, reading, rows_of, station
 from tests.test_infill import DAYS_WITH_PEERS
 from tests.test_spatial import assert_equals_sql, cluster
 
@@ -165,6 +166,17 @@ def test_flag_model_takes_a_large_archive_in_small_tasks(spark, small_tasks, awk
     assert_same_in_small_tasks("quality_flag_model", spark, small_tasks, awkward)
 
 
+@pytest.mark.parametrize(("changes", "broadcast"), [(5, True), (6, False)])
+def test_only_few_changes_are_broadcast(spark, monkeypatch, changes, broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    rows = [reading("S", day, "TMIN", 1) for day in days_from(date(2020, 1, 1), 10)]
+    deletes = [change(number, 0, "delete", row) for number, row in enumerate(rows[:changes])]
+    winners = frame(spark, "observation_changes", deletes)
+    merged = apply_changes(frame(spark, "observations", rows), winners)
+    assert ("Broadcast" in plan_of(merged)) == broadcast
+    assert merged.count() == 10 - changes
+
+
 def test_repeated_keys_take_one_shuffle(spark):
     rows = [reading(one, 20200101, "TMIN", value) for one, value in zip("AAAB", [1, 1, None, 1])]
     repeated = repeated_keys(frame(spark, "observations", rows), ["id", "element", "date"])
