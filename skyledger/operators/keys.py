@@ -23,7 +23,7 @@ from skyledger.sources.inputs import literal_rows
 SMALL_DIMENSION = 10_000
 LARGEST_KEY = 2**31 - 1
 # The least and the most that one task numbers, and so writes to one file.
-ROWS_PER_TASK = (250_000, 16_000_000)
+ROWS_PER_TASK = (250_000, 1_500_000)
 
 
 def ordered_ids(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:

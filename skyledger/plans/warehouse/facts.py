@@ -111,7 +111,7 @@ def load_facts(
             start = next_id(table.read(retained))
 
     days = fact_candidates(observations, current(warehouse.table(model.DIM_STATIONS).read()))
-    with Workspace() as work:
+    with Workspace(compact=True) as work:
         candidates = work.store(days)
         if strict:
             enforce({"refused day": refused(candidates)})

@@ -66,7 +66,7 @@ def stage_years(
     scope = years if keep_other_years else None
     staged = warehouse.table(model.STAGED_OBSERVATIONS)
     quarantine = warehouse.table(model.REFUSED_OBSERVATIONS)
-    with Workspace() as work:
+    with Workspace(compact=True) as work:
         files = csv_load_yearly(delivery, years, LAYOUTS["observations"], work.store)
         if strict:
             enforce({"refused line": files.refused})
