@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import key_to_date
-from skyledger.operators.joins import never_broadcast
 from skyledger.operators.regression import fit_logistic
 from skyledger.operators.reshape import filter_elements
 from skyledger.plans.models.evaluation import Trained, split_by_day
@@ -17,6 +16,7 @@ from skyledger.scratch import materialize
 
 CASE = ["id", "date", "element", "value"]
 CONTEXT_DAYS = 10
+STRETCH_DAYS = 366
 # Distances count in doublings of two degrees, and six doublings are as bad as more.
 ORDINARY_DISTANCE, DOUBLINGS = 20, 6
 
@@ -24,7 +24,7 @@ ORDINARY_DISTANCE, DOUBLINGS = 20, 6
 def train_flag_model(observations: DataFrame) -> Trained:
     """Fit the chance of a flag on the training days, and score every distinct value."""
     rows = filter_elements(observations, TEMPERATURES).dropna(subset=["id", "value"])
-    cases = materialize(
+    cases = (
         dated(rows)
         .groupBy(*CASE)
         .agg((F.count_if(F.col("q_flag") != "") > 0).alias("flagged"))
@@ -32,8 +32,7 @@ def train_flag_model(observations: DataFrame) -> Trained:
     )
     features = _features()
     described = materialize(
-        never_broadcast(cases)
-        .join(_context(cases), ["id", "date"])
+        _with_context(cases)
         .withColumns({"split": split_by_day(), **features})
         .select(*CASE, "flagged", "split", *features)
     )
@@ -50,25 +49,37 @@ def quality_flag_model(spark: SparkSession, folder: str) -> DataFrame:
     return train_flag_model(read_observations(spark, folder)).reported()
 
 
-def _context(cases: DataFrame) -> DataFrame:
-    """Return per station-day its own temperatures, and those of the reports before and after."""
-    possible = cases.withColumn("value", F.when(F.col("value").between(*PLAUSIBLE), F.col("value")))
-    days = possible.groupBy("id", "date").agg(
-        *(
-            F.avg(F.when(F.col("element") == element, F.col("value"))).cast("int").alias(name)
-            for element, name in zip(TEMPERATURES, MEASURES)
-        )
+def _with_context(cases: DataFrame) -> DataFrame:
+    """Add the temperatures of each case's day, and those of the reports before and after.
+
+    A record is cut into stretches that borrow the days on their rims, so no task has to sort all
+    values of a station that floods the archive.
+    """
+    day = F.col("day")
+    stretch, earliest, latest = (
+        F.floor((day + shift) / STRETCH_DAYS) for shift in (0, -CONTEXT_DAYS, CONTEXT_DAYS)
     )
-    record = Window.partitionBy("id").orderBy("date")
+    record = Window.partitionBy("id", "stretch").orderBy(day)
+    possible = F.when(F.col("value").between(*PLAUSIBLE), F.col("value"))
+    same_day = record.rangeBetween(0, 0)
+    own = {
+        name: F.avg(F.when(F.col("element") == element, possible)).over(same_day).cast("int")
+        for element, name in zip(TEMPERATURES, MEASURES)
+    }
+    sides = (("before", F.last, -CONTEXT_DAYS, -1), ("after", F.first, 1, CONTEXT_DAYS))
     around = {
-        f"{name}_{side}": F.when(
-            F.abs(F.datediff(look("date").over(record), "date")) <= CONTEXT_DAYS,
-            look(name).over(record),
-        )
-        for side, look in (("before", F.lag), ("after", F.lead))
+        f"{name}_{side}": nearest(name).over(record.rangeBetween(*reach))
+        for side, nearest, *reach in sides
         for name in MEASURES
     }
-    return days.withColumns(around)
+    return (
+        cases.withColumn("day", F.unix_date("date"))
+        .withColumn("stretch", F.explode(F.sequence(earliest, latest)))
+        .withColumns(own)
+        .withColumns(around)
+        .where(F.col("stretch") == stretch)
+        .withColumn("date", F.date_from_unix_date(day))
+    )
 
 
 def _features() -> dict[str, Column]:

@@ -29,12 +29,16 @@ SETTINGS = {
 # Spark cuts work by compressed size, and readings take forty times as much room in memory.
 LARGE_ARCHIVE_BYTES = 128 * 2**20
 ARCHIVE_BYTES_PER_PARTITION = 4 * 2**20
+ARCHIVE_BYTES_PER_TASK = 8 * 2**20
 LARGE_ARCHIVE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "8m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+FEWEST_TASKS = (
+    "spark.sql.files.minPartitionNum",
+)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -67,7 +71,8 @@ def size_tasks(spark: SparkSession, archive_bytes: int) -> None:
     """Let a large archive of readings make more tasks, not larger ones, from now on.
 
     Plans run after their job has returned them, so the settings stay with the session. Sizes that
-    were set explicitly are kept. Shuffles start out finer, and small partitions are merged again.
+    were set explicitly are kept as upper limits; the number of tasks grows with the archive all the
+    same. Shuffles start out finer, and small partitions are merged again.
     """
     if archive_bytes <= LARGE_ARCHIVE_BYTES:
         return
@@ -78,6 +83,10 @@ def size_tasks(spark: SparkSession, archive_bytes: int) -> None:
     needed = ceil(archive_bytes / ARCHIVE_BYTES_PER_PARTITION)
     if needed > int(spark.conf.get(INITIAL_PARTITIONS, None) or usual):
         spark.conf.set(INITIAL_PARTITIONS, needed)
+    tasks = ceil(archive_bytes / ARCHIVE_BYTES_PER_TASK)
+    for name in FEWEST_TASKS:
+        if tasks > int(spark.conf.get(name, None) or spark.sparkContext.defaultParallelism):
+            spark.conf.set(name, tasks)
 
 
 @contextmanager
