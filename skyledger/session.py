@@ -38,6 +38,7 @@ LARGE_ARCHIVE_SETTINGS = {
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 FEWEST_TASKS = (
     "spark.sql.files.minPartitionNum",
+    "spark.sql.adaptive.coalescePartitions.minPartitionNum",
 )
 
 

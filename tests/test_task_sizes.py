@@ -64,3 +64,9 @@ def test_flag_scores_do_not_depend_on_where_a_record_is_cut(spark, awkward, monk
         return flags.quality_flag_model(spark, awkward).toArrow()
 
     assert_same_rows(scores(7), scores(1_000_000))
+
+
+def test_mart_is_sorted_in_more_tasks_than_cores(spark, roomy, archive):
+    usual, cut = (REPORTS["mart_date_range"](one, archive) for one in (spark, roomy))
+    assert_same_rows(cut.toArrow(), usual.toArrow())
+    assert len(cut.inputFiles()) >= TASKS
