@@ -1,6 +1,7 @@
 """The typed Parquet inputs, and small tables of constants."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Reading a large dataset of observations adjusts the session, as `size_tasks` describes.
     """
     if str(folder).startswith(CATALOG):
-        return spark.table(f"{folder.removeprefix(CATALOG)}.{name}").to(SOURCE_TABLES[name])
+        rows = spark.table(f"{folder.removeprefix(CATALOG)}.{name}")
+        if name == "observations":
+            places = {unquote(file.rpartition("/")[0]) for file in rows.inputFiles()}
+            size_tasks(spark, sum(folders.size(spark, place) for place in places))
+        return rows.to(SOURCE_TABLES[name])
     path = f"{folder}/{name}.parquet"
     if name == "observations":
         size_tasks(spark, folders.size(spark, path))

@@ -6,6 +6,7 @@ import pytest
 
 from skyledger import scratch, session
 from skyledger.plans.models import flags
+from skyledger.plans.warehouse.staging import stage_columnar
 from skyledger.reports import all_reports
 from skyledger.sources import folders
 from skyledger.sources.inputs import read_table
@@ -70,3 +71,12 @@ def test_mart_is_sorted_in_more_tasks_than_cores(spark, roomy, archive):
     usual, cut = (REPORTS["mart_date_range"](one, archive) for one in (spark, roomy))
     assert_same_rows(cut.toArrow(), usual.toArrow())
     assert len(cut.inputFiles()) >= TASKS
+
+
+def test_gaps_of_a_catalog_table_are_filled_in_more_tasks_than_cores(
+    spark, roomy, archive, warehouse
+):
+    stage_columnar(warehouse, read_table(spark, archive, "observations"))
+    filled = REPORTS["fill_short_gaps"](roomy, f"catalog:{warehouse.namespace('stage')}")
+    assert_same_rows(filled.toArrow(), REPORTS["fill_short_gaps"](spark, archive).toArrow())
+    assert filled.rdd.getNumPartitions() >= TASKS
